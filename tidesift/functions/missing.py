@@ -20,9 +20,9 @@ def present_sql(field: StructField) -> str:
     return f"({cell} IS NOT NULL AND NOT isnan({cell}))" if is_floating(field) else f"({cell} IS NOT NULL)"
 
 
-def nan_to_null(number: Column) -> Column:
-    """Turn NaN into null; infinities stay."""
-    return F.when(~F.isnan(number), number)
+def nan_to_null_sql(field: StructField) -> str:
+    """SQL that turns NaN into null; infinities stay."""
+    return f"IF(isnan({quoted(field.name)}), NULL, {quoted(field.name)})"
 
 
 def is_finite(number: Column) -> Column:

@@ -1,11 +1,13 @@
 """The data behind the performance charts, from a metrics log with ``seq`` and the seven logged fields."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidesift import storage
+from tidesift.concurrency import side_by_side
 from tidesift.functions.missing import is_positive
 from tidesift.functions.times import epoch_micros, parse_timestamp
 from tidesift.functions.units import percent_label
@@ -116,8 +118,11 @@ def write_performance_reports(spark: SparkSession, log_location: str, output_fol
     if log.isEmpty():
         return performance_series(log)
     series = checkpoint(performance_series(log).orderBy("batch_number"))
-    for report in (throughput_report, cpu_throughput_report, memory_report, batch_time_report):
-        storage.write_table(report(series), f"{output_folder}/{report.__name__}")
+    writes = [
+        partial(storage.write_table, report(series), f"{output_folder}/{report.__name__}")
+        for report in (throughput_report, cpu_throughput_report, memory_report, batch_time_report)
+    ]
+    side_by_side(spark, *writes)
     return series
 
 

@@ -14,11 +14,13 @@ _TASK_FIELDS = """`Stage ID` bigint, `Task Metrics` struct<
 
 def _events(lines: DataFrame, kind: str, fields: str) -> DataFrame:
     """The lines that are complete events of one kind, with their ``fields``. Other kinds are not even parsed."""
-    schema = f"Event string, {fields}, _cut_off string"
-    event = F.from_json("line", schema, {"columnNameOfCorruptRecord": "_cut_off"})
+    # Spark ignores text after a top-level object. Inside a wrapper, such text makes the line malformed.
+    wrapped = F.concat(F.lit('{"event":'), F.col("line"), F.lit("}"))
+    schema = f"event struct<Event string, {fields}>, malformed string"
+    event = F.from_json(wrapped, schema, {"columnNameOfCorruptRecord": "malformed"})
     # A generator keeps the filter above the parse; in a projection, each condition would parse the line again.
     parsed = lines.where(F.col("line").contains(kind)).select("run_id", "line", F.inline(F.array(event)))
-    return parsed.where((F.col("Event") == kind) & F.col("_cut_off").isNull())
+    return parsed.where((F.col("event.Event") == kind) & F.col("malformed").isNull()).select("run_id", "line", "event.*")
 
 
 def chunk_resource_usage(lines: DataFrame) -> DataFrame:

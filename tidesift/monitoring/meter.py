@@ -1,5 +1,6 @@
 """Measuring a batch: its duration, and the CPU and memory use of the hosts that run the executors."""
 
+import math
 import socket
 import time
 from collections.abc import Iterator
@@ -11,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+_FRESH_SECONDS = 1.5
+
 
 def _host_counters(spark: SparkSession) -> dict[str, Row]:
     """The kernel's counters on each host that one tiny task per core reaches. Only Linux hosts answer."""
@@ -38,11 +41,17 @@ def _host_counters(spark: SparkSession) -> dict[str, Row]:
 
 
 class Meter:
-    """Measures from its creation until :meth:`stamp`."""
+    """Measures one batch after another, each from :meth:`start` until :meth:`stamp`."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._hosts_at_start = _host_counters(spark)
+        self._hosts: dict[str, Row] = {}
+        self._hosts_read_at = self._started = -math.inf
+
+    def start(self) -> None:
+        """Begin a batch. One that directly follows another takes over its closing counters."""
+        if time.monotonic() - self._hosts_read_at > _FRESH_SECONDS:
+            self._read_hosts()
         self._started = time.monotonic()
 
     def stamp(self, chunks: DataFrame, total_rows: int) -> DataFrame:
@@ -53,7 +62,7 @@ class Meter:
         """
         seconds = time.monotonic() - self._started
         ended_at = F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
-        before, after = self._hosts_at_start, _host_counters(self._spark)
+        before, after = self._hosts, self._read_hosts()
         busy, idle = (
             sum(after[host][counter] - before[host][counter] for host in before.keys() & after.keys())
             for counter in ("busy_ticks", "idle_ticks")
@@ -69,3 +78,7 @@ class Meter:
                 "memory_bytes": F.lit(memory_bytes).cast("bigint"),
             }
         )
+
+    def _read_hosts(self) -> dict[str, Row]:
+        self._hosts, self._hosts_read_at = _host_counters(self._spark), time.monotonic()
+        return self._hosts

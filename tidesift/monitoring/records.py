@@ -7,9 +7,9 @@ A reading has ``run_id``, ``chunk_id``, ``outcome``, ``started_at``, ``ended_at`
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidesift.functions.missing import nan_to_null
 from tidesift.functions.times import format_timestamp, seconds_between
 from tidesift.functions.units import bytes_to_mib, throughput
+from tidesift.operators.cleaning import nans_to_null
 from tidesift.sinks.metrics_log import MetricsLog
 
 # How a chunk can end: stored, refused, short of a target column, or without a located row.
@@ -50,14 +50,14 @@ def duration() -> Column:
 
 def chunk_metrics(readings: DataFrame) -> DataFrame:
     """The metrics record of each reading that reached the load. Readings of partly loaded batches bring ``rows_loaded``."""
-    return readings.where(reached_load()).select(
+    return nans_to_null(readings.where(reached_load())).select(
         *READING_KEY,
         F.col("outcome").alias("status"),
         format_timestamp(F.col("ended_at")).alias("timestamp"),
         duration().alias("processing_time"),
         "rows_processed",
         throughput(F.col("rows_processed"), duration()).alias("rows_per_second"),
-        nan_to_null(F.col("cpu_percent")).alias("cpu_usage"),
+        F.col("cpu_percent").alias("cpu_usage"),
         "batch_size",
         bytes_to_mib(F.col("memory_bytes")).alias("memory_mb"),
         "rows_loaded" if "rows_loaded" in readings.columns else rows_loaded().alias("rows_loaded"),

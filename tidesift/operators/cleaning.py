@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StructField, StructType
 
 from tidesift.functions import text
-from tidesift.functions.expressions import any_of, column, quoted, text_literal
+from tidesift.functions.expressions import any_of, quoted, text_literal
 from tidesift.functions.geometry import to_wkt
 from tidesift.functions.numbers import unfit_sql, whole_value_sql
-from tidesift.functions.missing import is_floating, nan_to_null, present_sql
+from tidesift.functions.missing import is_floating, nan_to_null_sql, present_sql
 from tidesift.operators.alignment import require_columns
 from tidesift.vocabulary import COORDINATES, GEOMETRY, WHOLE_NUMBER_COLUMNS, string_fields, text_fields
 
@@ -22,7 +22,8 @@ OnUnfit = Literal["flag", "null", "error"]
 
 def _rewrite(df: DataFrame, fields: Iterable[StructField], rule: Callable[[StructField], str]) -> DataFrame:
     """Replace each of ``fields``, in place, by the SQL that ``rule`` gives for it."""
-    return df.withColumns({field.name: F.expr(rule(field)) for field in fields})
+    rewritten = {field.name: f"{rule(field)} AS {quoted(field.name)}" for field in fields}
+    return df.selectExpr(*(rewritten.get(name, quoted(name)) for name in df.columns)) if rewritten else df
 
 
 def is_located(df: DataFrame, coordinates: Sequence[str] = COORDINATES) -> Column:
@@ -97,7 +98,7 @@ def strip_nul(df: DataFrame) -> DataFrame:
 
 def nans_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating column."""
-    return df.withColumns({field.name: nan_to_null(column(field.name)) for field in df.schema if is_floating(field)})
+    return _rewrite(df, filter(is_floating, df.schema), nan_to_null_sql)
 
 
 def scrub_values(df: DataFrame) -> DataFrame:

@@ -1,21 +1,22 @@
-"""Storing one batch of a run: target first, then quarantine, then the metrics log.
+"""Storing one batch of a run: the target and the quarantine first, then the metrics log.
 
 Every write is named after the run and the batch, and sinks ignore a name that they know. So a batch that was cut off at
 any point is simply stored again.
 """
 
 import logging
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidesift.concurrency import side_by_side
 from tidesift.monitoring.meter import Meter
 from tidesift.monitoring.records import EMPTY, FAILED, LOADED, MISALIGNED, chunk_metrics
-from tidesift.operators.chunks import CHUNK_ID, ChunkIndex, failed_chunks, skip_empty_chunks
-from tidesift.operators.cleaning import drop_missing_coordinates
+from tidesift.operators.chunks import CHUNK_ID, ChunkIndex, failed_chunks
 from tidesift.operators.faults import REJECT_REASON
-from tidesift.operators.routing import LoadRules
+from tidesift.operators.routing import LoadRules, Routed
 from tidesift.plans.destination import Destination
 
 logger = logging.getLogger(__name__)
@@ -32,76 +33,79 @@ class Stored(NamedTuple):
     rows_quarantined: int
 
 
-def chunk_outcome(misaligned: bool) -> Column:
-    """How each chunk of a ledger ends: ``empty``, ``misaligned``, ``failed`` or ``loaded``."""
-    with_rows = F.lit(MISALIGNED) if misaligned else F.when(F.col("rows_faulty") > 0, FAILED).otherwise(LOADED)
-    return F.when(F.col("rows_processed") == 0, EMPTY).otherwise(with_rows)
+def load_id(run_id: int, batch: int) -> str:
+    """The name under which sinks store a batch. Names sort in the order of their runs and batches."""
+    return f"{run_id}-{batch:08d}"
+
+
+def chunk_outcome(batch_outcome: str) -> Column:
+    """How each chunk of a ledger ends: as its batch does, unless it is empty or fails in a batch that loads."""
+    if_faulty = FAILED if batch_outcome == LOADED else batch_outcome
+    return F.when(F.col("rows_processed") == 0, EMPTY).when(F.col("rows_faulty") > 0, if_faulty).otherwise(batch_outcome)
 
 
 class BatchWriter:
     """Stores the batches of one run. With ``quarantine_refused`` the run outlives a batch that the target refuses."""
 
     def __init__(self, destination: Destination, rules: LoadRules, run_id: int, quarantine_refused: bool = False):
-        self._destination = destination
+        self._target = destination.target
+        self._quarantine = destination.quarantine
+        self._metrics_log = destination.metrics_log
         self._rules = rules
         self._run_id = run_id
         self._quarantine_refused = quarantine_refused
+        self._meter = Meter(destination.metrics_log.spark)
 
     def store_rows(self, batch: int, raw: DataFrame) -> Stored:
         """Load the sound rows and quarantine each bad one alone. The log gets one line, measured on this batch."""
-        meter = Meter(raw.sparkSession)
-        load_id = self._load_id(batch)
-        accepted, rejected = self._rules.route_rows(raw)
-        if self._rules.missing_columns(raw):
-            outcome, stored = MISALIGNED, Stored(0, self._destination.quarantine.append(rejected, load_id))
-        elif (n_loaded := self._try_target(accepted, load_id)) is not None:
-            outcome, stored = LOADED, Stored(n_loaded, self._destination.quarantine.append(rejected, load_id))
-        else:
-            refused = self._rules.judge(drop_missing_coordinates(raw)).fillna({REJECT_REASON: TARGET_REFUSED})
-            outcome, stored = FAILED, Stored(0, self._destination.quarantine.append(refused, f"{load_id}-refused"))
-
-        whole_batch = raw.sparkSession.range(batch, batch + 1, numPartitions=1).select(
-            F.col("id").alias(CHUNK_ID),
-            F.lit(outcome).alias("outcome"),
-            F.lit(sum(stored)).alias("rows_processed"),
-            F.lit(stored.rows_loaded).alias("rows_loaded"),
-            F.lit(None).alias("batch_size"),
+        self._meter.start()
+        outcome, stored = self._store(batch, raw, self._rules.route_rows(raw))
+        whole_batch = raw.sparkSession.range(1, numPartitions=1).selectExpr(
+            f"{batch}L AS {CHUNK_ID}",
+            f"'{outcome}' AS outcome",
+            f"{sum(stored)}L AS rows_processed",
+            f"{stored.rows_loaded}L AS rows_loaded",
+            "CAST(NULL AS BIGINT) AS batch_size",
         )
-        return self._log(batch, whole_batch, meter, stored)
+        self._log(batch, whole_batch, stored)
+        return stored
 
     def store_chunks(self, batch: int, raw: DataFrame, ledger: DataFrame, order_by: str, chunk_size: int) -> Stored:
         """Load the sound chunks of ``ledger`` and quarantine the others whole. The log gets one line for each."""
-        meter = Meter(raw.sparkSession)
-        load_id = self._load_id(batch)
-        misaligned = bool(self._rules.missing_columns(raw))
-        accepted, rejected = self._rules.route_chunks(raw, ChunkIndex(failed_chunks(ledger), order_by, chunk_size))
-        n_loaded = 0 if misaligned else self._destination.target.append(accepted, load_id)
-        stored = Stored(n_loaded, self._destination.quarantine.append(rejected, load_id))
-
-        chunks = skip_empty_chunks(ledger).select(
-            CHUNK_ID, chunk_outcome(misaligned).alias("outcome"), "rows_processed", F.lit(chunk_size).alias("batch_size")
-        )
-        return self._log(batch, chunks, meter, stored)
-
-    def _load_id(self, batch: int) -> str:
-        return f"{self._run_id}-{batch:08d}"
+        self._meter.start()
+        failed = ChunkIndex(failed_chunks(ledger), order_by, chunk_size)
+        outcome, stored = self._store(batch, raw, self._rules.route_chunks(raw, failed))
+        chunks = ledger.withColumns({"outcome": chunk_outcome(outcome), "batch_size": F.lit(chunk_size)})
+        self._log(batch, chunks, stored)
+        return stored
 
-    def _try_target(self, accepted: DataFrame, load_id: str) -> int | None:
+    def _store(self, batch: int, raw: DataFrame, routed: Routed) -> tuple[str, Stored]:
+        """Write both halves of a batch, and tell how its write to the target ended."""
+        name = load_id(self._run_id, batch)
+        set_aside = partial(self._quarantine.append, routed.rejected, name)
+        if self._rules.missing_columns(raw):
+            return MISALIGNED, Stored(0, set_aside())
+        n_loaded, n_rejected = side_by_side(raw.sparkSession, partial(self._offer, routed.accepted, name), set_aside)
+        if n_loaded is not None:
+            return LOADED, Stored(n_loaded, n_rejected)
+        refused = routed.accepted.withColumn(REJECT_REASON, F.lit(TARGET_REFUSED))
+        return FAILED, Stored(0, n_rejected + self._quarantine.append(refused, f"{name}-refused"))
+
+    def _offer(self, accepted: DataFrame, name: str) -> int | None:
         """The rows loaded, or ``None`` if the target refuses them now or did so before a restart."""
-        if self._destination.quarantine.has(f"{load_id}-refused"):
+        if self._quarantine.has(f"{name}-refused"):
             return None
         try:
-            return self._destination.target.append(accepted, load_id)
+            return self._target.append(accepted, name)
         except Exception as error:
             stopped = any(sign in str(error) for sign in _SIGNS_OF_A_STOP)
-            if stopped or not self._quarantine_refused or self._destination.target.has(load_id):
+            if stopped or not self._quarantine_refused or self._target.has(name):
                 raise
-            logger.warning("The target refused load %s, which goes to quarantine whole: %s", load_id, error)
+            logger.warning("The target refused load %s, which goes to quarantine whole: %s", name, error)
             return None
 
-    def _log(self, batch: int, chunks: DataFrame, meter: Meter, stored: Stored) -> Stored:
+    def _log(self, batch: int, chunks: DataFrame, stored: Stored) -> None:
         if sum(stored):
-            readings = meter.stamp(chunks.withColumn("run_id", F.lit(self._run_id)), total_rows=sum(stored))
-            self._destination.metrics_log.append(chunk_metrics(readings), self._load_id(batch))
+            readings = self._meter.stamp(chunks.withColumn("run_id", F.lit(self._run_id)), total_rows=sum(stored))
+            self._metrics_log.append(chunk_metrics(readings), load_id(self._run_id, batch))
         logger.info("Batch %d: %d rows loaded, %d quarantined.", batch, *stored)
-        return stored

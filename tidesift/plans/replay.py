@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidesift.concurrency import side_by_side
 from tidesift.functions.csv_lines import field_text, raw_fields
 from tidesift.functions.numbers import numeral_as_double
 from tidesift.functions.missing import finite_or_null
@@ -106,7 +107,7 @@ def replay_quarantine(parsed: DataFrame, recovered: KeyedTable, unusable: KeyedT
     """Store the outcome of :func:`parse_quarantined_lines` and return the rows added; a second replay adds none."""
     usable = F.col(REJECT_REASON).isNull()
     records = parsed.where(usable).drop("line", REJECT_REASON)
-    return Stored(
-        recovered.merge(records.withColumn("file_stamp", F.regexp_extract("file_name", _STAMP_IN_NAME, 1))),
-        unusable.merge(parsed.where(~usable).select(*_LINE_KEY, "line", REJECT_REASON)),
-    )
+    stamped = records.withColumn("file_stamp", F.regexp_extract("file_name", _STAMP_IN_NAME, 1))
+    left_over = parsed.where(~usable).select(*_LINE_KEY, "line", REJECT_REASON)
+    merges = (lambda: recovered.merge(stamped), lambda: unusable.merge(left_over))
+    return Stored(*side_by_side(parsed.sparkSession, *merges))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidesift.concurrency import side_by_side
 from tidesift.operators.chunks import CHUNK_ID, CHUNK_SIZE, ROW_SEQ, ChunkIndex, chunk_ledger, failed_chunks
 from tidesift.operators.cleaning import drop_missing_coordinates
 from tidesift.operators.faults import is_faulty
@@ -64,6 +65,9 @@ def rescue_failed_chunks(
     rows = failed.rows_inside(drop_missing_coordinates(raw))
 
     accepted, rejected = LoadRules(destination.target.schema(), check_unloaded_text=True).route_rows(rows)
-    destination.target.append(accepted, load_id)
-    destination.quarantine.append(rejected, load_id)
+    side_by_side(
+        raw.sparkSession,
+        lambda: destination.target.append(accepted, load_id),
+        lambda: destination.quarantine.append(rejected, load_id),
+    )
     return bisect_chunks(rows.select(CHUNK_ID, ROW_SEQ, is_faulty(raw).alias("faulty")), chunk_size)

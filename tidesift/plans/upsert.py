@@ -1,8 +1,11 @@
 """Keeping a table of each record's newest version while deliveries repeat and correct one another."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidesift.concurrency import side_by_side
 from tidesift.operators.routing import LoadRules
 from tidesift.operators.versions import RECORD_KEY
 from tidesift.plans.batch_writer import Stored
@@ -28,5 +31,6 @@ def upsert_delivery(
         load_id: Names this part in quarantine, where a delivery comes in parts.
     """
     accepted, rejected = LoadRules().route_rows(raw)
-    n_taken = table.merge(accepted.withColumns({"source": F.lit(source), "delivery_no": F.lit(delivery_no)}))
-    return Stored(n_taken, quarantine.append(rejected, load_id or f"{delivery_no}-{source}"))
+    merge = partial(table.merge, accepted.withColumns({"source": F.lit(source), "delivery_no": F.lit(delivery_no)}))
+    set_aside = partial(quarantine.append, rejected, load_id or f"{delivery_no}-{source}")
+    return Stored(*side_by_side(raw.sparkSession, merge, set_aside))

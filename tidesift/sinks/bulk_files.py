@@ -13,5 +13,6 @@ def tsv_export(df: DataFrame, folder: str) -> None:
     Null and empty text are empty fields. A field is quoted only if it holds a tab or a double quote, which is doubled.
     PostgreSQL takes the files with ``COPY ... WITH (FORMAT csv, DELIMITER E'\\t')``.
     """
-    writer = to_delimited_values(df).write.options(**CSV_DIALECT, sep="\t", extension="tsv")
+    # The writer quotes a line that begins with its comment character, so it is given one that cannot occur.
+    writer = to_delimited_values(df).write.options(**CSV_DIALECT, sep="\t", comment="\0", extension="tsv")
     storage.publish(df.sparkSession, folder, writer.csv)

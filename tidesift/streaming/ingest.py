@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidesift.operators.routing import LoadRules
-from tidesift.plans.batch_writer import BatchWriter
+from tidesift.plans.batch_writer import BatchWriter, load_id
 from tidesift.plans.bootstrap import create_if_absent
 from tidesift.plans.destination import Destination
 from tidesift.plans.ingest import check_source_columns
@@ -39,6 +39,6 @@ def stream_upsert(
     run_id = arrivals.run_id(spark)
 
     def merge(batch: DataFrame, number: int) -> None:
-        upsert_delivery(batch, table, quarantine, source, delivery_no, load_id=f"{run_id}-{number:08d}")
+        upsert_delivery(batch, table, quarantine, source, delivery_no, load_id(run_id, number))
 
     return arrivals.start(raw, merge)
