@@ -1,6 +1,7 @@
 import csv
 import random
 import uuid
+from itertools import pairwise
 from math import nan
 
 import pytest
@@ -9,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from tests.helpers import files_below, rows, values
 from tidesift import scratch, storage
-from tidesift.sinks import keyed_table
+from tidesift.sinks import embedded_database, keyed_table
 from tidesift.sinks.bulk_files import tsv_export
-from tidesift.sinks.jdbc import JdbcTarget, embedded_database_url
+from tidesift.sinks.jdbc import JdbcTarget
 from tidesift.sinks.keyed_table import KeyedTable
 from tidesift.sinks.targets import CatalogTarget, ParquetTarget
 
@@ -22,7 +23,7 @@ NASTY_TEXTS = [None, *("".join(_rng.choices("a \t\"\\,#'\ufeff\xa0🐚", k=_rng.
 
 @pytest.fixture(scope="module")
 def database_url(spark, tmp_path_factory):
-    return embedded_database_url(spark, str(tmp_path_factory.mktemp("database") / "db"))
+    return embedded_database.new_url(spark, str(tmp_path_factory.mktemp("database") / "db"))
 
 
 @pytest.fixture(params=["parquet", "catalog", "database"])
@@ -108,9 +109,10 @@ def test_bulk_files_quote_only_tabs_and_quotes(spark, tmp_path):
 
 
 def test_text_survives_the_quarantine(spark, destination):
-    data = [(text, index, text) for index, text in enumerate(NASTY_TEXTS)]
-    destination.quarantine.append(spark.createDataFrame(data, "a string, n int, b string"), "load")
-    assert rows(destination.quarantine.read("n int, a string, b string")) == [(n, a or None, b or None) for a, n, b in data]
+    data = [(a, b, n) for n, (a, b) in enumerate(pairwise(['"', ",", "saved_at", *NASTY_TEXTS]))]
+    destination.quarantine.append(spark.createDataFrame(data, "a string, b string, n int"), "load")
+    found = rows(destination.quarantine.read("n int, a string, b string"))
+    assert found == [(n, a or None, b or None) for a, b, n in data]
 
 
 def test_the_quarantine_writes_plain_csv_with_a_time(spark, destination, tmp_path):

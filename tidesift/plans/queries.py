@@ -3,18 +3,20 @@
 Each writes to a new folder under ``spark.checkpoint.dir`` and returns what it then finds stored there.
 """
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
 from tidesift import storage
 from tidesift.functions.expressions import outermost_type, text_literal
 from tidesift.functions.missing import present_sql
 from tidesift.monitoring.charts import write_performance_reports
+from tidesift.operators.alignment import conform
 from tidesift.operators.chunks import CHUNK_ID, ChunkIndex
-from tidesift.operators.cleaning import is_located
+from tidesift.operators.cleaning import drop_missing_coordinates, is_located
 from tidesift.operators.profiling import column_statistics
 from tidesift.operators.routing import LoadRules
 from tidesift.operators.versions import newest_versions
@@ -23,7 +25,8 @@ from tidesift.plans.destination import Destination, count_by_destination
 from tidesift.plans.ingest import LoadSettings, ingest
 from tidesift.scratch import checkpoint, new_folder
 from tidesift.session import is_local
-from tidesift.sinks.jdbc import JdbcTarget, embedded_database_url
+from tidesift.sinks import embedded_database
+from tidesift.sinks.jdbc import JdbcTarget
 from tidesift.sinks.quarantine import Quarantine
 from tidesift.sinks.targets import ParquetTarget, Target
 from tidesift.sources.catalog import table_schema, table_schemas
@@ -128,16 +131,18 @@ def ingest_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``spark.tidesift.database.url`` names the database. A local session may leave it unset to get an embedded one.
     """
-    folder = new_folder(spark, "occurrences")
+    dump = read_table(spark, data_dir, "occurrences")
+    columns = ["row_seq", "record_id", "scientificName", "aphiaid", *COORDINATES]
+    stored_as = cleaned = bootstrap.cleaned_schema(dump, [*columns, "individualCount", "occurrenceRemarks", "geometry"])
     url = spark.conf.get(DATABASE_URL_SETTING, None)
     if url is None and is_local(spark):
-        url = embedded_database_url(spark, folder)
-    target = JdbcTarget(spark, url, table=f"occurrences_{folder[-12:]}", connections=8)
-    columns = ["row_seq", "record_id", "scientificName", "aphiaid", *COORDINATES]
-    columns += ["individualCount", "occurrenceRemarks", "geometry"]
-    bootstrap.create_if_absent(read_table(spark, data_dir, "occurrences"), target, columns)
+        url = embedded_database.new_url(spark, new_folder(spark, "database"))
+        stored_as = embedded_database.storable_schema(drop_missing_coordinates(dump), cleaned)
+
+    target = JdbcTarget(spark, url, table=f"occurrences_{uuid.uuid4().hex[:12]}", connections=8)
+    target.create(stored_as)
     _load_dump(spark, data_dir, LoadSettings(reject="row", check_unloaded_text=True), target)
-    return target.read(split_by="row_seq")
+    return conform(target.read(split_by="row_seq"), cleaned)
 
 
 def monitored_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """The quarantine: rejected records as CSV that people can open, one record to a line."""
 
-import json
 from collections import defaultdict
 from functools import reduce
 
@@ -9,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidesift import storage
+from tidesift.functions.csv_lines import field_text, raw_fields
 from tidesift.functions.times import format_timestamp
 from tidesift.operators.alignment import conform, empty_table
 from tidesift.operators.cleaning import to_delimited_values
-from tidesift.sinks.loads import CSV_DIALECT, LoadFolder, write_csv
+from tidesift.sinks.loads import LoadFolder, write_csv
 
 SAVED_AT = "saved_at"
 
@@ -20,7 +20,7 @@ SAVED_AT = "saved_at"
 class Quarantine(LoadFolder):
     """Rejected rows as CSV files with a header. Loads may differ in their columns."""
 
-    _SCHEMA_FILE = "_schema.json"
+    _HEADER_FILE = "_header.json"
 
     def append(self, rejected: DataFrame, load_id: str) -> int:
         """Store cleaned rows with the time of saving, unless the load is stored already, and return their number.
@@ -31,18 +31,22 @@ class Quarantine(LoadFolder):
 
         def write(counted: DataFrame, draft: str) -> None:
             write_csv(counted, draft)
-            storage.write_json(self.spark, f"{draft}/{self._SCHEMA_FILE}", rows.schema.jsonValue())
+            storage.write_json(self.spark, f"{draft}/{self._HEADER_FILE}", rows.columns)
 
         return self._add(rows, load_id, write)
 
     def read(self, columns: StructType | str) -> DataFrame:
         """The given columns of all stored rows; null in loads that did not have a column."""
         wanted = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-        loads_by_layout = defaultdict(list)
+        loads_by_header = defaultdict(list)
         for load in storage.folders(self.spark, self._location("*")):
-            loads_by_layout[json.dumps(storage.read_json(self.spark, f"{load}/{self._SCHEMA_FILE}"))].append(load)
-        parts = [
-            self.spark.read.options(**CSV_DIALECT).csv(loads, StructType.fromJson(json.loads(layout)), header=True)
-            for layout, loads in loads_by_layout.items()
-        ]
-        return reduce(DataFrame.union, [conform(part, wanted) for part in parts] or [empty_table(self.spark, wanted)])
+            loads_by_header[tuple(storage.read_json(self.spark, f"{load}/{self._HEADER_FILE}"))].append(load)
+        parts = [conform(self._read_text(loads, header, wanted), wanted) for header, loads in loads_by_header.items()]
+        return reduce(DataFrame.union, parts or [empty_table(self.spark, wanted)])
+
+    def _read_text(self, loads: list[str], header: tuple[str, ...], wanted: StructType) -> DataFrame:
+        """Split the lines strictly: Spark's CSV reader runs a field of only quotes into one that begins with a comma."""
+        lines = self.spark.read.text(loads, lineSep="\n").where(~F.col("value").endswith(SAVED_AT))
+        return lines.select(raw_fields(F.col("value")).alias("fields")).select(
+            *(field_text(F.col("fields")[header.index(name)]).alias(name) for name in wanted.names if name in header)
+        )
