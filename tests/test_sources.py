@@ -73,10 +73,10 @@ def test_the_catalog_gives_order_and_limits_and_nothing_for_an_unknown_table(spa
 
 
 def test_lines_keep_their_numbers_across_blocks(small_splits, tmp_path):
-    files = {name: [f"{name} {number}" * (number % 3) for number in range(n)] for name, n in [("a", 900), ("b", 2)]}
+    files = {name: [f"{name} {number}" * (number % 3) for number in range(n)] for name, n in [("a.csv", 900), ("b+ (copy).csv", 2)]}
     for name, lines in files.items():
-        (tmp_path / f"{name}.csv").write_text("".join(f"{line}\n" for line in lines))
-    found = [(path[-5], number, line) for path, number, line in rows(read_lines(small_splits, str(tmp_path)))]
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+    found = rows(read_lines(small_splits, str(tmp_path)))
     assert found == [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines)]
 
 

@@ -1,16 +1,17 @@
 """Column-by-column profiles of raw rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField
+from pyspark.sql.types import AtomicType, DataType, StringType, StructField
 
-from tidesift.functions.expressions import quoted, text_literal
+from tidesift.functions.expressions import array_literal, quoted
 from tidesift.functions.missing import present_sql
 from tidesift.functions.numbers import junk_sql, whole_value_sql
-from tidesift.functions.text import has_nul_sql
-from tidesift.operators.profiling import SPARSE_THRESHOLD, column_statistics, is_sparse, null_profile, sparse_columns
+from tidesift.operators.alignment import one_row
+from tidesift.operators.profiling import SPARSE_THRESHOLD, is_sparse, null_profile, sparse_columns
 from tidesift.scratch import checkpoint
 from tidesift.vocabulary import COORDINATES, string_fields, whole_number_fields
 
@@ -30,55 +31,83 @@ def dataset_completeness(
     return profile.withColumn("values_lost", F.when(is_pruned, F.col("n_rows") - F.col("n_missing")).otherwise(0))
 
 
-def text_hazard_profile(raw: DataFrame) -> DataFrame:
-    """Per string column, the values with characters that break delimited loads, and the greatest length."""
+def _cells(raw: DataFrame, cell_sql: Mapping[str, str]) -> DataFrame:
+    """The given columns, of one type, in long form: ``column_no``, ``value`` and ``n_cells``.
+
+    A few aggregates over this form compile to far less code than hundreds side by side. Each column also gets a row
+    that stands for no cell, so that it is reported even if the table is empty.
+    """
+    pairs = ", ".join(f"struct({raw.columns.index(name)} AS column_no, {sql} AS value)" for name, sql in cell_sql.items())
+    numbers = F.lit([raw.columns.index(name) for name in cell_sql])
+    no_cells = one_row(raw.sparkSession).select(F.explode(numbers).alias("column_no"), F.lit(0).alias("n_cells"))
+    return raw.selectExpr(f"inline(array({pairs}))", "1 AS n_cells").unionByName(no_cells, allowMissingColumns=True)
+
 
-    def measures(field: StructField) -> dict[str, str]:
-        cell = quoted(field.name)
-        return {
-            "n_filled": f"count({cell})",
-            "n_empty": f"count_if({cell} = '')",
-            "n_line_break": f"count_if(contains({cell}, chr(10)) OR contains({cell}, chr(13)))",
-            "n_tab": f"count_if(contains({cell}, chr(9)))",
-            "n_quote": f"count_if(contains({cell}, chr(34)))",
-            "n_nul": f"count_if({has_nul_sql(field)})",
-            "n_non_ascii": f"count_if(octet_length({cell}) > length({cell}))",
-            "max_length": f"CAST(max(length({cell})) AS BIGINT)",
-        }
+def _with_column_name(summary: DataFrame, raw: DataFrame) -> DataFrame:
+    names = array_literal(raw.columns, StringType())
+    return summary.select(names[F.col("column_no")].alias("column_name"), "*").drop("column_no")
 
-    return column_statistics(raw, string_fields(raw.schema), measures)
+
+def text_hazard_profile(raw: DataFrame) -> DataFrame:
+    """Per string column, the values with characters that break delimited loads, and the greatest length."""
+    text = F.col("value")
+    return (
+        _cells(raw, {field.name: quoted(field.name) for field in string_fields(raw.schema)})
+        .groupBy("column_no")
+        .agg(
+            F.count(text).alias("n_filled"),
+            F.count_if(text == "").alias("n_empty"),
+            F.count_if(text.contains("\n") | text.contains("\r")).alias("n_line_break"),
+            F.count_if(text.contains("\t")).alias("n_tab"),
+            F.count_if(text.contains('"')).alias("n_quote"),
+            F.count_if(text.contains("\0")).alias("n_nul"),
+            F.count_if(F.octet_length(text) > F.length(text)).alias("n_non_ascii"),
+            F.max(F.length(text)).cast("bigint").alias("max_length"),
+        )
+        .transform(_with_column_name, raw)
+    )
 
 
 def integer_coercion_audit(raw: DataFrame) -> DataFrame:
-    """Per whole-number column: its missing, whole, unfit and junk cells, its extremes and its most frequent junk."""
-
-    def measures(field: StructField) -> dict[str, str]:
-        whole = whole_value_sql(field)
-        n_present, n_junk = f"count_if({present_sql(field)})", f"count_if({junk_sql(field)})"
-        return {
-            "n_missing": f"count(*) - {n_present}",
-            "n_whole": f"count({whole})",
-            "n_unfit": f"{n_present} - count({whole}) - {n_junk}",
-            "n_junk": n_junk,
-            "min_value": f"min({whole})",
-            "max_value": f"max({whole})",
-        }
+    """Per whole-number column: its missing, whole, unfit and junk cells, its extremes and its most frequent junk.
 
+    Equal cells are counted first, so that each different value is judged once.
+    """
     fields = whole_number_fields(raw.schema)
-    counts = column_statistics(raw, fields, measures)
-    junk_cells = ", ".join(
-        f"{text_literal(field.name)}, IF({junk_sql(field)}, CAST({quoted(field.name)} AS STRING), NULL)"
-        for field in string_fields(fields) or fields[:1]
-    )
-    top_junk = (
-        raw.select(F.explode(F.expr(f"map({junk_cells})")).alias("column_name", "junk"))
-        .where(F.col("junk").isNotNull())
-        .groupBy("column_name", "junk")
-        .count()
-        .groupBy("column_name")
-        .agg(F.min_by("junk", F.struct(-F.col("count"), "junk")).alias("top_junk"))
+
+    def judged_values(data_type: DataType) -> DataFrame:
+        cells = _cells(raw, {field.name: quoted(field.name) for field in fields if field.dataType == data_type})
+        value = StructField("value", data_type)
+        return (
+            cells.groupBy("column_no", "value")
+            .agg(F.sum("n_cells").alias("n_cells"))
+            .selectExpr(
+                "column_no",
+                "n_cells",
+                f"{present_sql(value)} AS present",
+                f"{whole_value_sql(value)} AS whole",
+                f"IF({junk_sql(value)}, CAST(value AS STRING), NULL) AS junk",
+            )
+        )
+
+    def cells_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n_cells")).otherwise(0))
+
+    present, whole, junk = F.col("present"), F.col("whole"), F.col("junk")
+    return (
+        reduce(DataFrame.union, map(judged_values, dict.fromkeys(field.dataType for field in fields)))
+        .groupBy("column_no")
+        .agg(
+            cells_where(~present).alias("n_missing"),
+            cells_where(whole.isNotNull()).alias("n_whole"),
+            cells_where(present & whole.isNull() & junk.isNull()).alias("n_unfit"),
+            cells_where(junk.isNotNull()).alias("n_junk"),
+            F.min(whole).alias("min_value"),
+            F.max(whole).alias("max_value"),
+            F.min_by(junk, F.when(junk.isNotNull(), F.struct(-F.col("n_cells"), junk))).alias("top_junk"),
+        )
+        .transform(_with_column_name, raw)
     )
-    return counts.join(top_junk, "column_name", "left")
 
 
 def approx_column_cardinality(raw: DataFrame) -> DataFrame:
@@ -86,20 +115,19 @@ def approx_column_cardinality(raw: DataFrame) -> DataFrame:
 
     Sketches are merged in two steps, so that no task receives one from every task of the scan.
     """
-
-    def measures(field: StructField) -> dict[str, str]:
-        hashed = f"IF({present_sql(field)}, xxhash64({quoted(field.name)}), NULL)"
-        return {"n_filled": f"count_if({present_sql(field)})", "sketch": f"hll_sketch_agg({hashed}, {_SKETCH_BITS})"}
-
-    fields = [field for field in raw.schema if isinstance(field.dataType, AtomicType)]
-    grouped = raw.withColumn("_tasks", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
-    names = raw.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit([field.name for field in fields])).alias("column_name"), F.lit(0).alias("n_filled")
-    )
+    hashes = {
+        field.name: f"IF({present_sql(field)}, xxhash64({quoted(field.name)}), NULL)"
+        for field in raw.schema
+        if isinstance(field.dataType, AtomicType)
+    }
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
     return (
-        column_statistics(grouped, fields, measures, ["_tasks"])
-        .unionByName(names, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(F.sum("n_filled").alias("n_filled"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("estimate"))
-        .select("column_name", "n_filled", F.least("estimate", "n_filled").alias("n_distinct"))
+        _cells(raw, hashes)
+        .where(F.col("value").isNotNull() | (F.col("n_cells") == 0))
+        .withColumn("tasks", F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}"))
+        .groupBy("column_no", "tasks")
+        .agg(F.count("value").alias("n_filled"), F.hll_sketch_agg("value", _SKETCH_BITS).alias("sketch"))
+        .groupBy("column_no")
+        .agg(F.sum("n_filled").alias("n_filled"), F.least(estimate, F.sum("n_filled")).alias("n_distinct"))
+        .transform(_with_column_name, raw)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tidesift.functions.expressions import outermost_type, text_literal
-from tidesift.functions.missing import present_sql
+from tidesift.functions.missing import count_present_sql
 from tidesift.operators.cleaning import empty_to_null, nans_to_null, repair_values
 from tidesift.operators.joins import Lookup
 from tidesift.operators.profiling import column_statistics
@@ -24,7 +24,7 @@ def schema_drift_report(dump: DataFrame, update: DataFrame) -> DataFrame:
         def measures(field: StructField) -> dict[str, str]:
             return {
                 f"{side}_type": text_literal(outermost_type(field)),
-                f"{side}_null_ratio": f"try_divide(count_if(NOT {present_sql(field)}), count(*))",
+                f"{side}_null_ratio": f"try_divide(count(*) - {count_present_sql(field)}, count(*))",
             }
 
         return column_statistics(delivery, delivery.schema.fields, measures)

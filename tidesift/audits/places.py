@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidesift.functions.expressions import evaluated_once
 from tidesift.functions.geometry import geometry_type, point_coordinates, to_wkt, vertex_count
 from tidesift.functions.missing import is_finite
 from tidesift.functions.numbers import whole_value
@@ -43,10 +44,9 @@ def geometry_coordinate_mismatch(raw: DataFrame, tolerance: float = AGREEMENT_DE
         return (F.abs(x_error) <= tolerance) & (F.abs(y_error) <= tolerance)
 
     point = point_coordinates(to_wkt(raw.schema[GEOMETRY]))
-    # A generator keeps the filters above the conversion; in a projection, they would convert each value again.
     return (
         drop_missing_coordinates(raw)
-        .select("row_seq", "dataset_id", LATITUDE, LONGITUDE, F.explode(F.array(point)).alias("point"))
+        .select("row_seq", "dataset_id", LATITUDE, LONGITUDE, evaluated_once(point).alias("point"))
         .withColumns({"point_x": F.get("point", 0), "point_y": F.get("point", 1)})
         .where(is_finite(F.col("point_x")) & is_finite(F.col("point_y")) & ~agrees_with(LONGITUDE, LATITUDE))
         .withColumn("swapped", agrees_with(LATITUDE, LONGITUDE))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidesift.functions.expressions import text_literal
+from tidesift.operators.alignment import one_row
 from tidesift.operators.chunks import (
     CHUNK_ID,
     CHUNK_SIZE,
@@ -74,7 +75,7 @@ def chunk_size_tradeoff(raw: DataFrame, sizes: Sequence[int] = CANDIDATE_CHUNK_S
         .agg(F.sum("rows_processed").alias("kept"), F.sum("rows_faulty").alias("bad"))
     )
     fails = F.col("bad") > 0
-    sizes_without_chunks = raw.sparkSession.range(1, numPartitions=1).select(each_size)
+    sizes_without_chunks = one_row(raw.sparkSession).select(each_size)
     return (
         chunks.select("chunk_size", "kept", "bad")
         .unionByName(sizes_without_chunks, allowMissingColumns=True)

@@ -14,7 +14,9 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 def raw_fields(line: Column) -> Column:
     """The fields of a line, still quoted, or null if the line is not one complete record."""
     terminated = F.concat(line, F.lit(","))
-    return F.when(terminated.rlike(rf"^(?:{_FIELD},)++\z"), F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")))
+    is_complete = terminated.rlike(rf"^(?:{_FIELD},)++\z")
+    with_quotes = F.when(is_complete, F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")))
+    return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ","))
 
 
 def field_text(raw_field: Column) -> Column:

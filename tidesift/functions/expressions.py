@@ -37,3 +37,8 @@ def array_literal(values: list, element_type: DataType) -> Column:
 def outermost_type(field: StructField) -> str:
     """The SQL name of a column's type without its parameters: ``array`` for ``array<string>``."""
     return re.match(r"\w+", field.dataType.simpleString()).group()
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value`` as the one row of a generator, so that Spark cannot copy it into each later condition that uses it."""
+    return F.explode(F.array(value))

@@ -25,6 +25,11 @@ def nan_to_null_sql(field: StructField) -> str:
     return f"IF(isnan({quoted(field.name)}), NULL, {quoted(field.name)})"
 
 
+def count_present_sql(field: StructField) -> str:
+    """A SQL aggregate that counts the cells with a value."""
+    return f"count({nan_to_null_sql(field) if is_floating(field) else quoted(field.name)})"
+
+
 def is_finite(number: Column) -> Column:
     """False for infinities and for NaN, which Spark sorts above them; null for null."""
     return F.abs(number) <= sys.float_info.max

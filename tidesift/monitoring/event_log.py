@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidesift.functions.expressions import evaluated_once
 from tidesift.functions.units import bytes_to_mib
 
 _NANOS_PER_MILLI = 1_000_000
@@ -18,9 +19,12 @@ def _events(lines: DataFrame, kind: str, fields: str) -> DataFrame:
     wrapped = F.concat(F.lit('{"event":'), F.col("line"), F.lit("}"))
     schema = f"event struct<Event string, {fields}>, malformed string"
     event = F.from_json(wrapped, schema, {"columnNameOfCorruptRecord": "malformed"})
-    # A generator keeps the filter above the parse; in a projection, each condition would parse the line again.
-    parsed = lines.where(F.col("line").contains(kind)).select("run_id", "line", F.inline(F.array(event)))
-    return parsed.where((F.col("event.Event") == kind) & F.col("malformed").isNull()).select("run_id", "line", "event.*")
+    return (
+        lines.where(F.col("line").contains(kind))
+        .withColumn("parsed", evaluated_once(event))
+        .where((F.col("parsed.event.Event") == kind) & F.col("parsed.malformed").isNull())
+        .select("run_id", "line", "parsed.event.*")
+    )
 
 
 def chunk_resource_usage(lines: DataFrame) -> DataFrame:

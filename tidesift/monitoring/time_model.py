@@ -1,12 +1,13 @@
 """Learning how long a batch takes from its size and the load on its host."""
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidesift import storage
@@ -19,9 +20,10 @@ FEATURES = ("rows_processed", "batch_size", "cpu_usage", "memory_mb")
 HOLD_OUT_EVERY = 5
 
 # A busy host slows every row down, so CPU use multiplies the work instead of adding to it.
+_BUSY_SHARE = "least(greatest(cpu_usage / 100, 0), 1)"
 _CONTENTION_TERMS = {
-    "rows_by_cpu": "rows_processed * cpu_usage",
-    "rows_by_cpu_squared": "rows_processed * cpu_usage * cpu_usage",
+    "rows_by_cpu": f"rows_processed * {_BUSY_SHARE}",
+    "rows_by_cpu_squared": f"rows_processed * pow({_BUSY_SHARE}, 2)",
 }
 _MIN_ROWS_FOR_CONTENTION = 1_000
 _MIN_GAIN = 0.1
@@ -64,16 +66,12 @@ def train_batch_time_model(log: DataFrame, folder: str) -> TrainedModel:
     return TrainedModel(model, predictions, error)
 
 
-def _with_finite(log: DataFrame, names) -> DataFrame:
+def _with_finite(log: DataFrame, names: Sequence[str]) -> DataFrame:
     return log.where(F.least(*(F.coalesce(is_finite(F.col(name).cast("double")), F.lit(False)) for name in names)))
 
 
-def _absolute_error() -> Column:
-    return F.abs(F.col("predicted_time") - F.col("processing_time"))
-
-
 def _mean_error(predictions: DataFrame) -> float | None:
-    return predictions.agg(F.avg(_absolute_error())).first()[0]
+    return predictions.agg(F.avg(F.abs(F.col("predicted_time") - F.col("processing_time")))).first()[0]
 
 
 def _choose_model(training: DataFrame, n_training: int) -> PipelineModel:

@@ -45,3 +45,8 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table of ``schema`` without rows."""
     return spark.range(0).select().to(schema.toNullable())
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to select constants from. Unlike ``createDataFrame`` it needs no Python worker."""
+    return spark.range(1, numPartitions=1).select()

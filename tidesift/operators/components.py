@@ -35,8 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> Lookup:
-    """For each node, the one with the smallest hash among itself and its neighbours."""
-    hash_a, hash_b = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
+    """For each node, the one with the smallest hash among itself and its neighbours.
+
+    The first pass takes the ids themselves as hashes, so that a star around its smallest node collapses at once.
+    """
+    hash_a, hash_b = (F.xxhash64(end, F.lit(seed)) if seed else F.col(end) for end in ("a", "b"))
     ends = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(hash_a <= hash_b, F.col("a")).otherwise(F.col("b")).alias("candidate"),

@@ -24,7 +24,8 @@ def _with_carried(
     blocked = df.withColumn(_BLOCK, F.shiftright(counter, BLOCK_BITS)).repartition(group, _BLOCK)
     summaries = blocked.groupBy(group, _BLOCK).agg(summary.alias(_CARRIED))
     carried = summaries.withColumn(_CARRIED, carry(F.col(_CARRIED), Window.partitionBy(group).orderBy(_BLOCK)))
-    return blocked.join(carried, [group, _BLOCK])
+    # Left to itself, Spark may broadcast the rows and then run their windows in the one task that has the summaries.
+    return blocked.join(carried.hint("shuffle_hash"), [group, _BLOCK], "left")
 
 
 def with_group_running_sum(df: DataFrame, group: str, counter: str, name: str, value: Column) -> DataFrame:

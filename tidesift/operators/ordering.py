@@ -6,7 +6,6 @@ carries the result across the cuts. A row's segment is a pure function of its ke
 has to be cached. The input is read several times: checkpoint it first if it is costly or not deterministic.
 """
 
-import math
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tidesift.functions.expressions import array_literal, column
+from tidesift.functions.expressions import array_literal, column, evaluated_once, quoted
 
 SEGMENT = "_segment"
 MAX_SEGMENTS = 32_768
@@ -47,16 +46,18 @@ def with_segment(df: DataFrame, keys: Sequence[str], n_segments: int | None = No
     cuts = sample_cuts(df, keys, n_segments)
     if not cuts:
         return df.withColumn(SEGMENT, F.lit(0))
-    key = _sort_key(keys)
-    sorted_cuts = array_literal(
-        [cut.asDict() if isinstance(cut, Row) else cut for cut in cuts], df.select(key).schema[0].dataType
-    )
-    steps = F.lit([1 << power for power in reversed(range(math.ceil(math.log2(len(cuts) + 1))))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(key >= F.get(sorted_cuts, passed + step - 1), passed + step).otherwise(passed)
-
-    return df.withColumn(SEGMENT, F.aggregate(steps, F.lit(0), advance))
+    keyed = df.withColumn("_key", _sort_key(keys))
+    as_json = [cut.asDict() if isinstance(cut, Row) else cut for cut in cuts]
+    searching = keyed.withColumn("_cuts", array_literal(as_json, keyed.schema["_key"].dataType))
+
+    # Each halving is a column of its own, which Spark compiles; it would interpret a loop over a lambda.
+    n_steps = len(cuts).bit_length()
+    halvings = [
+        f"_passed{step + 1} + IF(_key >= get(_cuts, _passed{step + 1} + {2**step - 1}), {2**step}, 0) AS _passed{step}"
+        for step in reversed(range(n_steps))
+    ]
+    found = searching.selectExpr("*", f"0 AS _passed{n_steps}", *halvings)
+    return found.select(*map(quoted, df.columns), evaluated_once(F.col("_passed0")).alias(SEGMENT))
 
 
 def _summaries(segmented: DataFrame, aggregates: Sequence[Column]) -> list[Row | None]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tidesift.functions.expressions import text_literal
-from tidesift.functions.missing import present_sql
+from tidesift.functions.missing import count_present_sql
 from tidesift.operators.chunks import CHUNK_ID, CHUNK_SIZE, ROW_SEQ, ChunkIndex, chunk_ledger
 from tidesift.vocabulary import COORDINATES
 
@@ -43,7 +43,7 @@ def null_profile(
     """Per group and top-level column: ``n_rows``, ``n_missing``, ``null_ratio`` and ``is_sparse``. Works on streams."""
     fields = [field for field in df.schema if columns is None or field.name in columns]
     counts = column_statistics(
-        df, fields, lambda field: {"n_rows": "count(*)", "n_missing": f"count_if(NOT {present_sql(field)})"}, by
+        df, fields, lambda field: {"n_rows": "count(*)", "n_missing": f"count(*) - {count_present_sql(field)}"}, by
     )
     return counts.withColumns({"null_ratio": F.try_divide("n_missing", "n_rows"), "is_sparse": is_sparse(threshold)})
 

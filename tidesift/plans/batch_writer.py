@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidesift.concurrency import side_by_side
 from tidesift.monitoring.meter import Meter
 from tidesift.monitoring.records import EMPTY, FAILED, LOADED, MISALIGNED, chunk_metrics
+from tidesift.operators.alignment import one_row
 from tidesift.operators.chunks import CHUNK_ID, ChunkIndex, failed_chunks
 from tidesift.operators.faults import REJECT_REASON
 from tidesift.operators.routing import LoadRules, Routed
@@ -60,7 +61,7 @@ class BatchWriter:
         """Load the sound rows and quarantine each bad one alone. The log gets one line, measured on this batch."""
         self._meter.start()
         outcome, stored = self._store(batch, raw, self._rules.route_rows(raw))
-        whole_batch = raw.sparkSession.range(1, numPartitions=1).selectExpr(
+        whole_batch = one_row(raw.sparkSession).selectExpr(
             f"{batch}L AS {CHUNK_ID}",
             f"'{outcome}' AS outcome",
             f"{sum(stored)}L AS rows_processed",

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField
 
 from tidesift import storage
 from tidesift.functions.expressions import outermost_type, text_literal
-from tidesift.functions.missing import present_sql
+from tidesift.functions.missing import count_present_sql
 from tidesift.monitoring.charts import write_performance_reports
 from tidesift.operators.alignment import conform
 from tidesift.operators.chunks import CHUNK_ID, ChunkIndex
@@ -99,7 +99,7 @@ def ingest_pruned_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def measures(field: StructField) -> dict[str, str]:
         position = table.columns.index(field.name) + 1
-        return {"position": str(position), "n_rows": "count(*)", "n_filled": f"count_if({present_sql(field)})"}
+        return {"position": str(position), "n_rows": "count(*)", "n_filled": count_present_sql(field)}
 
     return column_statistics(table, table.schema.fields, measures)
 

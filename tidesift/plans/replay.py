@@ -6,7 +6,7 @@ gives them. Line 0 is a file's header. Each line is judged alone, so an open quo
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidesift.concurrency import side_by_side
@@ -35,7 +35,7 @@ RECOVERED_COLUMNS = (
 )
 
 _LINE_KEY = ("file_name", "line_no")
-_CHUNK_FILE_NAME = r"(?:^|/)failed_chunk_([0-9]+)_([0-9]{8}_[0-9]{6})\.csv\z"
+_CHUNK_FILE_NAME = r"^failed_chunk_([0-9]+)_([0-9]{8}_[0-9]{6})\.csv\z"
 _STAMP_IN_NAME = r"([0-9]{8}_[0-9]{6})\.csv\z"
 
 
@@ -47,13 +47,13 @@ def quarantine_inventory(lines: DataFrame) -> DataFrame:
     widths = lines.groupBy(
         "file_name", (F.col("line_no") == 0).alias("is_header"), F.array_size(raw_fields(F.col("line"))).alias("width")
     ).count()
-    header_widths = widths.groupBy("file_name").agg(F.max(F.when(F.col("is_header"), F.col("width"))).alias("n_columns"))
+    header_width = F.max(F.when(F.col("is_header"), F.col("width"))).over(Window.partitionBy("file_name"))
     n_lines = F.when(F.col("is_header"), 0).otherwise(F.col("count"))
     n_records = F.sum(F.when(F.col("width") == F.col("n_columns"), n_lines).otherwise(0))
     saved_at = parse_timestamp(F.regexp_extract("file_name", _CHUNK_FILE_NAME, 2), "compact")
     chunk_id = F.when(saved_at.isNotNull(), F.regexp_extract("file_name", _CHUNK_FILE_NAME, 1).try_cast("bigint"))
     return (
-        widths.join(header_widths, "file_name")
+        widths.withColumn("n_columns", header_width)
         .groupBy("file_name", "n_columns")
         .agg(n_records.alias("n_records"), (F.sum(n_lines) - n_records).alias("n_malformed"))
         .withColumns({"chunk_id": chunk_id, "saved_at": saved_at})

@@ -1,8 +1,9 @@
 """Text files with the order of their lines, which Spark's readers do not keep by themselves."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidesift import storage
 from tidesift.operators.joins import Lookup
 from tidesift.scratch import checkpoint
 
@@ -23,7 +24,7 @@ def with_file_order(scan: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
-    """The files below ``folder`` as ``file_name`` (the whole path), ``line_no`` from 0, and ``line``."""
+    """The files below ``folder`` as ``file_name`` (the path from there), ``line_no`` from 0, and ``line``."""
     scan = spark.read.text(folder, pathGlobFilter=pattern, recursiveFileLookup=True)
     lines = checkpoint(with_file_order(scan))
     lines_before = F.sum("n_lines").over(Window.partitionBy("_file").orderBy("_block")) - F.col("n_lines")
@@ -31,9 +32,15 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*.csv") -> Data
         lines.groupBy("_file", "_block")
         .agg(F.count("*").alias("n_lines"), F.min("_line").alias("first_line"))
         .select("_file", "_block", (lines_before - F.col("first_line")).alias("shift"))
+        .withColumn("file_name", _relative_path(F.col("_file"), storage.absolute_path(spark, folder)))
     )
     return (
         Lookup(shifts, ["_file", "_block"])
         .join(lines, "inner", spread_by="_line")
-        .selectExpr("_file AS file_name", "_line + shift AS line_no", "value AS line")
+        .selectExpr("file_name", "_line + shift AS line_no", "value AS line")
     )
+
+
+def _relative_path(uri: Column, folder_path: str) -> Column:
+    path = F.url_decode(F.replace(F.regexp_replace(uri, "^[^/]*(//[^/]*)?", ""), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(folder_path) + 2))

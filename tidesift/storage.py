@@ -25,6 +25,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def absolute_path(spark: SparkSession, location: str) -> str:
+    """``location`` from the root of its file system, without scheme and host."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().getPath().rstrip("/")
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a file or folder matches the glob ``pattern``."""
     return len(_matches(spark, pattern)) > 0
