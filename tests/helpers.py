@@ -60,12 +60,12 @@ def crash_once(monkeypatch, sink, method: str = "append", on_call: int = 1, afte
     """Make one call of a sink's method fail, before or after it has done its work."""
     real, calls = getattr(sink, method), []
 
-    def flaky(*arguments):
+    def flaky(*arguments, **options):
         calls.append(arguments)
         if len(calls) != on_call:
-            return real(*arguments)
+            return real(*arguments, **options)
         if after_writing:
-            real(*arguments)
+            real(*arguments, **options)
         raise Crash
 
     monkeypatch.setattr(sink, method, flaky)

@@ -109,12 +109,11 @@ def batch_time_report(series: DataFrame) -> DataFrame:
     return series.select("batch_number", "processing_time")
 
 
-def write_performance_reports(spark: SparkSession, log_location: str, output_folder: str) -> DataFrame:
+def write_chart_series(log: DataFrame, output_folder: str) -> DataFrame:
     """Write the four charts' series, in time order, to new subfolders of ``output_folder`` and return their source.
 
-    Raises a ``ValueError`` if the log is absent, and writes nothing if it has no lines.
+    Nothing is written if the log has no lines.
     """
-    log = metrics_scan(spark, log_location)
     if log.isEmpty():
         return performance_series(log)
     series = checkpoint(performance_series(log).orderBy("batch_number"))
@@ -122,10 +121,15 @@ def write_performance_reports(spark: SparkSession, log_location: str, output_fol
         partial(storage.write_table, report(series), f"{output_folder}/{report.__name__}")
         for report in (throughput_report, cpu_throughput_report, memory_report, batch_time_report)
     ]
-    side_by_side(spark, *writes)
+    side_by_side(log.sparkSession, *writes)
     return series
 
 
+def write_performance_reports(spark: SparkSession, log_location: str, output_folder: str) -> DataFrame:
+    """:func:`write_chart_series` for the log at a location. Raises a ``ValueError`` if it is absent."""
+    return write_chart_series(metrics_scan(spark, log_location), output_folder)
+
+
 def throughput_strict_report(log: DataFrame, smoothing: int = STRICT_SMOOTHING_BATCHES) -> DataFrame:
     """Throughput in the log's own line order, with the mean over exactly ``smoothing`` lines; null before that."""
     kept = complete_metrics(with_logged_at(positive_throughput(log)), ["logged_at"])

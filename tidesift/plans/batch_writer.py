@@ -85,12 +85,12 @@ class BatchWriter:
         name = load_id(self._run_id, batch)
         set_aside = partial(self._quarantine.append, routed.rejected, name)
         if self._rules.missing_columns(raw):
-            return MISALIGNED, Stored(0, set_aside())
+            return MISALIGNED, Stored(0, set_aside(gather=False))
         n_loaded, n_rejected = side_by_side(raw.sparkSession, partial(self._offer, routed.accepted, name), set_aside)
         if n_loaded is not None:
             return LOADED, Stored(n_loaded, n_rejected)
         refused = routed.accepted.withColumn(REJECT_REASON, F.lit(TARGET_REFUSED))
-        return FAILED, Stored(0, n_rejected + self._quarantine.append(refused, f"{name}-refused"))
+        return FAILED, Stored(0, n_rejected + self._quarantine.append(refused, f"{name}-refused", gather=False))
 
     def _offer(self, accepted: DataFrame, name: str) -> int | None:
         """The rows loaded, or ``None`` if the target refuses them now or did so before a restart."""

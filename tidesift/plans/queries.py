@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField
 from tidesift import storage
 from tidesift.functions.expressions import outermost_type, text_literal
 from tidesift.functions.missing import count_present_sql
-from tidesift.monitoring.charts import write_performance_reports
+from tidesift.monitoring.charts import write_chart_series
 from tidesift.operators.alignment import conform
 from tidesift.operators.chunks import CHUNK_ID, ChunkIndex
 from tidesift.operators.cleaning import drop_missing_coordinates, is_located
@@ -147,8 +147,10 @@ def ingest_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitored_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dump in four measured batches and build the performance reports from the log; one row per batch."""
-    log = _load_dump(spark, data_dir, LoadSettings(reject="row", batches=4)).metrics_log
-    return write_performance_reports(spark, log.folder, new_folder(spark, "reports"))
+    log = _load_dump(spark, data_dir, LoadSettings(reject="row", batches=4)).metrics_log.read()
+    series = write_chart_series(log.withColumn("seq", F.col(CHUNK_ID)), new_folder(spark, "reports"))
+    batches = log.select(CHUNK_ID, "status", "rows_processed", "rows_loaded")
+    return series.join(batches, F.col("seq") == F.col(CHUNK_ID)).drop("seq", CHUNK_ID)
 
 
 def bootstrap_table(spark: SparkSession, data_dir: str) -> DataFrame:
