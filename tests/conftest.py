@@ -28,7 +28,7 @@ SETTINGS = {
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     warehouse = {"spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse"))}
-    return build_session("local[4]", SETTINGS | warehouse)
+    return build_session("local[4,2]", SETTINGS | warehouse)
 
 
 @pytest.fixture(scope="session")

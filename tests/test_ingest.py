@@ -2,10 +2,12 @@ import pytest
 from pyspark.sql.types import LongType, ShortType, StringType, StructType
 
 from tests.helpers import Crash, crash_once, files_below, record, rows, values, write_delivery
+from tidesift.operators.cleaning import repair_for_load
 from tidesift.operators.constraints import target_field
 from tidesift.plans import queries, replay, upsert
 from tidesift.plans.bootstrap import bootstrap_table
 from tidesift.plans.ingest import LoadSettings, ingest
+from tidesift.plans.reconcile import reconcile_load
 from tidesift.plans.rescue import rescue_failed_chunks
 from tidesift.sources.lines import read_lines
 
@@ -141,6 +143,17 @@ def test_a_stopped_run_refuses_other_settings_or_a_changed_source(spark, source,
         ingest(spark, source, destination, settings, progress)
 
 
+def test_reconciling_finds_lost_repeated_altered_and_foreign_rows(spark, tmp_path, destination):
+    raw = spark.read.parquet(write_delivery(tmp_path / "in", [record(seq) for seq in range(6)])).selectExpr("*", "9L AS dataset_id")
+    bootstrap_table(raw, destination.target)
+    cleaned = repair_for_load(raw)
+    destination.target.append(cleaned.where("row_seq IN (0, 2, 5)"), "sound")
+    destination.target.append(cleaned.where("row_seq = 3").replace("reef", None), "tampered")
+    destination.quarantine.append(cleaned.where("row_seq IN (1, 2)"), "set aside")
+    verdicts = ["loaded", "quarantined", "repeated", "altered", "missing", "unexpected"]
+    assert rows(reconcile_load(raw.where("row_seq < 5"), destination), "first_row_seq", "verdict") == list(enumerate(verdicts))
+
+
 def test_rescuing_completes_a_chunked_load(spark, source, destination):
     ingest(spark, source, destination, IN_THREES)
     pieces = rescue_failed_chunks(spark.read.parquet(source), destination, "rescue", chunk_size=3)

@@ -6,6 +6,8 @@ from math import nan
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.helpers import files_below, rows, values
@@ -52,6 +54,18 @@ def test_a_target_is_created_once_and_takes_each_load_once_and_whole(spark, targ
     assert rows(target.read()) == rows(load, "id", "Name")
 
 
+def test_a_load_is_stored_and_counted_once_when_every_task_is_lost_midway(spark, target):
+    @F.udf("bigint")
+    def lose_first_attempt(number: int) -> int:
+        if number % 500 == 499 and TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost")
+        return number
+
+    target.create(StructType.fromDDL("id bigint"))
+    assert target.append(spark.range(2000, numPartitions=4).select(lose_first_attempt("id").alias("id")), "load") == 2000
+    assert values(target.read(), "id") == list(range(2000))
+
+
 def test_a_parquet_target_guards_its_folder_and_its_types(spark, tmp_path):
     (tmp_path / "theirs.txt").touch()
     with pytest.raises(ValueError, match="other data"):

@@ -60,8 +60,8 @@ def test_the_manifest_counts_the_rows_of_both_deliveries(spark, data_dir):
 def test_file_positions_follow_names_then_rows(spark, tmp_path):
     write_delivery(tmp_path, [record(5), record(4)], "b")
     write_delivery(tmp_path, [record(9), record(1), record(7)], "a")
-    placed = parquet.with_file_position(parquet.parquet_scan(spark, str(tmp_path)), "place")
-    assert rows(placed, "place", "row_seq") == list(enumerate([9, 1, 7, 5, 4]))
+    placed = parquet.with_file_position(parquet.parquet_scan(spark, str(tmp_path)))
+    assert rows(placed, "file_position", "row_seq") == list(enumerate([9, 1, 7, 5, 4]))
 
 
 def test_the_catalog_gives_order_and_limits_and_nothing_for_an_unknown_table(spark, data_dir):

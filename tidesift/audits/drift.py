@@ -8,7 +8,7 @@ from pyspark.sql.types import StructField
 
 from tidesift.functions.expressions import outermost_type, text_literal
 from tidesift.functions.missing import count_present_sql
-from tidesift.operators.cleaning import empty_to_null, nans_to_null, repair_values
+from tidesift.operators.cleaning import nans_to_null, repair_for_load
 from tidesift.operators.joins import Lookup
 from tidesift.operators.profiling import column_statistics
 from tidesift.operators.versions import RECORD_KEY, RECORD_PRECEDENCE, newest_versions
@@ -54,7 +54,7 @@ def delivery_diff(dump: DataFrame, update: DataFrame, columns: Sequence[str] = C
         return delivery.select(*RECORD_KEY, *RECORD_PRECEDENCE, *columns)
 
     def newest(rows: DataFrame, side: str) -> DataFrame:
-        cleaned = nans_to_null(repair_values(empty_to_null(newest_versions(rows))))
+        cleaned = nans_to_null(repair_for_load(newest_versions(rows)))
         return cleaned.select(*RECORD_KEY, F.struct("modified", *columns).alias(side))
 
     updated_records = Lookup(update.select(*RECORD_KEY).distinct(), RECORD_KEY)

@@ -50,6 +50,11 @@ def target_type_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return target_fit.target_type_fit(tables.read("occurrences"), tables.read("catalog_columns"))
 
 
+def narrowest_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tightest column types, lengths and null rules that the cleaned dump still fits."""
+    return target_fit.narrowest_target(read_table(spark, data_dir, "occurrences"), "occurrence_fitted")
+
+
 def dataset_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per dataset, and what each would lose with the sparse columns."""
     return columns.dataset_completeness(read_table(spark, data_dir, "occurrences"))

@@ -23,6 +23,7 @@ _EARTH_RADIUS_KM = 6_371
 _SITES_PER_DEGREE = 100
 _CUBES_PER_AXIS = 1 << 20
 _REPAIR_GAIN = 10
+_LONE_SITES, _LONE_SHARE = 2, 0.001
 _SITE_KEY = ("speciesid", "site_lat", "site_lon")
 
 
@@ -30,10 +31,11 @@ def implausible_locations(raw: DataFrame, reach_km: float = REACH_KM, rare_share
     """Score every row that names a species and has coordinates in range.
 
     ``n_nearby_sites`` of the species' ``n_sites`` lie in the cubes around the row, which reach at least ``reach_km``.
-    ``score`` is the decimal logarithm of how rare that is: 0 if all are near, 2 if one in a hundred is. A row
-    ``is_implausible`` at a share of ``rare_share`` or less, which a little-known species cannot reach. For those rows
-    ``likely_slip`` names a slip of the pen whose undoing would land in the range: ``swapped``, ``latitude_sign`` or
-    ``longitude_sign``.
+    ``score`` is the decimal logarithm of how rare that is: 0 if all are near, 2 if one in a hundred is.
+
+    At a share of ``rare_share`` or less, which a little-known species cannot reach, ``likely_slip`` names a slip of the
+    pen whose undoing would land in the range: ``swapped``, ``latitude_sign`` or ``longitude_sign``. Such a row
+    ``is_implausible`` if a slip explains it or its site stands nearly alone; a small but real outpost is not.
     """
     records = (
         coerce_integers(on_the_globe(raw).select("row_seq", "dataset_id", "speciesid", LATITUDE, LONGITUDE))
@@ -80,8 +82,10 @@ def _judge_sites(sites: DataFrame, ranges: DataFrame, reach_km: float, rare_shar
     candidates = sites.select("*", F.inline(F.array(*readings))).where(F.col("cube").isNotNull())
 
     as_given = F.col("slip").isNull()
-    is_implausible = F.col("n_nearby_sites") <= rare_share * F.col("n_sites")
+    is_rare = F.col("n_nearby_sites") <= rare_share * F.col("n_sites")
+    stands_alone = F.col("n_nearby_sites") <= F.greatest(F.lit(_LONE_SITES), _LONE_SHARE * F.col("n_sites"))
     repair_helps = F.col("repair.n_nearby_sites") >= _REPAIR_GAIN * F.col("n_nearby_sites")
+    likely_slip = F.when(is_rare & repair_helps, F.col("repair.slip"))
     return (
         Lookup(ranges, ["speciesid", "cube"])
         .join(candidates, "inner", spread_by="site_lon")
@@ -94,8 +98,8 @@ def _judge_sites(sites: DataFrame, ranges: DataFrame, reach_km: float, rare_shar
         .withColumns(
             {
                 "score": F.log10(F.col("n_sites") / F.col("n_nearby_sites")),
-                "is_implausible": is_implausible,
-                "likely_slip": F.when(is_implausible & repair_helps, F.col("repair.slip")),
+                "is_implausible": likely_slip.isNotNull() | (is_rare & stands_alone),
+                "likely_slip": likely_slip,
             }
         )
         .drop("repair")

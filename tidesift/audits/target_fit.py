@@ -4,11 +4,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructField
 
-from tidesift.functions.expressions import text_literal
-from tidesift.operators.cleaning import drop_missing_coordinates, empty_to_null, repair_values
+from tidesift.functions.expressions import quoted, text_literal
+from tidesift.functions.missing import count_present_sql
+from tidesift.operators.cleaning import drop_missing_coordinates, repair_for_load
 from tidesift.operators.constraints import NULL_REFUSED, OUT_OF_RANGE, TOO_LONG, constraint_checks
-from tidesift.sources.catalog import table_schemas
+from tidesift.operators.profiling import column_statistics
+from tidesift.sources.catalog import catalog_type, table_schemas
 
 _REFUSALS = (NULL_REFUSED, OUT_OF_RANGE, TOO_LONG)
 
@@ -41,7 +44,7 @@ def target_type_fit(raw: DataFrame, catalog: DataFrame) -> DataFrame:
 
     These are the load's own checks, counted for all targets in one pass over the located rows.
     """
-    cleaned = repair_values(empty_to_null(drop_missing_coordinates(raw)))
+    cleaned = repair_for_load(drop_missing_coordinates(raw))
     rows = []
     for table_name, schema in table_schemas(catalog.where(F.col("column_name").isin(raw.columns))).items():
         for field in schema:
@@ -56,3 +59,26 @@ def target_type_fit(raw: DataFrame, catalog: DataFrame) -> DataFrame:
         .select(F.inline("rows"))
         .withColumn("fits", F.greatest(*count_names) == 0)
     )
+
+
+def narrowest_target(raw: DataFrame, table_name: str) -> DataFrame:
+    """The strictest table that takes every located row, described as the catalog would describe it."""
+    cleaned = repair_for_load(drop_missing_coordinates(raw))
+
+    def description(field: StructField) -> dict[str, str]:
+        cell = quoted(field.name)
+        data_type, length = text_literal(catalog_type(field.dataType)), "CAST(NULL AS INT)"
+        if isinstance(field.dataType, IntegralType):
+            size = f"greatest(max({cell}), ~min({cell}), 0)"
+            data_type = f"CASE WHEN {size} < {2**15} THEN 'smallint' WHEN {size} < {2**31} THEN 'integer' ELSE 'bigint' END"
+        elif isinstance(field.dataType, StringType):
+            data_type, length = "'character varying'", f"coalesce(max(length({cell})), 1)"
+        return {
+            "ordinal_position": str(cleaned.columns.index(field.name) + 1),
+            "data_type": data_type,
+            "character_maximum_length": length,
+            "is_nullable": f"IF({count_present_sql(field)} < count(*), 'YES', 'NO')",
+        }
+
+    described = column_statistics(cleaned, cleaned.schema.fields, description)
+    return described.select(F.lit(table_name).alias("table_name"), "*")

@@ -10,12 +10,6 @@ def flatten_newlines_sql(field: StructField) -> str:
     return f"replace(replace({quoted(field.name)}, chr(13), ' '), chr(10), ' ')"
 
 
-def empty_to_null_sql(field: StructField) -> str:
-    """SQL that turns empty text into null."""
-    cell = quoted(field.name)
-    return f"CASE WHEN {cell} <> '' THEN {cell} END"
-
-
 def decode_binary_sql(field: StructField) -> str:
     """SQL that reads bytes as UTF-8, with one U+FFFD for each maximal invalid subsequence."""
     return f"make_valid_utf8(CAST({quoted(field.name)} AS STRING))"

@@ -15,12 +15,18 @@ from tidesift.operators.ordering import with_position
 CHUNK_SIZE = 10_000
 CHUNK_ID = "chunk_id"
 ROW_SEQ = "row_seq"
+FILE_POSITION = "file_position"
 
 
 def assign_chunks(df: DataFrame, order_by: str = ROW_SEQ, size: int = CHUNK_SIZE) -> DataFrame:
-    """Add ``chunk_id``, from 0, by the unique key ``order_by``. Gaps in the key take no room. Shuffles all of ``df``."""
+    """Add ``chunk_id``, from 0, by the unique key ``order_by``. Gaps in the key take no room.
+
+    This shuffles all of ``df``, unless the key is ``FILE_POSITION``, which has no gaps.
+    """
     if size < 1:
         raise ValueError(f"A chunk must hold at least one row, not {size}.")
+    if order_by == FILE_POSITION:
+        return df.withColumn(CHUNK_ID, F.expr(f"{FILE_POSITION} DIV {size}"))
     return with_position(df, [order_by], CHUNK_ID).withColumn(CHUNK_ID, F.expr(f"{CHUNK_ID} DIV {size}"))
 
 
@@ -37,23 +43,24 @@ def chunk_ledger(
     ``rows_read`` counts all rows, ``rows_processed`` the located ones and ``rows_faulty`` the located ones where
     ``faulty`` holds. ``key_bins`` serves :class:`ChunkIndex`.
     """
+    key = column(order_by)
     flags = df.select(
-        column(order_by).cast("bigint").alias(ROW_SEQ),
+        key.cast("bigint").alias(order_by),
         is_located(df).alias("located"),
         (F.lit(False) if faulty is None else faulty).alias("faulty"),
     )
     at_fault = F.col("located") & F.col("faulty")
     return (
-        assign_chunks(flags, ROW_SEQ, size)
+        assign_chunks(flags, order_by, size)
         .groupBy(CHUNK_ID)
         .agg(
-            F.min(ROW_SEQ).alias("first_row_seq"),
-            F.max(ROW_SEQ).alias("last_row_seq"),
+            F.min(key).alias("first_row_seq"),
+            F.max(key).alias("last_row_seq"),
             F.count("*").alias("rows_read"),
             F.count_if("located").alias("rows_processed"),
             F.count_if(at_fault).alias("rows_faulty"),
-            F.min(F.when(at_fault, F.col(ROW_SEQ))).alias("first_faulty_row_seq"),
-            F.collect_set(_key_bin(F.col(ROW_SEQ), size)).alias("key_bins"),
+            F.min(F.when(at_fault, key)).alias("first_faulty_row_seq"),
+            F.collect_set(_key_bin(key, size)).alias("key_bins"),
         )
     )
 

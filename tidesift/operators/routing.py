@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tidesift.operators.alignment import align_schema, missing_columns
 from tidesift.operators.chunks import CHUNK_ID, ChunkIndex
-from tidesift.operators.cleaning import drop_missing_coordinates, empty_to_null, repair_values
+from tidesift.operators.cleaning import drop_missing_coordinates, repair_for_load
 from tidesift.operators.constraints import constraint_checks, to_target_types
 from tidesift.operators.faults import NUL_CHARACTER, REJECT_REASON, fault_checks, first_reason
 
@@ -46,16 +46,16 @@ class LoadRules:
     def judge(self, raw: DataFrame) -> DataFrame:
         """Repair every row, store empty text as null and add ``reject_reason``, which is null for a sound row."""
         if self.missing_columns(raw):
-            return repair_values(empty_to_null(raw)).withColumn(REJECT_REASON, F.lit(MISSING_COLUMN))
+            return repair_for_load(raw).withColumn(REJECT_REASON, F.lit(MISSING_COLUMN))
 
         checks = fault_checks(raw.schema)
         if self.target is not None and not self.check_unloaded_text:
             checks = [check for check in checks if check.reason != NUL_CHARACTER or check.column in self.target.names]
-        cleaned = repair_values(empty_to_null(raw).withColumn(REJECT_REASON, first_reason(checks)))
+        cleaned = repair_for_load(raw.withColumn(REJECT_REASON, first_reason(checks)))
 
         fields = {field.name: field for field in cleaned.schema}
         limits = [check for field in self.target or [] for check in constraint_checks(fields[field.name], field)]
-        return cleaned.withColumn(REJECT_REASON, F.coalesce(REJECT_REASON, first_reason(limits)))
+        return cleaned.withColumn(REJECT_REASON, F.coalesce(REJECT_REASON, first_reason(limits))) if limits else cleaned
 
     def route_rows(self, raw: DataFrame) -> Routed:
         """Reject each bad row alone, with all its columns and its reason."""
@@ -72,7 +72,7 @@ class LoadRules:
         rejected = self.judge(failed.rows_inside(located)).fillna({REJECT_REASON: HELD_BACK})
         if self.target is not None and not self.missing_columns(raw):
             rejected = align_schema(rejected, [*self.target.names, CHUNK_ID, REJECT_REASON])
-        return Routed(self._for_target(repair_values(empty_to_null(failed.rows_outside(located)))), rejected)
+        return Routed(self._for_target(repair_for_load(failed.rows_outside(located))), rejected)
 
     def _for_target(self, sound: DataFrame) -> DataFrame:
         if self.target is None:

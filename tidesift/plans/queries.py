@@ -20,7 +20,7 @@ from tidesift.operators.cleaning import drop_missing_coordinates, is_located
 from tidesift.operators.profiling import column_statistics
 from tidesift.operators.routing import LoadRules
 from tidesift.operators.versions import newest_versions
-from tidesift.plans import bootstrap, export, replay, rescue, upsert
+from tidesift.plans import bootstrap, export, reconcile, replay, rescue, upsert
 from tidesift.plans.destination import Destination, count_by_destination
 from tidesift.plans.ingest import LoadSettings, ingest
 from tidesift.scratch import checkpoint, new_folder
@@ -153,6 +153,13 @@ def monitored_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.join(batches, F.col("seq") == F.col(CHUNK_ID)).drop("seq", CHUNK_ID)
 
 
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the later delivery, then compare what is stored with it row by row; counts per dataset and verdict."""
+    tables, destination = Tables(spark, data_dir), _new_destination(spark)
+    ingest(spark, tables.location("occurrence_updates"), destination, LoadSettings(reject="row"))
+    return reconcile.reconcile_load(tables.read("occurrence_updates"), destination)
+
+
 def bootstrap_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the empty target for the dump, twice; one row per column of the table."""
     dump, target = read_table(spark, data_dir, "occurrences"), ParquetTarget(spark, new_folder(spark, "target"))

@@ -1,6 +1,7 @@
 """Spark settings that suit wide occurrence records."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -28,12 +29,24 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session with the library's defaults. Without ``master``, ``spark-submit`` decides."""
-    builder = SparkSession.builder.appName("tidesift").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("tidesift").config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+    builder = builder.config(map=dict(settings or {}))
     if master:
         builder = builder.master(master)
     return apply_defaults(builder.getOrCreate())
 
 
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: object | None) -> Iterator[None]:
+    """Change a SQL setting for the length of a block; ``None`` leaves it as it is."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, before if value is None else str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     master = spark.sparkContext.master

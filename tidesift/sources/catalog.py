@@ -23,6 +23,11 @@ _SPARK_TYPES = {
 }
 
 
+def catalog_type(data_type: T.DataType) -> str:
+    """The catalog's name for a Spark type."""
+    return next((name for name, known in _SPARK_TYPES.items() if known == data_type), "text")
+
+
 def table_schemas(catalog: DataFrame) -> dict[str, T.StructType]:
     """The columns and limits of each table, by ordinal position and then by name. Holds one entry per column."""
     schemas = defaultdict(T.StructType)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidesift.operators import deliveries
+from tidesift.operators.chunks import FILE_POSITION, chunk_row_counts
 from tidesift.scratch import new_folder
 from tidesift.sources import parquet
 from tidesift.sources.tables import Tables
@@ -21,6 +22,12 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return parquet.parquet_scan(spark, Tables(spark, data_dir).location("occurrence_updates"), merge_schema=True)
 
 
+def file_order_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chunks of the dump in the order of its files, which is how a source without an order key is cut."""
+    chunks = chunk_row_counts(parquet.with_file_position(Tables(spark, data_dir).read("occurrences")), FILE_POSITION)
+    return chunks.withColumnsRenamed({"first_row_seq": "first_position", "last_row_seq": "last_position"})
+
+
 def union_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dump and the later delivery as one relation: keys, coordinates and the columns that drifted."""
     retyped = ["aphiaid", "year", "individualCount", "geometry"]

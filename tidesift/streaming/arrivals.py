@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tidesift.plans.progress import Progress
+from tidesift.session import temporary_setting
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,8 @@ class Arrivals:
         max_bytes: Instead, the most bytes in one batch; a single larger file still makes a batch of its own.
         pause_seconds: The rest between one batch and the next.
         keep_running: Whether to wait for further files. By default the stream ends when it has caught up.
+        state_partitions: Into how many parts a job splits its state, which is fixed for the life of the checkpoint.
+            By default, as many as the session has shuffle partitions.
     """
 
     folder: str
@@ -32,6 +35,7 @@ class Arrivals:
     max_bytes: int | None = None
     pause_seconds: float = 0.0
     keep_running: bool = False
+    state_partitions: int | None = None
 
     def __post_init__(self):
         if self.max_files and self.max_bytes:
@@ -47,7 +51,9 @@ class Arrivals:
         """An id that lasts as long as the checkpoint, so that a replayed batch is written under the same name."""
         return Progress(spark, f"{self.checkpoint}/run").run_id()
 
-    def start(self, stream: DataFrame, store: Callable[[DataFrame, int], object], mode: str = "append") -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, store: Callable[[DataFrame, int], object], mode: str = "append"
+    ) -> StreamingQuery:
         """Call ``store`` with each batch of ``stream`` and its number. After a crash the last batch may come again."""
         rested_at = 0.0
 
@@ -60,4 +66,5 @@ class Arrivals:
         writer = stream.writeStream.foreachBatch(store_after_pause).outputMode(mode)
         if not self.keep_running:
             writer = writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.checkpoint}/stream")
+        with temporary_setting(stream.sparkSession, "spark.sql.shuffle.partitions", self.state_partitions):
+            return writer.start(checkpointLocation=f"{self.checkpoint}/stream")
