@@ -27,6 +27,7 @@ UNFIT_NUMERALS = ["2.5", "1e-30", "9223372036854775808", "1e400"]
 LATITUDES = [None, nan, inf, 0.0, -0.5, 2.0, 1.0, 90.0, -90.0, 120.0, 999.0, 0.0001, 54.125, -8.25, 2.0000005]
 LONGITUDES = [None, nan, -inf, 0.0, 1.0, 2.0, 180.0, -180.0, 72.5, 359.0, -3.75, 12345678.5]
 GEOMETRIES = [None, "", "DEADBEEF", "010100000000000000", "0102000000FFFFFF7F", *KNOWN_GEOMETRIES]
+BAD_TIMES = [None, "", "2025-02-30T00:00:00", "2025-03-09 02:00:00", "2025-03-09T02:00:00Z", "2025-03-09T24:00:00"]
 LABELS = [None, b"", b"a\xff\x00b", b"\xe6\xbd", b"two\r\nlines", b"\xed\xa0\x80", b"\xf0\x90\x80a", b"\xc0\xaf", b'q"']
 
 # The night on which New York's clocks skip from two to three.
@@ -83,10 +84,9 @@ def _metrics_log(rng: random.Random) -> list[dict]:
     rows, time = [], START
     for index in range(400):
         time += timedelta(seconds=rng.choice([0, 0.25, 1, 20, 300, 300.000001, -301]))
-        bad_times = [None, "", "2025-02-30T00:00:00", "2025-03-09 02:00:00", "2025-03-09T02:00:00Z", "2025-03-09T24:00:00"]
         seconds, n_rows = rng.choice([None, nan, inf, 0.0, -1.0, 0.5, 2.0, 4.0, 4.0]), rng.choice([None, 0, 100, 9000])
         row = {
-            "timestamp": rng.choice(bad_times) if rng.random() < 0.15 else time.isoformat(),
+            "timestamp": rng.choice(BAD_TIMES) if rng.random() < 0.15 else time.isoformat(),
             "processing_time": seconds,
             "rows_processed": n_rows,
             "rows_per_second": rng.choice([None, nan, 0.0, -1.0, 25.0, 50.0, 2250.0, rng.uniform(1, 99), rng.random()]),
@@ -134,7 +134,11 @@ def _task_events(rng: random.Random) -> list[dict]:
         else:
             kind = rng.choice(["SparkListenerTaskEnd"] * 9 + ["SparkListenerTaskEndless"])
             event = {"Event": kind, "Stage ID": rng.randrange(32), "Task Info": {"Task ID": index}}
-            metrics = {"Executor Run Time": rng.choice([0, 9]), "Executor CPU Time": 10**6, "Peak Execution Memory": index}
+            metrics = {
+                "Executor Run Time": rng.choice([0, 9]),
+                "Executor CPU Time": 10**6,
+                "Peak Execution Memory": index,
+            }
             event |= rng.choice([{}, {"Task Metrics": metrics}, {"Task Metrics": dict(list(metrics.items())[1:])}])
         line = json.dumps(event)
         line = rng.choice([line] * 8 + [line[:-1], line[: rng.randrange(len(line))], None, f"[{line}]"])

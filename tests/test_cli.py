@@ -40,7 +40,8 @@ def test_stream_into_a_database_named_by_the_environment(spark, run, tmp_path, m
 def test_merge_and_export(run, tmp_path):
     assert "2 records added" in run("merge @/in @/records --name dump --delivery-no 0 --quarantine @/bad")
     run("export @/in @/files --columns record_id geometry")
-    assert "".join(file.read_text() for file in (tmp_path / "files").glob("*.tsv")) == "1\tPOINT (1 2)\n3\tPOINT (1 2)\n"
+    written = "".join(file.read_text() for file in (tmp_path / "files").glob("*.tsv"))
+    assert written == "1\tPOINT (1 2)\n3\tPOINT (1 2)\n"
 
 
 def test_every_ready_made_query_is_described_and_can_be_run(run, awkward_dir):

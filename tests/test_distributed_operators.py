@@ -77,7 +77,8 @@ def test_only_the_last_chunk_is_short(keyed):
 def test_the_chunk_index_splits_rows_exactly(keyed, size):
     index = ChunkIndex(chunk_ledger(keyed, size=size).where("chunk_id % 3 = 0"), size=size)
     chunk_of = {key: place // size for place, key in enumerate(KEYS)}
-    assert rows(index.rows_inside(keyed), "row_seq", "chunk_id") == [item for item in chunk_of.items() if not item[1] % 3]
+    inside = [(key, chunk_id) for key, chunk_id in chunk_of.items() if chunk_id % 3 == 0]
+    assert rows(index.rows_inside(keyed), "row_seq", "chunk_id") == inside
     assert values(index.rows_outside(keyed), "row_seq") == [key for key in KEYS if chunk_of[key] % 3]
 
 

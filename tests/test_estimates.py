@@ -75,7 +75,8 @@ def test_the_time_model_is_no_worse_than_least_squares_on_held_out_lines(spark,
 
     result = monitoring.batch_time_model(spark, any_dir).toPandas().sort_values("seq")
     assert result.seq.tolist() == log.seq.tolist() and result.held_out.tolist() == held_out.tolist()
-    error, baseline_error = (np.abs(fit - seconds)[held_out].mean() for fit in (result.predicted_time.to_numpy(), baseline))
+    predicted = result.predicted_time.to_numpy()
+    error, baseline_error = (np.abs(fit - seconds)[held_out].mean() for fit in (predicted, baseline))
     assert error <= 1.05 * baseline_error
 
 
@@ -138,7 +139,8 @@ def test_planted_slips_are_found_and_explained_without_false_alarms(spark):
     unscored = [(None, 1.0, 1.0), (1, 91.0, 0.0), (1, None, 0.0), (1, math.nan, 0.0)]
     data = [*((species, float(lat), lon) for species, lat, lon in places), *little_known, *list(slips) * 200, *unscored]
     schema = "row_seq bigint, dataset_id bigint, speciesid bigint, decimalLatitude double, decimalLongitude double"
-    scored = implausible_locations(spark.createDataFrame([(seq, 0, *row) for seq, row in enumerate(data)], schema)).collect()
+    raw = spark.createDataFrame([(seq, 0, *row) for seq, row in enumerate(data)], schema)
+    scored = implausible_locations(raw).collect()
 
     assert len(scored) == len(data) - len(unscored)
     assert {tuple(row[2:5]): row.likely_slip for row in scored if row.is_implausible} == slips

@@ -79,7 +79,7 @@ def test_only_the_iso_form_of_a_real_time_parses(spark):
         "2024-02-29T23:59:59.123456": datetime(2024, 2, 29, 23, 59, 59, 123456),
     }
     bad = ["", "2025-07-01", "2025-07-01 00:00:00", "2025-02-29T00:00:00", "2025-07-01T00:00:60", "0000-01-01T00:00:00"]
-    bad += ["2025-07-01T00:00:00.", "2025-07-01T00:00:00.1234567", "2025-07-01T00:00:00Z", "2025-07-01T00:00:00\n", None]
+    bad += [None, *(f"2025-07-01T00:00:00{ending}" for ending in (".", ".1234567", "Z", "\n"))]
     assert evaluate(spark, "string", [*good, *bad], times.parse_timestamp) == [*good.values(), *[None] * len(bad)]
 
 
@@ -91,7 +91,8 @@ def test_only_the_iso_form_of_a_real_time_parses(spark):
     ],
 )
 def test_times_survive_parsing_and_formatting(spark, style, texts):
-    assert evaluate(spark, "string", texts, lambda x: times.format_timestamp(times.parse_timestamp(x, style), style)) == texts
+    again = evaluate(spark, "string", texts, lambda x: times.format_timestamp(times.parse_timestamp(x, style), style))
+    assert again == texts
 
 
 def test_throughput_is_zero_without_a_positive_duration(spark):

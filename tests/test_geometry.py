@@ -61,5 +61,6 @@ def test_damaged_bytes_never_raise(value, at, damage):
 
 def test_hexadecimal_text_is_read_strictly(spark):
     text = point(1, 2).hex()
-    df = spark.createDataFrame(enumerate([text, text.upper(), text[1:], f"{text}\n", "not hex"]), "id int, geometry string")
+    spellings = [text, text.upper(), text[1:], f"{text}\n", "not hex"]
+    df = spark.createDataFrame(enumerate(spellings), "id int, geometry string")
     assert [wkt for _, wkt in rows(geometry_to_wkt(df))] == ["POINT (1 2)", "POINT (1 2)", None, None, None]

@@ -10,8 +10,9 @@ from tidesift.plans.ingest import LoadSettings, ingest
 from tidesift.plans.reconcile import reconcile_load
 from tidesift.plans.rescue import rescue_failed_chunks
 from tidesift.sources.lines import read_lines
+from tidesift.vocabulary import COORDINATES
 
-# In chunks of three: one that loads, one without a located row, one that fails, and one whose fault is in a dropped row.
+# In chunks of three: one that loads, one without a located row, one that fails, one whose fault is in a dropped row.
 RECORDS = [
     *(record(10), record(20, locality=""), record(30)),
     *(record(seq, decimalLatitude=None) for seq in (40, 50, 60)),
@@ -32,7 +33,8 @@ def reasons(destination) -> list[tuple]:
 
 
 def assert_loaded_in_threes(destination) -> None:
-    assert rows(destination.target.read(), "row_seq", "locality") == [(10, "reef"), (20, None), (30, "reef"), (110, "reef")]
+    loaded = rows(destination.target.read(), "row_seq", "locality")
+    assert loaded == [(10, "reef"), (20, None), (30, "reef"), (110, "reef")]
     assert reasons(destination) == [(70, "held_back"), (80, "unfit_integer"), (90, "nul_character")]
     assert rows(destination.metrics_log.read(), "chunk_id", "status", "rows_processed", "rows_loaded") == LOGGED
 
@@ -90,7 +92,7 @@ def test_an_existing_target_dictates_columns_types_and_limits(spark, tmp_path, d
         record(4, individualCount="32768"),
     ]
     ingest(spark, write_delivery(tmp_path / "in", records), destination, LoadSettings(chunk_size=1))
-    assert destination.target.read().dtypes == [("locality", "string"), ("individualCount", "smallint"), ("row_seq", "bigint")]
+    assert destination.target.read().schema == StructType([target_field(*column[:2]) for column in columns])
     assert rows(destination.target.read()) == [("🐚🐚🐚🐚", 32767, 1)]
     assert reasons(destination) == [(2, "null_refused"), (3, "too_long"), (4, "out_of_range")]
 
@@ -115,7 +117,9 @@ def test_a_missing_target_column_quarantines_everything_and_logs_nothing(spark,
 @pytest.mark.parametrize(
     "sink, after_writing", [("target", False), ("quarantine", False), ("metrics_log", False), ("metrics_log", True)]
 )
-def test_a_restart_after_a_crash_equals_one_clean_run(spark, source, destination, tmp_path, monkeypatch, sink, after_writing):
+def test_a_restart_after_a_crash_equals_one_clean_run(
+    spark, source, destination, tmp_path, monkeypatch, sink, after_writing
+):
     def start():
         return ingest(spark, source, destination, LoadSettings(chunk_size=3, batches=2), str(tmp_path / "progress"))
 
@@ -144,14 +148,16 @@ def test_a_stopped_run_refuses_other_settings_or_a_changed_source(spark, source,
 
 
 def test_reconciling_finds_lost_repeated_altered_and_foreign_rows(spark, tmp_path, destination):
-    raw = spark.read.parquet(write_delivery(tmp_path / "in", [record(seq) for seq in range(6)])).selectExpr("*", "9L AS dataset_id")
+    source = write_delivery(tmp_path / "in", [record(seq) for seq in range(6)])
+    raw = spark.read.parquet(source).selectExpr("*", "9L AS dataset_id")
     bootstrap_table(raw, destination.target)
     cleaned = repair_for_load(raw)
     destination.target.append(cleaned.where("row_seq IN (0, 2, 5)"), "sound")
     destination.target.append(cleaned.where("row_seq = 3").replace("reef", None), "tampered")
     destination.quarantine.append(cleaned.where("row_seq IN (1, 2)"), "set aside")
     verdicts = ["loaded", "quarantined", "repeated", "altered", "missing", "unexpected"]
-    assert rows(reconcile_load(raw.where("row_seq < 5"), destination), "first_row_seq", "verdict") == list(enumerate(verdicts))
+    findings = reconcile_load(raw.where("row_seq < 5"), destination)
+    assert rows(findings, "first_row_seq", "verdict") == list(enumerate(verdicts))
 
 
 def test_rescuing_completes_a_chunked_load(spark, source, destination):
@@ -164,8 +170,8 @@ def test_rescuing_completes_a_chunked_load(spark, source, destination):
 def test_the_librarys_own_quarantine_can_be_replayed_once(spark, source, destination, tmp_path):
     ingest(spark, source, destination, IN_THREES)
     # A made-up file with a cut-off line.
-    (tmp_path / "out" / "quarantine" / "old.csv").write_text('record_id,decimalLatitude,decimalLongitude,locality\n1,2,3,"')
     columns = ["record_id", "decimalLatitude", "decimalLongitude", "locality"]
+    (tmp_path / "out" / "quarantine" / "old.csv").write_text(",".join(columns) + '\n1,2,3,"')
     parsed = replay.parse_quarantined_lines(read_lines(spark, destination.quarantine.folder), columns)
     recovered = replay.recovered_table(spark, str(tmp_path / "recovered"))
     unusable = replay.unusable_line_table(spark, str(tmp_path / "unusable"))
@@ -180,7 +186,8 @@ def test_merging_a_delivery_twice_equals_merging_it_once(spark, source, destinat
     upsert.upsert_delivery(spark.read.parquet(source), table, destination.quarantine, "dump", 0)
     corrections = [record(1, record_id=10, locality=None), record(2, record_id=30, individualCount="0.5")]
     update = spark.read.parquet(write_delivery(tmp_path / "update", corrections))
-    assert [upsert.upsert_delivery(update, table, destination.quarantine, "update", 1) for _ in range(2)] == [(1, 1), (0, 1)]
+    merges = [upsert.upsert_delivery(update, table, destination.quarantine, "update", 1) for _ in range(2)]
+    assert merges == [(1, 1), (0, 1)]
     assert rows(table.read(), "record_id", "source", "locality")[:3] == [
         (10, "update", None),
         (20, "dump", None),
@@ -191,9 +198,9 @@ def test_merging_a_delivery_twice_equals_merging_it_once(spark, source, destinat
 
 def test_a_monitored_load_reports_real_measurements_of_each_batch(spark, awkward_dir):
     series = queries.monitored_ingest(spark, awkward_dir).orderBy("batch_number").collect()
-    n_located = spark.read.parquet(f"{awkward_dir}/occurrences.parquet").dropna(subset=["decimalLatitude", "decimalLongitude"])
+    n_located = spark.read.parquet(f"{awkward_dir}/occurrences.parquet").dropna(subset=COORDINATES).count()
     assert [batch.batch_number for batch in series] == [0, 1, 2, 3]
-    assert sum(batch.rows_per_second * batch.processing_time for batch in series) == pytest.approx(n_located.count())
+    assert sum(batch.rows_per_second * batch.processing_time for batch in series) == pytest.approx(n_located)
     assert len({batch.processing_time for batch in series}) == 4
     assert all(batch.cpu_usage is None or 0 < batch.cpu_usage <= 100 for batch in series)
     assert all(batch.memory_mb is None or batch.memory_mb > 100 for batch in series)

@@ -36,7 +36,8 @@ def test_a_log_without_lines_gives_no_output_and_an_absent_one_fails(spark, tmp_
 
 
 def test_time_order_puts_missing_times_last(spark):
-    log = spark.createDataFrame(enumerate(["?", "2025-07-02T00:00:00", None, *["2025-07-01T00:00:00"] * 2]), "seq int, timestamp string")
+    stamps = ["?", "2025-07-02T00:00:00", None, "2025-07-01T00:00:00", "2025-07-01T00:00:00"]
+    log = spark.createDataFrame(enumerate(stamps), "seq int, timestamp string")
     assert [line.seq for line in charts.sort_by_time(log).collect()] == [3, 4, 1, 0, 2]
 
 
@@ -52,11 +53,13 @@ def test_appending_runs_apart_or_together_gives_the_same_log(spark, awkward_dir,
 
 
 def test_no_cut_off_event_counts_wherever_it_is_cut(spark):
-    job = {"Event": "SparkListenerJobStart", "Job ID": 1, "Stage IDs": [0], "Properties": {"spark.jobGroup.id": "chunk-4"}}
+    job = {"Event": "SparkListenerJobStart", "Stage IDs": [0]}
+    job |= {"Job ID": 1, "Properties": {"spark.jobGroup.id": "chunk-4"}}
     earlier_job = job | {"Job ID": 0, "Properties": {"spark.jobGroup.id": "chunk-3"}}
     metrics = {"Executor Run Time": 10, "Executor CPU Time": 5_000_000, "Peak Execution Memory": 2**21}
     task = json.dumps({"Event": "SparkListenerTaskEnd", "Stage ID": 0, "Task Metrics": metrics})
     cut_off = [line[:end] for line in (task, json.dumps(earlier_job)) for end in range(len(line))]
     run_together = [task + task[:end] for end in range(1, len(task))]
     lines = [(1, line) for line in [json.dumps(job), task, task, *cut_off, *run_together]]
-    assert chunk_resource_usage(spark.createDataFrame(lines, "run_id bigint, line string")).collect() == [(1, 4, 1, 50, 2)]
+    usage = chunk_resource_usage(spark.createDataFrame(lines, "run_id bigint, line string"))
+    assert usage.collect() == [(1, 4, 1, 50, 2)]

@@ -51,7 +51,8 @@ def test_the_sample_is_cut_down_before_the_shuffle(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "query", [operators.chunk_row_counts, monitoring.throughput_report, monitoring.metrics_runs, monitoring.rolling_mean]
+    "query",
+    [operators.chunk_row_counts, monitoring.throughput_report, monitoring.metrics_runs, monitoring.rolling_mean],
 )
 def test_whole_table_order_needs_no_single_task(spark, data_dir, query):
     plan = physical_plan(query(spark, data_dir))

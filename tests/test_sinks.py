@@ -62,7 +62,8 @@ def test_a_load_is_stored_and_counted_once_when_every_task_is_lost_midway(spark,
         return number
 
     target.create(StructType.fromDDL("id bigint"))
-    assert target.append(spark.range(2000, numPartitions=4).select(lose_first_attempt("id").alias("id")), "load") == 2000
+    flaky_rows = spark.range(2000, numPartitions=4).select(lose_first_attempt("id").alias("id"))
+    assert target.append(flaky_rows, "load") == 2000
     assert values(target.read(), "id") == list(range(2000))
 
 
@@ -168,7 +169,8 @@ def test_a_keyed_table_compacts_itself_without_changing(spark, tmp_path, monkeyp
     for version in range(4):
         KeyedTable(spark, str(tmp_path), ["id"], ["version"]).merge(versions(spark, (version % 3, version, "x")))
     assert len(list(tmp_path.glob("generation-*"))) == 2
-    assert rows(KeyedTable(spark, str(tmp_path), ["id"], ["version"]).read(), "id", "version") == [(0, 3), (1, 1), (2, 2)]
+    reopened = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+    assert rows(reopened.read(), "id", "version") == [(0, 3), (1, 1), (2, 2)]
 
 
 def test_publishing_never_replaces_what_exists(spark, tmp_path):

@@ -73,7 +73,8 @@ def test_the_catalog_gives_order_and_limits_and_nothing_for_an_unknown_table(spa
 
 
 def test_lines_keep_their_numbers_across_blocks(small_splits, tmp_path):
-    files = {name: [f"{name} {number}" * (number % 3) for number in range(n)] for name, n in [("a.csv", 900), ("b+ (copy).csv", 2)]}
+    lengths = {"a.csv": 900, "b+ (copy).csv": 2}
+    files = {name: [f"{name} {number}" * (number % 3) for number in range(n)] for name, n in lengths.items()}
     for name, lines in files.items():
         (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
     found = rows(read_lines(small_splits, str(tmp_path)))

@@ -86,8 +86,8 @@ def test_a_late_older_version_never_replaces_a_newer_one(spark, landing, arrival
     table = record_table(spark, str(tmp_path / "records"))
     write_delivery(landing, [record(5, record_id=1, modified=NOON), record(6, record_id=2)], "a")
     stream_upsert(spark, arrivals, table, destination.quarantine, "update").awaitTermination()
-    late = [record(4, record_id=1, modified=NOON), record(7, record_id=2), record(8, record_id=2, individualCount="0.5")]
-    write_delivery(landing, late, "b")
+    late = [record(4, record_id=1, modified=NOON), record(7, record_id=2)]
+    write_delivery(landing, [*late, record(8, record_id=2, individualCount="0.5")], "b")
     crash_once(monkeypatch, table, "merge", after_writing=True)
     run_through_a_crash(lambda: stream_upsert(spark, arrivals, table, destination.quarantine, "update"))
     assert rows(table.read(), "record_id", "row_seq") == [(1, 5), (2, 7)]
@@ -113,7 +113,7 @@ def test_the_profile_grows_without_reading_earlier_files_again(spark, landing, a
 
 @pytest.fixture
 def send(spark, landing, arrivals, data_dir):
-    """Land readings of run 1 as one batch; chunk n takes a second for 100 * (n + 1) rows and ends n minutes after noon."""
+    """Land readings of run 1. Chunk n takes a second for 100 * (n + 1) rows and ends n minutes after noon."""
     schema = read_table(spark, data_dir, "chunk_readings").schema
 
     def land(*chunk_ids: int) -> Arrivals:

@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, DataType, StringType, StructField
+from pyspark.sql.types import AtomicType, DataType, IntegerType, StringType, StructField
 
 from tidesift.functions.expressions import array_literal, quoted
 from tidesift.functions.missing import present_sql
@@ -23,7 +23,7 @@ _TASKS_PER_MERGE = 1_024
 def dataset_completeness(
     raw: DataFrame, threshold: float = SPARSE_THRESHOLD, protect: Sequence[str] = COORDINATES
 ) -> DataFrame:
-    """Missing values per dataset and column, and the ``values_lost`` if the whole table's sparse columns were pruned."""
+    """Missing values per dataset and column, and the ``values_lost`` by pruning the whole table's sparse columns."""
     profile = checkpoint(null_profile(raw, ["dataset_id"]).drop("is_sparse"))
     overall = profile.groupBy("column_name").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_missing").alias("n_missing"))
     pruned = sparse_columns(overall.withColumn("is_sparse", is_sparse(threshold)), protect).collect()
@@ -37,8 +37,9 @@ def _cells(raw: DataFrame, cell_sql: Mapping[str, str]) -> DataFrame:
     A few aggregates over this form compile to far less code than hundreds side by side. Each column also gets a row
     that stands for no cell, so that it is reported even if the table is empty.
     """
-    pairs = ", ".join(f"struct({raw.columns.index(name)} AS column_no, {sql} AS value)" for name, sql in cell_sql.items())
-    numbers = F.lit([raw.columns.index(name) for name in cell_sql])
+    numbered = {raw.columns.index(name): sql for name, sql in cell_sql.items()}
+    pairs = ", ".join(f"struct({number} AS column_no, {sql} AS value)" for number, sql in numbered.items())
+    numbers = array_literal(list(numbered), IntegerType())
     no_cells = one_row(raw.sparkSession).select(F.explode(numbers).alias("column_no"), F.lit(0).alias("n_cells"))
     return raw.selectExpr(f"inline(array({pairs}))", "1 AS n_cells").unionByName(no_cells, allowMissingColumns=True)
 

@@ -18,7 +18,7 @@ COMPARED_COLUMNS = ("aphiaid", LATITUDE, LONGITUDE, "individualCount", "occurren
 
 
 def schema_drift_report(dump: DataFrame, update: DataFrame) -> DataFrame:
-    """Per column of either delivery: its type and missing share in each, and whether it was added, removed or retyped."""
+    """Per column of either delivery: its type and missing share in each, and how the column has changed."""
 
     def described(delivery: DataFrame, side: str) -> DataFrame:
         def measures(field: StructField) -> dict[str, str]:

@@ -19,7 +19,7 @@ def on_the_globe(raw: DataFrame) -> DataFrame:
 
 
 def coordinate_audit(raw: DataFrame) -> DataFrame:
-    """Per dataset, the rows whose coordinates are ``missing``, ``likely_swapped``, ``out_of_range``, ``zero``, ``valid``."""
+    """Per dataset, the coordinates that are ``missing``, ``likely_swapped``, ``out_of_range``, ``zero`` or valid."""
     latitude, longitude = F.abs(LATITUDE), F.abs(LONGITUDE)
     verdict = (
         F.when(~is_located(raw), "missing")

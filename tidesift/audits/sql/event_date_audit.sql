@@ -1,7 +1,8 @@
 SELECT dataset_id,
     CASE
         WHEN spelled IS NULL THEN 'incomplete'
-        WHEN year NOT BETWEEN 1 AND 9999 OR TRY_CAST(spelled AS DATE)::VARCHAR IS DISTINCT FROM spelled THEN 'impossible'
+        WHEN year NOT BETWEEN 1 AND 9999 OR TRY_CAST(spelled AS DATE)::VARCHAR IS DISTINCT FROM spelled
+            THEN 'impossible'
         WHEN NOT regexp_matches(coalesce(eventDate, ''), '^\d{4}-\d\d-\d\d') THEN 'unchecked'
         ELSE IF(eventDate[:10] = spelled, 'agrees', 'differs')
     END AS verdict,

@@ -6,7 +6,8 @@ WITH wanted AS (
     FROM catalog_columns
 )
 SELECT source, table_name, string_agg(column_name, ',' ORDER BY ordinal_position, column_name) AS target_columns,
-    coalesce(string_agg(column_name, ',' ORDER BY ordinal_position, column_name) FILTER (column_name NOT IN delivered), '')
+    coalesce(string_agg(column_name, ',' ORDER BY ordinal_position, column_name) FILTER (column_name NOT IN delivered),
+        '')
         AS missing_columns,
     (len(delivered) - count(*) FILTER (column_name IN delivered))::INT AS n_dropped,
     bool_and(column_name IN delivered) AS aligned

@@ -70,7 +70,7 @@ def narrowest_target(raw: DataFrame, table_name: str) -> DataFrame:
         data_type, length = text_literal(catalog_type(field.dataType)), "CAST(NULL AS INT)"
         if isinstance(field.dataType, IntegralType):
             size = f"greatest(max({cell}), ~min({cell}), 0)"
-            data_type = f"CASE WHEN {size} < {2**15} THEN 'smallint' WHEN {size} < {2**31} THEN 'integer' ELSE 'bigint' END"
+            data_type = f"IF({size} < {2**15}, 'smallint', IF({size} < {2**31}, 'integer', 'bigint'))"
         elif isinstance(field.dataType, StringType):
             data_type, length = "'character varying'", f"coalesce(max(length({cell})), 1)"
         return {

@@ -27,7 +27,8 @@ number_cells AS (
     FROM raw_number_cells
 ),
 whole_values AS (
-    PIVOT (SELECT *, bool_or(state = 'unfit') OVER (PARTITION BY source, row_seq) AS has_unfit_integer FROM number_cells)
+    PIVOT (SELECT *, bool_or(state = 'unfit') OVER (PARTITION BY source, row_seq) AS has_unfit_integer
+        FROM number_cells)
     ON column_name IN (
         'aphiaid', 'kingdomid', 'phylumid', 'subphylumid', 'superclassid', 'classid', 'subclassid', 'superorderid',
         'orderid', 'suborderid', 'infraorderid', 'subsectionid', 'superfamilyid', 'familyid', 'subfamilyid', 'genusid',

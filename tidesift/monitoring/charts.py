@@ -142,4 +142,5 @@ def cpu_outlier_report(log: DataFrame, threshold: float = CPU_OUTLIER_PERCENT) -
     """Every point of CPU use against throughput, with a label on those strictly above ``threshold`` percent."""
     points = cpu_throughput_report(complete_metrics(positive_throughput(log), ["cpu_usage"]))
     is_outlier = F.col("cpu_usage") > threshold
-    return points.withColumns({"is_outlier": is_outlier, "label": F.when(is_outlier, percent_label(F.col("cpu_usage")))})
+    label = F.when(is_outlier, percent_label(F.col("cpu_usage")))
+    return points.withColumns({"is_outlier": is_outlier, "label": label})

@@ -123,7 +123,7 @@ def batch_size_comparison(log: DataFrame) -> DataFrame:
 
 
 def approx_metric_percentiles(log: DataFrame, accuracy: int = 4_000) -> DataFrame:
-    """Median and tails of each metric per batch size, from mergeable sketches: off by at most 1/``accuracy`` in rank."""
+    """Median and tails of each metric per batch size, from sketches: off by at most 1/``accuracy`` in rank."""
     values = positive_throughput(log).unpivot("batch_size", list(PERCENTILE_METRICS), "metric", "value")
     return (
         values.where(is_finite(F.col("value")))

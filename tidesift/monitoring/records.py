@@ -49,7 +49,7 @@ def duration() -> Column:
 
 
 def chunk_metrics(readings: DataFrame) -> DataFrame:
-    """The metrics record of each reading that reached the load. Readings of partly loaded batches bring ``rows_loaded``."""
+    """The metrics record of each reading that reached the load. A partly loaded batch brings its ``rows_loaded``."""
     return nans_to_null(readings.where(reached_load())).select(
         *READING_KEY,
         F.col("outcome").alias("status"),

@@ -7,7 +7,8 @@ WHERE NOT coalesce(
     false
 )
 UNION ALL
-SELECT seq, 'wrong_rate' FROM (SELECT *, IF(processing_time > 0, rows_processed / processing_time, 0) AS expected FROM log)
+SELECT seq, 'wrong_rate'
+FROM (SELECT *, IF(processing_time > 0, rows_processed / processing_time, 0) AS expected FROM log)
 WHERE isfinite(processing_time) AND isfinite(rows_per_second) AND rows_processed IS NOT NULL
     AND abs(rows_per_second - expected) > 1e-6 * abs(expected)
 UNION ALL

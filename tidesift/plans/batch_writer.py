@@ -42,7 +42,8 @@ def load_id(run_id: int, batch: int) -> str:
 def chunk_outcome(batch_outcome: str) -> Column:
     """How each chunk of a ledger ends: as its batch does, unless it is empty or fails in a batch that loads."""
     if_faulty = FAILED if batch_outcome == LOADED else batch_outcome
-    return F.when(F.col("rows_processed") == 0, EMPTY).when(F.col("rows_faulty") > 0, if_faulty).otherwise(batch_outcome)
+    is_empty, has_fault = F.col("rows_processed") == 0, F.col("rows_faulty") > 0
+    return F.when(is_empty, EMPTY).when(has_fault, if_faulty).otherwise(batch_outcome)
 
 
 class BatchWriter:

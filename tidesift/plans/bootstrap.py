@@ -15,7 +15,7 @@ logger = logging.getLogger(__name__)
 
 
 def cleaned_schema(raw: DataFrame, columns: Sequence[str] | None = None) -> StructType:
-    """``columns``, or all, in the types that cleaning gives ``raw`` and without limits. Those that it lacks are text."""
+    """``columns``, or all, in the types that cleaning gives ``raw``, without limits. Those that it lacks are text."""
     types = {field.name: field.dataType for field in repair_values(raw).schema}
     return StructType([StructField(name, types.get(name, StringType())) for name in columns or types]).toNullable()
 

@@ -188,7 +188,8 @@ def quarantine_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the dump's faulty rows as CSV, and read their reasons and scrubbed values back."""
     quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
     quarantine.append(LoadRules().route_rows(read_table(spark, data_dir, "occurrences")).rejected, "dump")
-    return quarantine.read("row_seq bigint, reject_reason string, locality string, occurrenceRemarks string, depth double")
+    values = "locality string, occurrenceRemarks string, depth double"
+    return quarantine.read(f"row_seq bigint, reject_reason string, {values}")
 
 
 def export_bulk_load_files(spark: SparkSession, data_dir: str) -> DataFrame:

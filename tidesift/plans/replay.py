@@ -1,7 +1,7 @@
 """Taking stock of quarantined CSV files and recovering their records.
 
-Both jobs take the files as rows of ``file_name``, ``line_no`` and ``line``, as :func:`tidesift.sources.lines.read_lines`
-gives them. Line 0 is a file's header. Each line is judged alone, so an open quote never swallows the next one.
+Both jobs take the files as rows of ``file_name``, ``line_no`` and ``line``, as ``sources.lines.read_lines`` gives
+them. Line 0 is a file's header. Each line is judged alone, so an open quote never swallows the next one.
 """
 
 from collections.abc import Sequence
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tidesift.concurrency import side_by_side
 from tidesift.functions.csv_lines import field_text, raw_fields
-from tidesift.functions.numbers import numeral_as_double
 from tidesift.functions.missing import finite_or_null
+from tidesift.functions.numbers import numeral_as_double
 from tidesift.functions.times import parse_timestamp
 from tidesift.operators.cleaning import coerce_integers
 from tidesift.operators.faults import REJECT_REASON

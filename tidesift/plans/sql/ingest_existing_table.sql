@@ -1,6 +1,7 @@
 WITH target AS (SELECT * FROM catalog_columns WHERE table_name = 'occurrence_core'),
 cells AS (
-    UNPIVOT (SELECT chunk_id AS of_chunk, {'type': typeof(COLUMNS(*)), 'text': COLUMNS(*)::VARCHAR} FROM dump WHERE located)
+    UNPIVOT (SELECT chunk_id AS of_chunk, {'type': typeof(COLUMNS(*)), 'text': COLUMNS(*)::VARCHAR} FROM dump
+        WHERE located)
     ON COLUMNS(* EXCLUDE of_chunk) INTO NAME column_name VALUE cell
 ),
 refused AS (

@@ -1,10 +1,12 @@
 WITH kept AS (FROM dump_columns ANTI JOIN pruned_columns USING (column_name)),
 cells AS (
-    UNPIVOT (SELECT row_seq AS of_row, {'type': typeof(COLUMNS(*)), 'text': COLUMNS(*)::VARCHAR} FROM dump WHERE located)
+    UNPIVOT (SELECT row_seq AS of_row, {'type': typeof(COLUMNS(*)), 'text': COLUMNS(*)::VARCHAR} FROM dump
+        WHERE located)
     ON COLUMNS(* EXCLUDE of_row) INTO NAME column_name VALUE cell
 ),
 faulty_rows AS (
-    SELECT of_row FROM cells SEMI JOIN kept USING (column_name) WHERE cell.type = 'VARCHAR' AND contains(cell.text, chr(0))
+    SELECT of_row FROM cells SEMI JOIN kept USING (column_name)
+    WHERE cell.type = 'VARCHAR' AND contains(cell.text, chr(0))
     UNION
     SELECT row_seq FROM number_cells SEMI JOIN kept USING (column_name) WHERE source = 'dump' AND state = 'unfit'
 )

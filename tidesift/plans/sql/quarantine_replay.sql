@@ -18,7 +18,8 @@ named AS (
 ),
 numerals AS (
     SELECT *, [
-        IF(regexp_full_match(text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'), text, NULL) FOR text IN texts
+        IF(regexp_full_match(text, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'), text, NULL)
+        FOR text IN texts
     ] AS numbers
     FROM named
 ),
@@ -35,5 +36,6 @@ SELECT wholes[1] AS record_id, wholes[2] AS dataset_id, texts[3] AS scientificNa
 FROM typed
 WHERE record_id IS NOT NULL AND isfinite(decimalLatitude) AND isfinite(decimalLongitude)
 QUALIFY 1 = row_number() OVER (
-    PARTITION BY record_id ORDER BY regexp_extract(file_name, '(\d{8}_\d{6})\.csv$', 1) DESC, file_name DESC, line_no DESC
+    PARTITION BY record_id ORDER BY regexp_extract(file_name, '(\d{8}_\d{6})\.csv$', 1) DESC, file_name DESC,
+    line_no DESC
 )

@@ -48,7 +48,7 @@ class Quarantine(LoadFolder):
         return reduce(DataFrame.union, parts or [empty_table(self.spark, wanted)])
 
     def _read_text(self, loads: list[str], header: tuple[str, ...], wanted: StructType) -> DataFrame:
-        """Split the lines strictly: Spark's CSV reader runs a field of only quotes into one that begins with a comma."""
+        """Split strictly: Spark's CSV reader runs a field of only quotes into one that begins with a comma."""
         lines = self.spark.read.text(loads, lineSep="\n").where(~F.col("value").endswith(SAVED_AT))
         return lines.select(raw_fields(F.col("value")).alias("fields")).select(
             *(field_text(F.col("fields")[header.index(name)]).alias(name) for name in wanted.names if name in header)

@@ -24,12 +24,18 @@ def stream_ingest(
     """
     raw = check_source_columns(arrivals.read(spark))
     create_if_absent(raw, destination.target)
-    writer = BatchWriter(destination, LoadRules(destination.target.schema()), arrivals.run_id(spark), quarantine_refused)
+    rules = LoadRules(destination.target.schema())
+    writer = BatchWriter(destination, rules, arrivals.run_id(spark), quarantine_refused)
     return arrivals.start(raw, lambda batch, number: writer.store_rows(number, batch))
 
 
 def stream_upsert(
-    spark: SparkSession, arrivals: Arrivals, table: KeyedTable, quarantine: Quarantine, source: str, delivery_no: int = 0
+    spark: SparkSession,
+    arrivals: Arrivals,
+    table: KeyedTable,
+    quarantine: Quarantine,
+    source: str,
+    delivery_no: int = 0,
 ) -> StreamingQuery:
     """Start merging ``arrivals`` into a table of newest versions, as parts of one delivery.
 
