@@ -57,6 +57,20 @@ def test_a_source_without_an_order_key_is_chunked_in_file_order(spark, tmp_path,
     assert destination.target.read().columns == spark.read.parquet(source).columns
 
 
+def test_rows_with_equal_order_keys_share_a_chunk(spark, tmp_path, destination):
+    records = [record(1), record(2), record(2, individualCount="0.5"), record(3), record(4)]
+    ingest(spark, write_delivery(tmp_path / "in", records), destination, LoadSettings(chunk_size=2))
+    assert values(destination.target.read(), "row_seq") == [1, 4]
+    assert reasons(destination) == [(2, "held_back"), (2, "unfit_integer"), (3, "held_back")]
+
+
+@pytest.mark.parametrize("order_by", ["record_id", "locality"])
+def test_an_order_key_with_nulls_or_of_text_is_refused(spark, tmp_path, destination, order_by):
+    source = write_delivery(tmp_path / "in", [record(1), record(2, record_id=None)])
+    with pytest.raises(ValueError, match=f"{order_by} cannot order"):
+        ingest(spark, source, destination, LoadSettings(order_by=order_by))
+
+
 def test_a_second_run_appends_beside_the_first(spark, source, destination):
     for _ in range(2):
         assert ingest(spark, source, destination, LoadSettings(reject="row")).rows_loaded == 5
@@ -92,7 +106,8 @@ def test_an_existing_target_dictates_columns_types_and_limits(spark, tmp_path, d
         record(4, individualCount="32768"),
     ]
     ingest(spark, write_delivery(tmp_path / "in", records), destination, LoadSettings(chunk_size=1))
-    assert destination.target.read().schema == StructType([target_field(*column[:2]) for column in columns])
+    types = [("locality", "string"), ("individualCount", "smallint"), ("row_seq", "bigint")]
+    assert destination.target.read().dtypes == types
     assert rows(destination.target.read()) == [("🐚🐚🐚🐚", 32767, 1)]
     assert reasons(destination) == [(2, "null_refused"), (3, "too_long"), (4, "out_of_range")]
 

@@ -14,8 +14,8 @@ HEADER = ",".join(LOGGED_FIELDS.names)
 
 def test_the_four_series_are_written_from_a_plain_csv_log(spark, tmp_path):
     lines = [f"2025-07-01T00:00:0{second},{second},1,{rate},50,10,64" for second, rate in [(3, 7), (1, 5), (2, 0)]]
-    (tmp_path / "log.csv").write_text("\n".join([HEADER, *lines]))
-    charts.write_performance_reports(spark, str(tmp_path / "log.csv"), str(tmp_path / "out"))
+    (tmp_path / "metrics.log").write_text("\n".join([HEADER, *lines]))
+    charts.write_performance_reports(spark, str(tmp_path / "metrics.log"), str(tmp_path / "out"))
 
     def written(name: str, *columns: str) -> list[tuple]:
         return rows(spark.read.parquet(str(tmp_path / "out" / name)), *columns)

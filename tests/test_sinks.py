@@ -56,7 +56,7 @@ def test_a_target_is_created_once_and_takes_each_load_once_and_whole(spark, targ
 
 def test_a_load_is_stored_and_counted_once_when_every_task_is_lost_midway(spark, target):
     @F.udf("bigint")
-    def lose_first_attempt(number: int) -> int:
+    def lose_first_attempt(number):
         if number % 500 == 499 and TaskContext.get().attemptNumber() == 0:
             raise RuntimeError("lost")
         return number

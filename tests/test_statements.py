@@ -1,5 +1,6 @@
 """Every query that plain SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 from importlib.resources import files
 
@@ -20,9 +21,22 @@ def check(spark, name: str, folder: str) -> None:
     assert_matches_sql(query(spark, folder), expected_sql(PACKAGES[name], name), folder)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir, awkward_dir) -> dict[tuple[str, str], Future]:
+    """The outcome of each selected comparison. They run side by side, as one alone leaves most cores idle."""
+    folders = {"sample": data_dir, "awkward": awkward_dir}
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["name"], case["tables"]): pool.submit(check, spark, case["name"], folders[case["tables"]])
+            for case in selected
+        }
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", PACKAGES)
-def test_query_matches_its_statement(spark, any_dir, name):
-    check(spark, name, any_dir)
+def test_query_matches_its_statement(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize(

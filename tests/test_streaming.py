@@ -1,3 +1,4 @@
+import os
 from dataclasses import replace
 from datetime import datetime, timedelta
 from itertools import pairwise
@@ -40,7 +41,8 @@ def test_a_replayed_batch_is_stored_and_logged_once(spark, landing, arrivals, de
     crash_once(monkeypatch, destination.metrics_log, after_writing=True)
     run_through_a_crash(lambda: stream_ingest(spark, arrivals, destination))
     write_delivery(landing, [record(3, decimalLatitude=None)], "nothing located")
-    write_delivery(landing, [record(4)], "b")
+    write_delivery(landing, [record(4)], "old")
+    os.utime(landing / "old.parquet", (0, 0))
     stream_ingest(spark, arrivals, destination).awaitTermination()
 
     assert values(destination.target.read(), "row_seq") == [1, 4]

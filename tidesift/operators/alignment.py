@@ -3,7 +3,7 @@
 Spark's own matching ignores case and fills gaps with nulls, which would load a drifted delivery without a word.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,13 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> DataFrame:
     return df
 
 
+def reserve_columns(df: DataFrame, names: Collection[str]) -> DataFrame:
+    """Return ``df``, or raise a ``ValueError`` if it has one of the lower-case ``names`` that a job is about to add."""
+    if taken := [name for name in df.columns if name.lower() in names]:
+        raise ValueError(f"Rename these input columns, which the job adds itself: {', '.join(taken)}.")
+    return df
+
+
 def align_schema(df: DataFrame, names: Iterable[str]) -> DataFrame:
     """Keep exactly the columns ``names``, in that order. Raises if one is absent."""
     names = list(names)

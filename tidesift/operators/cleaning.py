@@ -13,7 +13,6 @@ from tidesift.functions.geometry import to_wkt
 from tidesift.functions.missing import is_floating, nan_to_null_sql, present_sql
 from tidesift.functions.numbers import unfit_sql, whole_value_sql
 from tidesift.operators.alignment import require_columns
-from tidesift.operators.faults import REJECT_REASON
 from tidesift.vocabulary import (
     COORDINATES,
     GEOMETRY,
@@ -89,16 +88,19 @@ def clean_occurrences(df: DataFrame, on_unfit: OnUnfit = "flag") -> DataFrame:
     return repair_values(drop_missing_coordinates(df), on_unfit)
 
 
-def repair_for_load(df: DataFrame) -> DataFrame:
-    """The values as a load stores them: repaired, and with null for empty text, as in a bulk load from files."""
+def repair_for_load(df: DataFrame, **added: Column) -> DataFrame:
+    """The values as a load stores them: repaired, and with null for empty text, as in a bulk load from files.
+
+    ``added`` names further columns, which are computed from the values before their repair.
+    """
 
     def rule(field: StructField) -> str:
         if field.name in WHOLE_NUMBER_COLUMNS:
             return whole_value_sql(field)
         return f"IF({quoted(field.name)} = '', NULL, {text.flatten_newlines_sql(field)})"
 
-    fields = [field for field in whole_number_fields(df.schema) + text_fields(df.schema) if field.name != REJECT_REASON]
-    return geometry_to_wkt(_rewrite(df, fields, rule))
+    fields = whole_number_fields(df.schema) + text_fields(df.schema)
+    return geometry_to_wkt(_rewrite(df.withColumns(added) if added else df, fields, rule))
 
 
 def decode_binary(df: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tidesift.functions.expressions import column
+from tidesift.operators.alignment import reserve_columns
 from tidesift.operators.cleaning import coerce_integers, geometry_to_wkt
 from tidesift.vocabulary import GEOMETRY, WHOLE_NUMBER_COLUMNS
 
@@ -34,7 +35,7 @@ def union_deliveries(deliveries: Mapping[str, DataFrame]) -> DataFrame:
     ]
 
     def reconciled(source: str) -> DataFrame:
-        df = coerce_integers(deliveries[source], whole)
+        df = coerce_integers(reserve_columns(deliveries[source], ["source"]), whole)
         df = geometry_to_wkt(df) if GEOMETRY in retyped else df
         df = df.withColumns({name: column(name).cast("string") for name in to_text if name in df.columns})
         return df.select(F.lit(source).alias("source"), "*")

@@ -67,9 +67,9 @@ def _summaries(segmented: DataFrame, aggregates: Sequence[Column]) -> list[Row |
 
 
 def with_running_sums(segmented: DataFrame, keys: Sequence[str], **values: Column) -> DataFrame:
-    """Add the running sum, this row included, of each non-null integer in ``values``. ``keys`` must be unique."""
+    """Add the sum of each non-null integer in ``values`` over the rows with this row's ``keys`` or lower ones."""
     totals = _summaries(segmented, [F.sum(value).alias(name) for name, value in values.items()])
-    so_far = Window.partitionBy(SEGMENT).orderBy(*map(column, keys)).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(SEGMENT).orderBy(*map(column, keys))
 
     def running_sum(name: str) -> Column:
         carried = list(accumulate((row[name] if row else 0 for row in totals), initial=0))
@@ -87,7 +87,7 @@ def with_previous(segmented: DataFrame, keys: Sequence[str], name: str, value: C
 
 
 def with_position(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """Add each row's place in the order of the unique ``keys``, from 0 and without gaps."""
+    """Add each row's place in the order of ``keys``, from 0. Rows with equal keys share the last of their places."""
     counted = with_running_sums(with_segment(df, keys), keys, **{name: F.lit(1)})
     return counted.withColumn(name, column(name) - 1).drop(SEGMENT)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidesift.operators.alignment import align_schema, missing_columns
+from tidesift.operators.alignment import align_schema, empty_table, missing_columns
 from tidesift.operators.chunks import CHUNK_ID, ChunkIndex
 from tidesift.operators.cleaning import drop_missing_coordinates, repair_for_load
 from tidesift.operators.constraints import constraint_checks, to_target_types
@@ -46,12 +46,12 @@ class LoadRules:
     def judge(self, raw: DataFrame) -> DataFrame:
         """Repair every row, store empty text as null and add ``reject_reason``, which is null for a sound row."""
         if self.missing_columns(raw):
-            return repair_for_load(raw).withColumn(REJECT_REASON, F.lit(MISSING_COLUMN))
+            return repair_for_load(raw, reject_reason=F.lit(MISSING_COLUMN))
 
         checks = fault_checks(raw.schema)
         if self.target is not None and not self.check_unloaded_text:
             checks = [check for check in checks if check.reason != NUL_CHARACTER or check.column in self.target.names]
-        cleaned = repair_for_load(raw.withColumn(REJECT_REASON, first_reason(checks)))
+        cleaned = repair_for_load(raw, reject_reason=first_reason(checks))
 
         fields = {field.name: field for field in cleaned.schema}
         limits = [check for field in self.target or [] for check in constraint_checks(fields[field.name], field)]
@@ -78,5 +78,5 @@ class LoadRules:
         if self.target is None:
             return sound.drop(REJECT_REASON)
         if self.missing_columns(sound):
-            return sound.limit(0).select().to(self.target.toNullable())
+            return empty_table(sound.sparkSession, self.target)
         return to_target_types(sound, self.target)

@@ -1,4 +1,4 @@
-"""Creating the target table on the first run."""
+"""Before the first write: checking the source's columns and creating the target table."""
 
 import logging
 from collections.abc import Sequence
@@ -6,14 +6,22 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tidesift.operators.alignment import require_columns
+from tidesift.operators.alignment import require_columns, reserve_columns
+from tidesift.operators.chunks import CHUNK_ID, FILE_POSITION
 from tidesift.operators.cleaning import repair_values
+from tidesift.operators.faults import REJECT_REASON
+from tidesift.sinks.quarantine import SAVED_AT
 from tidesift.sinks.targets import Target
 from tidesift.vocabulary import COORDINATES
 
 logger = logging.getLogger(__name__)
 
 
+def check_source_columns(raw: DataFrame) -> DataFrame:
+    """Return ``raw``, or raise a ``ValueError`` if it lacks a coordinate or has a column that a load adds itself."""
+    return reserve_columns(require_columns(raw, COORDINATES), [CHUNK_ID, FILE_POSITION, REJECT_REASON, SAVED_AT])
+
+
 def cleaned_schema(raw: DataFrame, columns: Sequence[str] | None = None) -> StructType:
     """``columns``, or all, in the types that cleaning gives ``raw``, without limits. Those that it lacks are text."""
     types = {field.name: field.dataType for field in repair_values(raw).schema}
@@ -36,6 +44,6 @@ def create_if_absent(raw: DataFrame, target: Target, columns: Sequence[str] | No
 
 def bootstrap_table(raw: DataFrame, target: Target, columns: Sequence[str] | None = None) -> bool:
     """:func:`create_if_absent` as a job of its own. Raises a ``ValueError`` without a coordinate column or data."""
-    if require_columns(raw, COORDINATES).isEmpty():
+    if check_source_columns(raw).isEmpty():
         raise ValueError("The source has no rows, so no table is created from it.")
     return create_if_absent(raw, target, columns)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidesift.concurrency import side_by_side
+from tidesift.operators.alignment import reserve_columns
 from tidesift.operators.routing import LoadRules
 from tidesift.operators.versions import RECORD_KEY
 from tidesift.plans.batch_writer import Stored
+from tidesift.plans.bootstrap import check_source_columns
 from tidesift.sinks.keyed_table import KeyedTable
 from tidesift.sinks.quarantine import Quarantine
 
@@ -30,7 +32,7 @@ def upsert_delivery(
         delivery_no: Its place among the deliveries, which settles ties.
         load_id: Names this part in quarantine, where a delivery comes in parts.
     """
-    accepted, rejected = LoadRules().route_rows(raw)
+    accepted, rejected = LoadRules().route_rows(reserve_columns(check_source_columns(raw), ["source", "delivery_no"]))
     merge = partial(table.merge, accepted.withColumns({"source": F.lit(source), "delivery_no": F.lit(delivery_no)}))
     set_aside = partial(quarantine.append, rejected, load_id or f"{delivery_no}-{source}")
     return Stored(*side_by_side(raw.sparkSession, merge, set_aside))

@@ -3,7 +3,7 @@
 import csv
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -31,7 +31,7 @@ LOGGED_FIELDS = StructType(
 )
 NUMERIC_FIELDS = tuple(LOGGED_FIELDS.names[1:])
 
-_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
+_CSV_OPTIONS = {"header": True, "escape": '"', "positiveInf": "inf", "negativeInf": "-inf"}
 _MAX_LAYOUTS = 32
 
 
@@ -55,8 +55,7 @@ def metrics_scan(spark: SparkSession, location: str) -> DataFrame:
         return empty_table(spark, StructType([StructField("seq", LongType()), *LOGGED_FIELDS]))
 
     def files_with(header: str) -> DataFrame:
-        schema = _declared_schema(header, location)
-        scan = spark.read.csv(location, schema, header=True, positiveInf="inf", negativeInf="-inf", **_CSV_FILES)
+        scan = _reader(spark, location).csv(location, _declared_schema(header, location), **_CSV_OPTIONS)
         lines = with_file_order(scan).select(*LOGGED_FIELDS.names, *FILE_ORDER)
         if len(layouts) == 1:
             return lines
@@ -66,8 +65,14 @@ def metrics_scan(spark: SparkSession, location: str) -> DataFrame:
     return with_position(log, FILE_ORDER, "seq").select(columns)
 
 
+def _reader(spark: SparkSession, location: str) -> DataFrameReader:
+    """A single file is read whatever its name; in a folder only the CSV files are."""
+    pattern = "*" if storage.any_file(spark, location) else "*.csv"
+    return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
+
+
 def _file_headers(spark: SparkSession, location: str) -> DataFrame:
-    first_blocks = spark.read.text(location, **_CSV_FILES).where(F.col("_metadata.file_block_start") == 0)
+    first_blocks = _reader(spark, location).text(location).where(F.col("_metadata.file_block_start") == 0)
     return with_file_order(first_blocks).groupBy("_file").agg(F.min_by("value", "_line").alias("header"))
 
 

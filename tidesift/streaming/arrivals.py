@@ -45,7 +45,8 @@ class Arrivals:
         """The rows of the arriving files, as a stream."""
         limits = {"maxFilesPerTrigger": self.max_files, "maxBytesPerTrigger": self.max_bytes}
         reader = spark.readStream.schema(self.schema).options(**{name: n for name, n in limits.items() if n})
-        return reader.parquet(self.folder, pathGlobFilter="*.parquet")
+        # By default Spark ignores a file that is a week older than the newest one, which a late delivery may well be.
+        return reader.option("maxFileAge", "36500d").parquet(self.folder, pathGlobFilter="*.parquet")
 
     def run_id(self, spark: SparkSession) -> int:
         """An id that lasts as long as the checkpoint, so that a replayed batch is written under the same name."""

@@ -5,9 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidesift.operators.routing import LoadRules
 from tidesift.plans.batch_writer import BatchWriter, load_id
-from tidesift.plans.bootstrap import create_if_absent
+from tidesift.plans.bootstrap import check_source_columns, create_if_absent
 from tidesift.plans.destination import Destination
-from tidesift.plans.ingest import check_source_columns
 from tidesift.plans.upsert import upsert_delivery
 from tidesift.sinks.keyed_table import KeyedTable
 from tidesift.sinks.quarantine import Quarantine
