@@ -6,9 +6,12 @@ from tidesift.operators.cleaning import repair_for_load
 from tidesift.operators.constraints import target_field
 from tidesift.plans import queries, replay, upsert
 from tidesift.plans.bootstrap import bootstrap_table
+from tidesift.plans.destination import Destination
 from tidesift.plans.ingest import LoadSettings, ingest
 from tidesift.plans.reconcile import reconcile_load
 from tidesift.plans.rescue import rescue_failed_chunks
+from tidesift.sinks import embedded_database
+from tidesift.sinks.jdbc import JdbcTarget
 from tidesift.sources.lines import read_lines
 from tidesift.vocabulary import COORDINATES
 
@@ -52,7 +55,7 @@ def test_chunks_load_or_fail_whole_and_are_measured(spark, source, destination):
 def test_a_source_without_an_order_key_is_chunked_in_file_order(spark, tmp_path, destination):
     write_delivery(tmp_path / "in", RECORDS[4:], "b")
     source = write_delivery(tmp_path / "in", RECORDS[:4], "a")
-    ingest(spark, source, destination, LoadSettings(chunk_size=3, order_by=None))
+    ingest(spark, source, destination, LoadSettings(chunk_size=3, order_by=None, batches=2))
     assert_loaded_in_threes(destination)
     assert destination.target.read().columns == spark.read.parquet(source).columns
 
@@ -151,6 +154,48 @@ def test_a_restart_after_a_crash_equals_one_clean_run(
     assert start().rows_loaded == 4 and files_below(tmp_path) == finished
 
 
+@pytest.fixture
+def unique_records(spark, tmp_path) -> Destination:
+    """A destination whose database table refuses a ``record_id`` that it has already."""
+    target = JdbcTarget(spark, embedded_database.new_url(spark, str(tmp_path / "db")), "records", connections=1)
+    with target._transaction() as connection:
+        target._update(connection, 'CREATE TABLE records ("row_seq" BIGINT, "record_id" BIGINT PRIMARY KEY)')
+    return Destination.under(spark, str(tmp_path / "out"), target)
+
+
+def test_only_the_chunk_that_breaks_a_unique_key_is_set_aside(spark, unique_records, tmp_path, monkeypatch):
+    source = write_delivery(tmp_path / "in", [record(seq, record_id=0 if seq == 3 else seq) for seq in range(6)])
+    settings, progress = LoadSettings(chunk_size=2, max_refused_chunks=1), str(tmp_path / "progress")
+    crash_once(monkeypatch, unique_records.metrics_log)
+    with pytest.raises(Crash):
+        ingest(spark, source, unique_records, settings, progress)
+    report = ingest(spark, source, unique_records, settings, progress)
+
+    assert (report.rows_loaded, report.rows_quarantined) == (4, 2)
+    assert values(unique_records.target.read(), "row_seq") == [0, 1, 4, 5]
+    assert reasons(unique_records) == [(2, "target_refused"), (3, "target_refused")]
+    for chunks in (report.chunks, unique_records.metrics_log.read()):
+        assert rows(chunks, "chunk_id", "status") == list(enumerate(["loaded", "failed", "loaded"]))
+
+
+def test_too_many_refusals_end_the_run_and_a_restart_loads_each_row_once(spark, destination, tmp_path, monkeypatch):
+    source = write_delivery(tmp_path / "in", [record(seq) for seq in range(3)])
+    settings, progress = LoadSettings(chunk_size=1, max_refused_chunks=1), str(tmp_path / "progress")
+    append = destination.target.append
+
+    def take_only_the_first_chunk(load, load_id):
+        if values(load, "row_seq") != [0]:
+            raise OSError("The target is full.")
+        return append(load, load_id)
+
+    monkeypatch.setattr(destination.target, "append", take_only_the_first_chunk)
+    with pytest.raises(RuntimeError, match="refused more than 1"):
+        ingest(spark, source, destination, settings, progress)
+    monkeypatch.undo()
+    assert ingest(spark, source, destination, settings, progress).rows_loaded == 3
+    assert rows(destination.stored_rows("row_seq bigint")) == [(seq, "target") for seq in range(3)]
+
+
 def test_a_stopped_run_refuses_other_settings_or_a_changed_source(spark, source, destination, tmp_path):
     settings, progress = LoadSettings(chunk_size=3, batches=2), str(tmp_path / "progress")
     report = ingest(spark, source, destination, settings, progress, max_batches=1)

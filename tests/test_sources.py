@@ -10,6 +10,7 @@ from tidesift.sources import parquet, queries
 from tidesift.sources.catalog import table_schema
 from tidesift.sources.lines import read_lines
 from tidesift.sources.metrics_log import LOGGED_FIELDS, import_metrics_log, metrics_scan
+from tidesift.sources.ordered import FileOrder, KeyRange
 from tidesift.sources.tables import read_table
 
 HEADER = ",".join(LOGGED_FIELDS.names)
@@ -57,11 +58,14 @@ def test_the_manifest_counts_the_rows_of_both_deliveries(spark, data_dir):
     assert summary == [(name, *table.shape) for name, table in tables.items()]
 
 
-def test_file_positions_follow_names_then_rows(spark, tmp_path):
+def test_file_positions_follow_names_then_rows_and_a_range_reads_only_its_files(spark, tmp_path):
     write_delivery(tmp_path, [record(5), record(4)], "b")
     write_delivery(tmp_path, [record(9), record(1), record(7)], "a")
-    placed = parquet.with_file_position(parquet.parquet_scan(spark, str(tmp_path)))
-    assert rows(placed, "file_position", "row_seq") == list(enumerate([9, 1, 7, 5, 4]))
+    order = FileOrder(parquet.parquet_scan(spark, str(tmp_path)).drop("locality"))
+    assert rows(order.rows(), "file_position", "row_seq") == list(enumerate([9, 1, 7, 5, 4]))
+    assert values(order.rows(KeyRange(2, 4)), "row_seq") == [5, 7]
+    (tmp_path / "a.parquet").write_text("Reading this file would fail.")
+    assert values(order.rows(KeyRange(start=3)), "row_seq") == [4, 5]
 
 
 def test_the_catalog_gives_order_and_limits_and_nothing_for_an_unknown_table(spark, data_dir):

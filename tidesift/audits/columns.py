@@ -10,7 +10,7 @@ from pyspark.sql.types import AtomicType, DataType, IntegerType, StringType, Str
 from tidesift.functions.expressions import array_literal, quoted
 from tidesift.functions.missing import present_sql
 from tidesift.functions.numbers import junk_sql, whole_value_sql
-from tidesift.operators.alignment import one_row
+from tidesift.operators.literals import one_row
 from tidesift.operators.profiling import SPARSE_THRESHOLD, is_sparse, null_profile, sparse_columns
 from tidesift.scratch import checkpoint
 from tidesift.vocabulary import COORDINATES, string_fields, whole_number_fields

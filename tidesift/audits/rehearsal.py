@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidesift.functions.expressions import text_literal
-from tidesift.operators.alignment import one_row
 from tidesift.operators.chunks import (
     CHUNK_ID,
     CHUNK_SIZE,
@@ -19,6 +18,7 @@ from tidesift.operators.chunks import (
 )
 from tidesift.operators.cleaning import drop_missing_coordinates, is_located, repair_values
 from tidesift.operators.faults import fault_checks, is_faulty
+from tidesift.operators.literals import one_row
 from tidesift.scratch import checkpoint
 
 CANDIDATE_CHUNK_SIZES = (100, 1_000, 10_000, 100_000)

@@ -52,7 +52,8 @@ def _destination(spark: SparkSession, options: argparse.Namespace) -> Destinatio
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of Parquet files into a table."""
-    settings = LoadSettings(options.reject, options.chunk_size, options.order_by, options.batches, options.prune_sparse)
+    names = ("reject", "chunk_size", "order_by", "batches", "prune_sparse", "max_refused_chunks")
+    settings = LoadSettings(**{name: getattr(options, name) for name in names})
     destination = _destination(spark, options)
     report = ingest(spark, options.source, destination, settings, options.progress, options.max_batches, options.pause)
     ending = "complete" if report.complete else "stopped early"
@@ -118,6 +119,7 @@ def _add_destination(command: argparse.ArgumentParser) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidesift", description="Clean, load and audit occurrence records.")
     parser.add_argument("--quiet", action="store_true", help="log only warnings")
+    parser.add_argument("--log-file", help="append the log to this local file too")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, run: Callable, source_help: str) -> argparse.ArgumentParser:
@@ -132,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--chunk-size", type=int, default=CHUNK_SIZE)
     load.add_argument("--order-by", help="a unique integer column that orders the rows; by default, file order")
     load.add_argument("--prune-sparse", action="store_true", help="leave out columns that are over 95%% missing")
+    load.add_argument("--max-refused-chunks", type=int, default=0, help="go on if the target refuses this many chunks")
     load.add_argument("--batches", type=int, default=1, help="commit the load in this many parts")
     load.add_argument("--progress", help="a folder from which a stopped run resumes")
     load.add_argument("--max-batches", type=int, help="stop after this many more batches")
@@ -169,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. Any failure ends the process with an error status."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    handlers = [logging.StreamHandler(), *([logging.FileHandler(options.log_file)] if options.log_file else [])]
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s", handlers=handlers)
     logging.getLogger("tidesift").setLevel(logging.WARNING if options.quiet else logging.INFO)
     options.run(build_session(), options)

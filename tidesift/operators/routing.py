@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidesift.operators.alignment import align_schema, empty_table, missing_columns
+from tidesift.operators.alignment import align_schema, missing_columns
 from tidesift.operators.chunks import CHUNK_ID, ChunkIndex
 from tidesift.operators.cleaning import drop_missing_coordinates, repair_for_load
 from tidesift.operators.constraints import constraint_checks, to_target_types
 from tidesift.operators.faults import NUL_CHARACTER, REJECT_REASON, fault_checks, first_reason
+from tidesift.operators.literals import empty_table
 
 MISSING_COLUMN = "missing_column"
 HELD_BACK = "held_back"
@@ -64,15 +65,19 @@ class LoadRules:
         return Routed(self._for_target(judged.where(sound)), judged.where(~sound))
 
     def route_chunks(self, raw: DataFrame, failed: ChunkIndex) -> Routed:
-        """Reject the ``failed`` chunks whole; their sound rows get the reason ``held_back``.
+        """Reject the ``failed`` chunks whole."""
+        return Routed(self.accepted_chunks(raw, failed), self.rejected_chunks(raw, failed))
 
-        Rejected rows keep the target's columns, or all columns if the delivery lacks one of the target's.
-        """
-        located = drop_missing_coordinates(raw)
-        rejected = self.judge(failed.rows_inside(located)).fillna({REJECT_REASON: HELD_BACK})
+    def accepted_chunks(self, raw: DataFrame, failed: ChunkIndex) -> DataFrame:
+        """The located rows outside the ``failed`` chunks, ready for the target."""
+        return self._for_target(repair_for_load(failed.rows_outside(drop_missing_coordinates(raw))))
+
+    def rejected_chunks(self, raw: DataFrame, failed: ChunkIndex, reason_if_sound: str = HELD_BACK) -> DataFrame:
+        """The located rows of the ``failed`` chunks, with the target's columns, or all if one of those is missing."""
+        rejected = self.judge(failed.rows_inside(drop_missing_coordinates(raw)))
         if self.target is not None and not self.missing_columns(raw):
             rejected = align_schema(rejected, [*self.target.names, CHUNK_ID, REJECT_REASON])
-        return Routed(self._for_target(repair_for_load(failed.rows_outside(located))), rejected)
+        return rejected.fillna({REJECT_REASON: reason_if_sound})
 
     def _for_target(self, sound: DataFrame) -> DataFrame:
         if self.target is None:

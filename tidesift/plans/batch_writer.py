@@ -8,16 +8,16 @@ import logging
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidesift.concurrency import side_by_side
 from tidesift.monitoring.meter import Meter
-from tidesift.monitoring.records import EMPTY, FAILED, LOADED, MISALIGNED, chunk_metrics
-from tidesift.operators.alignment import one_row
-from tidesift.operators.chunks import CHUNK_ID, ChunkIndex, failed_chunks
+from tidesift.monitoring.records import FAILED, LOADED, chunk_metrics
+from tidesift.operators.chunks import CHUNK_ID
 from tidesift.operators.faults import REJECT_REASON
-from tidesift.operators.routing import LoadRules, Routed
+from tidesift.operators.literals import one_row
+from tidesift.operators.routing import LoadRules
 from tidesift.plans.destination import Destination
 
 logger = logging.getLogger(__name__)
@@ -28,7 +28,7 @@ _SIGNS_OF_A_STOP = ("SPARK_JOB_CANCELLED", "InterruptedException", "SparkContext
 
 
 class Stored(NamedTuple):
-    """How many rows of a batch went where."""
+    """How many rows went where."""
 
     rows_loaded: int
     rows_quarantined: int
@@ -39,75 +39,66 @@ def load_id(run_id: int, batch: int) -> str:
     return f"{run_id}-{batch:08d}"
 
 
-def chunk_outcome(batch_outcome: str) -> Column:
-    """How each chunk of a ledger ends: as its batch does, unless it is empty or fails in a batch that loads."""
-    if_faulty = FAILED if batch_outcome == LOADED else batch_outcome
-    is_empty, has_fault = F.col("rows_processed") == 0, F.col("rows_faulty") > 0
-    return F.when(is_empty, EMPTY).when(has_fault, if_faulty).otherwise(batch_outcome)
-
-
 class BatchWriter:
-    """Stores the batches of one run. With ``quarantine_refused`` the run outlives a batch that the target refuses."""
+    """What the writers of row-wise and of chunk-wise batches share.
+
+    With ``survive_refusals``, a write that the target refuses for a reason that no rule foresaw does not end the run.
+    """
 
-    def __init__(self, destination: Destination, rules: LoadRules, run_id: int, quarantine_refused: bool = False):
-        self._target = destination.target
-        self._quarantine = destination.quarantine
-        self._metrics_log = destination.metrics_log
+    def __init__(self, destination: Destination, rules: LoadRules, run_id: int, survive_refusals: bool = False):
+        self._destination = destination
         self._rules = rules
         self._run_id = run_id
-        self._quarantine_refused = quarantine_refused
+        self._survive_refusals = survive_refusals
         self._meter = Meter(destination.metrics_log.spark)
 
-    def store_rows(self, batch: int, raw: DataFrame) -> Stored:
-        """Load the sound rows and quarantine each bad one alone. The log gets one line, measured on this batch."""
-        self._meter.start()
-        outcome, stored = self._store(batch, raw, self._rules.route_rows(raw))
-        whole_batch = one_row(raw.sparkSession).selectExpr(
-            f"{batch}L AS {CHUNK_ID}",
-            f"'{outcome}' AS outcome",
-            f"{sum(stored)}L AS rows_processed",
-            f"{stored.rows_loaded}L AS rows_loaded",
-            "CAST(NULL AS BIGINT) AS batch_size",
-        )
-        self._log(batch, whole_batch, stored)
-        return stored
-
-    def store_chunks(self, batch: int, raw: DataFrame, ledger: DataFrame, order_by: str, chunk_size: int) -> Stored:
-        """Load the sound chunks of ``ledger`` and quarantine the others whole. The log gets one line for each."""
-        self._meter.start()
-        failed = ChunkIndex(failed_chunks(ledger), order_by, chunk_size)
-        outcome, stored = self._store(batch, raw, self._rules.route_chunks(raw, failed))
-        chunks = ledger.withColumns({"outcome": chunk_outcome(outcome), "batch_size": F.lit(chunk_size)})
-        self._log(batch, chunks, stored)
-        return stored
-
-    def _store(self, batch: int, raw: DataFrame, routed: Routed) -> tuple[str, Stored]:
-        """Write both halves of a batch, and tell how its write to the target ended."""
-        name = load_id(self._run_id, batch)
-        set_aside = partial(self._quarantine.append, routed.rejected, name)
-        if self._rules.missing_columns(raw):
-            return MISALIGNED, Stored(0, set_aside(gather=False))
-        n_loaded, n_rejected = side_by_side(raw.sparkSession, partial(self._offer, routed.accepted, name), set_aside)
-        if n_loaded is not None:
-            return LOADED, Stored(n_loaded, n_rejected)
-        refused = routed.accepted.withColumn(REJECT_REASON, F.lit(TARGET_REFUSED))
-        return FAILED, Stored(0, n_rejected + self._quarantine.append(refused, f"{name}-refused", gather=False))
-
     def _offer(self, accepted: DataFrame, name: str) -> int | None:
-        """The rows loaded, or ``None`` if the target refuses them now or did so before a restart."""
-        if self._quarantine.has(f"{name}-refused"):
-            return None
+        """Append to the target and return the rows loaded, or ``None`` for a refusal that the run may survive."""
+        target = self._destination.target
         try:
-            return self._target.append(accepted, name)
+            return target.append(accepted, name)
         except Exception as error:
             stopped = any(sign in str(error) for sign in _SIGNS_OF_A_STOP)
-            if stopped or not self._quarantine_refused or self._target.has(name):
+            if stopped or not self._survive_refusals or target.has(name):
                 raise
-            logger.warning("The target refused load %s, which goes to quarantine whole: %s", name, error)
+            logger.warning("The target refused load %s: %s", name, error)
             return None
 
     def _log(self, batch: int, chunks: DataFrame, stored: Stored) -> None:
+        """End the measurement and log each of ``chunks`` that reached the load."""
         if sum(stored):
             readings = self._meter.stamp(chunks.withColumn("run_id", F.lit(self._run_id)), total_rows=sum(stored))
-            self._metrics_log.append(chunk_metrics(readings), load_id(self._run_id, batch))
+            self._destination.metrics_log.append(chunk_metrics(readings), load_id(self._run_id, batch))
         logger.info("Batch %d: %d rows loaded, %d quarantined.", batch, *stored)
+
+
+class RowWriter(BatchWriter):
+    """Loads the sound rows of each batch and quarantines the bad ones alone; a refused batch goes there whole."""
+
+    def store(self, raw: DataFrame, batch: int) -> Stored:
+        """Store a batch. The log gets one line for it, unless it is empty or lacks a column of the target."""
+        self._meter.start()
+        name, quarantine = load_id(self._run_id, batch), self._destination.quarantine
+        accepted, rejected = self._rules.route_rows(raw)
+        if self._rules.missing_columns(raw):
+            return Stored(0, quarantine.append(rejected, name, gather=False))
+
+        def load_unless_refused_before() -> int | None:
+            return None if quarantine.has(f"{name}-refused") else self._offer(accepted, name)
+
+        set_aside = partial(quarantine.append, rejected, name)
+        n_loaded, n_quarantined = side_by_side(raw.sparkSession, load_unless_refused_before, set_aside)
+        if n_loaded is None:
+            refused = accepted.withColumn(REJECT_REASON, F.lit(TARGET_REFUSED))
+            n_quarantined += quarantine.append(refused, f"{name}-refused", gather=False)
+
+        stored = Stored(n_loaded or 0, n_quarantined)
+        whole_batch = one_row(raw.sparkSession).selectExpr(
+            f"{batch}L AS {CHUNK_ID}",
+            f"'{FAILED if n_loaded is None else LOADED}' AS outcome",
+            f"{sum(stored)}L AS rows_processed",
+            f"{stored.rows_loaded}L AS rows_loaded",
+            "CAST(NULL AS BIGINT) AS batch_size",
+        )
+        self._log(batch, whole_batch, stored)
+        return stored

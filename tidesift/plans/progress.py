@@ -26,10 +26,13 @@ class Progress:
 
     def once(self, step: str, work: Callable[[], Any]) -> Any:
         """The JSON result of ``work``, which only runs if no earlier start has finished the step."""
-        location = f"{self._folder}/{step}.json"
         if not self.is_done(step):
-            storage.write_json(self._spark, location, work())
-        return storage.read_json(self._spark, location)
+            storage.write_json(self._spark, f"{self._folder}/{step}.json", work())
+        return self.result(step)
+
+    def result(self, step: str) -> Any:
+        """The result of a step that :meth:`once` has finished."""
+        return storage.read_json(self._spark, f"{self._folder}/{step}.json")
 
     def table_once(self, step: str, work: Callable[[], DataFrame]) -> DataFrame:
         """Like :meth:`once`, for a step whose result is a table."""

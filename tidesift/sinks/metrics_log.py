@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidesift import storage
-from tidesift.operators.alignment import conform, empty_table
+from tidesift.operators.alignment import conform
+from tidesift.operators.literals import empty_table
 from tidesift.sinks.loads import CSV_DIALECT, LoadFolder, write_csv
 from tidesift.sources.metrics_log import LOGGED_FIELDS
 

@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from tidesift import storage
 from tidesift.functions.csv_lines import field_text, raw_fields
 from tidesift.functions.times import format_timestamp
-from tidesift.operators.alignment import conform, empty_table
+from tidesift.operators.alignment import conform
 from tidesift.operators.cleaning import to_delimited_values
+from tidesift.operators.literals import empty_table
 from tidesift.sinks.loads import LoadFolder, write_csv
 
 SAVED_AT = "saved_at"

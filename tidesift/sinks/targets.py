@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 
 from tidesift import storage
 from tidesift.functions.expressions import text_literal
-from tidesift.operators.alignment import align_schema, empty_table
+from tidesift.operators.alignment import align_schema
+from tidesift.operators.literals import empty_table
 from tidesift.sinks.loads import LoadFolder, write_counted, write_parquet
 
 

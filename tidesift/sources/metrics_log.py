@@ -9,9 +9,10 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tidesift import storage
 from tidesift.functions.times import parse_timestamp
-from tidesift.operators.alignment import empty_table, require_columns
+from tidesift.operators.alignment import require_columns
 from tidesift.operators.cleaning import nans_to_null
 from tidesift.operators.joins import broadcast_if_small
+from tidesift.operators.literals import empty_table
 from tidesift.operators.ordering import with_position
 from tidesift.scratch import checkpoint
 from tidesift.sources.lines import FILE_ORDER, with_file_order

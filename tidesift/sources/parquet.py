@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidesift import storage
-from tidesift.operators.chunks import FILE_POSITION
-from tidesift.operators.joins import Lookup
-from tidesift.operators.ordering import with_running_sums, with_segment
 
 _PATTERN = "*.parquet"
 
@@ -36,19 +33,6 @@ def parquet_scan(spark: SparkSession, location: str, merge_schema: bool = False)
     return spark.read.parquet(*_validated_paths(spark, location), pathGlobFilter=_PATTERN, mergeSchema=merge_schema)
 
 
-def with_file_position(scan: DataFrame) -> DataFrame:
-    """Give a fresh scan an order key: ``FILE_POSITION``, from 0, by file name and then by place in the file."""
-    rows = scan.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
-    files = with_segment(rows.groupBy("_file").count(), ["_file"])
-    starts = with_running_sums(files, ["_file"], _end=F.col("count")).selectExpr("_file", "_end - count AS _start")
-    return (
-        Lookup(starts, ["_file"])
-        .join(rows, "inner", spread_by="_index")
-        .withColumn(FILE_POSITION, F.col("_start") + F.col("_index"))
-        .drop("_file", "_index", "_start")
-    )
-
-
 def file_manifest(spark: SparkSession, location: str) -> DataFrame:
     """One row per Parquet file of a location: ``path``, ``size_bytes`` and ``n_rows``. No column data is read."""
     paths = _validated_paths(spark, location)

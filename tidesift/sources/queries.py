@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidesift.operators import deliveries
-from tidesift.operators.chunks import FILE_POSITION, chunk_row_counts
+from tidesift.operators.chunks import chunk_row_counts
 from tidesift.scratch import new_folder
 from tidesift.sources import parquet
+from tidesift.sources.ordered import FileOrder
 from tidesift.sources.tables import Tables
 from tidesift.vocabulary import COORDINATES
 
@@ -24,7 +25,7 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_order_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks of the dump in the order of its files, which is how a source without an order key is cut."""
-    chunks = chunk_row_counts(parquet.with_file_position(Tables(spark, data_dir).read("occurrences")), FILE_POSITION)
+    chunks = chunk_row_counts(FileOrder(Tables(spark, data_dir).read("occurrences")).rows(), FileOrder.key)
     return chunks.withColumnsRenamed({"first_row_seq": "first_position", "last_row_seq": "last_position"})
 
 

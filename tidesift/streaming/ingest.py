@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidesift.operators.routing import LoadRules
-from tidesift.plans.batch_writer import BatchWriter, load_id
+from tidesift.plans.batch_writer import RowWriter, load_id
 from tidesift.plans.bootstrap import check_source_columns, create_if_absent
 from tidesift.plans.destination import Destination
 from tidesift.plans.upsert import upsert_delivery
@@ -24,8 +24,8 @@ def stream_ingest(
     raw = check_source_columns(arrivals.read(spark))
     create_if_absent(raw, destination.target)
     rules = LoadRules(destination.target.schema())
-    writer = BatchWriter(destination, rules, arrivals.run_id(spark), quarantine_refused)
-    return arrivals.start(raw, lambda batch, number: writer.store_rows(number, batch))
+    writer = RowWriter(destination, rules, arrivals.run_id(spark), quarantine_refused)
+    return arrivals.start(raw, writer.store)
 
 
 def stream_upsert(
