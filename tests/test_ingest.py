@@ -60,6 +60,12 @@ def test_a_source_without_an_order_key_is_chunked_in_file_order(spark, tmp_path,
     assert destination.target.read().columns == spark.read.parquet(source).columns
 
 
+@pytest.mark.parametrize("order_by", ["row_seq", None])
+def test_very_many_failed_chunks_give_the_same_load(spark, tmp_path, destination, as_if_huge, order_by):
+    ingest(spark, write_delivery(tmp_path / "in", RECORDS), destination, LoadSettings(chunk_size=3, order_by=order_by))
+    assert_loaded_in_threes(destination)
+
+
 def test_rows_with_equal_order_keys_share_a_chunk(spark, tmp_path, destination):
     records = [record(1), record(2), record(2, individualCount="0.5"), record(3), record(4)]
     ingest(spark, write_delivery(tmp_path / "in", records), destination, LoadSettings(chunk_size=2))

@@ -95,6 +95,7 @@ class ChunkIndex:
     """
 
     def __init__(self, chunks: DataFrame, order_by: str = ROW_SEQ, size: int = CHUNK_SIZE):
+        self._chunks = chunks
         self._ranges = broadcast_if_small(
             chunks.select(
                 CHUNK_ID,
@@ -106,6 +107,11 @@ class ChunkIndex:
         key = column(order_by).cast("bigint")
         self._within = (_key_bin(key, size) == F.col("_bin")) & key.between(F.col("_first"), F.col("_last"))
 
+    def spans(self, at_most: int) -> list[tuple[int, int]] | None:
+        """The first and last key of each chosen chunk, or ``None`` if there are more than ``at_most``."""
+        found = self._chunks.select("first_row_seq", "last_row_seq").take(at_most + 1)
+        return list(map(tuple, found)) if len(found) <= at_most else None
+
     def rows_inside(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` in the chosen chunks, with their ``chunk_id``."""
         return df.join(self._ranges, self._within).drop("_bin", "_first", "_last")

@@ -26,8 +26,8 @@ class Quarantine(LoadFolder):
     def append(self, rejected: DataFrame, load_id: str, gather: bool = True) -> int:
         """Store cleaned rows with the time of saving, unless the load is stored already, and return their number.
 
-        Bytes are decoded, NULs deleted, NaN and empty text stored as null, and nested values written as JSON. Rejected
-        rows are usually few and spread over every task, so ``gather`` first shuffles them into files of a useful size.
+        Bytes are decoded, NULs deleted, NaN and empty text stored as null, and nested values written as JSON. Single
+        bad rows are few and spread over every task, so ``gather`` first shuffles them into files of a useful size.
         """
         if gather:
             rejected = rejected.hint("rebalance")

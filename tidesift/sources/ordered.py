@@ -1,18 +1,22 @@
 """A delivery with an order, which can be read range by range."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tidesift.functions.expressions import column
+from tidesift.functions.expressions import column, quoted
 from tidesift.operators.alignment import require_columns
 from tidesift.operators.chunks import FILE_POSITION
 from tidesift.operators.joins import Lookup
 from tidesift.operators.ordering import with_running_sums, with_segment
 from tidesift.scratch import checkpoint
 
+# A first and a last key, both included.
+Span = tuple[int, int]
+
 
 class KeyRange(NamedTuple):
     """The order keys from ``start`` up to, but not including, ``end``. ``None`` leaves a side open."""
@@ -26,6 +30,10 @@ class KeyRange(NamedTuple):
         return df if self.end is None else df.where(column(key) < self.end)
 
 
+def _overlaps_any(first_sql: str, last_sql: str, spans: Sequence[Span]) -> str:
+    return " OR ".join(f"({first_sql} <= {last} AND {last_sql} >= {first})" for first, last in spans) or "false"
+
+
 class ColumnOrder:
     """A delivery in the order of one of its columns. A range skips the row groups whose statistics lie outside it."""
 
@@ -40,6 +48,10 @@ class ColumnOrder:
         """The rows in a range of the key."""
         return keys.filter(self._scan, self.key)
 
+    def rows_around(self, spans: Sequence[Span]) -> DataFrame:
+        """At least the rows in a few short ``spans``, reading as little else as possible."""
+        return self._scan.where(_overlaps_any(quoted(self.key), quoted(self.key), spans))
+
 
 class FileOrder:
     """A Parquet scan in the order of its file names, then of the rows in each file. A range reads only its files."""
@@ -58,8 +70,16 @@ class FileOrder:
         if keys != KeyRange():
             touched = KeyRange(keys.start).filter(KeyRange(end=keys.end).filter(self._files.table, "_first"), "_last")
             scan = scan.where(F.col("_file").between(*touched.agg(F.min("_file"), F.max("_file")).first()))
+        return keys.filter(self._with_position(scan), self.key)
+
+    def rows_around(self, spans: Sequence[Span]) -> DataFrame:
+        """The rows of the files that a few short ``spans`` touch."""
+        touched = self._files.table.where(_overlaps_any("_first", "_last", spans)).select("_file").collect()
+        return self._with_position(self._scan.where(F.col("_file").isin([file for (file,) in touched])))
+
+    def _with_position(self, scan: DataFrame) -> DataFrame:
         placed = self._files.join(scan, "inner", spread_by="_index").withColumn(self.key, F.expr("_first + _index"))
-        return keys.filter(placed.drop("_file", "_index", "_first", "_last"), self.key)
+        return placed.drop("_file", "_index", "_first", "_last")
 
 
 OrderedSource = ColumnOrder | FileOrder
