@@ -6,8 +6,9 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 SQL_DEFAULTS = {
-    # The JVM interprets methods above 8,000 bytes instead of compiling them, and the fused code for a record of forty
-    # columns is larger. This limit makes Spark use its split code for those stages, which runs twice as fast.
+    # Spark fuses a stage into one method, which for a record of forty columns the JVM compiles late or, above 8,000
+    # bytes, never. These two limits make Spark use its split code for such stages, which runs twice as fast.
+    "spark.sql.codegen.maxFields": "24",
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Occurrence files compress so well that a megabyte is worth a task of its own.
     "spark.sql.files.openCostInBytes": str(1 << 20),
