@@ -65,6 +65,8 @@ def test_rolling_means_cross_blocks(spark, size, min_rows):
     expected = [sum(frame) / len(frame) if len(frame) >= min_rows else None for frame in frames]
     smoothed = ordering.with_rolling_mean(df, "value", "id", "mean", size, min_rows)
     assert [mean for _, mean in rows(smoothed, "id", "mean")] == expected
+    in_order = ordering.with_rolling_mean(df.repartition(5), "value", "id", "mean", size, min_rows, in_order=True)
+    assert [row.mean for row in in_order.collect()] == expected
 
 
 def test_only_the_last_chunk_is_short(keyed):

@@ -65,7 +65,7 @@ def with_batch_number(log: DataFrame) -> DataFrame:
 
 
 def performance_series(log: DataFrame, smoothing: int = SMOOTHING_BATCHES) -> DataFrame:
-    """The lines with a positive rate, numbered in time order, with the trailing mean of the rate.
+    """The lines with a positive rate, numbered and sorted by time, with the trailing mean of the rate.
 
     Lines are numbered before the filter, so those without a rate leave gaps in ``batch_number``, but no mean.
     """
@@ -75,8 +75,9 @@ def performance_series(log: DataFrame, smoothing: int = SMOOTHING_BATCHES) -> Da
         lines_so_far=F.lit(1),
         kept_so_far=F.when(is_positive(F.col("rows_per_second")), 1).otherwise(0),
     )
-    kept = plotted_lines(numbered)
-    smoothed = with_rolling_mean(kept, "rows_per_second", "kept_so_far", "smoothed_throughput", smoothing)
+    smoothed = with_rolling_mean(
+        plotted_lines(numbered), "rows_per_second", "kept_so_far", "smoothed_throughput", smoothing, in_order=True
+    )
     return smoothed.select(
         "seq",
         (F.col("lines_so_far") - 1).alias("batch_number"),
@@ -116,7 +117,7 @@ def write_chart_series(log: DataFrame, output_folder: str) -> DataFrame:
     """
     if log.isEmpty():
         return performance_series(log)
-    series = checkpoint(performance_series(log).orderBy("batch_number"))
+    series = checkpoint(performance_series(log))
     writes = [
         partial(storage.write_table, report(series), f"{output_folder}/{report.__name__}")
         for report in (throughput_report, cpu_throughput_report, memory_report, batch_time_report)

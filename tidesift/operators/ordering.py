@@ -92,20 +92,21 @@ def with_position(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return counted.withColumn(name, column(name) - 1).drop(SEGMENT)
 
 
-def with_rolling_mean(df: DataFrame, value: str, position: str, name: str, size: int, min_rows: int = 1) -> DataFrame:
+def with_rolling_mean(
+    df: DataFrame, value: str, position: str, name: str, size: int, min_rows: int = 1, in_order: bool = False
+) -> DataFrame:
     """Add the mean ``value`` of each row and up to ``size - 1`` rows before it; null below ``min_rows`` rows.
 
     ``position`` numbers the rows without gaps. They are cut into blocks, and the last rows of each block are lent to
-    the next, so that every frame lies inside one block.
+    the next, so that every frame lies inside one block. ``in_order`` shuffles the blocks by range, which leaves the
+    result sorted by position at no further shuffle.
     """
     block_rows = max(_ROWS_PER_BLOCK, size)
     own_block = F.floor(column(position) / block_rows)
     last_block_reached = F.floor((column(position) + (size - 1)) / block_rows)
     frame = Window.partitionBy("_block").orderBy(column(position)).rowsBetween(1 - size, 0)
     mean = F.when(F.count(column(value)).over(frame) >= min_rows, F.avg(column(value)).over(frame))
-    return (
-        df.withColumn("_block", F.explode(F.sequence(own_block, last_block_reached)))
-        .withColumn(name, mean)
-        .where(F.col("_block") == own_block)
-        .drop("_block")
-    )
+    blocks = df.withColumn("_block", F.explode(F.sequence(own_block, last_block_reached)))
+    if in_order:
+        blocks = blocks.repartitionByRange("_block")
+    return blocks.withColumn(name, mean).where(F.col("_block") == own_block).drop("_block")
