@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql.types import LongType, ShortType, StringType, StructType
 
@@ -121,6 +123,24 @@ def test_an_existing_target_dictates_columns_types_and_limits(spark, tmp_path, d
     assert reasons(destination) == [(2, "null_refused"), (3, "too_long"), (4, "out_of_range")]
 
 
+def test_values_take_on_the_targets_types_or_are_refused(spark, tmp_path, destination):
+    destination.target.create(StructType.fromDDL("row_seq bigint, locality double, decimalLatitude int"))
+    records = [record(1, locality="1.5"), record(2), record(3, locality=None, decimalLatitude=2.5)]
+    ingest(spark, write_delivery(tmp_path / "in", records), destination, LoadSettings(reject="row"))
+    assert rows(destination.target.read()) == [(1, 1.5, 2)]
+    assert reasons(destination) == [(2, "wrong_type"), (3, "wrong_type")]
+
+
+def test_a_new_database_table_takes_times_bytes_nested_values_and_the_columns_of_all_files(spark, tmp_path):
+    source = write_delivery(tmp_path / "in", [record(1, modified=datetime(2025, 3, 9, 2, 30))])
+    extras = ["X'00FF' AS label", "array('a', NULL) AS tags"]
+    spark.read.parquet(source).replace(1, 2, "row_seq").selectExpr("*", *extras).write.parquet(source, mode="append")
+    target = JdbcTarget(spark, embedded_database.new_url(spark, str(tmp_path / "db")), "records", connections=1)
+    ingest(spark, source, Destination.under(spark, str(tmp_path / "out"), target), LoadSettings(reject="row"))
+    stored = rows(target.read().selectExpr("row_seq", "CAST(modified AS STRING)", "label", "tags"))
+    assert stored == [(1, "2025-03-09 02:30:00", None, None), (2, "2025-03-09 02:30:00", b"\x00\xff", '["a",null]')]
+
+
 @pytest.mark.parametrize("check_unloaded_text, rejected", [(False, [80]), (True, [80, 90])])
 def test_nul_outside_the_target_only_counts_on_request(spark, source, destination, check_unloaded_text, rejected):
     destination.target.create(StructType.fromDDL("row_seq bigint"))

@@ -3,6 +3,7 @@ import random
 import uuid
 from itertools import pairwise
 from math import nan
+from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -184,3 +185,10 @@ def test_scratch_folders_lie_in_the_shared_folder(spark, tmp_path):
     shared = scratch.shared_folder(spark)
     assert scratch.new_folder(spark, "a").startswith(f"{shared}/a-")
     assert spark.conf.get(scratch.SHARED_FOLDER_SETTING, shared).rstrip("/") == shared
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(ValueError, match=scratch.SHARED_FOLDER_SETTING):
+        scratch.new_folder(cluster, "a")

@@ -5,18 +5,13 @@ any point is simply stored again.
 """
 
 import logging
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidesift.concurrency import side_by_side
 from tidesift.monitoring.meter import Meter
-from tidesift.monitoring.records import FAILED, LOADED, chunk_metrics
-from tidesift.operators.chunks import CHUNK_ID
-from tidesift.operators.faults import REJECT_REASON
-from tidesift.operators.literals import one_row
+from tidesift.monitoring.records import chunk_metrics
 from tidesift.operators.routing import LoadRules
 from tidesift.plans.destination import Destination
 
@@ -70,35 +65,3 @@ class BatchWriter:
             readings = self._meter.stamp(chunks.withColumn("run_id", F.lit(self._run_id)), total_rows=sum(stored))
             self._destination.metrics_log.append(chunk_metrics(readings), load_id(self._run_id, batch))
         logger.info("Batch %d: %d rows loaded, %d quarantined.", batch, *stored)
-
-
-class RowWriter(BatchWriter):
-    """Loads the sound rows of each batch and quarantines the bad ones alone; a refused batch goes there whole."""
-
-    def store(self, raw: DataFrame, batch: int) -> Stored:
-        """Store a batch. The log gets one line for it, unless it is empty or lacks a column of the target."""
-        self._meter.start()
-        name, quarantine = load_id(self._run_id, batch), self._destination.quarantine
-        accepted, rejected = self._rules.route_rows(raw)
-        if self._rules.missing_columns(raw):
-            return Stored(0, quarantine.append(rejected, name, gather=False))
-
-        def load_unless_refused_before() -> int | None:
-            return None if quarantine.has(f"{name}-refused") else self._offer(accepted, name)
-
-        set_aside = partial(quarantine.append, rejected, name)
-        n_loaded, n_quarantined = side_by_side(raw.sparkSession, load_unless_refused_before, set_aside)
-        if n_loaded is None:
-            refused = accepted.withColumn(REJECT_REASON, F.lit(TARGET_REFUSED))
-            n_quarantined += quarantine.append(refused, f"{name}-refused", gather=False)
-
-        stored = Stored(n_loaded or 0, n_quarantined)
-        whole_batch = one_row(raw.sparkSession).selectExpr(
-            f"{batch}L AS {CHUNK_ID}",
-            f"'{FAILED if n_loaded is None else LOADED}' AS outcome",
-            f"{sum(stored)}L AS rows_processed",
-            f"{stored.rows_loaded}L AS rows_loaded",
-            "CAST(NULL AS BIGINT) AS batch_size",
-        )
-        self._log(batch, whole_batch, stored)
-        return stored

@@ -83,3 +83,8 @@ class FileOrder:
 
 
 OrderedSource = ColumnOrder | FileOrder
+
+
+def in_order(scan: DataFrame, order_by: str | None) -> OrderedSource:
+    """``scan`` in the order of the column ``order_by``, or without one in the order of its files."""
+    return ColumnOrder(scan, order_by) if order_by else FileOrder(scan)

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidesift.operators.routing import LoadRules
-from tidesift.plans.batch_writer import RowWriter, load_id
+from tidesift.plans.batch_writer import load_id
 from tidesift.plans.bootstrap import check_source_columns, create_if_absent
 from tidesift.plans.destination import Destination
+from tidesift.plans.row_writer import RowWriter
 from tidesift.plans.upsert import upsert_delivery
 from tidesift.sinks.keyed_table import KeyedTable
 from tidesift.sinks.quarantine import Quarantine
