@@ -37,11 +37,14 @@ def _cells(raw: DataFrame, cell_sql: Mapping[str, str]) -> DataFrame:
     A few aggregates over this form compile to far less code than hundreds side by side. Each column also gets a row
     that stands for no cell, so that it is reported even if the table is empty.
     """
-    numbered = {raw.columns.index(name): sql for name, sql in cell_sql.items()}
-    pairs = ", ".join(f"struct({number} AS column_no, {sql} AS value)" for number, sql in numbered.items())
-    numbers = array_literal(list(numbered), IntegerType())
+    numbers = array_literal([raw.columns.index(name) for name in cell_sql], IntegerType())
     no_cells = one_row(raw.sparkSession).select(F.explode(numbers).alias("column_no"), F.lit(0).alias("n_cells"))
-    return raw.selectExpr(f"inline(array({pairs}))", "1 AS n_cells").unionByName(no_cells, allowMissingColumns=True)
+    return (
+        raw.selectExpr(f"array({', '.join(cell_sql.values())}) AS cells")
+        .select(F.posexplode("cells").alias("place", "value"))
+        .select(numbers[F.col("place")].alias("column_no"), "value", F.lit(1).alias("n_cells"))
+        .unionByName(no_cells, allowMissingColumns=True)
+    )
 
 
 def _with_column_name(summary: DataFrame, raw: DataFrame) -> DataFrame:

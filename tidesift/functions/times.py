@@ -37,7 +37,7 @@ def format_timestamp(time: Column, style: TimeStyle = "iso") -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in microseconds, exactly."""
-    return ((end - start).cast("decimal(18, 6)") * MICROS_PER_SECOND).cast("bigint")
+    return F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

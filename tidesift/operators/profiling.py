@@ -15,7 +15,10 @@ SPARSE_THRESHOLD = 0.95
 
 
 def column_statistics(
-    df: DataFrame, fields: Sequence[StructField], measures: Callable[[StructField], dict[str, str]], by: Sequence = ()
+    df: DataFrame,
+    fields: Sequence[StructField],
+    measures: Callable[[StructField], dict[str, str]],
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """One row per group and field, with ``column_name`` and the SQL aggregates that ``measures`` names for the field.
 

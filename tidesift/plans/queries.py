@@ -4,13 +4,14 @@ Each writes to a new folder under ``spark.checkpoint.dir`` and returns what it t
 """
 
 import uuid
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tidesift import storage
+from tidesift.concurrency import side_by_side
 from tidesift.functions.expressions import outermost_type, text_literal
 from tidesift.functions.missing import count_present_sql
 from tidesift.monitoring.charts import write_chart_series
@@ -90,7 +91,8 @@ def ingest_drifted_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
             "*",
         )
 
-    return reduce(DataFrame.union, map(load_into, ["occurrence_licensed", "occurrence_taxa"]))
+    loads = [partial(load_into, table_name) for table_name in ("occurrence_licensed", "occurrence_taxa")]
+    return DataFrame.union(*side_by_side(spark, *loads))
 
 
 def ingest_pruned_columns(spark: SparkSession, data_dir: str) -> DataFrame:
