@@ -50,6 +50,9 @@ def taxon_lineage_fill(raw: DataFrame) -> DataFrame:
     has_gap = F.greatest(*(F.col(child).isNotNull() & F.col(parent).isNull() for child, parent in pairwise(_RANK_IDS)))
     rows = coerce_integers(raw.select("row_seq", *_RANK_IDS)).where(has_gap).withColumn("n_filled", F.lit(0))
     for rank_no, (child, parent) in enumerate(pairwise(_RANK_IDS)):
+        if not parents.is_small:
+            # A salted join reads its rows twice, which would otherwise repeat all the joins before it.
+            rows = checkpoint(rows)
         asking = rows.withColumns({"rank_no": F.lit(rank_no), "taxon_id": F.col(child)})
         is_filled = F.col(parent).isNull() & F.col("usual_parent_id").isNotNull()
         filled = {parent: F.coalesce(parent, "usual_parent_id"), "n_filled": F.col("n_filled") + is_filled.cast("int")}

@@ -31,7 +31,7 @@ def format_timestamp(time: Column, style: TimeStyle = "iso") -> Column:
     plain = time.cast("string")
     if style == "compact":
         return F.translate(F.substring(plain, 1, _LENGTH_TO_SECONDS), " -:", "_")
-    iso = F.translate(plain, " ", "T")
+    iso = F.replace(plain, F.lit(" "), F.lit("T"))
     return F.when(iso.contains("."), F.rpad(iso, _LENGTH_TO_MICROS, "0")).otherwise(iso)
 
 

@@ -49,12 +49,12 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table, self._is_small = _measure(table)
+        self.table, self.is_small = _measure(table)
         self._keys = list(keys)
 
     def join(self, rows: DataFrame, how: Literal["inner", "left"], spread_by: str) -> DataFrame:
         """Add the table's other columns to ``rows``. ``spread_by`` names a column that varies within a key."""
-        if self._is_small:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self._keys, how)
         hot_keys = F.broadcast(self._hot_keys(rows))
         n_salts = F.coalesce(F.col(_N_SALTS), F.lit(1))

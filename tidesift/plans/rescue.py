@@ -10,6 +10,7 @@ from tidesift.operators.faults import is_faulty
 from tidesift.operators.routing import LoadRules
 from tidesift.plans.bootstrap import create_if_absent
 from tidesift.plans.destination import Destination
+from tidesift.scratch import checkpoint
 
 
 def bisect_chunks(rows: DataFrame, chunk_size: int = CHUNK_SIZE) -> DataFrame:
@@ -62,7 +63,7 @@ def rescue_failed_chunks(
     """
     create_if_absent(raw, destination.target)
     failed = ChunkIndex(failed_chunks(chunk_ledger(raw, is_faulty(raw), size=chunk_size)), size=chunk_size)
-    rows = failed.rows_inside(drop_missing_coordinates(raw))
+    rows = checkpoint(failed.rows_inside(drop_missing_coordinates(raw)))
 
     accepted, rejected = LoadRules(destination.target.schema(), check_unloaded_text=True).route_rows(rows)
     side_by_side(
