@@ -4,16 +4,12 @@ Each pass merges every node into the neighbour with the smallest hash, which shr
 whatever its shape, so even one long chain needs only logarithmically many passes.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidesift.operators.joins import Lookup
 from tidesift.scratch import checkpoint, checkpoint_with_total
 
-REMAINDER_EDGES = 100_000
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between the BIGINTs ``a`` and ``b``, give each ``node`` a ``component``: one of its members."""
@@ -22,10 +18,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         passes.append(_leaders(edges, seed=len(passes)))
         edges, n_edges = checkpoint_with_total(_contract(edges, passes[-1]))
-        if n_edges <= REMAINDER_EDGES:
+        if not n_edges:
             break
 
-    components = _label_remainder(edges)
+    components = passes.pop().table.withColumnRenamed("leader", "component")
     for leaders in reversed(passes):
         of_leader = Lookup(components.withColumnRenamed("node", "leader"), ["leader"])
         components = of_leader.join(leaders.table, "left", spread_by="node").select(
@@ -54,19 +50,3 @@ def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
         with_leader = leaders.join(edges.withColumnRenamed("a", "node"), "inner", spread_by="b")
         edges = with_leader.select(F.col("b").alias("a"), F.col("leader").alias("b")).distinct()
     return edges.where(F.col("a") != F.col("b"))
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Finish at most ``REMAINDER_EDGES`` edges in one task, which is cheaper than a dozen nearly empty passes."""
-
-    def label(table: pa.Table) -> pa.Table:
-        nodes, ends = np.unique([table["a"].to_numpy(), table["b"].to_numpy()], return_inverse=True)
-        a, b = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        return pa.table({"node": nodes, "component": nodes[root]})
-
-    return edges.groupBy().applyInArrow(label, "node bigint, component bigint")
