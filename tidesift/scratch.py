@@ -2,14 +2,23 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tidesift.session import is_local
+from tidesift import storage
+from tidesift.session import is_local, temporary_setting
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Save = Callable[[DataFrame], DataFrame]
+
+_FREE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Small row groups, checked often, keep the memory of writers and readers low even if single rows have megabytes.
+_TABLE_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may fall back to a temporary one."""
@@ -41,3 +50,28 @@ def checkpoint_with_total(df: DataFrame, weight: Column | None = None) -> tuple[
     total = F.count("*") if weight is None else F.coalesce(F.sum(weight), F.lit(0))
     saved = checkpoint(df.observe(observation, total.alias("total")))
     return saved, observation.get["total"]
+
+
+def save_table(df: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``df`` once and continue from a Parquet copy of it in the shared folder.
+
+    Unlike a checkpoint the copy is compressed and can be read column by column. Nothing depends on the shuffles that
+    led to it any more, so the executors free their files at once.
+    """
+    spark = df.sparkSession
+    folder = folder or new_folder(spark, "table")
+    with freeing_shuffles(spark):
+        df.write.options(**_TABLE_OPTIONS).parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+def freeing_shuffles(spark: SparkSession):
+    """A block in which each action frees its shuffle files as it ends, rather than at some later garbage collection."""
+    return temporary_setting(spark, _FREE_SHUFFLES_SETTING, True)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[Save]:
+    """Give a function like :func:`save_table` whose tables last only as long as the block."""
+    with storage.draft_in(spark, shared_folder(spark)) as folder:
+        yield lambda df: save_table(df, f"{folder}/{uuid.uuid4().hex}")

@@ -2,8 +2,8 @@
 
 import json
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +66,17 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
         raise OSError(f"Could not rename {location} to {new_location}.")
 
 
+@contextmanager
+def draft_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A new location in ``folder``, hidden from Spark's readers. What the block leaves there is removed after it."""
+    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+    try:
+        yield draft
+    finally:
+        file_system, path = _locate(spark, draft)
+        file_system.delete(path, True)
+
+
 def publish(spark: SparkSession, location: str, write: Callable[[str], bool | None]) -> None:
     """Make ``location`` appear complete or not at all.
 
@@ -75,12 +86,9 @@ def publish(spark: SparkSession, location: str, write: Callable[[str], bool | No
     if exists(spark, location):
         raise FileExistsError(f"{location} exists already.")
     file_system, path = _locate(spark, location)
-    draft = f"{file_system.makeQualified(path).getParent().toString()}/_draft-{uuid.uuid4().hex}"
-    try:
+    with draft_in(spark, file_system.makeQualified(path).getParent().toString()) as draft:
         if write(draft) is not False:
             rename(spark, draft, location)
-    finally:
-        file_system.delete(_locate(spark, draft)[1], True)
 
 
 def write_table(df: DataFrame, folder: str) -> DataFrame:
