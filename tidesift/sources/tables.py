@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidesift.session import apply_defaults
 from tidesift.sources.parquet import parquet_scan
 
 TABLE_NAMES = (
@@ -17,13 +16,10 @@ TABLE_NAMES = (
 
 
 class Tables:
-    """A folder that holds each table as ``NAME.parquet``, which may be a file or a folder.
-
-    Opening it gives the session the library's defaults, where its owner has not chosen otherwise.
-    """
+    """A folder that holds each table as ``NAME.parquet``, which may be a file or a folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self._spark = apply_defaults(spark)
+        self._spark = spark
         self._data_dir = str(data_dir).rstrip("/")
 
     def location(self, name: str) -> str:
