@@ -31,6 +31,12 @@ def absolute_path(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().getPath().rstrip("/")
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """``location`` with the scheme and host that Spark takes it to have."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a file or folder matches the glob ``pattern``."""
     return len(_matches(spark, pattern)) > 0
