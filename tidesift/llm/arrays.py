@@ -50,6 +50,22 @@ def changes(values: np.ndarray) -> np.ndarray:
     return changed
 
 
+def true_runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and exclusive ends of the longest runs of true ``flags`` that stay within one sequence."""
+    continues = np.zeros(len(flags) + 1, bool)
+    continues[1:-1] = flags[1:] & flags[:-1]
+    continues[bounds] = False
+    return np.flatnonzero(flags & ~continues[:-1]), np.flatnonzero(flags & ~continues[1:]) + 1
+
+
+def places_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The place of each value in an ascending array; -1 if it is not there."""
+    if not len(ordered):
+        return np.full(len(values), -1)
+    places = np.searchsorted(ordered, values)
+    return np.where(ordered.take(places, mode="clip") == values, places, -1)
+
+
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut items into consecutive slices, at least one, which exceed ``budget`` by no more than their last item."""
     cuts = np.flatnonzero(changes(bounds_of(sizes)[:-1] // budget))[1:]

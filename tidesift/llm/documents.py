@@ -1,7 +1,7 @@
 """How operators read a table of documents and add their results to it."""
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +62,12 @@ def sizes_of(values: pa.Array) -> np.ndarray:
     return np.diff(list_bounds(values) if pa.types.is_list(values.type) else bytes_of(values)[1])
 
 
+def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches of documents into slices with about ``SLICE_BYTES`` of text."""
+    for batch in batches:
+        yield from (batch[part] for part in slices(sizes_of(batch["text"]), SLICE_BYTES))
+
+
 def per_row(function: Callable[..., Sequence], schema: str, *columns: Column | str) -> Column:
     """The columns of ``schema``, which ``function`` computes from the Arrow arrays of ``columns``.
 

@@ -1,14 +1,23 @@
 """Ready-made queries: each applies one operator, with production settings, to all documents in a folder of tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidesift.llm.byte_tokenizer import ByteTokenizer
+from tidesift.llm.decontamination import decontaminate
 from tidesift.llm.documents import tokenizer_file
+from tidesift.llm.jaccard_join import jaccard_join
 from tidesift.llm.line_dedup import remove_repeated_lines
 from tidesift.llm.sentence_pieces import encode_pieces
+from tidesift.llm.substring_dedup import remove_repeated_passages
 from tidesift.llm.token_counts import count_tokens, read_vocabulary
+from tidesift.llm.training_shards import read_sequences, write_training_shards
+from tidesift.llm.words import WHITE_SPACE
+from tidesift.scratch import new_folder
 from tidesift.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 
 def dropout_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +36,35 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words, greedy word pieces and unknown words."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), read_vocabulary(tokenizer_file(PIECE_MODEL)))
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates and its number of links, by five-word shingles at 0.8 or more."""
+    return jaccard_join(read_table(spark, data_dir, "documents"))
+
+
+def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as shuffled shards of 2,048-token sequences, and list what each slot holds when read back."""
+    folder = new_folder(spark, "training-shards")
+    write_training_shards(read_table(spark, data_dir, "documents"), folder, ByteTokenizer(tokenizer_file(BYTE_RANKS)))
+    return read_sequences(spark, folder).withColumn("tokens_sha256", F.sha2("tokens", 256)).drop("tokens")
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of twenty words or more, and a digest of the words it keeps."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    kept = F.array_join(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"[^{WHITE_SPACE}]+"), 0), " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words come from the benchmark, from which items, and whether that is too many."""
+    marked = decontaminate(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return marked.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )

@@ -6,7 +6,18 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from tidesift.llm.arrays import binary_array, bounds_of, bytes_of, list_array, list_bounds, mix, owners, ranges, sums
+from tidesift.llm.arrays import (
+    binary_array,
+    bounds_of,
+    bytes_of,
+    list_array,
+    list_bounds,
+    mix,
+    owners,
+    ranges,
+    sums,
+    true_runs,
+)
 
 # ASCII white space, as it is written inside the character class of a regular expression.
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -26,11 +37,7 @@ class Words:
     def __init__(self, texts: pa.Array, alphabet: np.ndarray = NOT_WHITE_SPACE):
         self._data, self._byte_bounds = bytes_of(texts)
         self._inside = np.frombuffer(self._data.tobytes().translate(alphabet.tobytes()), bool)
-        continues = np.zeros(len(self._data) + 1, bool)
-        continues[1:-1] = self._inside[1:] & self._inside[:-1]
-        continues[self._byte_bounds] = False
-        self._starts = np.flatnonzero(self._inside & ~continues[:-1])
-        self._ends = np.flatnonzero(self._inside & ~continues[1:]) + 1
+        self._starts, self._ends = true_runs(self._inside, self._byte_bounds)
         self.bounds = np.searchsorted(self._starts, self._byte_bounds)
         self.counts = np.diff(self.bounds)
 
@@ -45,7 +52,7 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word."""
         codes, different = self.encode()
-        return np.fromiter(map(xxh3_64_intdigest, different.to_numpy(zero_copy_only=False)), np.uint64)[codes]
+        return string_hashes(different)[codes]
 
     def window_starts(self, width: int) -> np.ndarray:
         """The words at which ``width`` consecutive words of one text begin."""
@@ -73,6 +80,11 @@ class Words:
         return remains
 
 
+def string_hashes(strings: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each string's bytes."""
+    return np.fromiter(map(xxh3_64_intdigest, strings.cast(pa.large_binary()).to_numpy(False)), np.uint64)
+
+
 def window_hashes(word_hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of the ``width`` words from each start on."""
     combined = np.full(len(starts), width, np.uint64)
