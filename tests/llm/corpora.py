@@ -44,6 +44,11 @@ def made_up_words(rng: random.Random, count: int) -> list[str]:
     return ["".join(rng.choices("abcdefghiklmnoprstuäé", k=rng.randint(4, 9))) for _ in range(count)]
 
 
+def prose(rng: random.Random, n_words: int, common: tuple[str, ...] = ("the", "of", "and")) -> str:
+    """A line of made-up words, of which three in ten are ``common`` ones."""
+    return " ".join(rng.choice(common) if rng.random() < 0.3 else word for word in made_up_words(rng, n_words))
+
+
 def ascii_words(text: str | None) -> list[str]:
     """The words between ASCII white space."""
     return [word.decode() for word in (text or "").encode().split()]

@@ -9,12 +9,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidesift.llm.documents import ROW, keyed, per_row, with_results
+from tidesift.llm.documents import keyed, per_row, with_results
 from tidesift.llm.suffix_automaton import ItemAutomaton
 from tidesift.llm.words import LETTERS_AND_DIGITS, SPANS_TYPE, Spans, Words
-from tidesift.scratch import save_table
+from tidesift.scratch import checkpoint
 
 _FINDINGS = ["n_words", "n_hit", "longest_match", "hit_spans", "item_ids", "contaminated"]
+_CARRIED = {name: f"earlier_{name}" for name in ("hit_spans", "item_ids", "longest_match")}
 _SCHEMA = (
     f"n_words bigint, n_hit bigint, longest_match bigint, hit_spans {SPANS_TYPE}, item_ids array<string>, "
     "contaminated boolean, remains string"
@@ -46,14 +47,15 @@ def decontaminate(
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    nothing_yet = {"hit_spans": F.array().cast(SPANS_TYPE), "item_ids": F.array().cast("array<string>")}
-    marked = keyed(docs).withColumns(nothing_yet | {"longest_match": F.lit(0)})
+    nothing_yet = [F.array().cast(SPANS_TYPE), F.array().cast("array<string>"), F.lit(0)]
+    marked = keyed(docs).withColumns(dict(zip(_CARRIED, nothing_yet)))
     for number, part in enumerate(_parts(benchmark, automaton_bytes)):
         items = part.toArrow()
         automaton = ItemAutomaton(items["item_id"].to_pylist(), items["text"].combine_chunks(), window)
         match = partial(_match, automaton, max_span_words, Fraction(coverage_limit).limit_denominator())
-        so_far = save_table(marked.drop("remains")) if number else marked
-        marked = so_far.select(ROW, "text", per_row(match, _SCHEMA, "text", "hit_spans", "item_ids", "longest_match"))
+        so_far = marked.withColumnsRenamed(_CARRIED).drop("remains", *_FINDINGS)
+        so_far = checkpoint(so_far) if number else so_far
+        marked = so_far.select("*", per_row(match, _SCHEMA, "text", *_CARRIED.values())).drop(*_CARRIED.values())
     return with_results(marked.withColumn("text", F.coalesce("remains", "text")), *_FINDINGS)
 
 

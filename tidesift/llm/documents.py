@@ -15,14 +15,15 @@ from tidesift.llm.arrays import bytes_of, list_bounds, slices
 
 # Two BIGINTs, never null, that identify a document and sort in corpus order.
 KEY = ["rank", "tie"]
-ROW = "row"
 SLICE_BYTES = 1 << 20
 
+_OWN = "own_"
+
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """The working form of documents: ``doc_id``, ``text``, ``KEY``, and the caller's whole row as the struct ``ROW``.
+    """The working form of documents: ``doc_id``, ``text``, ``KEY``, and all of the caller's own columns.
 
-    Inside that struct the caller's columns cannot clash with working columns. Spark prunes whatever stays unused.
+    Those get a prefix, so that they cannot clash with working columns; the text only marks its place among them.
     """
     doc_id, text = F.col("doc_id").cast("bigint"), F.col("text").cast("string")
     return docs.select(
@@ -30,21 +31,38 @@ def keyed(docs: DataFrame) -> DataFrame:
         F.make_valid_utf8(text).alias("text"),
         F.coalesce(doc_id, F.lit(2**63 - 1)).alias("rank"),
         F.xxhash64(doc_id.isNull(), text).alias("tie"),
-        F.struct(*(_kept_value(name).alias(name) for name in docs.columns)).alias(ROW),
+        *((F.lit("") if name.lower() == "text" else column(name)).alias(_OWN + name) for name in docs.columns),
     )
 
 
-def _kept_value(name: str) -> Column:
-    """The text only leaves a mark at its place in the row, so that a shuffle does not carry it twice."""
-    return F.lit(None).cast("string") if name.lower() == "text" else column(name)
+def own(name: str) -> Column:
+    """One of the caller's columns in the working form."""
+    return column(_OWN + name)
+
+
+def own_columns(working: DataFrame) -> list[str]:
+    """The names that the caller's columns came with."""
+    return [name.removeprefix(_OWN) for name in working.columns if name.startswith(_OWN)]
 
 
 def with_results(working: DataFrame, *results: str) -> DataFrame:
     """Turn the working form back into the caller's columns, with the current ``text`` and the named results."""
-    replaced = {name.lower() for name in results}
-    own = [name for name in working.schema[ROW].dataType.names if name.lower() not in replaced]
-    values = (F.col("text") if name.lower() == "text" else F.col(ROW)[name] for name in own)
-    return working.select(*(value.alias(name) for value, name in zip(values, own)), *results)
+    passed_on = [name for name in own_columns(working) if name.lower() not in results]
+    values = (F.col("text") if name.lower() == "text" else own(name) for name in passed_on)
+    return working.select(*(value.alias(name) for value, name in zip(values, passed_on)), *results)
+
+
+def sift(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
+    """Apply an operator and keep the rows whose results satisfy ``keep``, with exactly the columns of ``docs``.
+
+    They have the operator's ``text``, and ``n_chars``, if it is a column, is its length. No other column changes,
+    even if a result has the same name.
+    """
+    hidden = [name if name.lower() in ("doc_id", "text", "lang") else _OWN + name for name in docs.columns]
+    kept = operator(docs.toDF(*hidden)).where(keep).select(*map(column, hidden)).toDF(*docs.columns)
+    if "n_chars" in docs.columns:
+        return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return kept
 
 
 def with_values(working: DataFrame, **values: Column) -> DataFrame:

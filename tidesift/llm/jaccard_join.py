@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidesift.llm.arrays import bounds_of, list_array
-from tidesift.llm.documents import KEY, ROW, keyed, per_row, with_results
+from tidesift.llm.documents import KEY, keyed, own, own_columns, per_row, with_results
 from tidesift.llm.groups import Groups
 from tidesift.llm.jaccard_blocks import BLOCKS, LINKS, pack_cell, verify_tile
 from tidesift.llm.minhash import Banding, ShingleSets
@@ -66,8 +66,9 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """
     working = keyed(docs)
     firsts = _classes(working, settings).where("is_first").select(*KEY).distinct()
-    once = working.groupBy(*KEY).agg(F.first("text").alias("text"), F.min_by(ROW, F.to_json(ROW)).alias(ROW))
-    return with_results(once.join(firsts, KEY, "left_semi"))
+    row = F.struct(*map(own, own_columns(working)))
+    once = working.groupBy(*KEY).agg(F.first("text").alias("text"), F.min_by(row, F.to_json(row)).alias("row"))
+    return with_results(once.join(firsts, KEY, "left_semi").select("text", "row.*"))
 
 
 def _classes(working: DataFrame, settings: JoinSettings) -> DataFrame:

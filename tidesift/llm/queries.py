@@ -1,6 +1,6 @@
 """Ready-made queries: each applies one operator, with production settings, to all documents in a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidesift.llm.byte_tokenizer import ByteTokenizer
@@ -8,9 +8,12 @@ from tidesift.llm.decontamination import decontaminate
 from tidesift.llm.documents import tokenizer_file
 from tidesift.llm.jaccard_join import jaccard_join
 from tidesift.llm.line_dedup import remove_repeated_lines
+from tidesift.llm.personal_data import RULE_KINDS, find_personal_data
+from tidesift.llm.quality import BASE_MEASURES, VERDICT, judge_quality
 from tidesift.llm.sentence_pieces import encode_pieces
 from tidesift.llm.substring_dedup import remove_repeated_passages
 from tidesift.llm.token_counts import count_tokens, read_vocabulary
+from tidesift.llm.toxicity import score_toxicity, train_toxicity_model
 from tidesift.llm.training_shards import read_sequences, write_training_shards
 from tidesift.llm.words import WHITE_SPACE
 from tidesift.scratch import new_folder
@@ -18,6 +21,7 @@ from tidesift.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
+TOXICITY_THRESHOLD = 0.3
 
 
 def dropout_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +72,39 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def quality_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's basic measures, its distances from the nearest language, and whether it is worth keeping."""
+    return judge_quality(read_table(spark, data_dir, "documents")).select("doc_id", *BASE_MEASURES, *VERDICT)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen neither the texts nor the labels of a held-out quarter."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = train_toxicity_model(docs.where(~held_out), labels.where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the number and a digest of the spans that rules find, and all spans, the model's included."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    by_rule = F.filter("personal_spans", lambda span: span.by_rule)
+    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *map(counted, RULE_KINDS),
+        F.sha2(listed(by_rule), 256).alias("base_sha256"),
+        listed(F.col("personal_spans")).alias("spans"),
+    )

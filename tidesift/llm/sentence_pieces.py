@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tidesift.llm.arrays import binary_array, bounds_of, bytes_of, list_array, list_bounds, ranges
-from tidesift.llm.documents import ROW, keyed, per_row, with_results
+from tidesift.llm.documents import keyed, own, per_row, with_results
 from tidesift.llm.merge_agenda import GONE, Merger
 
 _SPACE_MARK = "▁"
@@ -101,6 +101,6 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """
     model = PieceModel(model_file)
     working = keyed(encoded.withColumn("text", F.lit(None)))
-    spelled = per_row(lambda ids: [model.decode(ids)], "spelled binary", F.col(ROW)["token_ids"].cast("array<int>"))
+    spelled = per_row(lambda ids: [model.decode(ids)], "spelled binary", own("token_ids").cast("array<int>"))
     decoded = working.select("*", spelled).withColumn("text", F.make_valid_utf8(F.col("spelled").cast("string")))
     return with_results(decoded)
