@@ -109,9 +109,9 @@ class Tokens:
                 n_digits,
                 n_chars,
                 path_from_cue,
-                _joined(cue, shapes),
-                _joined(cue, forms),
-                _joined(path_from_cue, forms),
+                _joined(cue, shapes) * (cue > 0),
+                _joined(cue, forms) * (cue > 0),
+                _joined(path_from_cue, forms) * (cue > 0),
                 _joined(at(self._head, 0), at(self._shape, 0)),
                 _joined(at(self._word, 0), at(self._form, 1), at(self._form, last)),
                 _joined(entrance, at(self._form, 0)),
