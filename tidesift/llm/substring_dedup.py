@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidesift.llm.arrays import mix
 from tidesift.llm.documents import KEY, in_slices, keyed, per_row, with_results
 from tidesift.llm.suffix_trees import AnchoredTexts, anchor_width, repeats_in_group, split_off_copies
 from tidesift.llm.words import SPANS_TYPE, Spans, Words
 from tidesift.scratch import passing_tables, save_table
 
 _SPANS = "rank bigint, tie bigint, start int, end int"
-_SUFFIXES = "rank bigint, tie bigint, group bigint, start int, end int, lead int, context binary"
+_SUFFIXES = "rank bigint, tie bigint, group int, start int, end int, lead int, context binary"
 _SAMPLED_SHARE = 1 / 256
 _MAX_FREQUENT_PER_LENGTH = 1 << 22
 
@@ -45,7 +46,8 @@ def remove_repeated_passages(
         raise ValueError("The window, the group size and the number of passes must be positive.")
     working = keyed(docs)
     texts = working.select(*KEY, "text")
-    frequent, n_groups = _plan_groups(texts, window, group_size, n_passes)
+    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent, n_groups = _plan_groups(texts, window, group_size, n_passes * n_tasks)
 
     def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return repeats_in_group(batches, window, group_size)
@@ -53,7 +55,7 @@ def remove_repeated_passages(
     found = []
     for number in range(n_passes):
         wanted = range(n_groups * number // n_passes, n_groups * (number + 1) // n_passes)
-        suffixes = _suffixes(texts, window, frequent, n_groups, wanted)
+        suffixes = _suffixes(texts, window, frequent, n_groups, wanted).repartitionById(n_tasks, "group")
         found.append(save_table(suffixes.groupBy("group").applyInArrow(repeats, _SPANS)))
 
     spans = reduce(DataFrame.union, found).groupBy(*KEY).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
@@ -62,8 +64,8 @@ def remove_repeated_passages(
     return with_results(cut.withColumn("text", F.coalesce("remains", "text")), "n_words", "n_removed", "removed_spans")
 
 
-def _plan_groups(texts: DataFrame, window: int, group_size: int, n_passes: int) -> tuple[np.ndarray, int]:
-    """The sorted hashes of the prefixes that would fill half a group, and the number of groups.
+def _plan_groups(texts: DataFrame, window: int, group_size: int, n_tasks: int) -> tuple[np.ndarray, int]:
+    """The sorted hashes of the prefixes that would fill half a group, and a number of groups that tasks share evenly.
 
     Like the bounds of a range partitioning they come from a sample, and decide only where a suffix goes. No length
     can have more than ``_MAX_FREQUENT_PER_LENGTH`` of them, which bounds what is sent to the tasks.
@@ -81,8 +83,7 @@ def _plan_groups(texts: DataFrame, window: int, group_size: int, n_passes: int)
     with passing_tables(spark) as save:
         sampled = save(texts.mapInArrow(sample, "prefix bigint"))
         n_sampled = sampled.count() / width
-        enough_for_all_tasks = 2 * n_passes * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        n_groups = max(math.ceil(n_sampled / _SAMPLED_SHARE / group_size), enough_for_all_tasks)
+        n_groups = n_tasks * max(1, math.ceil(n_sampled / _SAMPLED_SHARE / group_size / n_tasks))
         too_many = max(2.0, n_sampled / min(2 * n_groups, _MAX_FREQUENT_PER_LENGTH))
         frequent = sampled.groupBy("prefix").count().where(F.col("count") > too_many).select("prefix").toArrow()
     return np.sort(frequent["prefix"].to_numpy()), n_groups
@@ -91,8 +92,8 @@ def _plan_groups(texts: DataFrame, window: int, group_size: int, n_passes: int)
 def _suffixes(texts: DataFrame, window: int, frequent: np.ndarray, n_groups: int, wanted: range) -> DataFrame:
     """The suffixes of the ``wanted`` groups.
 
-    Copies within a slice are settled before the shuffle. They travel without their context, and to the group of
-    their document rather than their prefix, so a passage that is everywhere does not crowd its group.
+    Copies within a slice are settled before the shuffle. They travel without their context, and to a group chosen by
+    their place rather than their prefix, so a passage that is everywhere does not crowd its group.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +102,8 @@ def _suffixes(texts: DataFrame, window: int, frequent: np.ndarray, n_groups: int
             owners = batch.select(KEY).take(columns.pop("text"))
             earliest, copies = split_off_copies(pa.table({name: owners[name] for name in KEY} | columns))
             settled = {name: copies[name] for name in copies.column_names}
-            settled["group"] = wanted.start + copies["tie"].to_numpy() % len(wanted)
+            places = mix(copies["rank"].to_numpy().view(np.uint64)).view(np.int64) + copies["start"].to_numpy()
+            settled["group"] = (wanted.start + places % len(wanted)).astype(np.int32)
             settled["context"] = pa.nulls(len(copies), pa.binary())
             yield from pa.concat_tables([earliest, pa.table(settled)]).to_batches()
 

@@ -76,7 +76,7 @@ class AnchoredTexts:
         extents = zip(word_bounds[first_word].tolist(), word_bounds[end_word].tolist())
         return {
             "text": text,
-            "group": group[chosen],
+            "group": group[chosen].astype(np.int32),
             "start": (first_word - self._words.bounds[text]).astype(np.int32),
             "end": (end_word - self._words.bounds[text]).astype(np.int32),
             "lead": (self._anchor_of_window[first_window[chosen]] - first_word).astype(np.int32),
