@@ -8,11 +8,13 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tests.helpers import rows, values
 from tidesift.audits import queries as audits
 from tidesift.audits.sampling import inspection_sample
 from tidesift.audits.species_ranges import implausible_locations
+from tidesift.functions.geometry import point_coordinates, to_wkt
 from tidesift.monitoring import queries as monitoring
 from tidesift.monitoring.log_reports import PERCENTILE_METRICS
 from tidesift.monitoring.regimes import MEASURES, load_regimes
@@ -100,6 +102,19 @@ def test_the_time_model_copes_with_hardly_any_lines(spark, tmp_path, seqs, predi
     assert values(predictions, "predicted_time") == [pytest.approx(predicted)] * len(seqs)
 
 
+@pytest.mark.parametrize("n_training", [150, 999, 1_000])
+def test_the_time_model_is_chosen_by_the_data_and_not_by_their_number(spark, tmp_path, n_training):
+    rng = random.Random(n_training)
+    loads = [(5 * index + 1, rng.randrange(10_000), rng.uniform(0, 100)) for index in range(n_training)]
+    for name, contention, n_terms in [("additive", 0, 4), ("contended", 2, 6)]:
+        lines = [
+            (seq, 1 + n_rows / 1_000 * (1 + contention * cpu / 100) + rng.random(), n_rows, 10_000, cpu, rng.random())
+            for seq, n_rows, cpu in loads
+        ]
+        log = spark.createDataFrame(lines, ["seq", "processing_time", *FEATURES])
+        assert train_batch_time_model(log, str(tmp_path / name)).model.stages[-1].numFeatures == n_terms
+
+
 def test_regimes_are_compact_ordered_and_written(spark, any_dir, tmp_path):
     log = finite(pd.read_parquet(f"{any_dir}/metrics_log.parquet"), MEASURES).query("rows_per_second > 0")
     result = load_regimes(read_table(spark, any_dir, "metrics_log"), str(tmp_path / "summary")).toPandas()
@@ -139,11 +154,29 @@ def test_planted_slips_are_found_and_explained_without_false_alarms(spark):
     unscored = [(None, 1.0, 1.0), (1, 91.0, 0.0), (1, None, 0.0), (1, math.nan, 0.0)]
     data = [*((species, float(lat), lon) for species, lat, lon in places), *little_known, *list(slips) * 200, *unscored]
     schema = "row_seq bigint, dataset_id bigint, speciesid bigint, decimalLatitude double, decimalLongitude double"
-    raw = spark.createDataFrame([(seq, 0, *row) for seq, row in enumerate(data)], schema)
+    raw = spark.createDataFrame([(seq, int(row in little_known), *row) for seq, row in enumerate(data)], schema)
     scored = implausible_locations(raw).collect()
 
     assert len(scored) == len(data) - len(unscored)
     assert {tuple(row[2:5]): row.likely_slip for row in scored if row.is_implausible} == slips
+    assert sorted(row[2:5] for row in scored if row.is_implausible is None) == little_known
+
+
+def test_sign_slips_planted_in_the_sample_are_found_in_rare_species_too_with_few_false_alarms(spark, data_dir):
+    """Only rows whose geometry confirms their coordinates count, and only slips that move a row by over 2,000 km."""
+    dump = read_table(spark, data_dir, "occurrences")
+    point = point_coordinates(to_wkt(dump.schema["geometry"]))
+    confirmed = (point[0] == F.col("decimalLongitude")) & (point[1] == F.col("decimalLatitude"))
+    planted = F.expr("pmod(xxhash64(row_seq), 100) = 0 AND abs(decimalLatitude) > 10")
+    spoiled = dump.withColumn("decimalLatitude", F.when(planted, -1).otherwise(1) * F.col("decimalLatitude"))
+    judged = implausible_locations(spoiled).join(dump.where(confirmed).select("row_seq"), "row_seq")
+
+    def flagged_share(among):
+        return F.avg(F.when(among, F.coalesce("is_implausible", F.lit(False)).cast("int")))
+
+    groups = [planted, planted & (F.col("n_sites") < 50), ~planted]
+    recall, recall_in_rare_species, false_alarms = judged.agg(*map(flagged_share, groups)).first()
+    assert min(recall, recall_in_rare_species) > 0.8 and false_alarms < 0.01
 
 
 def test_positions_that_their_own_geometry_contradicts_score_higher(spark, data_dir):

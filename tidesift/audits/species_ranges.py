@@ -3,8 +3,14 @@
 Ranges have any shape and often lie in several seas, so a range is not a centre and a radius but a count of sampling
 *sites* on a grid. Counting sites rather than rows keeps a wrong position that is repeated a thousand times from
 vouching for itself. The grid cuts the space around the globe into cubes, which makes poles and date line ordinary.
+
+A species with few sites says little about its range. So its counts are smoothed towards the area in which the record's
+dataset was sampled, as if that area were ``PRIOR_SITES`` more sites of the species. A place belongs to that area as far
+as both the dataset's sites and its *finds*, one for each species at a site, lie there. Finds tell a fixed station from
+its misspelled twin, which is as much of a site.
 """
 
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,25 +23,31 @@ from tidesift.scratch import checkpoint
 from tidesift.vocabulary import LATITUDE, LONGITUDE
 
 REACH_KM = 1_000
-RARE_SHARE = 0.02
+RARE_SHARE = 0.05
+PRIOR_SITES = 10
 
 _EARTH_RADIUS_KM = 6_371
 _SITES_PER_DEGREE = 100
 _CUBES_PER_AXIS = 1 << 20
 _REPAIR_GAIN = 10
-_LONE_SITES, _LONE_SHARE = 2, 0.001
-_SITE_KEY = ("speciesid", "site_lat", "site_lon")
+_LONE_FACTOR = 10
+_PLACE = ("site_lat", "site_lon")
+_SITE_KEY = ("speciesid", "dataset_id", *_PLACE)
+# What is counted on the grid: whose the count is, then whatever else besides the place makes an item distinct.
+_TALLIES = {"species": ["speciesid"], "survey": ["dataset_id"], "finds": ["dataset_id", "speciesid"]}
 
 
 def implausible_locations(raw: DataFrame, reach_km: float = REACH_KM, rare_share: float = RARE_SHARE) -> DataFrame:
     """Score every row that names a species and has coordinates in range.
 
     ``n_nearby_sites`` of the species' ``n_sites`` lie in the cubes around the row, which reach at least ``reach_km``.
-    ``score`` is the decimal logarithm of how rare that is: 0 if all are near, 2 if one in a hundred is.
+    ``score`` is the decimal logarithm of how rare that is, smoothed and without the row's own site: 0 if all other
+    sites are near, 2 if one in a hundred is.
 
-    At a share of ``rare_share`` or less, which a little-known species cannot reach, ``likely_slip`` names a slip of the
-    pen whose undoing would land in the range: ``swapped``, ``latitude_sign`` or ``longitude_sign``. Such a row
-    ``is_implausible`` if a slip explains it or its site stands nearly alone; a small but real outpost is not.
+    At a share of ``rare_share`` or less, ``likely_slip`` names a slip of the pen whose undoing would land in the range:
+    ``swapped``, ``latitude_sign`` or ``longitude_sign``. Such a row ``is_implausible`` if a slip explains it or it
+    also stands nearly alone in its dataset; a small but real outpost is not. The verdict is null where species and
+    dataset have so few sites that no position at all could be rare.
     """
     records = (
         coerce_integers(on_the_globe(raw).select("row_seq", "dataset_id", "speciesid", LATITUDE, LONGITUDE))
@@ -43,21 +55,20 @@ def implausible_locations(raw: DataFrame, reach_km: float = REACH_KM, rare_share
         .withColumn("site_lat", F.rint(F.col(LATITUDE) * _SITES_PER_DEGREE).cast("int"))
         .withColumn("site_lon", F.rint(F.col(LONGITUDE) * _SITES_PER_DEGREE).cast("int"))
     )
-    sites = checkpoint(records.select(*_SITE_KEY).distinct())
-    verdicts = _judge_sites(sites, species_ranges(sites, reach_km), reach_km, rare_share)
+    verdicts = _judge_sites(checkpoint(records.select(*_SITE_KEY).distinct()), reach_km, rare_share)
     scored = Lookup(verdicts, _SITE_KEY).join(records, "inner", spread_by="row_seq")
-    return scored.select(*records.columns, *verdicts.drop(*_SITE_KEY).columns).drop("site_lat", "site_lon")
+    return scored.select(*records.columns, *verdicts.drop(*_SITE_KEY).columns).drop(*_PLACE)
 
 
-def species_ranges(sites: DataFrame, reach_km: float = REACH_KM) -> DataFrame:
-    """Per species and cube: its sites in that cube or the 26 around it, and in all. The grid bounds each window."""
+def site_counts(sites: DataFrame, owner: str, reach_km: float = REACH_KM) -> DataFrame:
+    """Per ``owner`` and cube: its sites in that cube or the 26 around it, and in all. The grid bounds each window."""
     neighbours = [(x * _CUBES_PER_AXIS + y) * _CUBES_PER_AXIS + z for x, y, z in product((-1, 0, 1), repeat=3)]
     return (
-        sites.groupBy("speciesid", _cube(F.col("site_lat"), F.col("site_lon"), reach_km).alias("own_cube"))
+        sites.groupBy(owner, _cube(F.col("site_lat"), F.col("site_lon"), reach_km).alias("own_cube"))
         .count()
-        .withColumn("n_sites", F.sum("count").over(Window.partitionBy("speciesid")))
+        .withColumn("n_sites", F.sum("count").over(Window.partitionBy(owner)))
         .withColumn("step", F.explode(F.lit(neighbours)))
-        .groupBy("speciesid", (F.col("own_cube") + F.col("step")).alias("cube"))
+        .groupBy(owner, (F.col("own_cube") + F.col("step")).alias("cube"))
         .agg(F.max("n_sites").alias("n_sites"), F.sum("count").alias("n_nearby_sites"))
     )
 
@@ -69,8 +80,8 @@ def _cube(site_lat: Column, site_lon: Column, edge_km: float) -> Column:
     return (x * _CUBES_PER_AXIS + y) * _CUBES_PER_AXIS + z
 
 
-def _judge_sites(sites: DataFrame, ranges: DataFrame, reach_km: float, rare_share: float) -> DataFrame:
-    """Look each site up as it is, and with each slip undone."""
+def _readings(sites: DataFrame, reach_km: float) -> DataFrame:
+    """Each site as it is and with each ``slip`` undone, with the counts of its species and its dataset there."""
     lat, lon = F.col("site_lat"), F.col("site_lon")
     cubes = {
         None: _cube(lat, lon, reach_km),
@@ -78,29 +89,46 @@ def _judge_sites(sites: DataFrame, ranges: DataFrame, reach_km: float, rare_shar
         "latitude_sign": _cube(-lat, lon, reach_km),
         "longitude_sign": _cube(lat, -lon, reach_km),
     }
-    readings = [F.struct(F.lit(slip).cast("string").alias("slip"), cube.alias("cube")) for slip, cube in cubes.items()]
-    candidates = sites.select("*", F.inline(F.array(*readings))).where(F.col("cube").isNotNull())
-
-    as_given = F.col("slip").isNull()
-    is_rare = F.col("n_nearby_sites") <= rare_share * F.col("n_sites")
-    stands_alone = F.col("n_nearby_sites") <= F.greatest(F.lit(_LONE_SITES), _LONE_SHARE * F.col("n_sites"))
-    repair_helps = F.col("repair.n_nearby_sites") >= _REPAIR_GAIN * F.col("n_nearby_sites")
-    likely_slip = F.when(is_rare & repair_helps, F.col("repair.slip"))
+    ways = [F.struct(F.lit(slip).cast("string").alias("slip"), cube.alias("cube")) for slip, cube in cubes.items()]
+    readings = sites.select("*", F.inline(F.array(*ways))).where(F.col("cube").isNotNull())
+    for tally, (owner, *others) in _TALLIES.items():
+        counts = site_counts(sites.select(owner, *others, *_PLACE).distinct(), owner, reach_km)
+        named = counts.withColumnsRenamed({"n_sites": f"all_{tally}", "n_nearby_sites": tally})
+        readings = Lookup(named, [owner, "cube"]).join(readings, "left", spread_by="site_lon")
+    return readings.fillna(0)
+
+
+def _share(nearby: Callable[[str], Column]) -> Column:
+    """The smoothed share of a species' sites around a place, from what each tally has ``nearby``."""
+    in_dataset = F.least(*((nearby(tally) + 0.5) / F.col(f"all_{tally}") for tally in ("survey", "finds")))
+    return (nearby("species") + PRIOR_SITES * in_dataset) / (F.col("all_species") - 1 + PRIOR_SITES)
+
+
+def _judge_sites(sites: DataFrame, reach_km: float, rare_share: float) -> DataFrame:
+    def undone(there: Column) -> Column:
+        return F.struct(_share(there.getField).alias("share"), there["slip"].alias("slip"))
+
+    as_given, counts = F.col("slip").isNull(), F.struct(*_TALLIES, "slip")
+    share, repair = _share(lambda tally: F.col("given")[tally] - 1), F.array_max(F.transform("repairs", undone))
+    is_rare = share <= rare_share
+    repair_helps = (repair["share"] > rare_share) & (repair["share"] >= _REPAIR_GAIN * share)
+    likely_slip = F.when(is_rare & repair_helps, repair["slip"])
+    stands_alone = F.col("given.survey") - 1 <= rare_share / _LONE_FACTOR * F.col("all_survey")
+    has_evidence = _share(lambda _: F.lit(0)) <= rare_share
     return (
-        Lookup(ranges, ["speciesid", "cube"])
-        .join(candidates, "inner", spread_by="site_lon")
+        _readings(sites, reach_km)
         .groupBy(*_SITE_KEY)
         .agg(
-            F.max("n_sites").alias("n_sites"),
-            F.max(F.when(as_given, F.col("n_nearby_sites"))).alias("n_nearby_sites"),
-            F.max(F.when(~as_given, F.struct("n_nearby_sites", "slip"))).alias("repair"),
+            *(F.max(f"all_{tally}").alias(f"all_{tally}") for tally in _TALLIES),
+            F.max(F.when(as_given, counts)).alias("given"),
+            F.collect_list(F.when(~as_given, counts)).alias("repairs"),
         )
-        .withColumns(
-            {
-                "score": F.log10(F.col("n_sites") / F.col("n_nearby_sites")),
-                "is_implausible": likely_slip.isNotNull() | (is_rare & stands_alone),
-                "likely_slip": likely_slip,
-            }
+        .select(
+            *_SITE_KEY,
+            F.col("all_species").alias("n_sites"),
+            F.col("given.species").alias("n_nearby_sites"),
+            (-F.log10(share)).alias("score"),
+            F.when(has_evidence, likely_slip.isNotNull() | (is_rare & stands_alone)).alias("is_implausible"),
+            likely_slip.alias("likely_slip"),
         )
-        .drop("repair")
     )

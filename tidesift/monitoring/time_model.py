@@ -25,7 +25,7 @@ _CONTENTION_TERMS = {
     "rows_by_cpu": f"rows_processed * {_BUSY_SHARE}",
     "rows_by_cpu_squared": f"rows_processed * pow({_BUSY_SHARE}, 2)",
 }
-_MIN_ROWS_FOR_CONTENTION = 1_000
+_VALIDATE_EVERY = 3
 _MIN_GAIN = 0.1
 
 
@@ -53,7 +53,7 @@ def train_batch_time_model(log: DataFrame, folder: str) -> TrainedModel:
     if not n_training:
         return TrainedModel(None, lines.withColumn("predicted_time", F.lit(None).cast("double")).drop(*FEATURES), None)
 
-    model = _choose_model(training, n_training)
+    model = _choose_model(training)
     predictions = predict_batch_times(model, lines).drop(*FEATURES)
     error = _mean_error(predictions.where("held_out"))
     logger.info("The batch time model is off by %s seconds on average on held-out lines.", error)
@@ -74,14 +74,22 @@ def _mean_error(predictions: DataFrame) -> float | None:
     return predictions.agg(F.avg(F.abs(F.col("predicted_time") - F.col("processing_time")))).first()[0]
 
 
-def _choose_model(training: DataFrame, n_training: int) -> PipelineModel:
-    """The plain linear fit, unless there are enough lines for the contention terms and they clearly pay off."""
-    plain = _least_squares(training, {})
-    if n_training < _MIN_ROWS_FOR_CONTENTION:
-        return plain
-    richer = _least_squares(training, _CONTENTION_TERMS)
-    plain_error, richer_error = (_mean_error(model.transform(training)) for model in (plain, richer))
-    return richer if richer_error < (1 - _MIN_GAIN) * plain_error else plain
+def _choose_model(training: DataFrame) -> PipelineModel:
+    """The plain linear fit, unless the contention terms clearly pay off on a validation fold of the training lines.
+
+    Clearly means that they lower the error by ``_MIN_GAIN`` of it, and by three standard errors of that gain.
+    """
+    validates = F.pmod(F.xxhash64("seq"), F.lit(_VALIDATE_EVERY)) == 0
+    fitting, errors = training.where(~validates), training.where(validates)
+    if fitting.isEmpty():
+        return _least_squares(training, {})
+    error = F.abs(F.col("predicted_time") - F.col("processing_time"))
+    for name, terms in {"plain": {}, "richer": _CONTENTION_TERMS}.items():
+        errors = _least_squares(fitting, terms).transform(errors).select(*errors.columns, error.alias(name))
+    gain = F.col("plain") - F.col("richer")
+    needed = F.greatest(_MIN_GAIN * F.avg("plain"), 3 * F.stddev(gain) / F.sqrt(F.count("*")))
+    [pays_off] = errors.agg(F.stddev(gain).isNotNull() & (F.avg(gain) > needed)).first()
+    return _least_squares(training, _CONTENTION_TERMS if pays_off else {})
 
 
 def _least_squares(training: DataFrame, terms: dict[str, str]) -> PipelineModel:
