@@ -1,18 +1,15 @@
 """Reading metrics logs: those of this library, and plain seven-field logs of other loaders."""
 
-import csv
-from functools import reduce
-
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tidesift import storage
+from tidesift.functions.csv_lines import field_text, raw_fields
 from tidesift.functions.times import parse_timestamp
 from tidesift.operators.alignment import require_columns
-from tidesift.operators.cleaning import nans_to_null
-from tidesift.operators.joins import broadcast_if_small
-from tidesift.operators.literals import empty_table
+from tidesift.operators.cleaning import coerce_integers, nans_to_null
+from tidesift.operators.joins import Lookup
 from tidesift.operators.ordering import with_position
 from tidesift.scratch import checkpoint
 from tidesift.sources.lines import FILE_ORDER, with_file_order
@@ -32,15 +29,13 @@ LOGGED_FIELDS = StructType(
 )
 NUMERIC_FIELDS = tuple(LOGGED_FIELDS.names[1:])
 
-_CSV_OPTIONS = {"header": True, "escape": '"', "positiveInf": "inf", "negativeInf": "-inf"}
-_MAX_LAYOUTS = 32
-
 
 def metrics_scan(spark: SparkSession, location: str) -> DataFrame:
     """A log as ``seq``, which rises in line order, and the seven logged fields.
 
     ``location`` is a CSV file, a folder of them in name order, or a ``.parquet`` table that has ``seq`` already. Each
-    file is read by its own header. Raises a ``ValueError`` if the log is absent or a header lacks a field.
+    file is read by its own header, and a count may be spelled ``9000.0``. Raises a ``ValueError`` if the log is absent
+    or a header lacks a field.
     """
     if not storage.exists(spark, location):
         raise ValueError(f"The metrics log {location} does not exist.")
@@ -48,46 +43,30 @@ def metrics_scan(spark: SparkSession, location: str) -> DataFrame:
     if location.endswith(".parquet"):
         return require_columns(parquet_scan(spark, location), columns).select(columns)
 
-    headers = _file_headers(spark, location)
-    layouts = [row.header for row in headers.select("header").distinct().take(_MAX_LAYOUTS + 1)]
-    if len(layouts) > _MAX_LAYOUTS:
-        raise ValueError(f"{location} is no metrics log: its files have over {_MAX_LAYOUTS} different headers.")
-    if not layouts:
-        return empty_table(spark, StructType([StructField("seq", LongType()), *LOGGED_FIELDS]))
-
-    def files_with(header: str) -> DataFrame:
-        scan = _reader(spark, location).csv(location, _declared_schema(header, location), **_CSV_OPTIONS)
-        lines = with_file_order(scan).select(*LOGGED_FIELDS.names, *FILE_ORDER)
-        if len(layouts) == 1:
-            return lines
-        return lines.join(broadcast_if_small(headers.where(F.col("header") == header)), "_file", "left_semi")
-
-    log = checkpoint(reduce(DataFrame.unionByName, map(files_with, layouts)))
-    return with_position(log, FILE_ORDER, "seq").select(columns)
-
-
-def _reader(spark: SparkSession, location: str) -> DataFrameReader:
-    """A single file is read whatever its name; in a folder only the CSV files are."""
+    # A single file is read whatever its name; in a folder only the CSV files are.
     pattern = "*" if storage.any_file(spark, location) else "*.csv"
-    return spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True)
-
-
-def _file_headers(spark: SparkSession, location: str) -> DataFrame:
-    first_blocks = _reader(spark, location).text(location).where(F.col("_metadata.file_block_start") == 0)
-    return with_file_order(first_blocks).groupBy("_file").agg(F.min_by("value", "_line").alias("header"))
+    scan = with_file_order(spark.read.text(location, pathGlobFilter=pattern, recursiveFileLookup=True))
+    lines = checkpoint(scan.where(F.trim("value") != ""))
+    placed = _field_places(lines, location).join(lines, "inner", spread_by="_line")
+    data = placed.where(F.struct("_block", "_line") != F.col("_header")).withColumn("value", raw_fields(F.col("value")))
+    cells = data.select(*FILE_ORDER, *(field_text(F.get("value", name)).alias(name) for name in LOGGED_FIELDS.names))
+    doubles = [field.name for field in LOGGED_FIELDS if field.dataType == DoubleType()]
+    typed = coerce_integers(cells, set(NUMERIC_FIELDS) - set(doubles))
+    log = checkpoint(typed.withColumns({name: F.col(name).try_cast("double") for name in doubles}))
+    return with_position(log, FILE_ORDER, "seq").select(columns)
 
 
-def _declared_schema(header: str, location: str) -> StructType:
-    """The declared types in the order of ``header``; further fields are read as text."""
-    names = next(csv.reader([header]), [])
-    if missing := [name for name in LOGGED_FIELDS.names if name not in names]:
+def _field_places(lines: DataFrame, location: str) -> Lookup:
+    """For each file, which line is its ``_header``, and under the name of each logged field its place there."""
+    first = F.min(F.struct(F.struct("_block", "_line").alias("_header"), "value"))
+    headers = lines.groupBy("_file").agg(first.alias("first")).select("_file", "first.*")
+    names = F.transform(raw_fields(F.col("value")), field_text)
+    places = {name: F.coalesce(F.array_position(names, name), F.lit(0)).cast("int") - 1 for name in LOGGED_FIELDS.names}
+    found = Lookup(headers.withColumns(places).drop("value"), ["_file"])
+    lowest = found.table.agg(*map(F.min, places)).first()
+    if missing := [name for name, place in zip(places, lowest) if place == -1]:
         raise ValueError(f"A header in the metrics log {location} lacks {', '.join(missing)}.")
-    return StructType(
-        [
-            LOGGED_FIELDS[name] if name in LOGGED_FIELDS.names else StructField(f"_other_{index}", StringType())
-            for index, name in enumerate(names)
-        ]
-    )
+    return found
 
 
 def import_metrics_log(spark: SparkSession, location: str, table_folder: str) -> DataFrame:
