@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.dataset as ds
 import pyarrow.parquet as pq
 
-from tests.geometries import KNOWN_GEOMETRIES
+from tests.geometries import KNOWN_GEOMETRIES, point
 
 TEXTS = [
     *(None, "", " ", "plain", "  padded ", "a\r\nb", "\n", "tab\there", 'say "hi"', '"', '""', '"open', "a,b", ","),
@@ -80,6 +80,26 @@ def _occurrences(rng: random.Random, schema: pa.Schema, n_rows: int) -> list[dic
     return rows
 
 
+def _archive(rng: random.Random, place: str) -> list[dict]:
+    """A delivery of 300 rows, or what one of the two places that it was loaded into holds after much damage."""
+    pairs = {
+        "year": [("1987", 1987), (" 1987.0", 1987), ("many", None), (None, None), ("1e3", 1000), ("19.5", None)],
+        "locality": [("a\r\nb", "a  b"), ("", None), ('say "hi"', 'say "hi"'), (" x ", " x "), ("n\x00ul", "nul")],
+        "geometry": [(None, None), (b"\x01", None), (point(1, 2), "POINT (1 2)")],
+        "depth": [(nan, None), (inf, inf), (0.1, 0.1)],
+        "individualCount": [(2**53 + 1, 2**53 + 1), (None, None)],
+        "decimalLatitude": [(2.0, 2.0)] * 6 + [(nan, None), (-inf, -inf)],
+    }
+    rows, same_delivery = [], random.Random(1)
+    for index in range(300):
+        row = {name: same_delivery.choice(pool)[place != "delivery"] for name, pool in pairs.items()}
+        row |= {"row_seq": index**3 - 9, "record_id": index, "dataset_id": index % 3, "decimalLongitude": 1.0}
+        damage = [{"row_seq": 2**62 + index % 5}, {"depth": nan}, {"locality": ""}, {"dataset_id": None}, {"year": 0}]
+        n_copies = rng.choice({"delivery": [1], "target": [1, 1, 1, 1, 0, 0, 3], "quarantine": [0, 0, 0, 1]}[place])
+        rows += [row if place == "delivery" or rng.random() < 0.8 else row | rng.choice(damage)] * n_copies
+    return rows
+
+
 def _metrics_log(rng: random.Random) -> list[dict]:
     rows, time = [], START
     for index in range(400):
@@ -181,6 +201,9 @@ def write_awkward_tables(folder: Path, like: Path, seed: int = 0) -> None:
         "chunk_readings": lambda _: _chunk_readings(rng),
         "task_events": lambda _: _task_events(rng),
         "failed_chunk_lines": lambda _: _failed_chunk_lines(rng),
+        "archive_delivery": lambda _: _archive(rng, "delivery"),
+        "archive_target": lambda _: _archive(rng, "target"),
+        "archive_quarantine": lambda _: _archive(rng, "quarantine"),
     }
     for name, build in builders.items():
         schema = ds.dataset(like / f"{name}.parquet").schema

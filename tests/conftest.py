@@ -5,7 +5,6 @@ import pytest
 
 from tests.awkward_tables import write_awkward_tables
 from tidesift.operators import group_windows, joins
-from tidesift.plans import chunk_writer
 from tidesift.plans.destination import Destination
 from tidesift.session import build_session
 
@@ -60,4 +59,3 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     monkeypatch.setattr(group_windows, "BLOCK_BITS", 2)
-    monkeypatch.setattr(chunk_writer, "MAX_CHUNKS_TO_FETCH", 0)

@@ -1,6 +1,7 @@
 import math
 import random
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -98,3 +99,9 @@ def test_deliveries_are_reconciled_in_either_order(spark):
         assert combined == [("a", 7, 1.0, "true", "x"), ("b", 8, 2.5, "maybe", None)]
     with pytest.raises(ValueError, match="only in case"):
         union_deliveries(deliveries | {"c": spark.createDataFrame([(1,)], ["Day"])})
+
+
+def test_the_pruned_dump_keeps_exactly_the_columns_that_are_not_sparse(spark, data_dir):
+    dump = pd.read_parquet(f"{data_dir}/occurrences.parquet")
+    pruned = queries.prune_sparse_columns(spark, data_dir)
+    assert pruned.columns == dump.columns[dump.isna().mean() <= 0.95].tolist() and pruned.count() == len(dump)

@@ -1,7 +1,8 @@
 import pytest
 
-from tests.helpers import record, values, write_delivery
+from tests.helpers import DELIVERY_SCHEMA, record, rows, values, write_delivery
 from tidesift import cli
+from tidesift.plans.replay import recovered_table
 from tidesift.sinks import embedded_database
 from tidesift.sinks.jdbc import JdbcTarget
 
@@ -24,7 +25,15 @@ def test_load_then_report_and_replay(spark, run, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "table")), "row_seq") == [3]
     run("report @/log @/charts")
     assert len(list((tmp_path / "charts").iterdir())) == 6
-    assert "2 records recovered" in run("replay @/bad @/replayed --columns record_id decimalLatitude decimalLongitude")
+    assert "1 records recovered, 1 lines unusable" in run("replay @/bad @/replayed")
+    assert set(DELIVERY_SCHEMA.names) < set(recovered_table(spark, f"{tmp_path}/replayed/recovered").read().columns)
+    run("inventory @/bad @/listed")
+    assert rows(spark.read.parquet(str(tmp_path / "listed")), "chunk_id", "n_records") == [(0, 2)]
+
+
+def test_repair_reports_the_problems_that_it_mends(run, awkward_dir):
+    tables = " ".join(f"{awkward_dir}/archive_{name}.parquet" for name in ("delivery", "target", "quarantine"))
+    assert "altered" in run(f"repair {tables} @/mended")
 
 
 def test_stream_into_a_database_named_by_the_environment(spark, run, tmp_path, monkeypatch):

@@ -77,13 +77,18 @@ def test_only_the_last_chunk_is_short(keyed):
 
 @pytest.mark.parametrize("size", [1, 7, 64])
 def test_the_chunk_index_splits_rows_exactly(keyed, size):
-    index = ChunkIndex(chunk_ledger(keyed, size=size).where("chunk_id % 3 = 0"), size=size)
+    index = ChunkIndex(chunk_ledger(keyed, size=size), F.expr("chunk_id % 3 = 0"))
     chunk_of = {key: place // size for place, key in enumerate(KEYS)}
     inside = [(key, chunk_id) for key, chunk_id in chunk_of.items() if chunk_id % 3 == 0]
     assert rows(index.rows_inside(keyed), "row_seq", "chunk_id") == inside
     assert values(index.rows_outside(keyed), "row_seq") == [key for key in KEYS if chunk_of[key] % 3]
 
 
+def test_the_chunk_index_has_one_entry_for_each_chunk_however_far_apart_the_keys_are(spark):
+    sparse = spark.range(50_000).selectExpr("id * 1000000 AS row_seq", "0 AS decimalLatitude", "0 AS decimalLongitude")
+    assert ChunkIndex(chunk_ledger(sparse)).entries.count() == 5
+
+
 def test_group_windows_carry_across_blocks_but_not_groups(spark, as_if_huge):
     rng = random.Random(5)
     data = sorted({(rng.choice([1, 1, 2, 3]), rng.randrange(-20, 200)) for _ in range(200)})

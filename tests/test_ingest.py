@@ -1,20 +1,30 @@
+import time
+from dataclasses import replace
 from datetime import datetime
+from itertools import count
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.types import LongType, ShortType, StringType, StructType
+from pyspark.sql.types import FloatType, LongType, ShortType, StringType, StructType
 
-from tests.helpers import Crash, crash_once, files_below, record, rows, values, write_delivery
-from tidesift.operators.cleaning import repair_for_load
+from tests.comparison import run_sql
+from tests.geometries import point
+from tests.helpers import DELIVERY_SCHEMA, Crash, crash_once, files_below, record, rows, values, write_delivery
+from tidesift.audits.rehearsal import load_dry_run
+from tidesift.monitoring.records import load_progress
 from tidesift.operators.constraints import target_field
 from tidesift.plans import queries, replay, upsert
 from tidesift.plans.bootstrap import bootstrap_table
 from tidesift.plans.destination import Destination
+from tidesift.plans.export import export_bulk_load_files
 from tidesift.plans.ingest import LoadSettings, ingest
-from tidesift.plans.reconcile import reconcile_load
 from tidesift.plans.rescue import rescue_failed_chunks
 from tidesift.sinks import embedded_database
 from tidesift.sinks.jdbc import JdbcTarget
 from tidesift.sources.lines import read_lines
+from tidesift.sources.tables import read_table
+from tidesift.statements import expected_sql
 from tidesift.vocabulary import COORDINATES
 
 # In chunks of three: one that loads, one without a located row, one that fails, one whose fault is in a dropped row.
@@ -24,7 +34,7 @@ RECORDS = [
     *(record(70), record(80, individualCount="2.5"), record(90, locality="a\x00b")),
     *(record(100, decimalLongitude=float("nan"), individualCount="2.5"), record(110)),
 ]
-IN_THREES = LoadSettings(chunk_size=3)
+IN_THREES = LoadSettings(chunk_size=3, order_by="row_seq")
 LOGGED = [(0, "loaded", 3, 3), (2, "failed", 3, 0), (3, "loaded", 1, 1)]
 
 
@@ -37,11 +47,16 @@ def reasons(destination) -> list[tuple]:
     return rows(destination.quarantine.read("row_seq bigint, reject_reason string"))
 
 
+def chunk_lines(destination):
+    return destination.metrics_log.read().where("chunk_id IS NOT NULL")
+
+
 def assert_loaded_in_threes(destination) -> None:
     loaded = rows(destination.target.read(), "row_seq", "locality")
     assert loaded == [(10, "reef"), (20, None), (30, "reef"), (110, "reef")]
     assert reasons(destination) == [(70, "held_back"), (80, "unfit_integer"), (90, "nul_character")]
-    assert rows(destination.metrics_log.read(), "chunk_id", "status", "rows_processed", "rows_loaded") == LOGGED
+    assert rows(chunk_lines(destination), "chunk_id", "status", "rows_processed", "rows_loaded") == LOGGED
+    assert rows(chunk_lines(destination), "chunk_id", "total_loaded") == [(0, 3), (2, 3), (3, 4)]
 
 
 def test_chunks_load_or_fail_whole_and_are_measured(spark, source, destination):
@@ -49,9 +64,27 @@ def test_chunks_load_or_fail_whole_and_are_measured(spark, source, destination):
     assert (report.complete, report.rows_loaded, report.rows_quarantined) == (True, 4, 3)
     assert rows(report.chunks, "chunk_id", "status") == list(enumerate(["loaded", "empty", "failed", "loaded"]))
     assert_loaded_in_threes(destination)
-    for line in destination.metrics_log.read().collect():
-        assert (line.run_id, line.batch_size) == (report.run_id, 3)
-        assert line.rows_per_second == pytest.approx(line.rows_processed / line.processing_time)
+    assert set(rows(destination.metrics_log.read(), "run_id", "batch_size")) == {(report.run_id, 3)}
+    measures = ["processing_time", "rows_per_second", "cpu_usage", "memory_mb"]
+    assert set(rows(chunk_lines(destination), *measures)) == {(None,) * 4}
+    [batch] = destination.metrics_log.read().where("chunk_id IS NULL").collect()
+    assert (batch.rows_processed, batch.total_loaded) == (7, 4) and batch.processing_time > 0
+
+
+def test_only_the_rate_of_a_slow_batch_falls_and_each_is_logged_as_it_ends(spark, tmp_path, destination, monkeypatch):
+    append, totals_seen = destination.target.append, []
+
+    def slow_in_the_middle(load, load_id):
+        totals_seen.append(values(destination.metrics_log.read().where("chunk_id IS NULL"), "total_loaded"))
+        time.sleep(6 if len(totals_seen) == 2 else 0)
+        return append(load, load_id)
+
+    monkeypatch.setattr(destination.target, "append", slow_in_the_middle)
+    source = write_delivery(tmp_path / "in", [record(seq) for seq in range(18)])
+    ingest(spark, source, destination, replace(IN_THREES, batches=3))
+    progress = rows(load_progress(destination.metrics_log.read()), "chunk_id", "batch_id", "rows_per_second")
+    assert [(batch, rate < 1) for _, batch, rate in progress] == [(batch, batch == 1) for batch in (0, 0, 1, 1, 2, 2)]
+    assert totals_seen == [[], [6], [6, 12]]
 
 
 def test_a_source_without_an_order_key_is_chunked_in_file_order(spark, tmp_path, destination):
@@ -70,16 +103,16 @@ def test_very_many_failed_chunks_give_the_same_load(spark, tmp_path, destination
 
 def test_rows_with_equal_order_keys_share_a_chunk(spark, tmp_path, destination):
     records = [record(1), record(2), record(2, individualCount="0.5"), record(3), record(4)]
-    ingest(spark, write_delivery(tmp_path / "in", records), destination, LoadSettings(chunk_size=2))
+    ingest(spark, write_delivery(tmp_path / "in", records), destination, replace(IN_THREES, chunk_size=2))
     assert values(destination.target.read(), "row_seq") == [1, 4]
     assert reasons(destination) == [(2, "held_back"), (2, "unfit_integer"), (3, "held_back")]
 
 
-@pytest.mark.parametrize("order_by", ["record_id", "locality"])
-def test_an_order_key_with_nulls_or_of_text_is_refused(spark, tmp_path, destination, order_by):
-    source = write_delivery(tmp_path / "in", [record(1), record(2, record_id=None)])
+@pytest.mark.parametrize("order_by", ["record_id", "locality", "row_seq"])
+def test_an_order_key_with_nulls_of_text_or_with_a_crowded_value_is_refused(spark, tmp_path, destination, order_by):
+    source = write_delivery(tmp_path / "in", [record(1), record(1, record_id=None), record(1, record_id=3)])
     with pytest.raises(ValueError, match=f"{order_by} cannot order"):
-        ingest(spark, source, destination, LoadSettings(order_by=order_by))
+        ingest(spark, source, destination, LoadSettings(chunk_size=2, order_by=order_by))
 
 
 def test_a_second_run_appends_beside_the_first(spark, source, destination):
@@ -131,6 +164,37 @@ def test_values_take_on_the_targets_types_or_are_refused(spark, tmp_path, destin
     assert reasons(destination) == [(2, "wrong_type"), (3, "wrong_type")]
 
 
+def test_limits_apply_to_the_converted_values(spark, tmp_path, destination):
+    columns = [("row_seq", LongType()), ("record_id", StringType(), True, 3), ("decimalLatitude", FloatType())]
+    destination.target.create(StructType([target_field(*column) for column in columns]))
+    records = [record(1, record_id=1234567), record(2, decimalLatitude=1e300), record(3, decimalLatitude=float("inf"))]
+    ingest(spark, write_delivery(tmp_path / "in", records), destination, LoadSettings(reject="row"))
+    assert rows(destination.target.read()) == [(3, "3", float("inf"))]
+    assert reasons(destination) == [(1, "too_long"), (2, "out_of_range")]
+
+
+def test_every_job_judges_a_folder_of_mixed_files_alike(spark, tmp_path, destination):
+    counts = {"big": [2**53 + 1], "real": [2.0**62, 2.5, float("inf"), float("nan")], "text": ["7.0", "2.5", "many"]}
+    source, seqs = tmp_path / "occurrences.parquet", count()
+    source.mkdir()
+    for name, column in counts.items():
+        extras = {"geometry": point(1, 2).hex(), "license": "open"} if name == "text" else {}
+        records = [record(next(seqs), individualCount=cell, dataset_id=9, modified=0, **extras) for cell in column]
+        pq.write_table(pa.Table.from_pylist(records), source / f"{name}.parquet")
+    sound = [(0, 2**53 + 1), (1, 2**62), (4, None), (5, 7), (7, None)]
+
+    ingest(spark, str(source), destination, LoadSettings(chunk_size=1))
+    assert rows(destination.target.read(), "row_seq", "individualCount") == sound
+    assert values(destination.target.read().where("geometry = 'POINT (1 2)'"), "license") == [None] * 3 + ["open"] * 2
+    raw = read_table(spark, str(tmp_path), "occurrences")
+    assert rows(load_dry_run(raw, chunk_size=1), "rows_loaded", "rows_faulty") == [(5, 3)]
+    table = upsert.record_table(spark, str(tmp_path / "records"))
+    upsert.upsert_delivery(raw, table, destination.quarantine, "mixed", 0)
+    assert rows(table.read(), "row_seq", "individualCount") == sound
+    export_bulk_load_files(raw, str(tmp_path / "files"), ["row_seq", "individualCount"])
+    assert rows(spark.read.csv(str(tmp_path / "files"), "row_seq long, n long", sep="\t")) == sound
+
+
 def test_a_new_database_table_takes_times_bytes_nested_values_and_the_columns_of_all_files(spark, tmp_path):
     source = write_delivery(tmp_path / "in", [record(1, modified=datetime(2025, 3, 9, 2, 30))])
     extras = ["X'00FF' AS label", "array('a', NULL) AS tags"]
@@ -154,7 +218,7 @@ def test_a_missing_target_column_quarantines_everything_and_logs_nothing(spark,
     assert (report.missing_columns, report.rows_loaded, report.rows_quarantined) == (["Locality"], 0, 7)
     assert values(report.chunks, "status") == ["empty", *["misaligned"] * 3]
     stored = destination.quarantine.read("reject_reason string, geometry string")
-    assert rows(stored) == [("missing_column", "POINT (1 2)")] * 7
+    assert rows(stored) == [*[("missing_column", "POINT (1 2)")] * 6, ("unfit_integer", "POINT (1 2)")]
     assert destination.target.read().count() == destination.metrics_log.read().count() == 0
 
 
@@ -165,7 +229,7 @@ def test_a_restart_after_a_crash_equals_one_clean_run(
     spark, source, destination, tmp_path, monkeypatch, sink, after_writing
 ):
     def start():
-        return ingest(spark, source, destination, LoadSettings(chunk_size=3, batches=2), str(tmp_path / "progress"))
+        return ingest(spark, source, destination, replace(IN_THREES, batches=2), str(tmp_path / "progress"))
 
     crash_once(monkeypatch, getattr(destination, sink), on_call=2, after_writing=after_writing)
     with pytest.raises(Crash):
@@ -200,10 +264,34 @@ def test_only_the_chunk_that_breaks_a_unique_key_is_set_aside(spark, unique_reco
     assert (report.rows_loaded, report.rows_quarantined) == (4, 2)
     assert values(unique_records.target.read(), "row_seq") == [0, 1, 4, 5]
     assert reasons(unique_records) == [(2, "target_refused"), (3, "target_refused")]
-    for chunks in (report.chunks, unique_records.metrics_log.read()):
+    for chunks in (report.chunks, chunk_lines(unique_records)):
         assert rows(chunks, "chunk_id", "status") == list(enumerate(["loaded", "failed", "loaded"]))
 
 
+def test_chunks_span_files_and_every_row_is_stored_once_across_refusals_and_a_crash(
+    spark, unique_records, tmp_path, monkeypatch
+):
+    record_ids = {"19": [0, 1, 2], "4": [0, 2, 3], "50": [4, 4, 4, 5]}
+    for name, ids in record_ids.items():
+        records = [record(int(name) * 10 + place, record_id=record_id) for place, record_id in enumerate(ids)]
+        source = write_delivery(tmp_path / "in", records, name)
+    settings, progress = LoadSettings(chunk_size=2, max_refused_chunks=None), str(tmp_path / "progress")
+    crash_once(monkeypatch, unique_records.quarantine, on_call=2)
+    with pytest.raises(Crash):
+        ingest(spark, source, unique_records, settings, progress)
+    ingest(spark, source, unique_records, settings, progress)
+    assert values(unique_records.target.read(), "row_seq") == [41, 42, 190, 191, 502, 503]
+    assert rows(unique_records.quarantine.read("chunk_id int, row_seq int")) == [(1, 40), (1, 192), (3, 500), (3, 501)]
+
+
+def test_a_database_gets_bounded_transactions_and_a_row_wise_load_survives_a_refusal(spark, unique_records, tmp_path):
+    unique_records.target.max_rows = 2
+    source = write_delivery(tmp_path / "in", [record(seq, record_id=0 if seq == 3 else seq) for seq in range(5)])
+    ingest(spark, source, unique_records, LoadSettings(reject="row", max_refused_chunks=None))
+    assert rows(unique_records.metrics_log.read(), "batch_id", "rows_loaded") == [(0, 2), (1, 0), (2, 1)]
+    assert reasons(unique_records) == [(2, "target_refused"), (3, "target_refused")]
+
+
 def test_too_many_refusals_end_the_run_and_a_restart_loads_each_row_once(spark, destination, tmp_path, monkeypatch):
     source = write_delivery(tmp_path / "in", [record(seq) for seq in range(3)])
     settings, progress = LoadSettings(chunk_size=1, max_refused_chunks=1), str(tmp_path / "progress")
@@ -223,7 +311,7 @@ def test_too_many_refusals_end_the_run_and_a_restart_loads_each_row_once(spark,
 
 
 def test_a_stopped_run_refuses_other_settings_or_a_changed_source(spark, source, destination, tmp_path):
-    settings, progress = LoadSettings(chunk_size=3, batches=2), str(tmp_path / "progress")
+    settings, progress = replace(IN_THREES, batches=2), str(tmp_path / "progress")
     report = ingest(spark, source, destination, settings, progress, max_batches=1)
     assert (report.complete, report.rows_loaded) == (False, 3)
     with pytest.raises(ValueError, match="different batches"):
@@ -233,19 +321,6 @@ def test_a_stopped_run_refuses_other_settings_or_a_changed_source(spark, source,
         ingest(spark, source, destination, settings, progress)
 
 
-def test_reconciling_finds_lost_repeated_altered_and_foreign_rows(spark, tmp_path, destination):
-    source = write_delivery(tmp_path / "in", [record(seq) for seq in range(6)])
-    raw = spark.read.parquet(source).selectExpr("*", "9L AS dataset_id")
-    bootstrap_table(raw, destination.target)
-    cleaned = repair_for_load(raw)
-    destination.target.append(cleaned.where("row_seq IN (0, 2, 5)"), "sound")
-    destination.target.append(cleaned.where("row_seq = 3").replace("reef", None), "tampered")
-    destination.quarantine.append(cleaned.where("row_seq IN (1, 2)"), "set aside")
-    verdicts = ["loaded", "quarantined", "repeated", "altered", "missing", "unexpected"]
-    findings = reconcile_load(raw.where("row_seq < 5"), destination)
-    assert rows(findings, "first_row_seq", "verdict") == list(enumerate(verdicts))
-
-
 def test_rescuing_completes_a_chunked_load(spark, source, destination):
     ingest(spark, source, destination, IN_THREES)
     pieces = rescue_failed_chunks(spark.read.parquet(source), destination, "rescue", chunk_size=3)
@@ -253,18 +328,25 @@ def test_rescuing_completes_a_chunked_load(spark, source, destination):
     assert values(destination.target.read(), "row_seq") == [10, 20, 30, 70, 110]
 
 
-def test_the_librarys_own_quarantine_can_be_replayed_once(spark, source, destination, tmp_path):
+def test_the_librarys_own_quarantine_can_be_listed_and_replayed_once(spark, source, destination, tmp_path):
     ingest(spark, source, destination, IN_THREES)
     # A made-up file with a cut-off line.
-    columns = ["record_id", "decimalLatitude", "decimalLongitude", "locality"]
-    (tmp_path / "out" / "quarantine" / "old.csv").write_text(",".join(columns) + '\n1,2,3,"')
-    parsed = replay.parse_quarantined_lines(read_lines(spark, destination.quarantine.folder), columns)
+    (tmp_path / "out" / "quarantine" / "old.csv").write_text(",".join(replay.ESSENTIAL_COLUMNS) + '\n1,2,"')
+    lines = read_lines(spark, destination.quarantine.folder)
+    [(stamp,)] = set(rows(destination.quarantine.read("saved_at string")))
+    listed = rows(replay.quarantine_inventory(lines), "chunk_id", "saved_at", "n_records")
+    assert listed == [(None, None, 0), (2, datetime.strptime(stamp, "%Y%m%d_%H%M%S"), 3)]
+
+    parsed = replay.parse_quarantined_lines(lines, replay.ESSENTIAL_COLUMNS, replay.header_columns(lines))
     recovered = replay.recovered_table(spark, str(tmp_path / "recovered"))
     unusable = replay.unusable_line_table(spark, str(tmp_path / "unusable"))
-
-    assert [replay.replay_quarantine(parsed, recovered, unusable) for _ in range(2)] == [(3, 1), (0, 0)]
-    assert rows(recovered.read(), "record_id", "locality") == [(70, "reef"), (80, "reef"), (90, "ab")]
-    assert rows(unusable.read(), "line_no", "reject_reason") == [(1, "malformed_line")]
+    assert [replay.replay_quarantine(parsed, recovered, unusable) for _ in range(2)] == [(2, 2), (0, 0)]
+    assert set(DELIVERY_SCHEMA.names) < set(recovered.read().columns)
+    assert rows(recovered.read(), "record_id", "locality", "stored_reject_reason", "chunk_id", "file_stamp") == [
+        (70, "reef", "held_back", 2, stamp),
+        (90, "ab", "nul_character", 2, stamp),
+    ]
+    assert values(unusable.read(), "reject_reason") == ["malformed_line", "unfit_integer"]
 
 
 def test_merging_a_delivery_twice_equals_merging_it_once(spark, source, destination, tmp_path):
@@ -290,3 +372,14 @@ def test_a_monitored_load_reports_real_measurements_of_each_batch(spark, awkward
     assert len({batch.processing_time for batch in series}) == 4
     assert all(batch.cpu_usage is None or 0 < batch.cpu_usage <= 100 for batch in series)
     assert all(batch.memory_mb is None or batch.memory_mb > 100 for batch in series)
+
+
+def test_the_progress_of_a_load_adds_up_and_describes_whole_batches(spark, data_dir):
+    progress = queries.ingest_progress(spark, data_dir).toPandas().sort_values("chunk_id")
+    chunks = run_sql(expected_sql("tidesift.plans", "ingest_resume"), data_dir).sort_by("chunk_id").to_pandas()
+    assert progress.rows_processed.tolist() == chunks.distinct_rows.tolist()
+    assert progress.total_loaded.tolist() == chunks.rows_loaded.cumsum().tolist()
+    assert progress.batch_id.is_monotonic_increasing and progress.processing_time.nunique() > 1
+    for _, batch in progress.groupby("batch_id"):
+        [rows_by_rate] = set(batch.rows_per_second * batch.processing_time)
+        assert rows_by_rate == pytest.approx(batch.rows_processed.sum()) and batch.ended_at.nunique() == 1

@@ -8,7 +8,7 @@ from tests.helpers import physical_plan
 from tidesift.audits import queries as audits
 from tidesift.monitoring import queries as monitoring
 from tidesift.operators import queries as operators
-from tidesift.operators.chunks import ChunkIndex, chunk_ledger, failed_chunks
+from tidesift.operators.chunks import ChunkIndex, chunk_ledger, has_fault
 from tidesift.operators.faults import is_faulty
 from tidesift.operators.routing import LoadRules
 from tidesift.sources.tables import read_table
@@ -26,7 +26,7 @@ def test_a_chunked_load_shuffles_no_record_and_converts_only_what_it_stores(spar
     dump = read_table(spark, data_dir, "occurrences")
     ledger = chunk_ledger(dump, is_faulty(dump))
     assert "EvalPython" not in physical_plan(ledger)
-    for half in LoadRules().route_chunks(dump, ChunkIndex(failed_chunks(ledger))):
+    for half in LoadRules().route_chunks(dump, ChunkIndex(ledger, has_fault())):
         plan = physical_plan(half)
         assert not SHUFFLE.search(plan) and plan.index("ArrowEvalPython") < plan.index("BroadcastHashJoin")
 

@@ -55,6 +55,27 @@ def test_a_target_is_created_once_and_takes_each_load_once_and_whole(spark, targ
     assert rows(target.read()) == rows(load, "id", "Name")
 
 
+def test_an_earlier_load_is_not_taken_again_after_a_later_one(spark, target):
+    target.create(spark.range(1).schema)
+    for name, first in [("a", 0), ("b", 3), ("a", 0)]:
+        target.append(spark.range(first, first + 3), name)
+    assert values(target.read(), "id") == list(range(6))
+
+
+def test_nan_reaches_a_database_as_null(spark, database_url):
+    depths = spark.createDataFrame([(nan, nan), (1.5, 2.5)], "depth double, sst float")
+    target = JdbcTarget(spark, database_url, "depths", connections=1)
+    target.create(depths.schema)
+    target.append(depths, "load")
+    assert rows(target.read()) == [(None, None), (1.5, 2.5)]
+
+
+def test_only_an_absent_table_counts_as_absent(spark, database_url):
+    assert not JdbcTarget(spark, database_url, "nowhere.nothing").exists()
+    with pytest.raises(Py4JJavaError, match="Syntax error"):
+        JdbcTarget(spark, database_url, "select").exists()
+
+
 def test_a_load_is_stored_and_counted_once_when_every_task_is_lost_midway(spark, target):
     @F.udf("bigint")
     def lose_first_attempt(number):
@@ -165,6 +186,13 @@ def test_a_keyed_table_keeps_the_newest_version_through_a_failed_merge(spark, tm
     assert rows(table.read()) == [(1, 2, "b"), (2, 0, None), (3, 5, "d"), (4, None, "new")]
 
 
+def test_a_keyed_table_warns_of_the_columns_that_it_drops(spark, tmp_path, caplog):
+    table = KeyedTable(spark, str(tmp_path), ["id"], ["version"])
+    table.merge(versions(spark, (1, 1, "a")))
+    table.merge(versions(spark, (1, 2, "b")).withColumn("license", F.lit("open")))
+    assert "does not keep the columns license" in caplog.text
+
+
 def test_a_keyed_table_compacts_itself_without_changing(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MERGES_BEFORE_COMPACTION", 2)
     for version in range(4):

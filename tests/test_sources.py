@@ -1,5 +1,6 @@
 from datetime import datetime
-from math import inf
+from itertools import islice, permutations
+from math import inf, nan
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -42,6 +43,28 @@ def test_only_the_folders_own_parquet_files_are_read(spark, tmp_path):
     assert values(parquet.parquet_scan(spark, str(tmp_path)), "row_seq") == [1, 1]
 
 
+def test_files_that_disagree_on_types_lose_no_value(spark, tmp_path):
+    files = {
+        "a b+": {"id": [2**53 + 1], "size": pa.array([1], pa.int32()), "tag": [b"\x00"], "decimalLatitude": [2]},
+        "c%": {"id": [0.5, nan], "size": [2.5, nan], "tag": ["x", None], "decimalLatitude": [0.5, None]},
+    }
+    for name, columns in files.items():
+        pq.write_table(pa.table(columns), tmp_path / f"{name}.parquet")
+    scan = parquet.parquet_scan(spark, str(tmp_path), with_origin=True).fillna({"size": -1})
+    assert rows(scan, *parquet.ORIGIN, *files["c%"]) == [
+        ("a b+.parquet", 0, "9007199254740993", 1.0, "00", 2.0),
+        ("c%.parquet", 0, "0.5", 2.5, "x", 0.5),
+        ("c%.parquet", 1, None, -1.0, None, None),
+    ]
+
+
+def test_reading_a_table_leaves_the_session_alone(spark, data_dir):
+    session = spark.newSession()
+    before = session.conf.getAll
+    read_table(session, data_dir, "occurrences")
+    assert session.conf.getAll == before
+
+
 def test_the_manifest_lists_empty_files_and_conflicting_schemas(spark, tmp_path):
     source = tmp_path / "in"
     write_delivery(source, [record(1), record(2)], "a b")
@@ -61,7 +84,7 @@ def test_the_manifest_counts_the_rows_of_both_deliveries(spark, data_dir):
 def test_file_positions_follow_names_then_rows_and_a_range_reads_only_its_files(spark, tmp_path):
     write_delivery(tmp_path, [record(5), record(4)], "b")
     write_delivery(tmp_path, [record(9), record(1), record(7)], "a")
-    order = FileOrder(parquet.parquet_scan(spark, str(tmp_path)).drop("locality"))
+    order = FileOrder(parquet.parquet_scan(spark, str(tmp_path), with_origin=True).drop("locality"))
     assert rows(order.rows(), "file_position", "row_seq") == list(enumerate([9, 1, 7, 5, 4]))
     assert values(order.rows(KeyRange(2, 4)), "row_seq") == [5, 7]
     (tmp_path / "a.parquet").write_text("Reading this file would fail.")
@@ -104,6 +127,13 @@ def test_each_log_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_a_log_may_have_any_number_of_layouts_and_counts_with_a_point(spark, tmp_path):
+    for number, names in enumerate(islice(permutations(LOGGED_FIELDS.names), 0, 4000, 100)):
+        line = ",".join(f"{number}.0" if name == "rows_processed" else "" for name in names)
+        (tmp_path / f"{number:02d}.csv").write_text(f"{','.join(names)}\n\n{line}\n")
+    assert rows(metrics_scan(spark, str(tmp_path)), "seq", "rows_processed") == [(n, n) for n in range(40)]
+
+
 def test_an_absent_log_or_field_is_an_error(spark, tmp_path):
     with pytest.raises(ValueError, match="does not exist"):
         metrics_scan(spark, str(tmp_path / "absent"))

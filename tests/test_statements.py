@@ -47,6 +47,7 @@ def test_query_matches_its_statement(comparisons, name, tables):
         "taxon_lineage_fill",
         "duplicate_record_clusters",
         "upsert_delivery",
+        "repair_load",
         "quarantine_replay",
         "cpu_throughput_bands",
         "slow_chunks",

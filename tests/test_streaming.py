@@ -80,7 +80,7 @@ def test_a_refused_batch_stays_refused_when_it_is_replayed(spark, landing, arriv
         (2, "nul_character", "quarantine"),
         (3, None, "target"),
     ]
-    logged = rows(destination.metrics_log.read(), "chunk_id", "status", "rows_processed", "rows_loaded")
+    logged = rows(destination.metrics_log.read(), "batch_id", "status", "rows_processed", "rows_loaded")
     assert logged == [(0, "failed", 2, 0), (1, "loaded", 1, 1)]
 
 

@@ -14,7 +14,7 @@ from tidesift.operators.chunks import (
     ChunkIndex,
     assign_chunks,
     chunk_ledger,
-    failed_chunks,
+    has_fault,
 )
 from tidesift.operators.cleaning import drop_missing_coordinates, is_located, repair_values
 from tidesift.operators.faults import fault_checks, is_faulty
@@ -92,12 +92,12 @@ def chunk_size_tradeoff(raw: DataFrame, sizes: Sequence[int] = CANDIDATE_CHUNK_S
 
 def failure_sample(raw: DataFrame, columns: Sequence[str], n_rows: int = 3, chunk_size: int = CHUNK_SIZE) -> DataFrame:
     """The cleaned ``columns`` of the first located rows of every chunk that would fail, and its first faulty row."""
-    failed = checkpoint(failed_chunks(chunk_ledger(raw, is_faulty(raw), size=chunk_size)))
-    rows = ChunkIndex(failed, size=chunk_size).rows_inside(drop_missing_coordinates(raw).select(ROW_SEQ, *columns))
+    ledger = checkpoint(chunk_ledger(raw, is_faulty(raw), size=chunk_size))
+    rows = ChunkIndex(ledger, has_fault()).rows_inside(drop_missing_coordinates(raw).select(ROW_SEQ, *columns))
     return (
         rows.withColumn("position", F.row_number().over(Window.partitionBy(CHUNK_ID).orderBy(ROW_SEQ)))
         .where(F.col("position") <= n_rows)
         .transform(repair_values)
-        .join(failed.select(CHUNK_ID, "first_faulty_row_seq"), CHUNK_ID)
+        .join(ledger.select(CHUNK_ID, "first_faulty_row_seq"), CHUNK_ID)
         .select(CHUNK_ID, "position", ROW_SEQ, *columns, "first_faulty_row_seq")
     )

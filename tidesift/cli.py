@@ -5,6 +5,7 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tidesift.plans import replay, upsert
 from tidesift.plans.destination import Destination
 from tidesift.plans.export import export_bulk_load_files
 from tidesift.plans.ingest import LoadSettings, ingest
+from tidesift.plans.reconcile import repair_load
 from tidesift.scratch import checkpoint
 from tidesift.session import build_session
 from tidesift.sinks.jdbc import JdbcTarget
@@ -52,8 +54,8 @@ def _destination(spark: SparkSession, options: argparse.Namespace) -> Destinatio
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load a folder of Parquet files into a table."""
-    names = ("reject", "chunk_size", "order_by", "batches", "prune_sparse", "max_refused_chunks")
-    settings = LoadSettings(**{name: getattr(options, name) for name in names})
+    given = {field.name for field in fields(LoadSettings)} & vars(options).keys()
+    settings = LoadSettings(**{name: getattr(options, name) for name in given})
     destination = _destination(spark, options)
     report = ingest(spark, options.source, destination, settings, options.progress, options.max_batches, options.pause)
     ending = "complete" if report.complete else "stopped early"
@@ -83,13 +85,28 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
     """Recover the records in a quarantine folder."""
-    parsed = checkpoint(replay.parse_quarantined_lines(read_lines(spark, options.source), options.columns))
+    lines = read_lines(spark, options.source)
+    columns = [*(options.columns or []), *replay.ESSENTIAL_COLUMNS]
+    optional = [] if options.columns else replay.header_columns(lines)
+    parsed = checkpoint(replay.parse_quarantined_lines(lines, columns, optional))
     recovered = replay.recovered_table(spark, f"{options.output}/recovered")
     unusable = replay.unusable_line_table(spark, f"{options.output}/unusable")
     stored = replay.replay_quarantine(parsed, recovered, unusable)
     print(f"{stored.rows_loaded} records recovered, {stored.rows_quarantined} lines unusable.")
 
 
+def _inventory(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the files in a quarantine folder with their chunks, times and usable lines."""
+    inventory = replay.quarantine_inventory(read_lines(spark, options.source))
+    storage.write_table(inventory, options.output).drop("file_name").show()
+
+
+def _repair(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write mended copies of a damaged target and quarantine."""
+    tables = (parquet_scan(spark, location) for location in (options.source, options.target, options.quarantine))
+    repair_load(*tables, options.output).problems.groupBy("verdict").count().show()
+
+
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the data of all six performance charts from a metrics log."""
     if charts.write_performance_reports(spark, options.source, options.output).isEmpty():
@@ -134,8 +151,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--chunk-size", type=int, default=CHUNK_SIZE)
     load.add_argument("--order-by", help="a unique integer column that orders the rows; by default, file order")
     load.add_argument("--prune-sparse", action="store_true", help="leave out columns that are over 95%% missing")
-    load.add_argument("--max-refused-chunks", type=int, default=0, help="go on if the target refuses this many chunks")
-    load.add_argument("--batches", type=int, default=1, help="commit the load in this many parts")
+    load.add_argument("--record-origin", action="store_true", help="store each row's file and its place there")
+    load.add_argument(
+        "--max-refused-chunks",
+        type=lambda text: None if text == "any" else int(text),
+        default=0,
+        help="go on if the target refuses this many chunks of a batch, or 'any'",
+    )
+    load.add_argument("--batches", type=int, default=1, help="commit the load in this many parts, or more")
+    load.add_argument("--batch-bytes", type=int, help="the most source bytes in a batch; by default, 128 MiB a core")
     load.add_argument("--progress", help="a folder from which a stopped run resumes")
     load.add_argument("--max-batches", type=int, help="stop after this many more batches")
 
@@ -159,7 +183,14 @@ def _parser() -> argparse.ArgumentParser:
 
     recover = add("replay", _replay, "the quarantine folder")
     recover.add_argument("output", help="the folder for the tables of recovered records and unusable lines")
-    recover.add_argument("--columns", nargs="+", default=replay.RECOVERED_COLUMNS, help="the columns to recover")
+    recover.add_argument("--columns", nargs="+", help="the columns to recover; by default, all")
+
+    add("inventory", _inventory, "the quarantine folder").add_argument("output", help="a new folder")
+
+    repair = add("repair", _repair, "the delivery: a Parquet file, or a folder of them")
+    repair.add_argument("target", help="the rows of the target, as Parquet")
+    repair.add_argument("quarantine", help="the rows of the quarantine, as Parquet")
+    repair.add_argument("output", help="a new folder for the mended tables and the list of problems")
 
     add("report", _report, "a CSV metrics log, or a folder of them").add_argument("output", help="a new folder")
 

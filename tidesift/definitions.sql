@@ -75,6 +75,45 @@ dump AS (
     WHERE source = 'dump'
 ),
 later AS (SELECT * FROM records WHERE source = 'update'),
+-- Every row of the archive delivery with the values that a target or a quarantine should hold for it.
+archive AS (
+    SELECT row_seq, record_id, dataset_id,
+        nullif(translate(scientificName, chr(13) || chr(10) || chr(0), '  '), '') AS scientificName, aphiaid,
+        decimalLatitude, decimalLongitude, try(st_astext(st_geomfromwkb(geometry))) AS geometry, whole_year AS year,
+        individualCount, nullif(translate(locality, chr(13) || chr(10) || chr(0), '  '), '') AS locality,
+        IF(isnan(depth), NULL, depth) AS depth, (row_number() OVER (ORDER BY row_seq) - 1) // 10000 AS chunk_id,
+        coalesce(NOT isnan(decimalLatitude) AND NOT isnan(decimalLongitude), false) AS located,
+        has_nul OR coalesce(is_numeral AND whole_year IS NULL, false) AS faulty
+    FROM (
+        SELECT *, contains(concat(scientificName, locality), chr(0)) AS has_nul,
+            regexp_full_match(year, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *') AS is_numeral,
+            TRY_CAST(year AS DECIMAL(38, 18)) AS fine,
+            IF(is_numeral AND fine = TRY_CAST(fine AS BIGINT) AND (fine = 0) = (TRY_CAST(year AS DOUBLE) = 0),
+                TRY_CAST(fine AS BIGINT), NULL) AS whole_year
+        FROM archive_delivery
+    )
+),
+archive_verdicts AS (
+    SELECT row_seq, coalesce(any_value(expected.dataset_id), min(stored.dataset_id)) AS dataset_id,
+        CASE
+            WHEN any_value(faulty) IS NULL THEN 'unexpected'
+            WHEN count(place) = 0 THEN 'missing'
+            WHEN count(place) > 1 THEN 'repeated'
+            WHEN bool_or(faulty AND place = 'loaded') THEN 'misplaced'
+            WHEN bool_or(expected.cells IS DISTINCT FROM stored.cells) THEN 'altered'
+            ELSE any_value(place)
+        END AS verdict
+    FROM (
+        SELECT row_seq, dataset_id, faulty, struct_pack(*COLUMNS(* EXCLUDE (chunk_id, located, faulty))) AS cells
+        FROM archive WHERE located
+    ) AS expected
+    FULL JOIN (
+        SELECT row_seq, dataset_id, 'loaded' AS place, struct_pack(*COLUMNS(*)) AS cells FROM archive_target
+        UNION ALL
+        SELECT row_seq, dataset_id, 'quarantined', struct_pack(*COLUMNS(*)) FROM archive_quarantine
+    ) AS stored USING (row_seq)
+    GROUP BY row_seq
+),
 dump_columns AS (
     SELECT column_name, column_type, row_number() OVER () AS place FROM (DESCRIBE SELECT * FROM occurrences)
 ),

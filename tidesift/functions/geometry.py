@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
 
 from tidesift.functions import wkb
-from tidesift.functions.expressions import column
+from tidesift.functions.expressions import quoted
 
 # The decoder travels with the tasks, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(wkb)
@@ -18,11 +18,15 @@ def to_wkt(field: StructField) -> Column:
     All seven geometry types are read, in both byte orders, with Z and M in ISO or extended form. An SRID is dropped.
     Numbers are the shortest decimals that read back the same, without exponent. Damaged values give null.
     """
-    value = column(field.name)
-    if not isinstance(field.dataType, BinaryType):
-        text = value.cast("string")
-        value = F.when(text.rlike(r"^(?:[0-9A-Fa-f]{2})++\z"), F.unhex(text))
-    return F.arrow_udf(wkb.spell_batch, StringType())(value)
+    return F.arrow_udf(wkb.spell_batch, StringType())(F.expr(wkb_sql(field)))
+
+
+def wkb_sql(field: StructField) -> str:
+    """SQL for the bytes of a geometry cell; null for text that is not hexadecimal."""
+    if isinstance(field.dataType, BinaryType):
+        return quoted(field.name)
+    text = f"CAST({quoted(field.name)} AS STRING)"
+    return rf"IF({text} RLIKE r'^(?:[0-9A-Fa-f]{{2}})++\z', unhex({text}), NULL)"
 
 
 def geometry_type(wkt: Column) -> Column:

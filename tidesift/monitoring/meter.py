@@ -7,10 +7,10 @@ from collections.abc import Iterator
 from datetime import datetime, timezone
 from pathlib import Path
 from statistics import fmean
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Row, SparkSession
 
 _FRESH_SECONDS = 1.5
 
@@ -40,8 +40,17 @@ def _host_counters(spark: SparkSession) -> dict[str, Row]:
     return {row.host: row for row in spark.range(cores, numPartitions=cores).mapInArrow(read, schema).collect()}
 
 
+class Measurement(NamedTuple):
+    """A batch's end in UTC, its seconds, the busy percent of all hosts meanwhile and their mean MiB in use then."""
+
+    timestamp: str
+    processing_time: float
+    cpu_usage: float | None
+    memory_mb: float | None
+
+
 class Meter:
-    """Measures one batch after another, each from :meth:`start` until :meth:`stamp`."""
+    """Measures one batch after another, each from :meth:`start` until :meth:`stop`."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
@@ -54,30 +63,18 @@ class Meter:
             self._read_hosts()
         self._started = time.monotonic()
 
-    def stamp(self, chunks: DataFrame, total_rows: int) -> DataFrame:
-        """Turn the chunks of the measured batch into readings with times in UTC, ``cpu_percent`` and ``memory_bytes``.
-
-        The chunks of a batch are written side by side, so each is given its share of the batch's duration, by its
-        ``rows_processed``. CPU is the busy share of all hosts since the start, and memory their mean use at the end.
-        """
+    def stop(self) -> Measurement:
+        """End the batch. What no host has answered is ``None``."""
         seconds = time.monotonic() - self._started
-        ended_at = F.lit(datetime.now(timezone.utc).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+        ended_at = datetime.now(timezone.utc).replace(tzinfo=None).isoformat(timespec="microseconds")
         before, after = self._hosts, self._read_hosts()
         busy, idle = (
             sum(after[host][counter] - before[host][counter] for host in before.keys() & after.keys())
             for counter in ("busy_ticks", "idle_ticks")
         )
         cpu_percent = 100 * busy / (busy + idle) if busy + idle > 0 else None
-        memory_bytes = fmean(host.memory_bytes for host in after.values()) if after else None
-        share = F.make_dt_interval(secs=F.col("rows_processed") * (seconds / total_rows))
-        return chunks.withColumns(
-            {
-                "started_at": ended_at - share,
-                "ended_at": ended_at,
-                "cpu_percent": F.lit(cpu_percent).cast("double"),
-                "memory_bytes": F.lit(memory_bytes).cast("bigint"),
-            }
-        )
+        memory_mb = fmean(host.memory_bytes for host in after.values()) / 2**20 if after else None
+        return Measurement(ended_at, seconds, cpu_percent, memory_mb)
 
     def _read_hosts(self) -> dict[str, Row]:
         self._hosts, self._hosts_read_at = _host_counters(self._spark), time.monotonic()

@@ -7,7 +7,7 @@ A reading has ``run_id``, ``chunk_id``, ``outcome``, ``started_at``, ``ended_at`
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidesift.functions.times import format_timestamp, seconds_between
+from tidesift.functions.times import format_timestamp, parse_timestamp, seconds_between
 from tidesift.functions.units import bytes_to_mib, throughput
 from tidesift.operators.cleaning import nans_to_null
 from tidesift.sinks.metrics_log import MetricsLog
@@ -49,7 +49,7 @@ def duration() -> Column:
 
 
 def chunk_metrics(readings: DataFrame) -> DataFrame:
-    """The metrics record of each reading that reached the load. A partly loaded batch brings its ``rows_loaded``."""
+    """The metrics record of each reading that reached the load."""
     return nans_to_null(readings.where(reached_load())).select(
         *READING_KEY,
         F.col("outcome").alias("status"),
@@ -60,10 +60,20 @@ def chunk_metrics(readings: DataFrame) -> DataFrame:
         F.col("cpu_percent").alias("cpu_usage"),
         "batch_size",
         bytes_to_mib(F.col("memory_bytes")).alias("memory_mb"),
-        "rows_loaded" if "rows_loaded" in readings.columns else rows_loaded().alias("rows_loaded"),
+        rows_loaded().alias("rows_loaded"),
     )
 
 
 def record_chunk_metrics(readings: DataFrame, log: MetricsLog, load_id: str) -> int:
     """Append the records of ``readings`` to the log, copies once, and return their number."""
     return log.append(chunk_metrics(readings.distinct()), load_id)
+
+
+def load_progress(log: DataFrame) -> DataFrame:
+    """From the log of chunked loads: each chunk with the rows loaded so far, and the measurements of its batch."""
+    is_chunk, batch_key = F.col("chunk_id").isNotNull(), ["run_id", "batch_id"]
+    counts = ["chunk_id", "status", "rows_processed", "total_loaded"]
+    measures = ["processing_time", "rows_per_second", "cpu_usage", "memory_mb"]
+    batches = log.where(~is_chunk).select(*batch_key, parse_timestamp(F.col("timestamp")).alias("ended_at"), *measures)
+    chunks = log.where(is_chunk).select(*batch_key, *counts)
+    return chunks.join(batches, batch_key).select("run_id", *counts, "batch_id", "ended_at", *measures)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tidesift.functions.expressions import column
 from tidesift.operators.cleaning import is_located
 from tidesift.operators.joins import broadcast_if_small
-from tidesift.operators.ordering import with_position
+from tidesift.operators.ordering import MAX_SEGMENTS, sample_cuts, with_position, with_range_number
+from tidesift.scratch import checkpoint
 
 CHUNK_SIZE = 10_000
 CHUNK_ID = "chunk_id"
@@ -30,18 +31,13 @@ def assign_chunks(df: DataFrame, order_by: str = ROW_SEQ, size: int = CHUNK_SIZE
     return with_position(df, [order_by], CHUNK_ID).withColumn(CHUNK_ID, F.expr(f"{CHUNK_ID} DIV {size}"))
 
 
-def _key_bin(key: Column, size: int) -> Column:
-    """A range of keys narrower than two chunks, so that it meets at most three of them."""
-    return F.shiftright(key, (size - 1).bit_length())
-
-
 def chunk_ledger(
     df: DataFrame, faulty: Column | None = None, order_by: str = ROW_SEQ, size: int = CHUNK_SIZE
 ) -> DataFrame:
     """One row per chunk of ``df``, cut by the unique integer ``order_by`` before any filtering.
 
     ``rows_read`` counts all rows, ``rows_processed`` the located ones and ``rows_faulty`` the located ones where
-    ``faulty`` holds. ``key_bins`` serves :class:`ChunkIndex`.
+    ``faulty`` holds.
     """
     key = column(order_by)
     flags = df.select(
@@ -60,7 +56,6 @@ def chunk_ledger(
             F.count_if("located").alias("rows_processed"),
             F.count_if(at_fault).alias("rows_faulty"),
             F.min(F.when(at_fault, key)).alias("first_faulty_row_seq"),
-            F.collect_set(_key_bin(key, size)).alias("key_bins"),
         )
     )
 
@@ -82,40 +77,42 @@ def skip_empty_chunks(ledger: DataFrame) -> DataFrame:
     return ledger.where(F.col("rows_processed") > 0)
 
 
-def failed_chunks(ledger: DataFrame) -> DataFrame:
-    """The chunks with a located row at fault."""
-    return ledger.where(F.col("rows_faulty") > 0)
+def has_fault() -> Column:
+    """Whether a chunk of a ledger has a located row at fault."""
+    return F.col("rows_faulty") > 0
+
+
+def chunk_starts(ledger: DataFrame, every: int = 1) -> list[int]:
+    """The ascending keys that cut a ledger after ``every`` chunks, again and again."""
+    starts = ledger.where((F.col(CHUNK_ID) > 0) & (F.col(CHUNK_ID) % every == 0)).select("first_row_seq")
+    return sorted(key for (key,) in starts.collect())
 
 
 class ChunkIndex:
-    """Finds the rows of some chunks of a ledger, wherever those rows are stored.
+    """Finds the rows of the ``chosen`` chunks of a ledger, or of all, wherever those rows are stored.
 
-    The range join is an equi-join on the bin of the key, which few rows share, so it cannot be skewed. The records are
-    not shuffled as long as the chosen chunks fit a broadcast.
+    The range join is an equi-join on *bins* of the key. They are cut at a sample of the chunks' first keys, so they
+    hold similar numbers of rows however the keys are spread, and each chunk lies in one. The records are not shuffled
+    as long as one row for each chosen chunk fits a broadcast.
     """
 
-    def __init__(self, chunks: DataFrame, order_by: str = ROW_SEQ, size: int = CHUNK_SIZE):
-        self._chunks = chunks
-        self._ranges = broadcast_if_small(
-            chunks.select(
-                CHUNK_ID,
-                F.explode("key_bins").alias("_bin"),
-                F.col("first_row_seq").alias("_first"),
-                F.col("last_row_seq").alias("_last"),
-            )
-        )
-        key = column(order_by).cast("bigint")
-        self._within = (_key_bin(key, size) == F.col("_bin")) & key.between(F.col("_first"), F.col("_last"))
-
-    def spans(self, at_most: int) -> list[tuple[int, int]] | None:
-        """The first and last key of each chosen chunk, or ``None`` if there are more than ``at_most``."""
-        found = self._chunks.select("first_row_seq", "last_row_seq").take(at_most + 1)
-        return list(map(tuple, found)) if len(found) <= at_most else None
+    def __init__(self, ledger: DataFrame, chosen: Column | None = None, order_by: str = ROW_SEQ):
+        ledger = checkpoint(ledger)
+        self._order_by = order_by
+        self._cuts = sample_cuts(ledger, ["first_row_seq"], MAX_SEGMENTS)
+        chunks = ledger if chosen is None else ledger.where(chosen)
+        extents = chunks.selectExpr(CHUNK_ID, "first_row_seq AS _first", "last_row_seq AS _last")
+        self.entries = broadcast_if_small(with_range_number(extents, ["_first"], self._cuts, "_bin"))
 
     def rows_inside(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` in the chosen chunks, with their ``chunk_id``."""
-        return df.join(self._ranges, self._within).drop("_bin", "_first", "_last")
+        return self._join(df, "inner")
 
     def rows_outside(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` in none of the chosen chunks."""
-        return df.join(self._ranges, self._within, "left_anti")
+        return self._join(df, "left_anti")
+
+    def _join(self, df: DataFrame, how: str) -> DataFrame:
+        binned = with_range_number(df, [self._order_by], self._cuts, "_own_bin")
+        within = (F.col("_own_bin") == F.col("_bin")) & column(self._order_by).between(F.col("_first"), F.col("_last"))
+        return binned.join(self.entries, within, how).drop("_own_bin", "_bin", "_first", "_last")

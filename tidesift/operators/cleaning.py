@@ -118,6 +118,11 @@ def nans_to_null(df: DataFrame) -> DataFrame:
     return _rewrite(df, filter(is_floating, df.schema), nan_to_null_sql)
 
 
+def empty_text_to_null(df: DataFrame) -> DataFrame:
+    """Turn empty text into null in every string column, as a delimited file does."""
+    return _rewrite(df, string_fields(df.schema), lambda field: f"nullif({quoted(field.name)}, '')")
+
+
 def scrub_values(df: DataFrame) -> DataFrame:
     """Make every plain value safe for text files and databases. Lists, maps and structs stay as they are."""
     return decode_binary(df).transform(strip_nul).transform(nans_to_null)

@@ -3,6 +3,8 @@
 A target is described by a ``StructType``: names, order, types, ``nullable``, and a length limit in a field's metadata.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
@@ -16,7 +18,7 @@ from pyspark.sql.types import (
 )
 
 from tidesift.functions.expressions import quoted
-from tidesift.functions.missing import present_sql
+from tidesift.functions.missing import is_floating, nan_to_null_sql, present_sql
 from tidesift.functions.numbers import whole_value_sql
 from tidesift.operators.faults import Check
 
@@ -46,8 +48,15 @@ def _converted_sql(source: StructField, target: StructField) -> str:
         return f"to_json({cell}, map('ignoreNullFields', 'false'))"
     if target.dataType == StringType() and source.dataType == BinaryType():
         return f"hex({cell})"
-    value = whole_value_sql(source) if isinstance(target.dataType, IntegralType) else cell
-    return f"try_cast({value} AS {target.dataType.simpleString()})"
+    if isinstance(target.dataType, IntegralType):
+        return f"try_cast({whole_value_sql(source)} AS {target.dataType.simpleString()})"
+    value = nan_to_null_sql(source) if is_floating(source) and not is_floating(target) else cell
+    converted = f"try_cast({value} AS {target.dataType.simpleString()})"
+    if is_floating(target):
+        # A cast turns a number that is too large into an infinity, without a word.
+        overflows = f"abs({converted}) = double('inf') AND CAST({cell} AS STRING) NOT ILIKE '%inf%'"
+        return f"IF({overflows}, NULL, {converted})"
+    return converted
 
 
 def constraint_checks(source: StructField, target: StructField) -> list[Check]:
@@ -56,17 +65,20 @@ def constraint_checks(source: StructField, target: StructField) -> list[Check]:
     if not target.nullable:
         conditions[NULL_REFUSED] = f"NOT {present_sql(source)}"
     if not _same_type(source, target):
-        narrower = isinstance(source.dataType, IntegralType) and isinstance(target.dataType, IntegralType)
+        both_integral = isinstance(source.dataType, IntegralType) and isinstance(target.dataType, IntegralType)
+        narrower = both_integral or (is_floating(source) and is_floating(target))
         lost = f"{present_sql(source)} AND {_converted_sql(source, target)} IS NULL"
         conditions[OUT_OF_RANGE if narrower else WRONG_TYPE] = lost
-    if _MAX_LENGTH in target.metadata and source.dataType == StringType():
-        conditions[TOO_LONG] = f"length({quoted(source.name)}) > {target.metadata[_MAX_LENGTH]}"
+    if _MAX_LENGTH in target.metadata and target.dataType == StringType():
+        conditions[TOO_LONG] = f"length({_converted_sql(source, target)}) > {target.metadata[_MAX_LENGTH]}"
     return [Check(source.name, reason, sql) for reason, sql in conditions.items()]
 
 
-def to_target_types(cleaned: DataFrame, target: StructType) -> DataFrame:
-    """Select the target's columns, in its order and types, from rows that passed their :func:`constraint_checks`."""
+def to_target_types(cleaned: DataFrame, target: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Select the target's columns, in its order and types, from rows that passed their :func:`constraint_checks`.
+
+    The columns in ``keep`` follow as they are.
+    """
     source = {field.name: field for field in cleaned.schema}
-    return cleaned.selectExpr(
-        *(f"{_converted_sql(source[field.name], field)} AS {quoted(field.name)}" for field in target)
-    )
+    converted = (f"{_converted_sql(source[field.name], field)} AS {quoted(field.name)}" for field in target)
+    return cleaned.selectExpr(*converted, *map(quoted, keep))

@@ -42,10 +42,14 @@ def sample_cuts(df: DataFrame, keys: Sequence[str], n_ranges: int | None = None)
 
 
 def with_segment(df: DataFrame, keys: Sequence[str], n_segments: int | None = None) -> DataFrame:
-    """Add ``SEGMENT``, which never falls as ``keys`` rise, by a binary search in the sampled cuts."""
-    cuts = sample_cuts(df, keys, n_segments)
+    """Add ``SEGMENT``, which never falls as ``keys`` rise."""
+    return with_range_number(df, keys, sample_cuts(df, keys, n_segments), SEGMENT)
+
+
+def with_range_number(df: DataFrame, keys: Sequence[str], cuts: list, name: str) -> DataFrame:
+    """Add how many of the ascending ``cuts`` each row's ``keys`` have reached, by a binary search."""
     if not cuts:
-        return df.withColumn(SEGMENT, F.lit(0))
+        return df.withColumn(name, F.lit(0))
     keyed = df.withColumn("_key", _sort_key(keys))
     as_json = [cut.asDict() if isinstance(cut, Row) else cut for cut in cuts]
     searching = keyed.withColumn("_cuts", array_literal(as_json, keyed.schema["_key"].dataType))
@@ -57,7 +61,7 @@ def with_segment(df: DataFrame, keys: Sequence[str], n_segments: int | None = No
         for step in reversed(range(n_steps))
     ]
     found = searching.selectExpr("*", f"0 AS _passed{n_steps}", *halvings)
-    return found.select(*map(quoted, df.columns), evaluated_once(F.col("_passed0")).alias(SEGMENT))
+    return found.select(*map(quoted, df.columns), evaluated_once(F.col("_passed0")).alias(name))
 
 
 def _summaries(segmented: DataFrame, aggregates: Sequence[Column]) -> list[Row | None]:

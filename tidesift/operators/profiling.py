@@ -69,7 +69,7 @@ def column_retention(profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def chunk_column_retention(df: DataFrame, order_by: str = ROW_SEQ, size: int = CHUNK_SIZE) -> DataFrame:
     """What the sparse-column rule would keep and drop if each chunk were judged alone."""
-    chunked = ChunkIndex(chunk_ledger(df, None, order_by, size), order_by, size).rows_inside(df)
+    chunked = ChunkIndex(chunk_ledger(df, None, order_by, size), order_by=order_by).rows_inside(df)
     return column_retention(null_profile(chunked, [CHUNK_ID], df.columns), [CHUNK_ID])
 
 

@@ -100,7 +100,7 @@ def skip_empty_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every located row, with its chunk and reason if a chunked load would quarantine it."""
     dump = _dump(spark, data_dir)
-    failed = chunks.ChunkIndex(chunks.failed_chunks(chunks.chunk_ledger(dump, is_faulty(dump))))
+    failed = chunks.ChunkIndex(chunks.chunk_ledger(dump, is_faulty(dump)), chunks.has_fault())
     accepted, rejected = LoadRules().route_chunks(dump, failed)
     explained = rejected.select("row_seq", chunks.CHUNK_ID, REJECT_REASON)
     return explained.unionByName(accepted.select("row_seq"), allowMissingColumns=True)
@@ -127,5 +127,5 @@ def chunk_column_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The text of every row, without the text columns that are nearly empty."""
-    return profiling.prune_sparse_columns(_dump_text(spark, data_dir))
+    """Every row of the dump without the nearly empty columns; geometry is shown as WKT and nested values as JSON."""
+    return cleaning.nested_to_json(cleaning.geometry_to_wkt(profiling.prune_sparse_columns(_dump(spark, data_dir))))

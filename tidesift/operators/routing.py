@@ -14,7 +14,7 @@ from tidesift.operators.alignment import align_schema, missing_columns
 from tidesift.operators.chunks import CHUNK_ID, ChunkIndex
 from tidesift.operators.cleaning import drop_missing_coordinates, repair_for_load
 from tidesift.operators.constraints import constraint_checks, to_target_types
-from tidesift.operators.faults import NUL_CHARACTER, REJECT_REASON, fault_checks, first_reason
+from tidesift.operators.faults import NUL_CHARACTER, REJECT_REASON, UNFIT_INTEGER, fault_checks, first_reason
 from tidesift.operators.literals import empty_table
 
 MISSING_COLUMN = "missing_column"
@@ -46,10 +46,12 @@ class LoadRules:
 
     def judge(self, raw: DataFrame) -> DataFrame:
         """Repair every row, store empty text as null and add ``reject_reason``, which is null for a sound row."""
+        checks = fault_checks(raw.schema)
         if self.missing_columns(raw):
-            return repair_for_load(raw, reject_reason=F.lit(MISSING_COLUMN))
+            # The repair turns an unfit number into null, so only its reason can keep a replay from taking the row.
+            unfit = first_reason([check for check in checks if check.reason == UNFIT_INTEGER])
+            return repair_for_load(raw, reject_reason=F.coalesce(unfit, F.lit(MISSING_COLUMN)))
 
-        checks = fault_checks(raw.schema)
         if self.target is not None and not self.check_unloaded_text:
             checks = [check for check in checks if check.reason != NUL_CHARACTER or check.column in self.target.names]
         cleaned = repair_for_load(raw, reject_reason=first_reason(checks))

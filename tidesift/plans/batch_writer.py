@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidesift.monitoring.meter import Meter
-from tidesift.monitoring.records import chunk_metrics
+from tidesift.operators.literals import one_row
 from tidesift.operators.routing import LoadRules
 from tidesift.plans.destination import Destination
+from tidesift.sources.ordered import KeyRange
 
 logger = logging.getLogger(__name__)
 
@@ -22,6 +23,15 @@ TARGET_REFUSED = "target_refused"
 _SIGNS_OF_A_STOP = ("SPARK_JOB_CANCELLED", "InterruptedException", "SparkContext was shut down")
 
 
+class Batch(NamedTuple):
+    """What a run commits and measures at once. A stream knows neither its ``keys`` nor the rows ``loaded_before``."""
+
+    number: int
+    raw: DataFrame
+    keys: KeyRange = KeyRange()
+    loaded_before: int | None = None
+
+
 class Stored(NamedTuple):
     """How many rows went where."""
 
@@ -59,9 +69,27 @@ class BatchWriter:
             logger.warning("The target refused load %s: %s", name, error)
             return None
 
-    def _log(self, batch: int, chunks: DataFrame, stored: Stored) -> None:
-        """End the measurement and log each of ``chunks`` that reached the load."""
-        if sum(stored):
-            readings = self._meter.stamp(chunks.withColumn("run_id", F.lit(self._run_id)), total_rows=sum(stored))
-            self._destination.metrics_log.append(chunk_metrics(readings), load_id(self._run_id, batch))
-        logger.info("Batch %d: %d rows loaded, %d quarantined.", batch, *stored)
+    def _log(
+        self, batch: Batch, stored: Stored, status: str, chunks: DataFrame | None = None, chunk_size: int | None = None
+    ) -> None:
+        """End the measurement and log it on a line of its own, with the lines of the batch's ``chunks``, if any."""
+        if not sum(stored):
+            logger.info("Batch %d has no located row.", batch.number)
+            return
+        measured = self._meter.stop()
+        figures = measured._asdict() | {
+            "rows_processed": sum(stored),
+            "rows_per_second": sum(stored) / measured.processing_time,
+            "rows_loaded": stored.rows_loaded,
+            "total_loaded": None if batch.loaded_before is None else batch.loaded_before + stored.rows_loaded,
+        }
+        lines = _with_constants(one_row(batch.raw.sparkSession), status=status, **figures)
+        if chunks is not None:
+            lines = chunks.unionByName(lines, allowMissingColumns=True).coalesce(1)
+        lines = _with_constants(lines, run_id=self._run_id, batch_id=batch.number, batch_size=chunk_size)
+        self._destination.metrics_log.append(lines, load_id(self._run_id, batch.number))
+        logger.info("Batch %d: %s", batch.number, ", ".join(f"{name} {value}" for name, value in figures.items()))
+
+
+def _with_constants(df: DataFrame, **constants: object) -> DataFrame:
+    return df.withColumns({name: F.lit(value) for name, value in constants.items()})

@@ -10,7 +10,7 @@ from tidesift.operators.alignment import require_columns, reserve_columns
 from tidesift.operators.chunks import CHUNK_ID, FILE_POSITION
 from tidesift.operators.cleaning import repair_values
 from tidesift.operators.faults import REJECT_REASON
-from tidesift.sinks.quarantine import SAVED_AT
+from tidesift.sinks.quarantine import CHUNK_FOLDER, SAVED_AT
 from tidesift.sinks.targets import Target
 from tidesift.vocabulary import COORDINATES
 
@@ -19,7 +19,8 @@ logger = logging.getLogger(__name__)
 
 def check_source_columns(raw: DataFrame) -> DataFrame:
     """Return ``raw``, or raise a ``ValueError`` if it lacks a coordinate or has a column that a load adds itself."""
-    return reserve_columns(require_columns(raw, COORDINATES), [CHUNK_ID, FILE_POSITION, REJECT_REASON, SAVED_AT])
+    added = [CHUNK_ID, CHUNK_FOLDER, FILE_POSITION, REJECT_REASON, SAVED_AT]
+    return reserve_columns(require_columns(raw, COORDINATES), added)
 
 
 def cleaned_schema(raw: DataFrame, columns: Sequence[str] | None = None) -> StructType:

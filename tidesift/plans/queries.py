@@ -4,24 +4,27 @@ Each writes to a new folder under ``spark.checkpoint.dir`` and returns what it t
 """
 
 import uuid
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import StructField, StructType
 
 from tidesift import storage
 from tidesift.concurrency import side_by_side
 from tidesift.functions.expressions import outermost_type, text_literal
 from tidesift.functions.missing import count_present_sql
 from tidesift.monitoring.charts import write_chart_series
+from tidesift.monitoring.records import load_progress
 from tidesift.operators.alignment import conform
-from tidesift.operators.chunks import CHUNK_ID, ChunkIndex
+from tidesift.operators.chunks import CHUNK_ID, ROW_SEQ, ChunkIndex
 from tidesift.operators.cleaning import drop_missing_coordinates, is_located
 from tidesift.operators.profiling import column_statistics
 from tidesift.operators.routing import LoadRules
 from tidesift.operators.versions import newest_versions
 from tidesift.plans import bootstrap, export, reconcile, replay, rescue, upsert
+from tidesift.plans.batch_writer import TARGET_REFUSED
 from tidesift.plans.destination import Destination, count_by_destination
 from tidesift.plans.ingest import LoadSettings, ingest
 from tidesift.scratch import checkpoint, new_folder
@@ -36,6 +39,8 @@ from tidesift.vocabulary import COORDINATES, LATITUDE, LONGITUDE
 
 DATABASE_URL_SETTING = "spark.tidesift.database.url"
 
+_IN_DELIVERED_ORDER = LoadSettings(order_by=ROW_SEQ)
+
 
 def _new_destination(spark: SparkSession, target: Target | None = None) -> Destination:
     return Destination.under(spark, new_folder(spark, "load"), target)
@@ -50,7 +55,7 @@ def _load_dump(spark: SparkSession, data_dir: str, settings: LoadSettings, targe
 def ingest_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dump in chunks into a new table; one row per row stored in the target or in quarantine."""
     values = "aphiaid bigint, individualCount bigint, occurrenceRemarks string, geometry string"
-    stored = _load_dump(spark, data_dir, LoadSettings()).stored_rows(f"row_seq bigint, chunk_id bigint, {values}")
+    stored = _load_dump(spark, data_dir, _IN_DELIVERED_ORDER).stored_rows(f"row_seq bigint, chunk_id bigint, {values}")
     return stored.select("row_seq", "destination", *stored.drop("row_seq", "destination").columns)
 
 
@@ -67,7 +72,7 @@ def ingest_existing_table(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     destination = _new_destination(spark)
     destination.target.create(table_schema(tables.read("catalog_columns"), "occurrence_core"))
-    chunks = ingest(spark, tables.location("occurrences"), destination).chunks
+    chunks = ingest(spark, tables.location("occurrences"), destination, _IN_DELIVERED_ORDER).chunks
     found = count_by_destination(ChunkIndex(chunks).rows_inside(destination.stored_rows("row_seq bigint")), CHUNK_ID)
     return chunks.select(CHUNK_ID, "status", "rows_read").join(found, CHUNK_ID, "left").fillna(0)
 
@@ -109,9 +114,9 @@ def ingest_pruned_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a load after its first batch, finish it, and start it once more; one row per stored chunk."""
     source, progress_folder = Tables(spark, data_dir).location("occurrences"), new_folder(spark, "progress")
-    destination = _new_destination(spark)
+    destination, settings = _new_destination(spark), replace(_IN_DELIVERED_ORDER, batches=2)
     for max_batches in (1, None, None):
-        report = ingest(spark, source, destination, LoadSettings(batches=2), progress_folder, max_batches)
+        report = ingest(spark, source, destination, settings, progress_folder, max_batches)
 
     stored = ChunkIndex(report.chunks).rows_inside(destination.stored_rows("row_seq bigint"))
     logged = destination.metrics_log.read().groupBy(CHUNK_ID).agg(F.count("*").alias("metrics_rows"))
@@ -128,6 +133,18 @@ def ingest_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _new_database_table(raw: DataFrame, schema: StructType) -> JdbcTarget:
+    """In the database that ``spark.tidesift.database.url`` names or, for a local session, in an embedded one."""
+    spark = raw.sparkSession
+    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    if url is None and is_local(spark):
+        url = embedded_database.new_url(spark, new_folder(spark, "database"))
+        schema = embedded_database.storable_schema(drop_missing_coordinates(raw), schema)
+    target = JdbcTarget(spark, url, table=f"occurrences_{uuid.uuid4().hex[:12]}", connections=8)
+    target.create(schema)
+    return target
+
+
 def ingest_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dump's main columns into a new database table, and read them back.
 
@@ -135,31 +152,70 @@ def ingest_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     dump = read_table(spark, data_dir, "occurrences")
     columns = ["row_seq", "record_id", "scientificName", "aphiaid", *COORDINATES]
-    stored_as = cleaned = bootstrap.cleaned_schema(dump, [*columns, "individualCount", "occurrenceRemarks", "geometry"])
-    url = spark.conf.get(DATABASE_URL_SETTING, None)
-    if url is None and is_local(spark):
-        url = embedded_database.new_url(spark, new_folder(spark, "database"))
-        stored_as = embedded_database.storable_schema(drop_missing_coordinates(dump), cleaned)
-
-    target = JdbcTarget(spark, url, table=f"occurrences_{uuid.uuid4().hex[:12]}", connections=8)
-    target.create(stored_as)
+    cleaned = bootstrap.cleaned_schema(dump, [*columns, "individualCount", "occurrenceRemarks", "geometry"])
+    target = _new_database_table(dump, cleaned)
     _load_dump(spark, data_dir, LoadSettings(reject="row", check_unloaded_text=True), target)
     return conform(target.read(split_by="row_seq"), cleaned)
 
 
+def ingest_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archive delivery into a database table with a unique ``record_id``, going on after each refused chunk.
+
+    One row per stored row, with its chunk and whether that was ``loaded``, ``faulty`` or ``refused``. The database is
+    found as for :func:`ingest_to_database`.
+    """
+    tables = Tables(spark, data_dir)
+    delivery = tables.read("archive_delivery")
+    cleaned = bootstrap.cleaned_schema(delivery)
+    target = _new_database_table(delivery, cleaned)
+    target.add_unique_key(["record_id"])
+    destination, settings = _new_destination(spark, target), replace(_IN_DELIVERED_ORDER, max_refused_chunks=None)
+    report = ingest(spark, tables.location("archive_delivery"), destination, settings)
+
+    loaded = ChunkIndex(report.chunks).rows_inside(conform(target.read(split_by=ROW_SEQ), cleaned))
+    set_aside = destination.quarantine.read(f"{cleaned.toDDL()}, chunk_id bigint, reject_reason string")
+    reason = F.col("reject_reason")
+    status = F.when(reason.isNull(), "loaded").when(reason == TARGET_REFUSED, "refused").otherwise("faulty")
+    stored = set_aside.unionByName(loaded, allowMissingColumns=True)
+    return stored.select(ROW_SEQ, CHUNK_ID, status.alias("status"), *delivery.drop(ROW_SEQ).columns)
+
+
+def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dump's chunks in several batches; from the log, each chunk's running total and its batch's figures."""
+    log = _load_dump(spark, data_dir, replace(_IN_DELIVERED_ORDER, batches=4)).metrics_log.read()
+    return load_progress(log).drop("run_id")
+
+
 def monitored_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the dump in four measured batches and build the performance reports from the log; one row per batch."""
-    log = _load_dump(spark, data_dir, LoadSettings(reject="row", batches=4)).metrics_log.read()
-    series = write_chart_series(log.withColumn("seq", F.col(CHUNK_ID)), new_folder(spark, "reports"))
-    batches = log.select(CHUNK_ID, "status", "rows_processed", "rows_loaded")
-    return series.join(batches, F.col("seq") == F.col(CHUNK_ID)).drop("seq", CHUNK_ID)
+    """Load the dump in four or more measured batches and build the performance reports from the log; one row each."""
+    log = _load_dump(spark, data_dir, replace(_IN_DELIVERED_ORDER, reject="row", batches=4)).metrics_log.read()
+    series = write_chart_series(log.withColumn("seq", F.col("batch_id")), new_folder(spark, "reports"))
+    batches = log.select("batch_id", "status", "rows_processed", "rows_loaded", "total_loaded")
+    return series.join(batches, F.col("seq") == F.col("batch_id")).drop("seq", "batch_id")
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the later delivery, then compare what is stored with it row by row; counts per dataset and verdict."""
-    tables, destination = Tables(spark, data_dir), _new_destination(spark)
-    ingest(spark, tables.location("occurrence_updates"), destination, LoadSettings(reject="row"))
-    return reconcile.reconcile_load(tables.read("occurrence_updates"), destination)
+    """Load the dump in chunks, then compare both places with it value by value; counts per dataset and verdict."""
+    destination = _load_dump(spark, data_dir, _IN_DELIVERED_ORDER)
+    return reconcile.reconcile_load(read_table(spark, data_dir, "occurrences"), destination)
+
+
+def _archive(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, f"archive_{name}") for name in ("delivery", "target", "quarantine")]
+
+
+def load_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the archive's target and quarantine with their delivery; one row per ``row_seq`` with a problem."""
+    return reconcile.find_problems(*_archive(spark, data_dir))
+
+
+def repair_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend copies of the archive's target and quarantine; one row per stored row, telling if it was ``repaired``."""
+    repair = reconcile.repair_load(*_archive(spark, data_dir), new_folder(spark, "repair"))
+    places = (getattr(repair, name).withColumn("destination", F.lit(name)) for name in ("target", "quarantine"))
+    stored = DataFrame.unionByName(*places).join(repair.problems.select(ROW_SEQ, "verdict"), ROW_SEQ, "left")
+    repaired = F.col("verdict").isNotNull().alias("repaired")
+    return stored.select(ROW_SEQ, "destination", repaired, *repair.target.drop(ROW_SEQ).columns)
 
 
 def bootstrap_table(spark: SparkSession, data_dir: str) -> DataFrame:

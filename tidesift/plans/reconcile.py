@@ -1,48 +1,144 @@
-"""Proving after a load that the target and the quarantine hold what was delivered."""
+"""Proving that a target and a quarantine hold what was delivered, and mending them where they do not.
 
-from pyspark.sql import DataFrame
+A sound row is ``loaded`` or ``quarantined``. Otherwise its ``row_seq`` has the first of these problems:
+
+* ``unexpected``: it is stored, but is no located row of the delivery;
+* ``missing``: it is stored nowhere;
+* ``repeated``: it is stored more than once, in one place or in both;
+* ``misplaced``: it is faulty, yet in the target;
+* ``altered``: a stored value is not the cleaned delivered one.
+
+Rows are compared by 64-bit hashes of their values, so only keys and hashes are shuffled.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
+from tidesift import storage
+from tidesift.concurrency import side_by_side
 from tidesift.functions.expressions import quoted
 from tidesift.operators.alignment import require_columns
 from tidesift.operators.chunks import ROW_SEQ
-from tidesift.operators.cleaning import drop_missing_coordinates, nested_to_json, repair_for_load
+from tidesift.operators.cleaning import drop_missing_coordinates, empty_text_to_null, nans_to_null, to_delimited_values
 from tidesift.operators.constraints import to_target_types
+from tidesift.operators.faults import REJECT_REASON
+from tidesift.operators.joins import broadcast_if_small
+from tidesift.operators.routing import LoadRules
 from tidesift.plans.destination import Destination
 
+SOUND_VERDICTS = ("loaded", "quarantined")
+
 _KEYS = (ROW_SEQ, "dataset_id")
 
 
-def _digests(rows: DataFrame, name: str) -> DataFrame:
-    """Each row as its keys and a hash of all its values. The hash skips nulls, so it is also told where they are."""
-    cells = ", ".join(f"{quoted(column)} IS NULL, {quoted(column)}" for column in rows.columns)
-    return nested_to_json(rows).selectExpr(*_KEYS, f"xxhash64({cells}) AS {name}")
+class Repair(NamedTuple):
+    """The mended tables, and the ``row_seq`` and ``verdict`` of everything that was wrong."""
+
+    target: DataFrame
+    quarantine: DataFrame
+    problems: DataFrame
 
 
 def reconcile_load(raw: DataFrame, destination: Destination) -> DataFrame:
     """Per dataset and ``verdict``, count the rows of a delivery that was loaded into an empty destination.
 
-    A sound load has only ``loaded`` and ``quarantined``. The others are ``missing``, ``repeated``, ``altered`` (in the
-    target with other values) and ``unexpected`` (stored, but not a located row). Only keys and hashes are shuffled.
+    The target's columns are compared in both places, each in the form in which that place stores them. NaN and null
+    count as equal, since databases store one as the other.
     """
     target = require_columns(destination.target.read(), _KEYS)
-    delivered = to_target_types(repair_for_load(drop_missing_coordinates(raw)), target.schema)
-    set_aside = destination.quarantine.read("row_seq bigint, dataset_id bigint")
-    n_stored = F.count("*") - F.count("delivered")
+    judged = LoadRules(destination.target.schema()).judge(drop_missing_coordinates(raw))
+    as_loaded = nans_to_null(to_target_types(judged, target.schema, keep=[REJECT_REASON]))
+    as_quarantined = _plain(judged).select(*map(quoted, target.columns))
+    verdicts = _verdicts(
+        as_loaded.select(*_KEYS, REJECT_REASON, _digest(as_loaded, target.columns, "for_target")),
+        as_quarantined.select(*_KEYS, _digest(as_quarantined, target.columns, "for_quarantine")),
+        *_stored_digests(nans_to_null(target), destination.quarantine.read(as_quarantined.schema)),
+    )
+    return verdicts.groupBy("dataset_id", "verdict").agg(
+        F.count("*").alias("n_rows"), F.min(ROW_SEQ).alias("first_row_seq")
+    )
+
+
+def find_problems(delivery: DataFrame, target: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The ``row_seq``, ``dataset_id`` and ``verdict`` of every problem in two tables that any loader may have left.
+
+    Both should hold plain cleaned values: whole numbers, WKT, no line break or NUL, and null for NaN and empty text.
+    """
+    expected = _expected(delivery)
+    for_target = _digest(expected, target.columns, "for_target")
+    for_quarantine = _digest(expected, quarantine.columns, "for_quarantine")
+    expected_digests = expected.select(*_KEYS, REJECT_REASON, for_target, for_quarantine)
+    verdicts = _verdicts(expected_digests, *_stored_digests(target, quarantine))
+    return verdicts.where(~F.col("verdict").isin(*SOUND_VERDICTS))
+
+
+def repair_load(delivery: DataFrame, target: DataFrame, quarantine: DataFrame, folder: str) -> Repair:
+    """Write mended copies of both tables to the new subfolders ``target`` and ``quarantine`` of ``folder``.
+
+    Rows without one of :func:`find_problems` stay as and where they are. The others are removed from both tables
+    and, if the delivery has them, cleaned again and stored once: in the quarantine if faulty, else in the target.
+    The problems go to the subfolder ``problems``. No stored row is shuffled as long as they fit a broadcast.
+    """
+    problems = storage.write_table(find_problems(delivery, target, quarantine), f"{folder}/problems")
+    wrong = broadcast_if_small(problems.select(ROW_SEQ))
+    fresh = _expected(delivery.join(wrong, ROW_SEQ, "left_semi"))
+
+    def mend(name: str, stored: DataFrame, belongs: Column) -> DataFrame:
+        kept = stored.join(wrong, ROW_SEQ, "left_anti")
+        mended = to_target_types(fresh.where(belongs), stored.schema).unionByName(kept)
+        return storage.write_table(mended, f"{folder}/{name}")
+
+    tables = side_by_side(
+        delivery.sparkSession,
+        lambda: mend("target", target, F.col(REJECT_REASON).isNull()),
+        lambda: mend("quarantine", quarantine, F.col(REJECT_REASON).isNotNull()),
+    )
+    return Repair(*tables, problems)
+
+
+def _plain(cleaned: DataFrame) -> DataFrame:
+    return empty_text_to_null(to_delimited_values(cleaned))
+
+
+def _expected(delivery: DataFrame) -> DataFrame:
+    return _plain(LoadRules().judge(drop_missing_coordinates(delivery)))
+
+
+def _digest(rows: DataFrame, columns: Sequence[str], name: str) -> Column:
+    """A hash of the values in ``columns``. It skips nulls, so it is also told where they are."""
+
+    def cell(column: str) -> str:
+        is_plain = isinstance(rows.schema[column].dataType, AtomicType)
+        return quoted(column) if is_plain else f"to_json({quoted(column)}, map('ignoreNullFields', 'false'))"
+
+    require_columns(rows, columns)
+    return F.expr(f"xxhash64({', '.join(f'{cell(column)} IS NULL, {cell(column)}' for column in columns)}) AS {name}")
+
+
+def _stored_digests(target: DataFrame, quarantine: DataFrame) -> list[DataFrame]:
+    places = {"in_target": target, "in_quarantine": quarantine}
+    return [rows.select(*_KEYS, _digest(rows, rows.columns, name)) for name, rows in places.items()]
+
+
+def _verdicts(digests: DataFrame, *more: DataFrame) -> DataFrame:
+    """Bring together the hashes that each ``row_seq`` should have in either place and those that it has."""
+    for other in more:
+        digests = digests.unionByName(other, allowMissingColumns=True)
+    is_expected, is_loaded = F.col("for_target").isNotNull(), F.count("in_target") > 0
+    n_stored = F.count("in_target") + F.count("in_quarantine")
+    is_altered = (F.max("in_target") != F.max("for_target")) | (F.max("in_quarantine") != F.max("for_quarantine"))
     verdict = (
-        F.when(F.count("delivered") == 0, "unexpected")
+        F.when(F.count_if(is_expected) == 0, "unexpected")
         .when(n_stored == 0, "missing")
         .when(n_stored > 1, "repeated")
-        .when(F.count("loaded") == 0, "quarantined")
-        .when(F.max("loaded") != F.max("delivered"), "altered")
-        .otherwise("loaded")
-    )
-    return (
-        _digests(delivered, "delivered")
-        .unionByName(_digests(target, "loaded"), allowMissingColumns=True)
-        .unionByName(set_aside, allowMissingColumns=True)
-        .groupBy(*_KEYS)
-        .agg(verdict.alias("verdict"))
-        .groupBy("dataset_id", "verdict")
-        .agg(F.count("*").alias("n_rows"), F.min(ROW_SEQ).alias("first_row_seq"))
+        .when(is_loaded & (F.count(REJECT_REASON) > 0), "misplaced")
+        .when(is_altered, "altered")
+        .when(is_loaded, "loaded")
+        .otherwise("quarantined")
     )
+    dataset = F.coalesce(F.min(F.when(is_expected, F.col("dataset_id"))), F.min("dataset_id"))
+    return digests.groupBy(ROW_SEQ).agg(dataset.alias("dataset_id"), verdict.alias("verdict"))

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from tidesift.concurrency import side_by_side
 from tidesift.functions.csv_lines import field_text, raw_fields
+from tidesift.functions.expressions import quoted
 from tidesift.functions.missing import finite_or_null
 from tidesift.functions.numbers import numeral_as_double
 from tidesift.functions.times import parse_timestamp
+from tidesift.operators.chunks import CHUNK_ID, ROW_SEQ
 from tidesift.operators.cleaning import coerce_integers
-from tidesift.operators.faults import REJECT_REASON
+from tidesift.operators.faults import REJECT_REASON, UNFIT_INTEGER
 from tidesift.operators.joins import Lookup
 from tidesift.operators.versions import RECORD_KEY
 from tidesift.plans.batch_writer import Stored
 from tidesift.sinks.keyed_table import KeyedTable
+from tidesift.sinks.quarantine import CHUNK_FOLDER
 from tidesift.vocabulary import COORDINATES, LATITUDE, LONGITUDE, WHOLE_NUMBER_COLUMNS
 
 RECOVERED_COLUMNS = (
@@ -33,10 +36,16 @@ RECOVERED_COLUMNS = (
     "locality",
     "geometry",
 )
+ESSENTIAL_COLUMNS = ("record_id", *COORDINATES)
 
 _LINE_KEY = ("file_name", "line_no")
-_CHUNK_FILE_NAME = r"^failed_chunk_([0-9]+)_([0-9]{8}_[0-9]{6})\.csv\z"
-_STAMP_IN_NAME = r"([0-9]{8}_[0-9]{6})\.csv\z"
+_OWN_COLUMNS = (*_LINE_KEY, "line", "file_stamp", REJECT_REASON)
+_INTEGER_COLUMNS = ("record_id", "dataset_id", ROW_SEQ, CHUNK_ID, *WHOLE_NUMBER_COLUMNS)
+
+# Other loaders put the chunk and the time into a file's name; this library puts them into its path.
+_STAMP = "[0-9]{8}_[0-9]{6}"
+_CHUNK_FILE_NAME = rf"^failed_chunk_([0-9]+)_({_STAMP})\.csv\z"
+_OWN_PATH = rf"(?:^|/)saved=({_STAMP})/(?:{CHUNK_FOLDER}=([0-9]+)/)?[^/]*\z"
 
 
 def quarantine_inventory(lines: DataFrame) -> DataFrame:
@@ -50,8 +59,8 @@ def quarantine_inventory(lines: DataFrame) -> DataFrame:
     header_width = F.max(F.when(F.col("is_header"), F.col("width"))).over(Window.partitionBy("file_name"))
     n_lines = F.when(F.col("is_header"), 0).otherwise(F.col("count"))
     n_records = F.sum(F.when(F.col("width") == F.col("n_columns"), n_lines).otherwise(0))
-    saved_at = parse_timestamp(F.regexp_extract("file_name", _CHUNK_FILE_NAME, 2), "compact")
-    chunk_id = F.when(saved_at.isNotNull(), F.regexp_extract("file_name", _CHUNK_FILE_NAME, 1).try_cast("bigint"))
+    saved_at = parse_timestamp(_from_name((_CHUNK_FILE_NAME, 2), (_OWN_PATH, 1)), "compact")
+    chunk_id = F.when(saved_at.isNotNull(), _from_name((_CHUNK_FILE_NAME, 1), (_OWN_PATH, 2)).try_cast("bigint"))
     return (
         widths.withColumn("n_columns", header_width)
         .groupBy("file_name", "n_columns")
@@ -61,33 +70,67 @@ def quarantine_inventory(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_quarantined_lines(lines: DataFrame, columns: Sequence[str] = RECOVERED_COLUMNS) -> DataFrame:
-    """Read each data line by its file's header: ``columns``, typed, and a ``reject_reason`` that is null if usable."""
+def _from_name(*patterns_and_groups: tuple[str, int]) -> Column:
+    """The group of the first pattern that finds something in ``file_name``, or empty text."""
+    found = (F.nullif(F.regexp_extract("file_name", *one), F.lit("")) for one in patterns_and_groups)
+    return F.coalesce(*found, F.lit(""))
+
+
+def _headers(lines: DataFrame) -> DataFrame:
     names = F.transform(raw_fields(F.col("line")), field_text)
-    headers = (
-        lines.where(F.col("line_no") == 0)
-        .select("file_name", names.alias("names"))
-        .select(
-            "file_name",
-            F.array_size("names").alias("_width"),
-            F.array(*(F.array_position("names", name).cast("int") - 1 for name in columns)).alias("_places"),
-        )
+    return lines.where(F.col("line_no") == 0).select("file_name", names.alias("names"))
+
+
+def header_columns(lines: DataFrame) -> list[str]:
+    """Every column of the files whose headers have the ``ESSENTIAL_COLUMNS``, roughly in their order."""
+    usable = _headers(lines).where(F.size(F.array_except(F.lit(list(ESSENTIAL_COLUMNS)), "names")) == 0)
+    named = usable.select(F.posexplode("names").alias("place", "name")).dropna()
+    first_places = named.groupBy("name").agg(F.min("place").alias("place"))
+    return [name for _, name in sorted(first_places.select("place", "name").collect())]
+
+
+def parse_quarantined_lines(
+    lines: DataFrame, columns: Sequence[str] = RECOVERED_COLUMNS, optional: Sequence[str] = ()
+) -> DataFrame:
+    """Read each data line by its file's header, and give it a ``reject_reason`` that is null if it is usable.
+
+    The header must have all of ``columns``; those in ``optional`` are null where it has not. Keys, whole numbers and
+    coordinates get their types, and the rest stays text. A column whose name is taken, such as the reason for which
+    the line was first rejected, gets the prefix ``stored_``.
+
+    A line that was rejected for an unfit number keeps that reason, because the number itself is not in the file.
+    """
+    stored_as, taken = {}, set(_OWN_COLUMNS)
+    for name in dict.fromkeys([*columns, *optional]):
+        free_name = name
+        while free_name.lower() in taken:
+            free_name = f"stored_{free_name}"
+        stored_as[free_name] = name
+        taken.add(free_name.lower())
+
+    places = [F.array_position("names", name).cast("int") - 1 for name in [*stored_as.values(), REJECT_REASON]]
+    headers = _headers(lines).select(
+        "file_name",
+        F.array_size("names").alias("_width"),
+        F.array(*places).alias("_places"),
+        F.array_contains(F.array(*places[: len(set(columns))]), -1).alias("_lacks_column"),
     )
     split = Lookup(headers, ["file_name"]).join(lines.where(F.col("line_no") > 0), "left", spread_by="line_no")
     cells = split.withColumn("_fields", raw_fields(F.col("line"))).withColumns(
-        {name: field_text(F.get("_fields", F.col("_places")[index])) for index, name in enumerate(columns)}
+        {name: field_text(F.get("_fields", F.col("_places")[at])) for at, name in enumerate([*stored_as, "_reason"])}
     )
-    typed = coerce_integers(cells, ["record_id", "dataset_id", *WHOLE_NUMBER_COLUMNS]).withColumns(
+    typed = coerce_integers(cells, _INTEGER_COLUMNS).withColumns(
         {name: finite_or_null(numeral_as_double(cells.schema[name])) for name in COORDINATES}
     )
-    return typed.select(*_LINE_KEY, "line", *columns, _why_unusable().alias(REJECT_REASON))
+    return typed.select(*_LINE_KEY, "line", *map(quoted, stored_as), _why_unusable().alias(REJECT_REASON))
 
 
 def _why_unusable() -> Column:
     return (
         F.when(F.col("_width").isNull(), "no_header")
-        .when(F.array_contains("_places", -1), "header_lacks_column")
+        .when(F.col("_lacks_column"), "header_lacks_column")
         .when(~F.array_size("_fields").eqNullSafe(F.col("_width")), "malformed_line")
+        .when(F.col("_reason") == UNFIT_INTEGER, UNFIT_INTEGER)
         .when(F.col("record_id").isNull(), "no_record_id")
         .when(F.col(LATITUDE).isNull() | F.col(LONGITUDE).isNull(), "no_coordinates")
     )
@@ -107,7 +150,7 @@ def replay_quarantine(parsed: DataFrame, recovered: KeyedTable, unusable: KeyedT
     """Store the outcome of :func:`parse_quarantined_lines` and return the rows added; a second replay adds none."""
     usable = F.col(REJECT_REASON).isNull()
     records = parsed.where(usable).drop("line", REJECT_REASON)
-    stamped = records.withColumn("file_stamp", F.regexp_extract("file_name", _STAMP_IN_NAME, 1))
+    stamped = records.withColumn("file_stamp", _from_name((rf"({_STAMP})\.csv\z", 1), (_OWN_PATH, 1)))
     left_over = parsed.where(~usable).select(*_LINE_KEY, "line", REJECT_REASON)
     merges = (lambda: recovered.merge(stamped), lambda: unusable.merge(left_over))
     return Stored(*side_by_side(parsed.sparkSession, *merges))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidesift.concurrency import side_by_side
-from tidesift.operators.chunks import CHUNK_ID, CHUNK_SIZE, ROW_SEQ, ChunkIndex, chunk_ledger, failed_chunks
+from tidesift.operators.chunks import CHUNK_ID, CHUNK_SIZE, ROW_SEQ, ChunkIndex, chunk_ledger, has_fault
 from tidesift.operators.cleaning import drop_missing_coordinates
 from tidesift.operators.faults import is_faulty
 from tidesift.operators.routing import LoadRules
@@ -62,7 +62,7 @@ def rescue_failed_chunks(
     Returns the pieces of :func:`bisect_chunks`, which show how the faults lie in each chunk.
     """
     create_if_absent(raw, destination.target)
-    failed = ChunkIndex(failed_chunks(chunk_ledger(raw, is_faulty(raw), size=chunk_size)), size=chunk_size)
+    failed = ChunkIndex(chunk_ledger(raw, is_faulty(raw), size=chunk_size), has_fault())
     rows = checkpoint(failed.rows_inside(drop_missing_coordinates(raw)))
 
     accepted, rejected = LoadRules(destination.target.schema(), check_unloaded_text=True).route_rows(rows)

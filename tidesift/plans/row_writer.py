@@ -1,27 +1,22 @@
 """Storing batches in which each row loads or fails by itself."""
 
-from functools import cache, partial
+from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidesift.concurrency import side_by_side
 from tidesift.monitoring.records import FAILED, LOADED
-from tidesift.operators.chunks import CHUNK_ID
 from tidesift.operators.faults import REJECT_REASON
-from tidesift.operators.literals import one_row
-from tidesift.operators.ordering import sample_cuts
-from tidesift.plans.batch_writer import TARGET_REFUSED, BatchWriter, Stored, load_id
-from tidesift.sources.ordered import KeyRange, in_order
+from tidesift.plans.batch_writer import TARGET_REFUSED, Batch, BatchWriter, Stored, load_id
 
 
 class RowWriter(BatchWriter):
     """Loads the sound rows of each batch and quarantines the bad ones alone; a refused batch goes there whole."""
 
-    def store(self, raw: DataFrame, batch: int) -> Stored:
+    def store(self, batch: Batch) -> Stored:
         """Store a batch. The log gets one line for it, unless it is empty or lacks a column of the target."""
         self._meter.start()
-        name, quarantine = load_id(self._run_id, batch), self._destination.quarantine
+        raw, name, quarantine = batch.raw, load_id(self._run_id, batch.number), self._destination.quarantine
         accepted, rejected = self._rules.route_rows(raw)
         if self._rules.missing_columns(raw):
             return Stored(0, quarantine.append(rejected, name, gather=False))
@@ -36,29 +31,5 @@ class RowWriter(BatchWriter):
             n_quarantined += quarantine.append(refused, f"{name}-refused", gather=False)
 
         stored = Stored(n_loaded or 0, n_quarantined)
-        whole_batch = one_row(raw.sparkSession).selectExpr(
-            f"{batch}L AS {CHUNK_ID}",
-            f"'{FAILED if n_loaded is None else LOADED}' AS outcome",
-            f"{sum(stored)}L AS rows_processed",
-            f"{stored.rows_loaded}L AS rows_loaded",
-            "CAST(NULL AS BIGINT) AS batch_size",
-        )
-        self._log(batch, whole_batch, stored)
+        self._log(batch, stored, FAILED if n_loaded is None else LOADED)
         return stored
-
-
-class RowRangeWriter:
-    """Feeds a :class:`RowWriter` with ranges of a stored delivery. One that goes in whole is never put in order."""
-
-    def __init__(self, raw: DataFrame, order_by: str | None, writer: RowWriter):
-        self._raw = raw
-        self._ordered = cache(partial(in_order, raw, order_by))
-        self._writer = writer
-
-    def batch_cuts(self, n_batches: int) -> list[int]:
-        """The order keys at which a new batch begins."""
-        return sample_cuts(self._ordered().rows(), [self._ordered().key], n_batches)
-
-    def store(self, keys: KeyRange, batch: int) -> Stored:
-        """Store the rows in a range of the order key."""
-        return self._writer.store(self._raw if keys == KeyRange() else self._ordered().rows(keys), batch)

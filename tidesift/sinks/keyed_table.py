@@ -1,5 +1,6 @@
 """A Parquet table with one row per key, into which later versions are merged."""
 
+import logging
 import uuid
 from collections.abc import Sequence
 
@@ -9,12 +10,14 @@ from pyspark.sql.types import StructType
 
 from tidesift import storage
 from tidesift.functions.expressions import column
-from tidesift.operators.alignment import conform
+from tidesift.operators.alignment import conform, missing_columns
 from tidesift.operators.joins import broadcast_if_small
 from tidesift.operators.versions import as_struct, newest_versions
 from tidesift.scratch import checkpoint
 from tidesift.sinks.loads import publish_rows
 
+logger = logging.getLogger(__name__)
+
 MERGES_BEFORE_COMPACTION = 16
 
 
@@ -40,7 +43,7 @@ class KeyedTable:
     def merge(self, rows: DataFrame) -> int:
         """Insert new keys, replace older versions and ignore stale ones. Returns the number of rows that were taken.
 
-        The first merge fixes the columns. Later rows lose further columns, and are null in those they lack.
+        The first merge fixes the columns. Later rows lose further columns, with a warning, and are null in absent ones.
         """
         if not self.exists():
             self._schema = rows.schema.toNullable()
@@ -48,6 +51,8 @@ class KeyedTable:
             return publish_rows(newest, f"{self._generation(0)}/base", keep_empty=True)
 
         base, changes = self._parts()
+        if unknown := missing_columns(base, rows.columns):
+            logger.warning("The table in %s does not keep the columns %s.", self.folder, ", ".join(unknown))
         offered = checkpoint(newest_versions(conform(rows, base.schema), self.key, self.precedence))
         stored = base if changes is None else base.unionByName(changes)
         rivals = stored.join(broadcast_if_small(offered.select(*map(column, self.key))), self.key, "left_semi").select(

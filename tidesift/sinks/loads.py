@@ -35,9 +35,9 @@ def write_parquet(rows: DataFrame, folder: str) -> None:
     rows.write.parquet(folder)
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, *subfolders_by: str) -> None:
     """Write ``rows`` as CSV files, each with a header."""
-    rows.write.options(**CSV_DIALECT).csv(folder, header=True)
+    rows.write.options(**CSV_DIALECT).partitionBy(list(subfolders_by)).csv(folder, header=True)
 
 
 def publish_rows(rows: DataFrame, folder: str, write: Writer = write_parquet, keep_empty: bool = False) -> int:

@@ -1,6 +1,11 @@
-"""The metrics log: one CSV line for every chunk or batch that reached the load."""
+"""The metrics log: one CSV line for every chunk and every batch that reached the load.
+
+The chunks of a batch are written side by side, so only the batch can be measured. Its line has no ``chunk_id``, and the
+lines of its chunks leave the measured fields empty.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tidesift import storage
@@ -16,16 +21,18 @@ LOG_SCHEMA = StructType(
         StructField("chunk_id", LongType()),
         StructField("status", StringType()),
         StructField("rows_loaded", LongType()),
+        StructField("batch_id", LongType()),
+        StructField("total_loaded", LongType()),
     ]
 )
 
 
 class MetricsLog(LoadFolder):
-    """A log with the seven common fields, followed by the run, the chunk, its status and the rows really loaded."""
+    """A log with the seven common fields, followed by what a line is about and the rows really loaded."""
 
     def append(self, metrics: DataFrame, load_id: str) -> int:
         """Add lines under a header, unless there are none or the load is logged already, and return their number."""
-        lines = conform(metrics, LOG_SCHEMA).sortWithinPartitions("run_id", "chunk_id")
+        lines = conform(metrics, LOG_SCHEMA).sortWithinPartitions("run_id", F.asc_nulls_last("chunk_id"))
         return self._add(lines, load_id, write_csv)
 
     def read(self) -> DataFrame:

@@ -1,5 +1,11 @@
-"""The quarantine: rejected records as CSV that people can open, one record to a line."""
+"""The quarantine: rejected records as CSV that people can open, one record to a line.
 
+A file's path tells its load, its columns, when it was saved in UTC and, if it has one, its chunk:
+``load=<id>/layout=<digest of the header>/saved=<yyyyMMdd_HHmmss>/failed_chunk=<id>/part-*.csv``.
+"""
+
+import hashlib
+import time
 from collections import defaultdict
 from functools import reduce
 
@@ -9,13 +15,14 @@ from pyspark.sql.types import StructType
 
 from tidesift import storage
 from tidesift.functions.csv_lines import field_text, raw_fields
-from tidesift.functions.times import format_timestamp
 from tidesift.operators.alignment import conform
+from tidesift.operators.chunks import CHUNK_ID
 from tidesift.operators.cleaning import to_delimited_values
 from tidesift.operators.literals import empty_table
 from tidesift.sinks.loads import LoadFolder, write_csv
 
 SAVED_AT = "saved_at"
+CHUNK_FOLDER = "failed_chunk"
 
 
 class Quarantine(LoadFolder):
@@ -26,31 +33,39 @@ class Quarantine(LoadFolder):
     def append(self, rejected: DataFrame, load_id: str, gather: bool = True) -> int:
         """Store cleaned rows with the time of saving, unless the load is stored already, and return their number.
 
-        Bytes are decoded, NULs deleted, NaN and empty text stored as null, and nested values written as JSON. Single
-        bad rows are few and spread over every task, so ``gather`` first shuffles them into files of a useful size.
+        Bytes are decoded, NULs deleted, NaN and empty text stored as null, and nested values written as JSON. Rows
+        with a ``chunk_id`` get one file for each chunk. Single bad rows are few and spread over every task, so
+        ``gather`` first shuffles them into files of a useful size.
         """
-        if gather:
+        chunk_folder = {CHUNK_FOLDER: F.col(CHUNK_ID)} if CHUNK_ID in rejected.columns else {}
+        if chunk_folder:
+            rejected = rejected.repartition(CHUNK_ID)
+        elif gather:
             rejected = rejected.hint("rebalance")
-        rows = to_delimited_values(rejected).withColumn(SAVED_AT, format_timestamp(F.localtimestamp(), "compact"))
+        saved_at = time.strftime("%Y%m%d_%H%M%S", time.gmtime())
+        rows = to_delimited_values(rejected).withColumn(SAVED_AT, F.lit(saved_at))
 
         def write(counted: DataFrame, draft: str) -> None:
-            write_csv(counted, draft)
-            storage.write_json(self.spark, f"{draft}/{self._HEADER_FILE}", rows.columns)
+            layout = f"{draft}/layout={hashlib.sha256(repr(rows.columns).encode()).hexdigest()[:16]}"
+            write_csv(counted.withColumns(chunk_folder), f"{layout}/saved={saved_at}", *chunk_folder)
+            storage.write_json(self.spark, f"{layout}/{self._HEADER_FILE}", rows.columns)
 
         return self._add(rows, load_id, write)
 
     def read(self, columns: StructType | str) -> DataFrame:
         """The given columns of all stored rows; null in loads that did not have a column."""
         wanted = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-        loads_by_header = defaultdict(list)
-        for load in storage.folders(self.spark, self._location("*")):
-            loads_by_header[tuple(storage.read_json(self.spark, f"{load}/{self._HEADER_FILE}"))].append(load)
-        parts = [conform(self._read_text(loads, header, wanted), wanted) for header, loads in loads_by_header.items()]
+        by_layout = defaultdict(list)
+        for folder in storage.folders(self.spark, f"{self._location('*')}/layout=*"):
+            by_layout[folder.rpartition("=")[2]].append(folder)
+        parts = [conform(self._read_text(folders, wanted), wanted) for folders in by_layout.values()]
         return reduce(DataFrame.union, parts or [empty_table(self.spark, wanted)])
 
-    def _read_text(self, loads: list[str], header: tuple[str, ...], wanted: StructType) -> DataFrame:
+    def _read_text(self, folders: list[str], wanted: StructType) -> DataFrame:
         """Split strictly: Spark's CSV reader runs a field of only quotes into one that begins with a comma."""
-        lines = self.spark.read.text(loads, lineSep="\n").where(~F.col("value").endswith(SAVED_AT))
+        header = storage.read_json(self.spark, f"{folders[0]}/{self._HEADER_FILE}")
+        scan = self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
+        lines = scan.where(~F.col("value").endswith(SAVED_AT))
         return lines.select(raw_fields(F.col("value")).alias("fields")).select(
             *(field_text(F.col("fields")[header.index(name)]).alias(name) for name in wanted.names if name in header)
         )

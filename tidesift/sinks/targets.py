@@ -13,7 +13,12 @@ from tidesift.sinks.loads import LoadFolder, write_counted, write_parquet
 
 
 class Target(Protocol):
-    """A table that loads append to. Its columns are fixed when it is created."""
+    """A table that loads append to. Its columns are fixed when it is created.
+
+    ``max_rows`` is how many rows it should be given in one load, or ``None`` if it takes any number.
+    """
+
+    max_rows: int | None
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -37,6 +42,8 @@ class Target(Protocol):
 class ParquetTarget(LoadFolder):
     """A :class:`Target` in a folder of Parquet files. Other readers see the load of each row as a partition column."""
 
+    max_rows = None
+
     _EMPTY_LOAD = "created"
     _SCHEMA_FILE = "_schema.json"
 
@@ -76,10 +83,12 @@ class ParquetTarget(LoadFolder):
 class CatalogTarget:
     """A :class:`Target` in Spark's catalog, as atomic as its format makes an insert.
 
-    The table remembers its latest load in a property. A crash between the insert and that note repeats the load.
+    The table remembers each load in a property. A crash between the insert and that note repeats the load.
     """
 
-    _LATEST_LOAD = "tidesift.latestLoad"
+    max_rows = None
+
+    _LOAD_PROPERTY = "tidesift.load."
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
@@ -96,15 +105,15 @@ class CatalogTarget:
 
     def has(self, load_id: str) -> bool:
         properties = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": self.name})
-        return dict(properties.collect()).get(self._LATEST_LOAD) == load_id
+        return self._LOAD_PROPERTY + load_id in dict(properties.collect())
 
     def append(self, rows: DataFrame, load_id: str) -> int:
         if self.has(load_id):
             return rows.count()
         aligned = align_schema(rows, self.schema().names)
         n_rows = write_counted(aligned, lambda counted: counted.write.insertInto(self.name))
-        note = f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ('{self._LATEST_LOAD}' = {text_literal(load_id)})"
-        self.spark.sql(note, {"name": self.name})
+        note = f"{text_literal(self._LOAD_PROPERTY + load_id)} = {n_rows}"
+        self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET TBLPROPERTIES ({note})", {"name": self.name})
         return n_rows
 
     def read(self) -> DataFrame:

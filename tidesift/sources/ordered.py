@@ -1,21 +1,24 @@
-"""A delivery with an order, which can be read range by range."""
+"""A delivery with an order, which can be read batch by batch at a cost that does not depend on their number."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tidesift.functions.expressions import column, quoted
+from tidesift import storage
+from tidesift.functions.expressions import column
 from tidesift.operators.alignment import require_columns
-from tidesift.operators.chunks import FILE_POSITION
+from tidesift.operators.chunks import FILE_POSITION, chunk_ledger, chunk_starts
 from tidesift.operators.joins import Lookup
-from tidesift.operators.ordering import with_running_sums, with_segment
-from tidesift.scratch import checkpoint
-
-# A first and a last key, both included.
-Span = tuple[int, int]
+from tidesift.operators.literals import empty_table
+from tidesift.operators.ordering import with_range_number, with_running_sums, with_segment
+from tidesift.scratch import checkpoint, freeing_shuffles, shared_folder
+from tidesift.sources.parquet import ORIGIN
+from tidesift.vocabulary import COORDINATES
 
 
 class KeyRange(NamedTuple):
@@ -30,61 +33,104 @@ class KeyRange(NamedTuple):
         return df if self.end is None else df.where(column(key) < self.end)
 
 
-def _overlaps_any(first_sql: str, last_sql: str, spans: Sequence[Span]) -> str:
-    return " OR ".join(f"({first_sql} <= {last} AND {last_sql} >= {first})" for first, last in spans) or "false"
+RangeReader = Callable[[KeyRange], DataFrame]
 
 
 class ColumnOrder:
-    """A delivery in the order of one of its columns. A range skips the row groups whose statistics lie outside it."""
+    """A delivery in the order of one of its columns, however its rows are stored."""
 
     def __init__(self, scan: DataFrame, key: str):
-        is_integer = isinstance(require_columns(scan, [key]).schema[key].dataType, IntegralType)
-        if not is_integer or scan.where(column(key).isNull()).count():
-            raise ValueError(f"{key} cannot order the load: it must be an integer column without nulls.")
+        if not isinstance(require_columns(scan, [key]).schema[key].dataType, IntegralType):
+            raise ValueError(f"{key} cannot order the load: it must be an integer column.")
         self.key = key
-        self._scan = scan
-
-    def rows(self, keys: KeyRange = KeyRange()) -> DataFrame:
-        """The rows in a range of the key."""
-        return keys.filter(self._scan, self.key)
-
-    def rows_around(self, spans: Sequence[Span]) -> DataFrame:
-        """At least the rows in a few short ``spans``, reading as little else as possible."""
-        return self._scan.where(_overlaps_any(quoted(self.key), quoted(self.key), spans))
+        self._scan = scan.drop(*ORIGIN)
+
+    def rows(self) -> DataFrame:
+        """All rows."""
+        return self._scan
+
+    def ledger(self, rows: DataFrame, faulty: Column, chunk_size: int) -> DataFrame:
+        """The chunks of ``rows``, from one pass that saves their keys and flags.
+
+        Rows with equal keys share a chunk. A null key, or one with more rows than a chunk, raises a ``ValueError``.
+        """
+        flags = checkpoint(rows.select(*map(column, {self.key, *COORDINATES}), faulty.alias("_faulty")))
+        uses = flags.groupBy(column(self.key).alias("key")).count()
+        if uses.where(F.col("key").isNull() | (F.col("count") > chunk_size)).count():
+            raise ValueError(f"{self.key} cannot order the load: it has nulls, or a value that overfills a chunk.")
+        return chunk_ledger(flags, F.col("_faulty"), self.key, chunk_size)
+
+    def cuts(self, n_rows: int) -> list[int]:
+        """The keys at which a new stretch of ``n_rows`` rows begins."""
+        return chunk_starts(self.ledger(self._scan, F.lit(False), n_rows))
+
+    @contextmanager
+    def reader(self, ranges: Sequence[KeyRange]) -> Iterator[RangeReader]:
+        """A way to read each of some adjoining ranges.
+
+        Any range may have rows in every file. So if there are several, one pass first deals the rows into a folder
+        for each, which lasts as long as the block.
+        """
+        if len(ranges) < 2:
+            yield lambda keys: keys.filter(self._scan, self.key)
+            return
+        spark, schema = self._scan.sparkSession, self._scan.schema
+        wanted = KeyRange(ranges[0].start, ranges[-1].end).filter(self._scan, self.key)
+        numbered = with_range_number(wanted, [self.key], [keys.start for keys in ranges[1:]], "_range")
+        one_for_each_core = F.pmod(F.xxhash64(column(self.key)), F.lit(spark.sparkContext.defaultParallelism))
+        with storage.draft_in(spark, shared_folder(spark)) as folder:
+            with freeing_shuffles(spark):
+                numbered.repartition("_range", one_for_each_core).write.partitionBy("_range").parquet(folder)
+
+            def read(keys: KeyRange) -> DataFrame:
+                dealt = f"{folder}/_range={ranges.index(keys)}"
+                has_rows = storage.exists(spark, dealt)
+                return spark.read.schema(schema).parquet(dealt) if has_rows else empty_table(spark, schema)
+
+            yield read
 
 
 class FileOrder:
-    """A Parquet scan in the order of its file names, then of the rows in each file. A range reads only its files."""
+    """A scan with its ``ORIGIN``, in the order of the file names and then of the rows in each file."""
 
     key = FILE_POSITION
 
     def __init__(self, scan: DataFrame):
-        self._scan = scan.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
+        self._scan = scan
+
+    @cached_property
+    def _files(self) -> Lookup:
         files = with_segment(checkpoint(self._scan.groupBy("_file").count()), ["_file"])
         ends = with_running_sums(files, ["_file"], _end=F.col("count"))
-        self._files = Lookup(ends.selectExpr("_file", "_end - count AS _first", "_end - 1 AS _last"), ["_file"])
+        return Lookup(ends.selectExpr("_file", "_end - count AS _first", "_end - 1 AS _last"), ["_file"])
 
     def rows(self, keys: KeyRange = KeyRange()) -> DataFrame:
-        """The rows in a range of positions, each with its ``file_position`` from 0."""
+        """The rows in a range of positions, each with its ``file_position`` from 0. Only its own files are read."""
         scan = self._scan
         if keys != KeyRange():
             touched = KeyRange(keys.start).filter(KeyRange(end=keys.end).filter(self._files.table, "_first"), "_last")
             scan = scan.where(F.col("_file").between(*touched.agg(F.min("_file"), F.max("_file")).first()))
-        return keys.filter(self._with_position(scan), self.key)
+        placed = self._files.join(scan, "inner", spread_by="_index").withColumn(self.key, F.expr("_first + _index"))
+        return keys.filter(placed.drop(*ORIGIN, "_first", "_last"), self.key)
 
-    def rows_around(self, spans: Sequence[Span]) -> DataFrame:
-        """The rows of the files that a few short ``spans`` touch."""
-        touched = self._files.table.where(_overlaps_any("_first", "_last", spans)).select("_file").collect()
-        return self._with_position(self._scan.where(F.col("_file").isin([file for (file,) in touched])))
+    def ledger(self, rows: DataFrame, faulty: Column, chunk_size: int) -> DataFrame:
+        """The chunks of ``rows``."""
+        return chunk_ledger(rows, faulty, self.key, chunk_size)
 
-    def _with_position(self, scan: DataFrame) -> DataFrame:
-        placed = self._files.join(scan, "inner", spread_by="_index").withColumn(self.key, F.expr("_first + _index"))
-        return placed.drop("_file", "_index", "_first", "_last")
+    def cuts(self, n_rows: int) -> list[int]:
+        """The positions at which a new stretch of ``n_rows`` rows begins."""
+        [last] = self._files.table.agg(F.max("_last")).first()
+        return list(range(n_rows, (last or 0) + 1, n_rows))
+
+    @contextmanager
+    def reader(self, ranges: Sequence[KeyRange]) -> Iterator[RangeReader]:
+        """A way to read each of some ranges, which needs no copy of the rows."""
+        yield self.rows
 
 
 OrderedSource = ColumnOrder | FileOrder
 
 
 def in_order(scan: DataFrame, order_by: str | None) -> OrderedSource:
-    """``scan`` in the order of the column ``order_by``, or without one in the order of its files."""
+    """A scan with its ``ORIGIN`` in the order of the column ``order_by``, or without one in the order of its files."""
     return ColumnOrder(scan, order_by) if order_by else FileOrder(scan)

@@ -1,13 +1,20 @@
 """Deliveries as Parquet. A location is one file, or a folder whose own ``*.parquet`` files count; subfolders do not."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from py4j.protocol import Py4JJavaError
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidesift import storage
+from tidesift.sources.mixed_types import union_mixed_types
+
+ORIGIN = ("_file", "_index")
 
 _PATTERN = "*.parquet"
 
@@ -25,12 +32,40 @@ def _validated_paths(spark: SparkSession, location: str) -> list[str]:
     return [location]
 
 
-def parquet_scan(spark: SparkSession, location: str, merge_schema: bool = False) -> DataFrame:
+def parquet_scan(spark: SparkSession, location: str, with_origin: bool = False) -> DataFrame:
     """Read a location as one relation. Raises a ``ValueError`` if it is absent or has no Parquet file.
 
-    Without ``merge_schema`` the columns are those of one of the files.
+    It has the columns of all files, null where a file lacks one. ``mixed_types`` tells what happens where files
+    disagree on a type. ``with_origin`` adds ``ORIGIN``: the name of each row's file, and its place there from 0.
     """
-    return spark.read.parquet(*_validated_paths(spark, location), pathGlobFilter=_PATTERN, mergeSchema=merge_schema)
+
+    def read(paths: list[str]) -> DataFrame:
+        scan = spark.read.parquet(*paths, pathGlobFilter=_PATTERN, mergeSchema=True)
+        origin = ["url_decode(replace(_metadata.file_name, '+', '%2B')) AS _file", "_metadata.row_index AS _index"]
+        return scan.selectExpr("*", *origin) if with_origin else scan
+
+    all_paths = _validated_paths(spark, location)
+    try:
+        return read(all_paths)
+    except Py4JJavaError as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+    return union_mixed_types([read(paths) for paths in _files_by_schema(spark, all_paths)])
+
+
+def _files_by_schema(spark: SparkSession, paths: list[str]) -> list[list[str]]:
+    """The files in groups with the same schema. Tasks read the footers, in one job."""
+
+    def schema_of(uri: str) -> bytes:
+        file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+        return pq.read_schema(path, filesystem=file_system).remove_metadata().serialize().to_pybytes()
+
+    schemas = F.arrow_udf(lambda uris: pa.array(map(schema_of, uris.to_pylist()), pa.binary()), "binary")
+    listing = spark.read.format("binaryFile").load(paths, pathGlobFilter=_PATTERN)
+    groups = defaultdict(list)
+    for path, schema in sorted(listing.select("path", F.md5(schemas("_metadata.file_path"))).collect()):
+        groups[schema].append(path)
+    return list(groups.values())
 
 
 def file_manifest(spark: SparkSession, location: str) -> DataFrame:
@@ -46,26 +81,11 @@ def file_manifest(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
-def column_names(spark: SparkSession, location: str) -> set[str]:
-    """The top-level column names in any file of a location, even where the files disagree about their types."""
-
-    def names_in(paths: list[str]) -> set[str]:
-        try:
-            return set(spark.read.parquet(*paths, pathGlobFilter=_PATTERN, mergeSchema=True).columns)
-        except Py4JJavaError as error:
-            if "CANNOT_MERGE" not in str(error):
-                raise
-        files = paths if len(paths) > 1 else storage.files(spark, f"{location}/{_PATTERN}")
-        return names_in(files[: len(files) // 2]) | names_in(files[len(files) // 2 :])
-
-    return names_in(_validated_paths(spark, location))
-
-
 def write_source_manifest(spark: SparkSession, locations: Mapping[str, str], folder: str) -> DataFrame:
     """Check the named locations, write the manifest of their files to ``folder`` and return a summary of each."""
     manifests = [
         file_manifest(spark, location).withColumns(
-            {"source": F.lit(source), "n_columns": F.lit(len(column_names(spark, location)))}
+            {"source": F.lit(source), "n_columns": F.lit(len(parquet_scan(spark, location).columns))}
         )
         for source, location in locations.items()
     ]

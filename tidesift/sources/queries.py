@@ -20,12 +20,13 @@ def source_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows of the later delivery, with the columns of all its files."""
-    return parquet.parquet_scan(spark, Tables(spark, data_dir).location("occurrence_updates"), merge_schema=True)
+    return parquet.parquet_scan(spark, Tables(spark, data_dir).location("occurrence_updates"))
 
 
 def file_order_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chunks of the dump in the order of its files, which is how a source without an order key is cut."""
-    chunks = chunk_row_counts(FileOrder(Tables(spark, data_dir).read("occurrences")).rows(), FileOrder.key)
+    scan = parquet.parquet_scan(spark, Tables(spark, data_dir).location("occurrences"), with_origin=True)
+    chunks = chunk_row_counts(FileOrder(scan).rows(), FileOrder.key)
     return chunks.withColumnsRenamed({"first_row_seq": "first_position", "last_row_seq": "last_position"})
 
 

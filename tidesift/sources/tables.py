@@ -12,6 +12,9 @@ TABLE_NAMES = (
     "chunk_readings",
     "task_events",
     "failed_chunk_lines",
+    "archive_delivery",
+    "archive_target",
+    "archive_quarantine",
 )
 
 

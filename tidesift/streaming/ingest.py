@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidesift.operators.routing import LoadRules
-from tidesift.plans.batch_writer import load_id
+from tidesift.plans.batch_writer import Batch, load_id
 from tidesift.plans.bootstrap import check_source_columns, create_if_absent
 from tidesift.plans.destination import Destination
 from tidesift.plans.row_writer import RowWriter
@@ -26,7 +26,7 @@ def stream_ingest(
     create_if_absent(raw, destination.target)
     rules = LoadRules(destination.target.schema())
     writer = RowWriter(destination, rules, arrivals.run_id(spark), quarantine_refused)
-    return arrivals.start(raw, writer.store)
+    return arrivals.start(raw, lambda rows, number: writer.store(Batch(number, rows)))
 
 
 def stream_upsert(
