@@ -190,17 +190,20 @@ def _fragments(runs: DataFrame, part_starts: dict[int, int], layout: Layout, sha
                 cuts = np.r_[start, np.arange((start // stride + 1) * stride, end, stride), end]
                 shard, place = np.divmod(order.forward(cuts[:-1] // stride), layout.sequences_per_shard)
                 columns = {
-                    "shard": shard,
+                    "shard": shard.astype(np.int32),
                     "byte_offset": place * stride + cuts[:-1] % stride,
                     "tokens": binary_array(data, cuts - start).cast(pa.binary()),
                 }
                 yield pa.record_batch(columns).filter((shard >= shards.start) & (shard < shards.stop))
 
-    return runs.mapInArrow(cut, "shard bigint, byte_offset bigint, tokens binary")
+    return runs.mapInArrow(cut, "shard int, byte_offset bigint, tokens binary")
 
 
 def _write_shards(fragments: DataFrame, layout: Layout, uri: str, n_shards: int) -> int:
-    """Put each shard together and give it its name once it is whole. Returns the bytes written, without padding."""
+    """Put each shard together and give it its name once it is whole. Returns the bytes written, without padding.
+
+    Slots have no gaps, so the range partitions are known without sampling: each task gets the slots of one shard.
+    """
 
     def write(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, n_bytes = key[0].as_py(), 0
@@ -220,7 +223,8 @@ def _write_shards(fragments: DataFrame, layout: Layout, uri: str, n_shards: int)
         yield pa.record_batch({"n_bytes": [n_bytes]})
 
     with freeing_shuffles(fragments.sparkSession):
-        written = fragments.repartitionByRange(n_shards, "shard").groupBy("shard").applyInArrow(write, "n_bytes bigint")
+        slot_ranges = fragments.repartitionById(n_shards, "shard").groupBy("shard")
+        written = slot_ranges.applyInArrow(write, "n_bytes bigint")
         return written.agg(F.sum("n_bytes")).first()[0]
 
 
