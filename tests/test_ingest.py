@@ -25,7 +25,7 @@ from tidesift.sinks.jdbc import JdbcTarget
 from tidesift.sources.lines import read_lines
 from tidesift.sources.tables import read_table
 from tidesift.statements import expected_sql
-from tidesift.vocabulary import COORDINATES
+from tidesift.vocabulary import COORDINATES, WHOLE_NUMBER_COLUMNS
 
 # In chunks of three: one that loads, one without a located row, one that fails, one whose fault is in a dropped row.
 RECORDS = [
@@ -195,6 +195,16 @@ def test_every_job_judges_a_folder_of_mixed_files_alike(spark, tmp_path, destina
     assert rows(spark.read.csv(str(tmp_path / "files"), "row_seq long, n long", sep="\t")) == sound
 
 
+def test_files_may_disagree_on_every_whole_number_column(spark, tmp_path, destination):
+    (tmp_path / "in").mkdir()
+    for seq, cell in enumerate([7, 7.0, 7.5]):
+        table = pa.Table.from_pylist([record(seq, **dict.fromkeys(WHOLE_NUMBER_COLUMNS, cell))])
+        pq.write_table(table, tmp_path / "in" / f"{seq}.parquet")
+    ingest(spark, str(tmp_path / "in"), destination, LoadSettings(reject="row", record_origin=True))
+    stored = rows(destination.target.read(), "file_name", "row_in_file", "file_position", "year")
+    assert stored == [("0.parquet", 0, 0, 7), ("1.parquet", 0, 1, 7)]
+
+
 def test_a_new_database_table_takes_times_bytes_nested_values_and_the_columns_of_all_files(spark, tmp_path):
     source = write_delivery(tmp_path / "in", [record(1, modified=datetime(2025, 3, 9, 2, 30))])
     extras = ["X'00FF' AS label", "array('a', NULL) AS tags"]

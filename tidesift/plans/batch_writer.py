@@ -66,7 +66,7 @@ class BatchWriter:
             stopped = any(sign in str(error) for sign in _SIGNS_OF_A_STOP)
             if stopped or not self._survive_refusals or target.has(name):
                 raise
-            logger.warning("The target refused load %s: %s", name, error)
+            logger.warning("The target refused load %s: %s", name, str(error).partition("\n\tat ")[0])
             return None
 
     def _log(

@@ -39,15 +39,21 @@ def union_mixed_types(parts: Sequence[DataFrame]) -> DataFrame:
     if len({name.lower() for name in types}) < len(types):
         raise ValueError("Some columns of the files differ only in case, so Spark would merge them.")
 
-    def cell_sql(field: StructField) -> str:
-        found = list(types[field.name].values())
-        value = quoted(field.name) if len(found) == 1 else _converted_sql(field, _common_type(field.name, found))
-        return f"{value} AS {quoted(field.name)}"
-
-    converted = (part.selectExpr(*map(cell_sql, part.schema)) for part in parts)
+    common = {name: _common_type(name, list(found.values())) for name, found in types.items() if len(found) > 1}
+    converted = (_converted(part, common) for part in parts)
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), converted)
 
 
+def _converted(part: DataFrame, common: dict[str, DataType]) -> DataFrame:
+    """The conversions sit in a generator. As plain aliases, each would double what Spark infers from a later filter."""
+    changing = [field for field in part.schema if field.dataType != common.get(field.name, field.dataType)]
+    if not changing:
+        return part
+    cells = ", ".join(f"{_converted_sql(field, common[field.name])} AS {quoted(field.name)}" for field in changing)
+    unchanged = [quoted(field.name) for field in part.schema if field not in changing]
+    return part.selectExpr(*unchanged, f"inline(array(struct({cells})))").select(*map(quoted, part.columns))
+
+
 def _common_type(name: str, found: list[DataType]) -> DataType:
     if name == GEOMETRY:
         return BinaryType()
@@ -59,8 +65,6 @@ def _common_type(name: str, found: list[DataType]) -> DataType:
 
 def _converted_sql(field: StructField, common: DataType) -> str:
     cell = quoted(field.name)
-    if field.dataType == common:
-        return cell
     if common == BinaryType():
         return f"IF({cell} IS NULL, NULL, coalesce({wkb_sql(field)}, X''))"
     if common != StringType():
