@@ -34,7 +34,7 @@ _LONE_FACTOR = 10
 _PLACE = ("site_lat", "site_lon")
 _SITE_KEY = ("speciesid", "dataset_id", *_PLACE)
 # What is counted on the grid: whose the count is, then whatever else besides the place makes an item distinct.
-_TALLIES = {"species": ["speciesid"], "survey": ["dataset_id"], "finds": ["dataset_id", "speciesid"]}
+_TALLIES = {"species": ["speciesid"], "area": ["dataset_id"], "finds": ["dataset_id", "speciesid"]}
 
 
 def implausible_locations(raw: DataFrame, reach_km: float = REACH_KM, rare_share: float = RARE_SHARE) -> DataFrame:
@@ -100,7 +100,7 @@ def _readings(sites: DataFrame, reach_km: float) -> DataFrame:
 
 def _share(nearby: Callable[[str], Column]) -> Column:
     """The smoothed share of a species' sites around a place, from what each tally has ``nearby``."""
-    in_dataset = F.least(*((nearby(tally) + 0.5) / F.col(f"all_{tally}") for tally in ("survey", "finds")))
+    in_dataset = F.least(*((nearby(tally) + 0.5) / F.col(f"all_{tally}") for tally in ("area", "finds")))
     return (nearby("species") + PRIOR_SITES * in_dataset) / (F.col("all_species") - 1 + PRIOR_SITES)
 
 
@@ -113,7 +113,7 @@ def _judge_sites(sites: DataFrame, reach_km: float, rare_share: float) -> DataFr
     is_rare = share <= rare_share
     repair_helps = (repair["share"] > rare_share) & (repair["share"] >= _REPAIR_GAIN * share)
     likely_slip = F.when(is_rare & repair_helps, repair["slip"])
-    stands_alone = F.col("given.survey") - 1 <= rare_share / _LONE_FACTOR * F.col("all_survey")
+    stands_alone = F.col("given.area") - 1 <= rare_share / _LONE_FACTOR * F.col("all_area")
     has_evidence = _share(lambda _: F.lit(0)) <= rare_share
     return (
         _readings(sites, reach_km)
