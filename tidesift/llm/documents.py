@@ -89,21 +89,22 @@ def in_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def per_row(function: Callable[..., Sequence], schema: str, *columns: Column | str) -> Column:
     """The columns of ``schema``, which ``function`` computes from the Arrow arrays of ``columns``.
 
-    It is given about ``SLICE_BYTES`` of the first column at a time, so its memory is in proportion to that or to the
-    longest single text, whatever the size of Spark's batches.
+    It is given about ``SLICE_BYTES`` of the first column at a time, and each result leaves the worker at once. So its
+    memory is in proportion to a slice or to the longest single text, whatever the size of Spark's batches.
     """
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
-    def compute(arrays: list[pa.Array]) -> pa.Array:
-        results = [pa.array(result, field.type) for result, field in zip(function(*arrays), fields, strict=True)]
-        return pa.StructArray.from_arrays(results, fields=fields)
+    def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            arrays = batch.flatten()
+            for part in slices(sizes_of(arrays[0]), SLICE_BYTES):
+                results = zip(function(*(array[part] for array in arrays)), fields, strict=True)
+                typed = [pa.array(values, field.type) for values, field in results]
+                yield pa.StructArray.from_arrays(typed, fields=fields)
+            pa.default_memory_pool().release_unused()
 
-    def compute_in_slices(*arrays):
-        parts = slices(sizes_of(arrays[0]), SLICE_BYTES)
-        return pa.concat_arrays([compute([array[part] for array in arrays]) for part in parts])
-
-    return fields_of(F.arrow_udf(compute_in_slices, struct)(*columns))
+    return fields_of(F.arrow_udf(compute, struct)(F.struct(*columns)))
 
 
 def tokenizer_file(name: str) -> str:
