@@ -73,6 +73,7 @@ def test_each_histogram_catches_its_junk_and_the_guards_spare_the_rest(spark, re
         ("A B C D E F G H I J K", "en", True),
         (" ".join(made_up_words(rng, 400)), "rare", True),
         (None, None, False),
+        (f"{prose(rng, 5_000)} {prose(rng, 5_000, GERMAN)}", "de", True),
     ]
     texts, langs, expected = zip(*cases)
     judged = judge_quality(documents(spark, texts, lang=langs), references)

@@ -58,8 +58,8 @@ class DivergenceLimits:
     that is expected of as many random draws as the text has words.
     """
 
-    class_distance: float = 0.16
-    word_distance: float = 0.2
+    class_distance: float = 0.15
+    word_distance: float = 0.25
     min_chars: int = 100
     min_words: int = 50
     chance_factor: float = 2.0
