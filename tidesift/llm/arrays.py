@@ -61,7 +61,7 @@ def true_runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 def places_in(ordered: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The place of each value in an ascending array; -1 if it is not there."""
     if not len(ordered):
-        return np.full(len(values), -1)
+        return np.full(values.shape, -1)
     places = np.searchsorted(ordered, values)
     return np.where(ordered.take(places, mode="clip") == values, places, -1)
 

@@ -1,7 +1,7 @@
 """Finding and masking personal data: by rule where a format can be verified, and by a trained model elsewhere."""
 
 import re
-from bisect import bisect_left
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cache
 from itertools import accumulate, islice
@@ -20,7 +20,7 @@ from tidesift.llm.span_features import CUE_WORDS
 _N_EXAMPLES = 12_000
 _REACH_CHARS = 80
 _CUES = "|".join(word for words in CUE_WORDS.values() for word in words)
-_SIGN = re.compile(rf"[0-9]\w*|\b(?:{_CUES})\b", re.IGNORECASE)
+_SIGN = re.compile(rf"(?:[0-9]|AKIA)\w*|\b(?:{_CUES})\b", re.IGNORECASE)
 _REST_OF_WORD = re.compile(r"\w*")
 _SCHEMA = "personal_spans array<struct<kind: string, start: int, end: int, by_rule: boolean>>, masked string"
 
@@ -62,11 +62,11 @@ def find_personal_data(docs: DataFrame, model: SegmentModel | None = None) -> Da
 
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points, and tells if it was found ``by_rule``.
     The rules find emails, IPv4 addresses, card numbers that pass the Luhn test and international phone numbers; their
-    spans come first, by kind and start. The model's spans follow likewise, except those that overlap a rule's.
+    spans come first, by kind and start. The model's spans follow likewise, except those within a rule's span.
 
-    The model reads all text within 80 characters of a digit or a cue word such as ``Dr`` or ``password``, and takes
-    the rest to hold no entity. A null or empty text has no spans. The package describes the other odd cases. Nothing
-    is shuffled.
+    The model reads all text within 80 characters of a digit, an access key's prefix or a cue word such as ``Dr`` or
+    ``password``, and takes the rest to hold no entity. A null or empty text has no spans. The package describes the
+    other odd cases. Nothing is shuffled.
     """
     model = model or default_model()
 
@@ -77,7 +77,7 @@ def find_personal_data(docs: DataFrame, model: SegmentModel | None = None) -> Da
         suspects = texts.take(rows).to_pylist()
         for row, text, by_model in zip(rows, suspects, _model_spans(model, suspects)):
             by_rule = rule_spans(text)
-            added = sorted(_clear_of(by_rule, by_model))
+            added = sorted(_reaching_beyond(by_rule, by_model))
             spans[row] = [*((*span, True) for span in by_rule), *((*span, False) for span in added)]
             masked[row] = _masked(text, by_rule + added) if spans[row] else None
         return spans, masked
@@ -117,11 +117,11 @@ def _model_spans(model: SegmentModel, texts: list[str]) -> Iterator[list[Span]]:
         yield [Span(kind, offset + start, offset + end) for (offset, _), spans in pieces for kind, start, end in spans]
 
 
-def _clear_of(taken: list[Span], spans: list[Span]) -> list[Span]:
-    """The spans that overlap none of those ``taken``."""
+def _reaching_beyond(taken: list[Span], spans: list[Span]) -> list[Span]:
+    """The spans that lie within none of those ``taken``."""
     taken = sorted(taken, key=lambda span: span.start)
     starts, reached = [span.start for span in taken], [0, *accumulate((span.end for span in taken), max)]
-    return [span for span in spans if reached[bisect_left(starts, span.end)] <= span.start]
+    return [span for span in spans if reached[bisect_right(starts, span.start)] < span.end]
 
 
 def _masked(text: str, spans: list[Span]) -> str:

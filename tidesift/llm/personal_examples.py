@@ -19,7 +19,7 @@ _FORMATS = {
     "secret": [
         ("{secret}=|{secret} = |{secret}: |{secret} is |api_{secret}=", _CODES),
         ("{secret} = \"|{secret}=\"|{secret}='|\"{secret}\": \"", _CODES),
-        ("|{secret}=|{secret}: ", "AKIA{ANY:15}{9:1}|ghp_{any:35}{9:1}|sk-{any:31}{9:1}"),
+        ("|{secret}=|{secret}: ", "AKIA{ANY:16}|AKIA{A:16}|ghp_{any:35}{9:1}|sk-{any:31}{9:1}"),
     ],
     "person": [("{title}. |{title} |{name} is |{name}: |{name}, ", _PERSONS)],
     "address": [
@@ -42,6 +42,7 @@ _LOOK_ALIKES = [
     ("|on |since ", _DATES),
     ("|commit |sha: |id=", _CODES),
     ("|the |in ", _PERSONS),
+    ("", "{A:10-30}|{ANY:10-30}"),
     ("|Version |version |v|{A:2}-{A:2} ", "{9:1}|{9:1}.{9:1}|{9:1-2}.{9:1-2}.{9:1-3}"),
     ("|page |no. |$", "{9:1-4}|{9:5-12}|{9:13-19}|{9:1-3},{9:3}|{9:1-3}.{9:2}|{9:4}-{9:4}|{9:1-3}-{9:1-4}|{9:2}:{9:2}"),
     ("", "{9:1-4} {9:1-4} {9:1-4}|{9:4} {9:4} {9:4} {9:4}|{9:3}-{9:1}-{9:4}-{9:4}-{9:1}|{9:1-4} {Word} {word}"),
@@ -59,7 +60,7 @@ _ALPHABETS = {
     "any": string.digits + string.ascii_letters,
     "ANY": string.digits + string.ascii_uppercase,
 }
-_FILLERS = ["{word} ", "{word} ", "{word} {word} ", "{word}, ", "{word}. {Word} ", "{word}.\n", "a ", "at ", "{A:2-6} "]
+_FILLERS = "{word} |{word} |{word} {word} |{word}, |{word}. |{word}. {Word} |{word}.\n|a |at |{A:2-6} ".split("|")
 _ENDINGS = [" ", " ", " ", " ", ". ", ".\n", ", ", "\n", "; ", "!! ", ") ", "** ", " | "]
 _PLACEHOLDER = re.compile(r"\{(\w+)(?::(\d+)(?:-(\d+))?)?\}")
 
@@ -81,7 +82,8 @@ def _example(rng: random.Random) -> Example:
         if kind:
             spans.append(Span(kind, len(text), len(text) + len(body)))
         text += body + (lead[-1] if lead.endswith(("'", '"')) else "")
-    tail = [rng.choice(_ENDINGS), _filled(rng, rng.choice(_FILLERS))]
+    new_sentences = [] if body[-1].islower() else ["{Word} {word}"] * 3
+    tail = [rng.choice(_ENDINGS), _filled(rng, rng.choice(_FILLERS + new_sentences))]
     return Example(text + "".join(tail[: rng.randrange(3)]), spans)
 
 

@@ -5,20 +5,24 @@ entity. An entity scores the weights of its whole-span features under its type,
 follows another entity. A token outside scores 0. Dynamic programming chooses boundaries and types together.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from tidesift.llm.span_features import MAX_SPAN_TOKENS, N_BUCKETS, Tokens
+from tidesift.llm.arrays import places_in
+from tidesift.llm.span_features import MAX_SPAN_TOKENS, N_TEMPLATES, Tokens
 
 _OUTSIDE = 0
 _IMPOSSIBLE = -1e4
 _TOKENS_AT_ONCE = 2_048
 _EXAMPLES_PER_STEP = 32
 _STEP_SIZE = 0.4
+_MIN_ENTITIES = 4
+# In training, a feature is now and then taken for unfamiliar, so that no single one can veto an entity.
+_DROPOUT = 0.1
 
 
 class Span(NamedTuple):
@@ -36,6 +40,17 @@ class Example(NamedTuple):
     spans: Sequence[Span]
 
 
+class _Batch(NamedTuple):
+    """Some examples, with a padded row of token numbers for each in ``grid``.
+
+    An entity is given as its example, first token, length less one, label, and the label that ends just before it.
+    """
+
+    tokens: Tokens
+    grid: np.ndarray
+    entities: np.ndarray
+
+
 class _Path(NamedTuple):
     """A labelling up to some entity, given as first token, end and type, with the labelling before that."""
 
@@ -46,9 +61,14 @@ class _Path(NamedTuple):
 
 @dataclass(frozen=True)
 class SegmentModel:
-    """The weight of each feature bucket for each of ``kinds``, and that of each kind directly after each other."""
+    """The weight of each feature for each of ``kinds``, and that of each kind directly after each other.
+
+    ``features`` are the sorted hashes of those that several entities of the examples had. All other features of a
+    template share one weight, so the model also learns what it means that a shape or a context is unfamiliar.
+    """
 
     kinds: Sequence[str]
+    features: np.ndarray
     weights: np.ndarray
     transitions: np.ndarray
 
@@ -64,12 +84,16 @@ class SegmentModel:
             path = path.before
         return [spans[::-1] for spans in found]
 
+    def scores(self, hashes: np.ndarray) -> np.ndarray:
+        """The score under each kind of spans with these feature hashes."""
+        return _summed_weights(self.weights, _weight_rows(self.features, hashes))
+
     def _candidates(self, tokens: Tokens) -> Iterator[tuple[int, int, int, float]]:
         """The scored entities in order, without those that lose to labelling their tokens outside in any context."""
         hopeless = -2 * self.transitions.max(initial=0)
         for offset in range(0, len(tokens), _TOKENS_AT_ONCE):
-            buckets, is_inside = tokens.span_features(np.arange(offset, min(offset + _TOKENS_AT_ONCE, len(tokens))))
-            scores = _summed_weights(self.weights, buckets)
+            hashes, is_inside = tokens.span_features(np.arange(offset, min(offset + _TOKENS_AT_ONCE, len(tokens))))
+            scores = self.scores(hashes)
             for first, last, kind in np.argwhere((scores > hopeless) & is_inside[..., None]).tolist():
                 yield offset + first, offset + first + last + 1, kind, float(scores[first, last, kind])
 
@@ -92,35 +116,56 @@ def train_segment_model(examples: Sequence[Example], n_epochs: int = 1) -> Segme
     Raises a ``ValueError`` if a span does not begin and end with a token, or has too many.
     """
     kinds = sorted({span.kind for example in examples for span in example.spans})
-    weights, weight_squares = np.zeros((2, N_BUCKETS, len(kinds)), np.float32)
+    batches = [
+        _annotated(examples[first : first + _EXAMPLES_PER_STEP], kinds)
+        for first in range(0, len(examples), _EXAMPLES_PER_STEP)
+    ]
+    features, rng = _familiar_features(batches), np.random.default_rng(0)
+    weights, weight_squares = np.zeros((2, N_TEMPLATES + len(features), len(kinds)), np.float32)
     transitions, transition_squares = np.zeros((2, len(kinds) + 1, len(kinds) + 1))
-    for first in [*range(0, len(examples), _EXAMPLES_PER_STEP)] * n_epochs:
-        batch = examples[first : first + _EXAMPLES_PER_STEP]
-        tokens = Tokens(example.text for example in batch)
-        own_tokens = [np.flatnonzero(tokens.passage == number) for number in range(len(batch))]
-        grid = np.array([np.pad(own, (0, max(map(len, own_tokens)) + 1 - len(own))) for own in own_tokens])
-        buckets, is_inside = (part.reshape(*grid.shape, *part.shape[1:]) for part in tokens.span_features(grid.ravel()))
-
+    for tokens, grid, entities in batches * n_epochs:
+        hashes, is_inside = (part.reshape(*grid.shape, *part.shape[1:]) for part in tokens.span_features(grid.ravel()))
+        rows = _weight_rows(features, hashes[is_inside])
+        rows = np.where(rng.random(rows.shape, np.float32) < _DROPOUT, np.arange(N_TEMPLATES), rows)
         scores = np.full((*is_inside.shape, len(kinds) + 1), _IMPOSSIBLE)
         scores[:, :, 0, _OUTSIDE] = 0
-        scores[is_inside, 1:] = _summed_weights(weights, buckets[is_inside])
+        scores[is_inside, 1:] = _summed_weights(weights, rows)
+
         segment_errors, transition_errors = expected_counts(scores, transitions)
-        for number, (example, own) in enumerate(zip(batch, own_tokens)):
-            label_ending_at = {}
-            for span in sorted(example.spans, key=lambda span: span.start):
-                start, end = _token_extent(span, tokens.start[own].tolist(), tokens.end[own].tolist())
-                label_ending_at[end] = label = kinds.index(span.kind) + 1
-                segment_errors[number, start, end - start - 1, label] -= 1
-                transition_errors[label_ending_at.get(start, _OUTSIDE), label] -= 1
-
-        matters = np.abs(segment_errors[..., 1:]).max(axis=-1, initial=0) > 1e-4
-        touched, places = np.unique(buckets[matters], return_inverse=True)
-        gradient = np.zeros((len(touched), len(kinds)))
-        for kind, errors in enumerate(segment_errors[matters, 1:].T):
-            gradient[:, kind] = np.bincount(places.ravel(), np.repeat(errors, buckets.shape[-1]))
-        _descend(weights, weight_squares, touched, gradient)
-        _descend(transitions, transition_squares, np.s_[1:, 1:], transition_errors[1:, 1:])
-    return SegmentModel(kinds, weights, transitions[1:, 1:])
+        example, first, last, label, label_before = entities.T
+        segment_errors[example, first, last, label] -= 1
+        np.subtract.at(transition_errors, (label_before, label), 1)
+        errors = segment_errors[is_inside, 1:]
+        matters = np.abs(errors).max(axis=1, initial=0) > 1e-4
+        gradient = np.zeros_like(weights)
+        np.add.at(gradient, rows[matters], errors[matters, None, :].astype(np.float32))
+        _descend(weights, weight_squares, gradient)
+        _descend(transitions[1:, 1:], transition_squares[1:, 1:], transition_errors[1:, 1:])
+    return SegmentModel(kinds, features, weights, transitions[1:, 1:])
+
+
+def _annotated(examples: Sequence[Example], kinds: list[str]) -> _Batch:
+    tokens = Tokens(example.text for example in examples)
+    own_tokens = [np.flatnonzero(tokens.passage == number) for number in range(len(examples))]
+    entities = []
+    for number, (example, own) in enumerate(zip(examples, own_tokens)):
+        label_ending_at = {}
+        for span in sorted(example.spans, key=lambda span: span.start):
+            first, end = _token_extent(span, tokens.start[own].tolist(), tokens.end[own].tolist())
+            label_ending_at[end] = label = kinds.index(span.kind) + 1
+            entities.append((number, first, end - first - 1, label, label_ending_at.get(first, _OUTSIDE)))
+    width = max(map(len, own_tokens)) + 1
+    grid = np.array([np.pad(own, (0, width - len(own))) for own in own_tokens])
+    return _Batch(tokens, grid, np.array(entities, np.intp).reshape(-1, 5))
+
+
+def _familiar_features(batches: list[_Batch]) -> np.ndarray:
+    uses = Counter()
+    for tokens, grid, entities in batches:
+        example, first, last = entities.T[:3]
+        hashes, _ = tokens.span_features(grid[example, first])
+        uses.update(hashes[np.arange(len(last)), last].ravel().tolist())
+    return np.array(sorted(feature for feature, count in uses.items() if count >= _MIN_ENTITIES), np.uint64)
 
 
 def expected_counts(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,8 +200,13 @@ def _best(paths: Iterable[_Path]) -> _Path:
     return max(paths, key=lambda path: path.score)
 
 
-def _summed_weights(weights: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-    return sum(weights.take(buckets[..., feature], axis=0) for feature in range(buckets.shape[-1]))
+def _weight_rows(features: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    places = places_in(features, hashes)
+    return np.where(places >= 0, N_TEMPLATES + places, np.arange(N_TEMPLATES))
+
+
+def _summed_weights(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    return sum(weights.take(rows[..., template], axis=0) for template in range(N_TEMPLATES))
 
 
 def _token_extent(span: Span, starts: list[int], ends: list[int]) -> tuple[int, int]:
@@ -165,8 +215,8 @@ def _token_extent(span: Span, starts: list[int], ends: list[int]) -> tuple[int,
     raise ValueError(f"{span} is not a run of 1 to {MAX_SPAN_TOKENS} whole tokens.")
 
 
-def _descend(values: np.ndarray, squares: np.ndarray, where, gradient: np.ndarray) -> None:
+def _descend(values: np.ndarray, squares: np.ndarray, gradient: np.ndarray) -> None:
     """An AdaGrad step. Clipping keeps the large errors of the first steps from freezing the common features."""
     gradient = gradient.clip(-1, 1)
-    squares[where] += gradient**2
-    values[where] -= _STEP_SIZE * gradient / np.sqrt(squares[where] + 0.1)
+    squares += gradient**2
+    values -= _STEP_SIZE * gradient / np.sqrt(squares + 0.1)

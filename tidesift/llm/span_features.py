@@ -6,10 +6,10 @@ from collections.abc import Iterable
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
-from tidesift.llm.arrays import bounds_of, mix, random_keys
+from tidesift.llm.arrays import bounds_of, random_keys
 
 MAX_SPAN_TOKENS = 12
-N_BUCKETS = 1 << 17
+N_TEMPLATES = 15
 
 # Words that announce or make up personal data, by what they tell, in English, German, French and Spanish.
 CUE_WORDS = {
@@ -43,7 +43,8 @@ def _describe(token: str) -> tuple[int, ...]:
     if word_class or not token.isalnum():
         form, size = word_class or token, 0
     elif not n_digits:
-        form, size = "Aa" if token.istitle() else "A" if token.isupper() else "a", min(len(token), 2)
+        form = "Aa" if token.istitle() else "A" if token.isupper() else "a"
+        size = size if form == "A" else min(len(token), 2)
     elif n_digits < len(token):
         form = "hexadecimal" if _HEXADECIMAL.fullmatch(token) else f"mixed {token.islower()} {token.isupper()}"
     else:
@@ -79,7 +80,7 @@ class Tokens:
         return len(self.passage)
 
     def span_features(self, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each first token and each length from 1, the span's feature buckets, and whether it lies in a passage."""
+        """For each first token and each length from 1, the span's feature hashes, and whether it lies in a passage."""
 
         def at(values: np.ndarray, offset: int) -> np.ndarray:
             return values.take(firsts + offset, mode="clip")
@@ -92,7 +93,7 @@ class Tokens:
             path_from_cue = np.where(word_class > 0, word_class, longer_path)
         entrance = _joined(at(self._form, -1), at(self._gap, 0))
 
-        buckets, is_inside = [], [at(self.passage, 0) >= 0]
+        hashes, is_inside = [], [at(self.passage, 0) >= 0]
         shapes, forms = at(self._shape, 0), at(self._form, 0)
         for last in range(MAX_SPAN_TOKENS):
             if last:
@@ -119,8 +120,8 @@ class Tokens:
                 _joined(at(self._form, -2), at(self._gap, -1), entrance, at(self._form, 0)),
                 _joined(at(self._form, last), way_out, at(self._gap, last + 2), at(self._form, last + 2)),
             ]
-            buckets.append(mix(np.column_stack(features) + random_keys(0, len(features))) % np.uint64(N_BUCKETS))
-        return np.stack(buckets, axis=1).astype(np.intp), np.column_stack(is_inside)
+            hashes.append(np.column_stack(features))
+        return np.stack(hashes, axis=1) + random_keys(0, N_TEMPLATES), np.column_stack(is_inside)
 
 
 def _joined(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
