@@ -14,7 +14,7 @@ from tests.helpers import rows, values
 from tidesift.audits import queries as audits
 from tidesift.audits.sampling import inspection_sample
 from tidesift.audits.species_ranges import implausible_locations
-from tidesift.functions.geometry import point_coordinates, to_wkt
+from tidesift.functions.geometry import describe_geometry
 from tidesift.monitoring import queries as monitoring
 from tidesift.monitoring.log_reports import PERCENTILE_METRICS
 from tidesift.monitoring.regimes import MEASURES, load_regimes
@@ -165,8 +165,8 @@ def test_planted_slips_are_found_and_explained_without_false_alarms(spark):
 def test_sign_slips_planted_in_the_sample_are_found_in_rare_species_too_with_few_false_alarms(spark, data_dir):
     """Only rows whose geometry confirms their coordinates count, and only slips that move a row by over 2,000 km."""
     dump = read_table(spark, data_dir, "occurrences")
-    point = point_coordinates(to_wkt(dump.schema["geometry"]))
-    confirmed = (point[0] == F.col("decimalLongitude")) & (point[1] == F.col("decimalLatitude"))
+    point = describe_geometry(dump.schema["geometry"])
+    confirmed = (point.x == F.col("decimalLongitude")) & (point.y == F.col("decimalLatitude"))
     planted = F.expr("pmod(xxhash64(row_seq), 100) = 0 AND abs(decimalLatitude) > 10")
     spoiled = dump.withColumn("decimalLatitude", F.when(planted, -1).otherwise(1) * F.col("decimalLatitude"))
     judged = implausible_locations(spoiled).join(dump.where(confirmed).select("row_seq"), "row_seq")

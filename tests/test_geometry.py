@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from tests.geometries import KNOWN_GEOMETRIES, LINE, counted, encode, numbers, point
 from tests.helpers import rows
-from tidesift.functions.wkb import spell_batch
+from tidesift.functions.wkb import describe_batch, spell_batch
 from tidesift.operators.cleaning import geometry_to_wkt
 
 finite_floats = st.floats(allow_nan=False, allow_infinity=False)
@@ -38,6 +38,20 @@ def test_empty_and_all_null_batches():
     assert spell(None, None) == [None, None]
 
 
+def test_descriptions_count_all_vertices_and_give_the_place_of_points():
+    line = encode(2, struct.pack("<I", 2) + numbers(1, 2, 3, 4))
+    expected = {
+        point(1e-30, 2): ("POINT", 1, 1e-30, 2),
+        encode(1001, numbers(1, 2, 3)): ("POINT", 1, 1, 2),
+        point(float("nan"), float("nan")): ("POINT", 0, None, None),
+        encode(7, counted(line, point(1, 2))): ("GEOMETRYCOLLECTION", 3, None, None),
+        line[:-1]: None,
+        None: None,
+    }
+    found = describe_batch(pa.array(list(expected), pa.binary())).to_pylist()
+    assert [one and tuple(one.values()) for one in found] == list(expected.values())
+
+
 def test_nesting_has_no_limit():
     value = point(1, 2)
     for _ in range(3000):

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidesift.functions.expressions import evaluated_once
-from tidesift.functions.geometry import geometry_type, point_coordinates, to_wkt, vertex_count
+from tidesift.functions.geometry import describe_geometry
 from tidesift.functions.missing import is_finite
 from tidesift.functions.numbers import whole_value
 from tidesift.operators.cleaning import drop_missing_coordinates, is_located
@@ -43,11 +43,11 @@ def geometry_coordinate_mismatch(raw: DataFrame, tolerance: float = AGREEMENT_DE
         x_error, y_error = F.col("point_x") - F.col(x_column), F.col("point_y") - F.col(y_column)
         return (F.abs(x_error) <= tolerance) & (F.abs(y_error) <= tolerance)
 
-    point = point_coordinates(to_wkt(raw.schema[GEOMETRY]))
+    point = describe_geometry(raw.schema[GEOMETRY])
     return (
         drop_missing_coordinates(raw)
         .select("row_seq", "dataset_id", LATITUDE, LONGITUDE, evaluated_once(point).alias("point"))
-        .withColumns({"point_x": F.get("point", 0), "point_y": F.get("point", 1)})
+        .withColumns({"point_x": F.col("point.x"), "point_y": F.col("point.y")})
         .where(is_finite(F.col("point_x")) & is_finite(F.col("point_y")) & ~agrees_with(LONGITUDE, LATITUDE))
         .withColumn("swapped", agrees_with(LATITUDE, LONGITUDE))
         .drop("point")
@@ -56,16 +56,14 @@ def geometry_coordinate_mismatch(raw: DataFrame, tolerance: float = AGREEMENT_DE
 
 def geometry_type_profile(raw: DataFrame) -> DataFrame:
     """Per dataset and geometry type, ``ABSENT`` and ``UNREADABLE`` included: rows, empty values and most vertices."""
-    wkt = F.col("wkt")
-    kind = F.when(F.col(GEOMETRY).isNull(), "ABSENT").otherwise(F.coalesce(geometry_type(wkt), F.lit("UNREADABLE")))
+    kind = F.when(F.col(GEOMETRY).isNull(), "ABSENT").otherwise(F.coalesce("shape.type", F.lit("UNREADABLE")))
     return (
-        raw.withColumn("wkt", to_wkt(raw.schema[GEOMETRY]))
-        .withColumn("n_vertices", vertex_count(wkt))
+        raw.withColumn("shape", describe_geometry(raw.schema[GEOMETRY]))
         .groupBy("dataset_id", kind.alias("geometry_type"))
         .agg(
             F.count("*").alias("n_rows"),
-            F.sum((F.col("n_vertices") == 0).cast("int")).alias("n_empty"),
-            F.max("n_vertices").alias("max_vertices"),
+            F.sum((F.col("shape.n_vertices") == 0).cast("int")).alias("n_empty"),
+            F.max("shape.n_vertices").alias("max_vertices"),
         )
     )
 

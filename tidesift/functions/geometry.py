@@ -1,8 +1,9 @@
-"""Geometry columns: from well-known binary to well-known text (WKT), and facts read from that text."""
+"""Geometry columns: from well-known binary to well-known text (WKT), or to a few facts about each value."""
 
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import BinaryType, StringType, StructField
 
 from tidesift.functions import wkb
@@ -29,17 +30,9 @@ def wkb_sql(field: StructField) -> str:
     return rf"IF({text} RLIKE r'^(?:[0-9A-Fa-f]{{2}})++\z', unhex({text}), NULL)"
 
 
-def geometry_type(wkt: Column) -> Column:
-    """The name of the outermost type, without Z or M."""
-    return F.substring_index(wkt, " ", 1)
+def describe_geometry(field: StructField) -> Column:
+    """A struct of the outermost ``type``, the ``n_vertices`` in all rings and members, and a point's ``x`` and ``y``.
 
-
-def vertex_count(wkt: Column) -> Column:
-    """The coordinate tuples in all rings and members: each ends in a number before a comma or a bracket."""
-    return F.regexp_count(wkt, F.lit("[0-9a-z][,)]")).cast("bigint")
-
-
-def point_coordinates(wkt: Column) -> Column:
-    """The coordinates of a point as an array that begins with x and y; null for empty points and other types."""
-    numbers = F.substring_index(F.substring_index(wkt, "(", -1), ")", 1)
-    return F.when(wkt.startswith("POINT") & wkt.endswith(")"), F.split(numbers, " ").cast("array<double>"))
+    It is null for damaged values. No number is turned into text on the way.
+    """
+    return F.arrow_udf(wkb.describe_batch, from_arrow_type(wkb.DESCRIPTION))(F.expr(wkb_sql(field)))

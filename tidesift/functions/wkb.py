@@ -1,8 +1,10 @@
-"""Spelling of one Arrow batch of well-known binary (WKB) as well-known text (WKT), which Spark has no function for."""
+"""Reading one Arrow batch of well-known binary (WKB), to spell it as well-known text (WKT) or to describe it."""
 
 import io
 import math
 import struct
+from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ _Z_FLAG, _M_FLAG, _SRID_FLAG = 0x80000000, 0x40000000, 0x20000000
 _PLAIN_POINT_BYTES = 21
 _PLAIN_POINT_HEADERS = {"<": (1, 1, 0, 0, 0), ">": (0, 0, 0, 0, 1)}
 
+DESCRIPTION = pa.struct({"type": pa.string(), "n_vertices": pa.int64(), "x": pa.float64(), "y": pa.float64()})
+
 
 def _take(source: io.BytesIO, layout: str) -> tuple:
     return struct.unpack(layout, source.read(struct.calcsize(layout)))
@@ -48,23 +52,30 @@ def _number(value: float) -> str:
     return np.format_float_positional(value, trim="-") if "e" in shortest else shortest.removesuffix(".0")
 
 
-def _listed(parts: list[str]) -> str:
-    return f"({', '.join(parts)})" if parts else "EMPTY"
+class _Vertices(NamedTuple):
+    """The numbers of a point or a line, ``width`` for each vertex. They are spelled only on demand."""
+
+    values: tuple[float, ...]
+    width: int
 
+    def __str__(self) -> str:
+        numbers = list(map(_number, self.values))
+        return ", ".join(" ".join(numbers[at : at + self.width]) for at in range(0, len(numbers), self.width))
 
-def _coordinates(source: io.BytesIO, order: str, kind: int, width: int) -> str:
+
+def _coordinates(source: io.BytesIO, order: str, kind: int, width: int) -> list[str | _Vertices]:
     """The bracketed coordinates of a point, line or polygon."""
     count = 1 if kind == _POINT else _take(source, f"{order}I")[0]
     if kind == _POLYGON:
-        return _listed([_coordinates(source, order, _LINESTRING, width) for _ in range(count)])
-    values = _take(source, f"{order}{count * width}d")
-    if kind == _POINT and all(map(math.isnan, values)):
-        return "EMPTY"
-    return _listed([" ".join(map(_number, values[at : at + width])) for at in range(0, len(values), width)])
+        inside = [part for _ in range(count) for part in (", ", *_coordinates(source, order, _LINESTRING, width))][1:]
+    else:
+        inside = [_Vertices(_take(source, f"{order}{count * width}d"), width)]
+    is_empty = not count or (kind == _POINT and all(map(math.isnan, inside[0].values)))
+    return ["EMPTY"] if is_empty else ["(", *inside, ")"]
 
 
-def _spell(source: io.BytesIO) -> str:
-    """Follow nested collections on a stack, so that no depth is too great."""
+def _read(source: io.BytesIO) -> list[str | _Vertices]:
+    """The parts of a geometry's WKT. Nested collections are followed on a stack, so that no depth is too great."""
     text, parents, members_left = [], [], []
     while True:
         order, kind, axes = _header(source)
@@ -76,7 +87,7 @@ def _spell(source: io.BytesIO) -> str:
 
         if kind <= _POLYGON:
             body = _coordinates(source, order, kind, 2 + len(axes))
-            text.append(body.strip("()") if parent_kind == _MULTIPOINT else body)
+            text += (body[1:-1] or body) if parent_kind == _MULTIPOINT else body
         elif count := _take(source, f"{order}I")[0]:
             text.append("(")
             parents.append((kind, axes))
@@ -89,39 +100,67 @@ def _spell(source: io.BytesIO) -> str:
             text.append(")")
             del parents[-1], members_left[-1]
         if not parents:
-            return "".join(text)
+            return text
         members_left[-1] -= 1
         text.append(", ")
 
 
-def _spell_or_none(value: bytes) -> str | None:
+def _read_or_none(value: bytes) -> list[str | _Vertices] | None:
     """Bytes left over mean that a count was damaged, so they make a value unreadable as missing bytes do."""
     source = io.BytesIO(value)
     try:
-        text = _spell(source)
+        text = _read(source)
     except (struct.error, LookupError, ValueError):
         return None
     return text if source.tell() == len(value) else None
 
 
-def _spell_plain_points(values: pa.Array) -> pa.Array:
-    """WKT of the ordinary two-dimensional points among ``values``, without a Python loop; null for all others."""
+def _plain_points(values: pa.Array) -> list[pa.Array]:
+    """The x and y of the finite two-dimensional points among ``values``, without a Python loop; null for all others."""
     has_point_size = pc.equal(pc.binary_length(values), _PLAIN_POINT_BYTES)
-    sized = values.filter(has_point_size)
+    sized, places = values.filter(has_point_size), np.flatnonzero(has_point_size)
     raw = np.frombuffer(sized.buffers()[2], np.uint8, len(sized) * _PLAIN_POINT_BYTES).reshape(-1, _PLAIN_POINT_BYTES)
-    xy = np.full((len(raw), 2), np.nan)
+    xy = np.full((len(values), 2), np.nan)
     for order, header in _PLAIN_POINT_HEADERS.items():
         matches = (raw[:, : len(header)] == header).all(axis=1)
-        xy[matches] = np.ascontiguousarray(raw[matches, len(header) :]).view(f"{order}f8")
-    x, y = (pa.array(axis, mask=~np.isfinite(axis)).cast(pa.string()) for axis in xy.T)
-    text = pc.binary_join_element_wise("POINT (", x, " ", y, ")", "")
-    without_exponent = pc.if_else(pc.match_substring(text, "e"), None, text)
-    return pc.replace_with_mask(pa.nulls(len(values), pa.string()), has_point_size, without_exponent)
+        xy[places[matches]] = np.ascontiguousarray(raw[matches, len(header) :]).view(f"{order}f8")
+    return [pa.array(axis, mask=~np.isfinite(xy).all(axis=1)) for axis in xy.T]
 
 
-def spell_batch(values: pa.Array) -> pa.Array:
-    """WKT for each WKB value, null where it is unreadable. Records share sites, so each value is spelled once."""
+def _for_each(values: pa.Array, of_points: Callable[..., pa.Array], of_parts: Callable[[list], object]) -> pa.Array:
+    """Apply ``of_points`` to all plain points at once, and ``of_parts`` to each readable value that it leaves null.
+
+    Records share sites, so each different value is read once.
+    """
     encoded = values.dictionary_encode()
-    points = _spell_plain_points(encoded.dictionary)
-    others = [_spell_or_none(value) for value in encoded.dictionary.filter(points.is_null()).to_pylist()]
-    return pc.replace_with_mask(points, points.is_null(), pa.array(others, pa.string())).take(encoded.indices)
+    points = of_points(*_plain_points(encoded.dictionary))
+    left_over = np.flatnonzero(points.is_null())
+    others = [parts and of_parts(parts) for parts in map(_read_or_none, encoded.dictionary.take(left_over).to_pylist())]
+    places = np.arange(len(points))
+    places[left_over] = len(points) + np.arange(len(left_over))
+    return pa.concat_arrays([points, pa.array(others, points.type)]).take(pa.array(places).take(encoded.indices))
+
+
+def spell_batch(values: pa.Array) -> pa.Array:
+    """WKT for each WKB value, null where it is unreadable."""
+
+    def spell_points(x: pa.Array, y: pa.Array) -> pa.Array:
+        text = pc.binary_join_element_wise("POINT (", x.cast(pa.string()), " ", y.cast(pa.string()), ")", "")
+        return pc.if_else(pc.match_substring(text, "e"), None, text)
+
+    return _for_each(values, spell_points, lambda parts: "".join(map(str, parts)))
+
+
+def describe_batch(values: pa.Array) -> pa.Array:
+    """The ``DESCRIPTION`` of each WKB value, null where it is unreadable."""
+
+    def describe_points(x: pa.Array, y: pa.Array) -> pa.Array:
+        fields = [pa.repeat("POINT", len(x)), pa.repeat(1, len(x)), x, y]
+        return pa.StructArray.from_arrays(fields, fields=list(DESCRIPTION), mask=x.is_null())
+
+    def describe(parts: list[str | _Vertices]) -> tuple:
+        name, runs = parts[0].split()[0], [part for part in parts if isinstance(part, _Vertices)]
+        x, y, *_ = runs[0].values if runs and name == "POINT" else (None, None)
+        return name, sum(len(run.values) // run.width for run in runs), x, y
+
+    return _for_each(values, describe_points, describe)
