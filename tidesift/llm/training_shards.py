@@ -142,7 +142,7 @@ def read_sequences(spark: SparkSession, folder: str, first_slot: int = 0) -> Dat
 
 
 def stream_sequences(uri: str, first_slot: int = 0) -> Iterator[np.ndarray]:
-    """The token ids of each sequence from ``first_slot`` on, in training order. A trainer needs no Spark for this."""
+    """The token ids of each sequence from ``first_slot`` on, in training order. This needs no Spark session."""
     layout = read_layout(uri)
     for shard in range(first_slot // layout.sequences_per_shard, layout.n_shards):
         for _, data in _read_shard(uri, layout, shard, first_slot):
