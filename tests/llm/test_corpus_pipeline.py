@@ -28,7 +28,8 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
         (f"{question} {long_page}", f" {long_page}"),
     ]
     texts = [text for text, _ in fates]
-    columns = {"doc_id": range(len(texts)), "text": texts, "lang": ["en"] * len(texts), "n_chars": [0] * len(texts)}
+    lengths = [len(text or "") for text in texts]
+    columns = {"doc_id": range(len(texts)), "text": texts, "lang": ["en"] * len(texts), "n_chars": lengths}
     pq.write_table(pa.table(columns), tmp_path / "documents.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [question]}), tmp_path / "benchmark.parquet")
 

@@ -2,7 +2,7 @@
 
 All of them take a DataFrame of documents with an integer ``doc_id`` and a ``text``, and agree on the odd cases:
 
-* A null text counts as an empty one, and stays null where texts are returned.
+* A null text counts as an empty one, and stays null where texts are returned. Invalid UTF-8 becomes U+FFFD.
 * *Corpus order* is by ``doc_id``, null ids last. Different texts under one id are ordered by a hash of the text.
 * Rows equal in both ``doc_id`` and ``text`` are one document listed twice, and each of them gets its result.
 * Other columns are passed on untouched, unless a result column has the same name and takes their place.

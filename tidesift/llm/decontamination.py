@@ -2,20 +2,20 @@
 
 import math
 from fractions import Fraction
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidesift.llm.documents import keyed, per_row, with_results
+from tidesift.llm.documents import KEY, keyed, per_row, with_results
 from tidesift.llm.suffix_automaton import ItemAutomaton
 from tidesift.llm.words import LETTERS_AND_DIGITS, SPANS_TYPE, Spans, Words
-from tidesift.scratch import checkpoint
+from tidesift.scratch import save_table
 
 _FINDINGS = ["n_words", "n_hit", "longest_match", "hit_spans", "item_ids", "contaminated"]
-_CARRIED = {name: f"earlier_{name}" for name in ("hit_spans", "item_ids", "longest_match")}
+_EARLIER_HITS = f"struct<spans: {SPANS_TYPE}, item_ids: array<string>, longest_match: bigint>"
 _SCHEMA = (
     f"n_words bigint, n_hit bigint, longest_match bigint, hit_spans {SPANS_TYPE}, item_ids array<string>, "
     "contaminated boolean, remains string"
@@ -42,20 +42,29 @@ def decontaminate(
     text has no hits and stays as it is, an item without words matches nothing, a repeated item counts once and a
     null item id reads ``null``. The package describes the other odd cases.
 
-    The corpus is never shuffled. The automaton goes to every task and needs about 70 times the bytes of its items,
-    so a benchmark is matched in parts of about ``automaton_bytes``, one pass over the corpus for each.
+    The automaton goes to every task and needs about 70 times the bytes of its items, so a benchmark is matched in
+    parts of about ``automaton_bytes``, one pass over the corpus for each. With one part the corpus is not shuffled.
+    Otherwise the earlier passes save only their hits, and the last pass takes them in by one join.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    nothing_yet = [F.array().cast(SPANS_TYPE), F.array().cast("array<string>"), F.lit(0)]
-    marked = keyed(docs).withColumns(dict(zip(_CARRIED, nothing_yet)))
-    for number, part in enumerate(_parts(benchmark, automaton_bytes)):
+
+    def matched(rows: DataFrame, part: DataFrame) -> DataFrame:
         items = part.toArrow()
         automaton = ItemAutomaton(items["item_id"].to_pylist(), items["text"].combine_chunks(), window)
         match = partial(_match, automaton, max_span_words, Fraction(coverage_limit).limit_denominator())
-        so_far = marked.withColumnsRenamed(_CARRIED).drop("remains", *_FINDINGS)
-        so_far = checkpoint(so_far) if number else so_far
-        marked = so_far.select("*", per_row(match, _SCHEMA, "text", *_CARRIED.values())).drop(*_CARRIED.values())
+        return rows.select("*", per_row(match, _SCHEMA, "text", "earlier"))
+
+    working = keyed(docs)
+    so_far = working.withColumn("earlier", F.lit(None).cast(_EARLIER_HITS))
+    *other_parts, last_part = _parts(benchmark, automaton_bytes)
+    if other_parts:
+        hits = F.struct("hit_spans", "item_ids", "longest_match").alias("hits")
+        found = [save_table(matched(so_far, part).where("n_hit > 0").select(*KEY, hits)) for part in other_parts]
+        gathered = (F.flatten(F.collect_set(f"hits.{name}")) for name in ("hit_spans", "item_ids"))
+        earlier = F.struct(*gathered, F.max("hits.longest_match")).cast(_EARLIER_HITS).alias("earlier")
+        so_far = working.join(reduce(DataFrame.union, found).groupBy(*KEY).agg(earlier), KEY, "left")
+    marked = matched(so_far, last_part)
     return with_results(marked.withColumn("text", F.coalesce("remains", "text")), *_FINDINGS)
 
 
@@ -69,21 +78,16 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> list[DataFrame]:
 
 
 def _match(
-    automaton: ItemAutomaton,
-    max_span_words: int,
-    coverage_limit: Fraction,
-    texts: pa.Array,
-    earlier_spans: pa.Array,
-    earlier_items: pa.Array,
-    earlier_longest: pa.Array,
+    automaton: ItemAutomaton, max_span_words: int, coverage_limit: Fraction, texts: pa.Array, earlier: pa.Array
 ) -> tuple:
     """Add one automaton's hits to those of earlier passes, and judge the texts by them all."""
+    earlier_spans, earlier_items, earlier_longest = earlier.flatten()
     words = Words(texts, LETTERS_AND_DIGITS)
     hits = automaton.hits(words)
     spans = Spans.from_arrow(earlier_spans).plus(hits.text, hits.start, hits.end).merged()
-    longest = earlier_longest.to_numpy().astype(np.int64)
+    longest = earlier_longest.fill_null(0).to_numpy().copy()
     np.maximum.at(longest, hits.text, hits.matched)
-    items = [set(item_ids) for item_ids in earlier_items.to_pylist()]
+    items = [set(item_ids or []) for item_ids in earlier_items.to_pylist()]
     for text, state in set(zip(hits.text.tolist(), hits.state.tolist())):
         items[text] |= automaton.items_at[state]
 

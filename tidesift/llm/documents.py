@@ -55,14 +55,16 @@ def with_results(working: DataFrame, *results: str) -> DataFrame:
 def sift(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], keep: Column) -> DataFrame:
     """Apply an operator and keep the rows whose results satisfy ``keep``, with exactly the columns of ``docs``.
 
-    They have the operator's ``text``, and ``n_chars``, if it is a column, is its length. No other column changes,
-    even if a result has the same name.
+    They have the operator's ``text``. Where that is shorter than before, ``n_chars``, if it is a column, is the new
+    length. No other value changes, even if a result has the name of its column.
     """
     hidden = [name if name.lower() in ("doc_id", "text", "lang") else _OWN + name for name in docs.columns]
-    kept = operator(docs.toDF(*hidden)).where(keep).select(*map(column, hidden)).toDF(*docs.columns)
+    kept = operator(docs.toDF(*hidden).withColumn("bytes_before", F.octet_length("text"))).where(keep)
     if "n_chars" in docs.columns:
-        return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return kept
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        was_cut = F.octet_length("text") < F.col("bytes_before")
+        kept = kept.withColumn(f"{_OWN}n_chars", F.when(was_cut, length).otherwise(own("n_chars")))
+    return kept.select(*map(column, hidden)).toDF(*docs.columns)
 
 
 def with_values(working: DataFrame, **values: Column) -> DataFrame:
