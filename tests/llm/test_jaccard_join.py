@@ -60,7 +60,8 @@ def test_bands_agree_as_often_as_theory_says():
     assert (left == right).any(axis=1).mean() == pytest.approx(banding.recall(0.8), abs=0.03)
 
 
-def test_crowds_chains_and_odd_texts_match_brute_force_in_small_blocks(spark):
+@pytest.mark.parametrize("block_size", [2_000, 20_000])
+def test_crowds_chains_and_odd_texts_match_brute_force_in_small_blocks(spark, block_size):
     rng = random.Random(2)
     tight, loose, road, border, long_text = (made_up_words(rng, count) for count in (150, 100, 400, 54, 60_000))
     texts = [edited(rng, tight, rng.choice([0, 1, 1, 1, 2, 3])) for _ in range(150)]
@@ -69,7 +70,7 @@ def test_crowds_chains_and_odd_texts_match_brute_force_in_small_blocks(spark):
     texts += [border, border[:44], border[11:], long_text, edited(rng, long_text, 500), ["la"] * 9, ["la"] * 90]
     texts = [*(" ".join(words) for words in texts), *ODD_TEXTS, *ODD_TEXTS]
     rng.shuffle(texts)
-    joined = jaccard_join(documents(spark, texts), JoinSettings(block_size=20_000))
+    joined = jaccard_join(documents(spark, texts), JoinSettings(block_size=block_size))
     assert by_id(joined, "class_id", "n_links") == joined_pair_by_pair(texts)
 
 

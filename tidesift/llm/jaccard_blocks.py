@@ -1,4 +1,4 @@
-"""Verifying candidates on their full n-gram sets, a block of bounded size against another.
+"""Verifying candidates on their full n-gram sets, a bounded number of them against as many others.
 
 Neither step returns pairs. Each set gets the number of documents that it is linked to, and one set that stands for
 everything it is connected with.
@@ -9,8 +9,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tidesift.llm.arrays import bounds_of, changes, list_array, owners, places_in, sums
+from tidesift.llm.arrays import bounds_of, bytes_of, changes, list_array, owners, places_in, sums
 from tidesift.llm.minhash import ShingleSets
 
 BLOCKS = (
@@ -31,12 +32,12 @@ class Block(NamedTuple):
     sets: ShingleSets
 
     @classmethod
-    def from_row(cls, blocks: pa.Table, row: int) -> "Block":
-        """Read one row of ``BLOCKS``."""
+    def from_rows(cls, blocks: pa.Table) -> "Block":
+        """All the members of one or more rows of ``BLOCKS``."""
         ids, copies, buckets, sizes = (
-            blocks[name][row].values.to_numpy() for name in ("ids", "copies", "buckets", "sizes")
+            pc.list_flatten(blocks[name]).to_numpy() for name in ("ids", "copies", "buckets", "sizes")
         )
-        shingles = np.frombuffer(blocks["shingles"][row].as_buffer(), "<u8")
+        shingles = bytes_of(blocks["shingles"].combine_chunks())[0].view("<u8")
         return cls(ids, copies, buckets.reshape(len(ids), -1), ShingleSets(shingles, bounds_of(sizes)))
 
     def to_row(self, family: bytes, is_clique: bool) -> pa.Table:
@@ -75,15 +76,18 @@ def pack_cell(cell: pa.Table, width: int, threshold: Fraction) -> pa.Table:
 
 
 def verify_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """The ``LINKS`` between two blocks, or within the only one."""
-    left, right = Block.from_row(tile, 0), Block.from_row(tile, -1)
+    """The ``LINKS`` between the blocks on the left and those on the right, which may be the same."""
+    sides = [tile.filter(tile[name]) for name in ("is_left", "is_right")]
+    if not all(map(len, sides)):
+        return pa.table(dict.fromkeys(["id", "n_linked", "root"], pa.array([], pa.int64())))
+    left, right = map(Block.from_rows, sides)
     left, right = (
         block.take(np.isin(block.buckets, other.buckets).any(axis=1)) for block, other in ((left, right), (right, left))
     )
     shared = _shared_counts(left.sets, right.sets)
     is_link = _reaches(shared, left.sets.sizes[:, None], right.sets.sizes, threshold) & (left.ids[:, None] != right.ids)
     ids, n_linked, (ends, other_ends) = left.ids, is_link @ right.copies, np.nonzero(is_link)
-    if len(tile) > 1:
+    if tile["is_left"] != tile["is_right"]:
         ids, n_linked = np.r_[ids, right.ids], np.r_[n_linked, left.copies @ is_link]
         other_ends = other_ends + len(left.ids)
     roots = _roots(len(ids), ends, other_ends)

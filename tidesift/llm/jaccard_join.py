@@ -4,11 +4,14 @@
 2. The sets are shuffled on their MinHash band hashes, the *buckets*. Those that share a bucket are candidates.
 3. Candidates are gathered by *neighbourhood*, the first set in any of their buckets, and each neighbourhood is dealt
    into cells of bounded size. So a text is fetched once, in however many buckets it meets its partners.
-4. Cells become blocks, and blocks that share a bucket are verified on their full sets, in a *tile* of their own.
+4. Cells become blocks of some *family*. A block that shares a bucket with a larger family is its *guest*. A family's
+   own blocks and its guests are dealt into *sides* of bounded size, and two sides at a time are verified on their full
+   sets, in a *tile*.
 5. The links are counted, and their connected components are the classes.
 
-No bucket is capped and no task sees more than two blocks. A crowd of near copies of one text takes linear time, since
-it forms a clique (see ``jaccard_blocks``). A crowd of loosely similar texts takes quadratic time, evenly spread.
+No bucket is capped and no task sees more than two sides. In a crowd of near copies, those close to their original form
+a clique and take linear time (see ``jaccard_blocks``). Counting the links of the others takes quadratic time, in tiles
+that spread evenly.
 """
 
 from dataclasses import dataclass
@@ -16,7 +19,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidesift.llm.arrays import bounds_of, list_array
@@ -27,7 +30,8 @@ from tidesift.llm.minhash import Banding, ShingleSets
 from tidesift.operators.components import connected_components
 from tidesift.scratch import Save, passing_tables, save_table
 
-_LEAST_WEIGHT = 1_024
+_SETS_PER_CELL = 64
+_SETS_PER_SIDE = 512
 
 
 @dataclass(frozen=True)
@@ -36,7 +40,7 @@ class JoinSettings:
 
     Two documents are linked if their sets of ``width`` consecutive words have a Jaccard similarity of ``threshold``
     or more. A pair right at the threshold is found with probability ``recall``, a more similar one more surely, and
-    no false link is reported. ``block_size`` is the number of n-grams planned for a block; it changes no result.
+    no false link is reported. ``block_size`` is the number of n-grams planned for a cell or a side.
     """
 
     width: int = 5
@@ -79,7 +83,8 @@ def _classes(working: DataFrame, settings: JoinSettings) -> DataFrame:
             first=F.min(F.struct(*KEY, "doc_id")), copies=F.count("*"), size=F.first("size"), buckets=F.first("buckets")
         )
         sets = save(summaries.withColumn("id", F.monotonically_increasing_id()))
-        links = save(_links(save(_blocks(sets, working, settings, save)), settings))
+        blocks = save(_blocks(sets, working, settings, save))
+        links = save(_clique_links(blocks)).union(save(_tile_links(blocks, save(_parties(blocks)), settings)))
 
         components = connected_components(links.selectExpr("id AS a", "root AS b").where("a != b"))
         linked = (
@@ -121,7 +126,7 @@ def _blocks(sets: DataFrame, working: DataFrame, settings: JoinSettings, save: S
     homes = buckets.attach(shared).groupBy("id").agg(F.min("first_set").alias("neighbourhood"))
     candidates = sets.select("id", "first.*", "copies", "size", "buckets").join(save(homes), "id")
 
-    n_cells = F.ceil(F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / settings.block_size)
+    n_cells = _n_parts(F.count("*"), _SETS_PER_CELL, F.sum("size"), settings)
     counted = Groups(candidates, "neighbourhood", spread_by="id").with_aggregates(n_cells=n_cells)
     cells = counted.withColumn("cell", F.pmod(F.xxhash64("tie", "rank"), "n_cells"))
     with_texts = cells.join(working.select(*KEY, "text").dropDuplicates(KEY), KEY).groupBy("neighbourhood", "cell")
@@ -129,28 +134,45 @@ def _blocks(sets: DataFrame, working: DataFrame, settings: JoinSettings, save: S
     return with_texts.applyInArrow(lambda cell: pack_cell(cell, width, threshold), BLOCKS)
 
 
-def _links(blocks: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The ``LINKS`` within each clique and those in each tile. Every pair of sets is in at most one of them."""
+def _n_parts(n_sets: Column, sets_per_part: int, n_shingles: Column, settings: JoinSettings) -> Column:
+    return F.ceil(F.greatest(n_sets / sets_per_part, n_shingles / settings.block_size))
+
+
+def _clique_links(blocks: DataFrame) -> DataFrame:
+    """The ``LINKS`` within each clique, which only need counting."""
     members = blocks.where("is_clique").select("family", F.inline(F.arrays_zip("ids", "copies")).alias("id", "copies"))
     cliques = Groups(members, "family", spread_by="id").with_aggregates(total=F.sum("copies"), root=F.min("id"))
-
-    threshold = Fraction(settings.threshold).limit_denominator()
-    sides = _tiles(blocks).withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
-    tiles = sides.join(blocks.drop("family", "is_clique"), "block").groupBy("left", "right")
-    verified = tiles.applyInArrow(lambda tile: verify_tile(tile, threshold), LINKS)
-    return verified.union(cliques.selectExpr("id", "total - copies", "root"))
-
-
-def _tiles(blocks: DataFrame) -> DataFrame:
-    """The ``left`` and ``right`` blocks that may hold links which no clique accounts for."""
-    present = blocks.select("family", F.explode(F.array_distinct("buckets")).alias("bucket")).distinct()
-    meeting = present.join(present.withColumnRenamed("family", "other"), "bucket").where("family < other")
-    loose = blocks.where("NOT is_clique").selectExpr("family", "family AS other")
-    return (
-        loose.union(meeting.select("family", "other"))
-        .distinct()
-        .join(blocks.selectExpr("family", "block AS left"), "family")
-        .join(blocks.selectExpr("family AS other", "block AS right"), "other")
-        .where("family != other OR left <= right")
-        .select("left", "right")
+    return cliques.selectExpr("id", "total - copies AS n_linked", "root")
+
+
+def _parties(blocks: DataFrame) -> DataFrame:
+    """Each ``block`` in the ``party`` of its own family, and among the guests of each larger family that it meets."""
+    sizes = ["size(sizes) AS n_sets", "aggregate(sizes, 0L, (so_far, size) -> so_far + size) AS n_shingles"]
+    measured = blocks.selectExpr("family", "is_clique", "block", "buckets", *sizes)
+    weighed = Groups(measured, "family", spread_by="block").with_aggregates(weight=F.sum("n_shingles"))
+    present = weighed.withColumn("bucket", F.explode(F.array_distinct("buckets")))
+    hosts = present.selectExpr("bucket", "weight AS host_weight", "family AS host").distinct()
+    guests = present.join(hosts, "bucket").where("weight < host_weight OR (weight = host_weight AND family < host)")
+    kept = ["block", "is_clique", "n_sets", "n_shingles"]
+    at_home = measured.selectExpr("struct(family AS host, false AS of_guests) AS party", *kept)
+    return at_home.union(guests.select("host", *kept).distinct().selectExpr("struct(host, true AS of_guests)", *kept))
+
+
+def _tile_links(blocks: DataFrame, members: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The ``LINKS`` of each family with its guests and, unless it is a clique, with itself. No pair is in two tiles."""
+    parties = Groups(members, "party", spread_by="block")
+    n_sides = _n_parts(F.sum("n_sets"), _SETS_PER_SIDE, F.sum("n_shingles"), settings)
+    counted = parties.summarise(n_sides=n_sides, is_loose=F.expr("any(NOT is_clique AND NOT party.of_guests)"))
+    sides = counted.withColumn("number", F.expr("explode(sequence(0, n_sides - 1))"))
+    faced = sides.selectExpr("party", "is_loose", "struct(party, number) AS other")
+    facing = faced.withColumn("party", F.expr("struct(party.host, NOT party.of_guests AS of_guests)"))
+    tiles = (
+        parties.attach(counted)
+        .selectExpr("party", "block", "struct(party, pmod(xxhash64(block), n_sides) AS number) AS side")
+        .join(facing.union(faced.where("is_loose")), "party")
+        .withColumn("tile", F.to_json(F.sort_array(F.array("side", "other"))))
+        .selectExpr("tile", "block", "side <= other AS is_left", "side >= other AS is_right")
+        .join(blocks.drop("family", "is_clique"), "block")
     )
+    threshold = Fraction(settings.threshold).limit_denominator()
+    return tiles.groupBy("tile").applyInArrow(lambda tile: verify_tile(tile, threshold), LINKS)
