@@ -241,7 +241,8 @@ def test_a_restart_after_a_crash_equals_one_clean_run(
     def start():
         return ingest(spark, source, destination, replace(IN_THREES, batches=2), str(tmp_path / "progress"))
 
-    crash_once(monkeypatch, getattr(destination, sink), on_call=2, after_writing=after_writing)
+    in_second_batch = 1 if sink == "quarantine" else 2
+    crash_once(monkeypatch, getattr(destination, sink), on_call=in_second_batch, after_writing=after_writing)
     with pytest.raises(Crash):
         start()
     before_restart = files_below(tmp_path)
@@ -286,7 +287,7 @@ def test_chunks_span_files_and_every_row_is_stored_once_across_refusals_and_a_cr
         records = [record(int(name) * 10 + place, record_id=record_id) for place, record_id in enumerate(ids)]
         source = write_delivery(tmp_path / "in", records, name)
     settings, progress = LoadSettings(chunk_size=2, max_refused_chunks=None), str(tmp_path / "progress")
-    crash_once(monkeypatch, unique_records.quarantine, on_call=2)
+    crash_once(monkeypatch, unique_records.quarantine)
     with pytest.raises(Crash):
         ingest(spark, source, unique_records, settings, progress)
     ingest(spark, source, unique_records, settings, progress)

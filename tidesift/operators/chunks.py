@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidesift.functions.expressions import column
 from tidesift.operators.cleaning import is_located
 from tidesift.operators.joins import broadcast_if_small
-from tidesift.operators.ordering import MAX_SEGMENTS, sample_cuts, with_position, with_range_number
+from tidesift.operators.ordering import MAX_SEGMENTS, range_number, sample_cuts, with_position
 from tidesift.scratch import checkpoint
 
 CHUNK_SIZE = 10_000
@@ -98,21 +98,16 @@ class ChunkIndex:
 
     def __init__(self, ledger: DataFrame, chosen: Column | None = None, order_by: str = ROW_SEQ):
         ledger = checkpoint(ledger)
-        self._order_by = order_by
-        self._cuts = sample_cuts(ledger, ["first_row_seq"], MAX_SEGMENTS)
+        key, cuts = column(order_by), sample_cuts(ledger, ["first_row_seq"], MAX_SEGMENTS)
         chunks = ledger if chosen is None else ledger.where(chosen)
         extents = chunks.selectExpr(CHUNK_ID, "first_row_seq AS _first", "last_row_seq AS _last")
-        self.entries = broadcast_if_small(with_range_number(extents, ["_first"], self._cuts, "_bin"))
+        self.entries = broadcast_if_small(extents.withColumn("_bin", range_number(F.col("_first"), cuts)))
+        self._within = (range_number(key, cuts) == F.col("_bin")) & key.between(F.col("_first"), F.col("_last"))
 
     def rows_inside(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` in the chosen chunks, with their ``chunk_id``."""
-        return self._join(df, "inner")
+        return df.join(self.entries, self._within).drop("_bin", "_first", "_last")
 
     def rows_outside(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` in none of the chosen chunks."""
-        return self._join(df, "left_anti")
-
-    def _join(self, df: DataFrame, how: str) -> DataFrame:
-        binned = with_range_number(df, [self._order_by], self._cuts, "_own_bin")
-        within = (F.col("_own_bin") == F.col("_bin")) & column(self._order_by).between(F.col("_first"), F.col("_last"))
-        return binned.join(self.entries, within, how).drop("_own_bin", "_bin", "_first", "_last")
+        return df.join(self.entries, self._within, "left_anti")

@@ -11,7 +11,7 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import IntegerType, LongType
 
 from tidesift.functions.expressions import array_literal, column, evaluated_once, quoted
 
@@ -42,14 +42,10 @@ def sample_cuts(df: DataFrame, keys: Sequence[str], n_ranges: int | None = None)
 
 
 def with_segment(df: DataFrame, keys: Sequence[str], n_segments: int | None = None) -> DataFrame:
-    """Add ``SEGMENT``, which never falls as ``keys`` rise."""
-    return with_range_number(df, keys, sample_cuts(df, keys, n_segments), SEGMENT)
-
-
-def with_range_number(df: DataFrame, keys: Sequence[str], cuts: list, name: str) -> DataFrame:
-    """Add how many of the ascending ``cuts`` each row's ``keys`` have reached, by a binary search."""
+    """Add ``SEGMENT``, which never falls as ``keys`` rise, by a binary search in the sampled cuts."""
+    cuts = sample_cuts(df, keys, n_segments)
     if not cuts:
-        return df.withColumn(name, F.lit(0))
+        return df.withColumn(SEGMENT, F.lit(0))
     keyed = df.withColumn("_key", _sort_key(keys))
     as_json = [cut.asDict() if isinstance(cut, Row) else cut for cut in cuts]
     searching = keyed.withColumn("_cuts", array_literal(as_json, keyed.schema["_key"].dataType))
@@ -61,7 +57,22 @@ def with_range_number(df: DataFrame, keys: Sequence[str], cuts: list, name: str)
         for step in reversed(range(n_steps))
     ]
     found = searching.selectExpr("*", f"0 AS _passed{n_steps}", *halvings)
-    return found.select(*map(quoted, df.columns), evaluated_once(F.col("_passed0")).alias(name))
+    return found.select(*map(quoted, df.columns), evaluated_once(F.col("_passed0")).alias(SEGMENT))
+
+
+def range_number(key: Column, cuts: list[int]) -> Column:
+    """How many of the ascending ``cuts`` an integer ``key`` has reached.
+
+    This binary search is a single expression. Spark interprets it, but unlike :func:`with_segment` it copies no row,
+    which matters more for whole records.
+    """
+    bounds = array_literal(cuts, LongType())
+    steps = array_literal([2**step for step in reversed(range(len(cuts).bit_length()))], IntegerType())
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(key >= F.get(bounds, passed + step - 1), passed + step).otherwise(passed)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def _summaries(segmented: DataFrame, aggregates: Sequence[Column]) -> list[Row | None]:

@@ -15,7 +15,7 @@ from tidesift.operators.alignment import require_columns
 from tidesift.operators.chunks import FILE_POSITION, chunk_ledger, chunk_starts
 from tidesift.operators.joins import Lookup
 from tidesift.operators.literals import empty_table
-from tidesift.operators.ordering import with_range_number, with_running_sums, with_segment
+from tidesift.operators.ordering import range_number, with_running_sums, with_segment
 from tidesift.scratch import checkpoint, freeing_shuffles, shared_folder
 from tidesift.sources.parquet import ORIGIN
 from tidesift.vocabulary import COORDINATES
@@ -76,7 +76,7 @@ class ColumnOrder:
             return
         spark, schema = self._scan.sparkSession, self._scan.schema
         wanted = KeyRange(ranges[0].start, ranges[-1].end).filter(self._scan, self.key)
-        numbered = with_range_number(wanted, [self.key], [keys.start for keys in ranges[1:]], "_range")
+        numbered = wanted.withColumn("_range", range_number(column(self.key), [keys.start for keys in ranges[1:]]))
         one_for_each_core = F.pmod(F.xxhash64(column(self.key)), F.lit(spark.sparkContext.defaultParallelism))
         with storage.draft_in(spark, shared_folder(spark)) as folder:
             with freeing_shuffles(spark):
