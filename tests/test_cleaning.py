@@ -82,11 +82,11 @@ def test_pruning_keeps_exactly_95_percent_and_the_coordinates(spark):
     assert profiling.prune_sparse_columns(df.limit(0)).columns == df.columns
 
 
-def test_pruned_text_has_all_rows_of_the_filled_columns(spark, awkward_dir):
+def test_the_pruned_dump_has_all_rows_of_the_filled_columns(spark, awkward_dir):
     pruned = queries.prune_sparse_columns(spark, awkward_dir).toArrow()
     source = pq.read_table(f"{awkward_dir}/occurrences.parquet", columns=pruned.column_names)
     assert {"typeStatus", "lifeStage", "fieldNotes"} & set(pruned.column_names) == {"typeStatus"}
-    assert pruned.sort_by("row_seq").to_pylist() == source.sort_by("row_seq").to_pylist()
+    assert repr(pruned.sort_by("row_seq").to_pylist()) == repr(source.sort_by("row_seq").to_pylist())
 
 
 def test_deliveries_are_reconciled_in_either_order(spark):

@@ -127,5 +127,5 @@ def chunk_column_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prune_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of the dump without the nearly empty columns; geometry is shown as WKT and nested values as JSON."""
-    return cleaning.nested_to_json(cleaning.geometry_to_wkt(profiling.prune_sparse_columns(_dump(spark, data_dir))))
+    """Every row of the dump without the nearly empty columns."""
+    return profiling.prune_sparse_columns(_dump(spark, data_dir))
