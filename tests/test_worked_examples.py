@@ -1,21 +1,47 @@
 """Audits and reports on a few rows each, against results that were worked out by hand."""
 
-from datetime import datetime
-from math import nan
+from datetime import datetime, timedelta
+from math import inf, nan
+
+import pytest
 
 from tests.helpers import rows
 from tidesift.audits.dates import event_date_audit
 from tidesift.audits.drift import delivery_diff
 from tidesift.audits.places import coordinate_audit, occurrence_grid
-from tidesift.audits.taxonomy import taxon_lineage_fill
-from tidesift.monitoring.log_reports import metrics_runs
-from tidesift.monitoring.run_reports import load_running_total, load_totals, unloaded_chunk_ranges
+from tidesift.audits.rehearsal import chunk_size_tradeoff, reject_reason_summary
+from tidesift.audits.taxonomy import taxon_lineage_conflicts, taxon_lineage_fill
+from tidesift.monitoring import log_reports, run_reports
+from tidesift.sources.metrics_log import LOGGED_FIELDS
 from tidesift.vocabulary import MAIN_RANKS
 
 MAY, JUNE = datetime(2025, 5, 1), datetime(2025, 6, 1)
 READINGS = "run_id bigint, chunk_id bigint, outcome string, rows_processed bigint"
 
 
+def second(number: float | None) -> datetime | None:
+    return None if number is None else JUNE + timedelta(seconds=number)
+
+
+def timed_readings(spark, readings: list[tuple]):
+    """From run, chunk, outcome, start, end and CPU. Each reading has ten rows and comes twice."""
+    data = [(*key, 10, second(start), second(end), cpu) for *key, start, end, cpu in readings]
+    schema = f"{READINGS}, started_at timestamp_ntz, ended_at timestamp_ntz, cpu_percent double"
+    return spark.createDataFrame(data * 2, schema)
+
+
+def metrics_log(spark, *changes: dict):
+    """One line for each set of changes to a sound line."""
+    sound = dict(zip(LOGGED_FIELDS.names, ["2025-06-01T00:00:00", 2.0, 10, 5.0, 50.0, 10, 64.0]))
+    lines = [sound | changed | {"seq": seq} for seq, changed in enumerate(changes)]
+    return spark.createDataFrame(lines, f"seq bigint, {LOGGED_FIELDS.toDDL()}")
+
+
+def lineage_table(spark, lineages: list[str]):
+    data = [(seq, *(None if cell == "-" else float(cell) for cell in ids.split())) for seq, ids in enumerate(lineages)]
+    return spark.createDataFrame(data, ", ".join(["row_seq bigint", *(f"{rank}id double" for rank in MAIN_RANKS)]))
+
+
 def test_delivery_diff(spark):
     def delivery(types: str, usual: dict, versions: list[tuple]):
         shared = {"decimalLatitude": 1.0, "decimalLongitude": None, "occurrenceRemarks": None, "scientificName": "A  b"}
@@ -80,9 +106,7 @@ def test_taxon_lineage_fill(spark):
         "2 - 301 - - - -",
         *["1 - 301 - - - -"] * 2,
     ]
-    data = [(seq, *(None if cell == "-" else float(cell) for cell in ids.split())) for seq, ids in enumerate(lineages)]
-    raw = spark.createDataFrame(data, ", ".join(["row_seq bigint", *(f"{rank}id double" for rank in MAIN_RANKS)]))
-    assert rows(taxon_lineage_fill(raw)) == [
+    assert rows(taxon_lineage_fill(lineage_table(spark, lineages))) == [
         (0, 20, 300, 4000, None, None, None, 1),
         (3, 20, 300, 4000, None, None, 7, 3),
         (4, 20, 999, None, None, None, None, 1),
@@ -99,7 +123,7 @@ def test_metrics_runs(spark):
     counts = [1, 2, 100, None, None, 100, 8, 8]
     lines = [(10 * seq, time and f"2025-07-01T{time}", count) for seq, (time, count) in enumerate(zip(times, counts))]
     log = spark.createDataFrame(lines[::-1], "seq bigint, timestamp string, rows_processed bigint")
-    assert rows(metrics_runs(log)) == [
+    assert rows(log_reports.metrics_runs(log)) == [
         (0, 0, 30, 3, at(10), at(10, 5), 3),
         (1, 40, 40, 1, at(10, 10, 0, 1), at(10, 10, 0, 1), 0),
         (2, 60, 70, 2, at(10, 4, 59), at(10, 4, 59), 16),
@@ -109,7 +133,7 @@ def test_metrics_runs(spark):
 def test_unloaded_chunk_ranges(spark):
     outcomes = {2: None, 3: "failed", 4: "misaligned", 5: "empty", 6: "failed", 8: "Loaded", 10: "loaded", 11: "failed"}
     readings = [*((1, chunk_id, outcome, 0) for chunk_id, outcome in outcomes.items()), (2, 0, "loaded", 0)]
-    assert rows(unloaded_chunk_ranges(spark.createDataFrame(readings * 2, READINGS))) == [
+    assert rows(run_reports.unloaded_chunk_ranges(spark.createDataFrame(readings * 2, READINGS))) == [
         (1, 0, 2, "unknown", 3),
         (1, 3, 4, "quarantined", 2),
         (1, 6, 6, "quarantined", 1),
@@ -121,8 +145,9 @@ def test_unloaded_chunk_ranges(spark):
 def test_load_totals_and_running_total(spark):
     ends = [("loaded", 5), ("failed", 7), ("misaligned", 9), ("empty", 0), ("loaded", None), (None, 3), ("loaded", 1)]
     readings = spark.createDataFrame([(1, chunk_id, *end) for chunk_id, end in enumerate(ends)] * 2, READINGS)
-    assert rows(load_totals(readings)) == [(1, 7, 3, 1, 1, 1, 6, 16)]
-    assert rows(load_running_total(readings), "chunk_id", "total_so_far") == [(0, 5), (1, 5), (4, 5), (6, 6)]
+    assert rows(run_reports.load_totals(readings)) == [(1, 7, 3, 1, 1, 1, 6, 16)]
+    totals = run_reports.load_running_total(readings)
+    assert rows(totals, "chunk_id", "total_so_far") == [(0, 5), (1, 5), (4, 5), (6, 6)]
 
 
 def test_coordinate_audit_and_grid(spark):
@@ -136,3 +161,73 @@ def test_coordinate_audit_and_grid(spark):
     ]
     lone_cells = [(*cell, 1, 1, 1, 1) for cell in [(-1, 0), (0, 0), (0, 1)]]
     assert rows(occurrence_grid(raw)) == [*lone_cells, (89, 179, 2, 1, 1, 2)]
+
+
+def test_taxon_lineage_conflicts(spark):
+    starts = ["1 20 300", "1 20 -", "1 10 301", "1 2.5 -", "2 10 300", "2 - 302"]
+    found = taxon_lineage_conflicts(lineage_table(spark, [f"{start} - - - -" for start in starts]))
+    assert rows(found) == [("genus", 10, 2, 300, 2, 1), ("species", 1, 2, 20, 3, 1)]
+
+
+def test_reject_reasons_and_chunk_sizes(spark):
+    cells = [(1.0, "7", "a"), (1.0, "many", ""), (None, "2.5", "a"), (nan, "1", "a")]
+    cells += [(1.0, "2.5", "\x00"), (1.0, "1", "a"), (1.0, "1e30", None), (1.0, "1", "a"), (1.0, None, None)]
+    schema = ["row_seq", "dataset_id", "decimalLongitude", "decimalLatitude", "individualCount", "locality"]
+    raw = spark.createDataFrame([(seq, 9, 1.0, *row) for seq, row in enumerate(cells)], schema)
+    reasons = [(9, "individualCount", "unfit_integer", 2, 4), (9, "locality", "nul_character", 1, 4)]
+    assert rows(reject_reason_summary(raw)) == reasons
+    assert rows(chunk_size_tradeoff(raw, [2, 8, 16])) == [(2, 5, 1, 2, 3, 2), (8, 2, 0, 1, 1, 4), (16, 1, 0, 1, 0, 5)]
+
+
+def test_slow_chunks(spark):
+    ends = [("loaded", 1), ("loaded", 1), ("failed", 1), ("loaded", 3), ("loaded", 6), ("failed", 6.000001)]
+    ends += [("empty", 99), ("loaded", 0), ("loaded", None)]
+    readings = timed_readings(spark, [(1, chunk, outcome, 0, end, None) for chunk, (outcome, end) in enumerate(ends)])
+    assert rows(run_reports.slow_chunks(readings)) == [(1, 5, 6.000001, 2, 10)]
+
+
+def test_high_cpu_episodes(spark):
+    loads = {0: 61.0, 1: nan, 2: inf, 5: 99.0, 6: 60.0}
+    readings = [*((1, at, None, at, at + 1, cpu) for at, cpu in loads.items()), (1, 7, "empty", None, None, 70.0)]
+    found = run_reports.high_cpu_episodes(timed_readings(spark, readings))
+    assert rows(found) == [(1, 0, 5, 2, 99, second(0), second(6)), (1, 7, 7, 1, 70, None, None)]
+
+
+def test_run_time_breakdown(spark):
+    times = [(1, 0, "loaded", 0, 2), (1, 1, "loaded", 50, 40), (1, 2, "failed", 5, 10), (1, 3, "loaded", 9, 10)]
+    times += [(2, 0, "loaded", 3, 3), (3, 0, "loaded", None, 1), (4, 0, None, 0, 4), (4, 1, None, 1, 2)]
+    found = run_reports.run_time_breakdown(timed_readings(spark, [(*reading, None) for reading in times]))
+    assert rows(found) == [(1, 10, 8, 3, 20, 2), (2, 0, 0, None, 10, 0), (4, 4, 5, -3, 0, 0)]
+
+
+def test_memory_growth_by_run(spark):
+    readings = [(1, 2, 3 << 20), (1, 1, 8 << 20), (1, 1, 8 << 20), (1, 0, 1 << 20), (1, 3, None), (2, 0, 1 << 19)]
+    found = run_reports.memory_growth_by_run(spark.createDataFrame(readings, ["run_id", "chunk_id", "memory_bytes"]))
+    assert rows(found) == [(1, 3, 1, 3, 8, pytest.approx(1)), (2, 1, 0.5, 0.5, 0.5, None)]
+
+
+def test_metrics_log_audit(spark):
+    sound = [{}, {"rows_per_second": 5.000001}, {"processing_time": -1.0, "rows_per_second": 0.0}]
+    odd = [{"rows_per_second": 5.0001}, {"rows_per_second": inf}, *[{"timestamp": None, "cpu_usage": nan}] * 2]
+    assert rows(log_reports.metrics_log_audit(metrics_log(spark, *sound, *odd))) == [
+        (3, "wrong_rate"),
+        (4, "missing_value"),
+        *((seq, problem) for seq in (5, 6) for problem in ("bad_time", "missing_value")),
+        (6, "repeated"),
+    ]
+
+
+def test_metrics_hourly_series(spark):
+    late = {"timestamp": "2025-06-01T00:59:59.9", "rows_per_second": 20.0, "rows_processed": None, "memory_mb": inf}
+    next_hour = {"timestamp": "2025-06-01T01:00:00", "cpu_usage": nan}
+    log = metrics_log(spark, {}, {}, late, next_hour, {"rows_per_second": inf}, {"timestamp": ""})
+    assert rows(log_reports.metrics_hourly_series(log)) == [
+        (JUNE, 3, 20, 5, 10, 20, 50, 64, 2),
+        (second(3_600), 1, 10, 5, 5, 5, None, 64, 2),
+    ]
+
+
+def test_cpu_throughput_bands(spark):
+    points = [(0.0, 2.0), (9.9, 6.0), (100.0, 4.0), (90.0, 1.0), (95.0, 10.0), (100.5, 9.0), (50.0, 0.0), (nan, 9.0)]
+    log = metrics_log(spark, *({"cpu_usage": cpu, "rows_per_second": rate} for cpu, rate in points))
+    assert rows(log_reports.cpu_throughput_bands(log)) == [(0, 2, 4, 4, True), (90, 3, 5, 4, False)]
