@@ -2,11 +2,9 @@
 
 import re
 from bisect import bisect_right
-from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate, islice
+from itertools import accumulate
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -15,13 +13,8 @@ from pyspark.sql import functions as F
 from tidesift.llm.documents import keyed, per_row, with_results
 from tidesift.llm.personal_examples import made_up_examples
 from tidesift.llm.semi_markov import SegmentModel, Span, train_segment_model
-from tidesift.llm.span_features import CUE_WORDS
 
 _N_EXAMPLES = 12_000
-_REACH_CHARS = 80
-_CUES = "|".join(word for words in CUE_WORDS.values() for word in words)
-_SIGN = re.compile(rf"(?:[0-9]|AKIA)\w*|\b(?:{_CUES})\b", re.IGNORECASE)
-_REST_OF_WORD = re.compile(r"\w*")
 _SCHEMA = "personal_spans array<struct<kind: string, start: int, end: int, by_rule: boolean>>, masked string"
 
 
@@ -49,6 +42,7 @@ _RULES = {
     "phone": (re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 9 <= len(_digits(match)) <= 15),
 }
 RULE_KINDS = tuple(_RULES)
+_NEEDED_BY_ALL_RULES = "[0-9@]"
 
 
 @cache
@@ -64,22 +58,19 @@ def find_personal_data(docs: DataFrame, model: SegmentModel | None = None) -> Da
     The rules find emails, IPv4 addresses, card numbers that pass the Luhn test and international phone numbers; their
     spans come first, by kind and start. The model's spans follow likewise, except those within a rule's span.
 
-    The model reads all text within 80 characters of a digit, an access key's prefix or a cue word such as ``Dr`` or
-    ``password``, and takes the rest to hold no entity. A null or empty text has no spans. The package describes the
-    other odd cases. Nothing is shuffled.
+    The model labels each text whole. A null or empty text has no spans. The package describes the other odd cases.
+    Nothing is shuffled.
     """
     model = model or default_model()
 
     def find(texts: pa.Array) -> tuple[list, list]:
-        has_sign = pc.match_substring_regex(texts, f"@|{_SIGN.pattern}", ignore_case=True).fill_null(False)
-        rows = np.flatnonzero(has_sign)
-        spans, masked = [[] for _ in range(len(texts))], [None] * len(texts)
-        suspects = texts.take(rows).to_pylist()
-        for row, text, by_model in zip(rows, suspects, _model_spans(model, suspects)):
-            by_rule = rule_spans(text)
+        bodies, spans, masked = texts.fill_null("").to_pylist(), [], []
+        may_match = pc.match_substring_regex(texts, _NEEDED_BY_ALL_RULES).to_pylist()
+        for text, by_model, is_suspect in zip(bodies, model.find(bodies), may_match):
+            by_rule = rule_spans(text) if is_suspect else []
             added = sorted(_reaching_beyond(by_rule, by_model))
-            spans[row] = [*((*span, True) for span in by_rule), *((*span, False) for span in added)]
-            masked[row] = _masked(text, by_rule + added) if spans[row] else None
+            spans.append([*((*span, True) for span in by_rule), *((*span, False) for span in added)])
+            masked.append(_masked(text, by_rule + added) if spans[-1] else None)
         return spans, masked
 
     found = keyed(docs).select("*", per_row(find, _SCHEMA, "text"))
@@ -95,28 +86,6 @@ def rule_spans(text: str) -> list[Span]:
     ]
 
 
-def _passages(text: str) -> list[list[int]]:
-    """The starts and ends of the stretches of whole words around a text's digits and cue words."""
-    extents = []
-    for sign in _SIGN.finditer(text):
-        reached = extents[-1][1] if extents else 0
-        start = max(sign.start() - _REACH_CHARS, reached)
-        while start > reached and text[start - 1].isalnum():
-            start -= 1
-        if start > reached or not extents:
-            extents.append([start, start])
-        extents[-1][1] = _REST_OF_WORD.match(text, max(sign.end() + _REACH_CHARS, reached)).end()
-    return extents
-
-
-def _model_spans(model: SegmentModel, texts: list[str]) -> Iterator[list[Span]]:
-    extents = list(map(_passages, texts))
-    found = iter(model.find([text[start:end] for text, own in zip(texts, extents) for start, end in own]))
-    for own in extents:
-        pieces = zip(own, islice(found, len(own)))
-        yield [Span(kind, offset + start, offset + end) for (offset, _), spans in pieces for kind, start, end in spans]
-
-
 def _reaching_beyond(taken: list[Span], spans: list[Span]) -> list[Span]:
     """The spans that lie within none of those ``taken``."""
     taken = sorted(taken, key=lambda span: span.start)

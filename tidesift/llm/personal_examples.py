@@ -42,6 +42,7 @@ _LOOK_ALIKES = [
     ("|on |since ", _DATES),
     ("|commit |sha: |id=", _CODES),
     ("|the |in ", _PERSONS),
+    ("{is} |{is}. |{is}, |{is} {word}. |{is} {word} |{is} {word} {word}. |at {word}. ", _PERSONS),
     ("", "{A:10-30}|{ANY:10-30}"),
     ("|Version |version |v|{A:2}-{A:2} ", "{9:1}|{9:1}.{9:1}|{9:1-2}.{9:1-2}.{9:1-3}"),
     ("|page |no. |$", "{9:1-4}|{9:5-12}|{9:13-19}|{9:1-3},{9:3}|{9:1-3}.{9:2}|{9:4}-{9:4}|{9:1-3}-{9:1-4}|{9:2}:{9:2}"),

@@ -11,18 +11,29 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-
-from tidesift.llm.arrays import places_in
-from tidesift.llm.span_features import MAX_SPAN_TOKENS, N_TEMPLATES, Tokens
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from tidesift.llm.span_features import (
+    FORMS_TEMPLATE,
+    MAX_SPAN_TOKENS,
+    N_TEMPLATES,
+    SHAPES_TEMPLATE,
+    Tokens,
+    templates_of,
+)
 
 _OUTSIDE = 0
 _IMPOSSIBLE = -1e4
-_TOKENS_AT_ONCE = 2_048
+_TOKENS_AT_ONCE = 4_096
+_FILTER_BITS = 18
 _EXAMPLES_PER_STEP = 32
 _STEP_SIZE = 0.4
 _MIN_ENTITIES = 4
 # In training, a feature is now and then taken for unfamiliar, so that no single one can veto an entity.
 _DROPOUT = 0.1
+# In training, false entities get this head start, so that they come to lose clearly (Gimpel and Smith, NAACL 2010).
+_MARGIN = 3.0
 
 
 class Span(NamedTuple):
@@ -90,12 +101,34 @@ class SegmentModel:
 
     def _candidates(self, tokens: Tokens) -> Iterator[tuple[int, int, int, float]]:
         """The scored entities in order, without those that lose to labelling their tokens outside in any context."""
-        hopeless = -2 * self.transitions.max(initial=0)
+        gains = self.transitions.clip(min=0)
+        hopeless = -gains.max(axis=0, initial=0) - gains.max(axis=1, initial=0)
+        for firsts, lasts in self._contenders(tokens, hopeless):
+            scores = self.scores(tokens.features(firsts, lasts))
+            for span, kind in np.argwhere(scores > hopeless).tolist():
+                yield int(firsts[span]), int(lasts[span]) + 1, kind, float(scores[span, kind])
+
+    def _contenders(self, tokens: Tokens, hopeless: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The first and last tokens of all spans, in order, that are not proven to score below ``hopeless``.
+
+        Most spans of prose have an unfamiliar sequence of forms, and so of shapes too. All such spans from one token
+        share a ceiling: the weights of the features that the token fixes, plus the best weight of each other template.
+        """
+        templates = np.r_[np.arange(N_TEMPLATES), templates_of(self.features)]
+        ceilings = np.array([self.weights[templates == template].max(axis=0) for template in range(N_TEMPLATES)])
+        ceilings[[SHAPES_TEMPLATE, FORMS_TEMPLATE]] = self.weights[[SHAPES_TEMPLATE, FORMS_TEMPLATE]]
+        weights, ceiling_rows = np.vstack([self.weights, ceilings]), len(self.weights) + np.arange(N_TEMPLATES)
+        may_be_familiar = np.zeros(1 << _FILTER_BITS, bool)
+        may_be_familiar[_filter_slots(self.features[templates_of(self.features) == FORMS_TEMPLATE])] = True
+
         for offset in range(0, len(tokens), _TOKENS_AT_ONCE):
-            hashes, is_inside = tokens.span_features(np.arange(offset, min(offset + _TOKENS_AT_ONCE, len(tokens))))
-            scores = self.scores(hashes)
-            for first, last, kind in np.argwhere((scores > hopeless) & is_inside[..., None]).tolist():
-                yield offset + first, offset + first + last + 1, kind, float(scores[first, last, kind])
+            firsts = np.arange(offset, min(offset + _TOKENS_AT_ONCE, len(tokens)))
+            lasts, is_inside = tokens.spans_from(firsts)
+            rows = _weight_rows(self.features, tokens.features(firsts, firsts))
+            ceiling = _summed_weights(weights, np.where(tokens.fixed_templates(firsts), rows, ceiling_rows))
+            is_familiar = may_be_familiar.take(_filter_slots(tokens.forms(firsts[:, None], lasts)))
+            spans = np.nonzero(is_inside & (is_familiar | (ceiling > hopeless).any(axis=1, keepdims=True)))
+            yield firsts[spans[0]], lasts[spans]
 
     def _best_path(self, tokens: Tokens) -> _Path:
         """Viterbi search. ``settled`` is the best labelling that ends with a token outside."""
@@ -111,7 +144,7 @@ class SegmentModel:
 
 
 def train_segment_model(examples: Sequence[Example], n_epochs: int = 1) -> SegmentModel:
-    """Maximise the conditional likelihood of the examples with AdaGrad, in their order, in the calling process.
+    """Minimise the softmax-margin loss of the examples with AdaGrad, in their order, in the calling process.
 
     Raises a ``ValueError`` if a span does not begin and end with a token, or has too many.
     """
@@ -129,10 +162,11 @@ def train_segment_model(examples: Sequence[Example], n_epochs: int = 1) -> Segme
         rows = np.where(rng.random(rows.shape, np.float32) < _DROPOUT, np.arange(N_TEMPLATES), rows)
         scores = np.full((*is_inside.shape, len(kinds) + 1), _IMPOSSIBLE)
         scores[:, :, 0, _OUTSIDE] = 0
-        scores[is_inside, 1:] = _summed_weights(weights, rows)
+        scores[is_inside, 1:] = _summed_weights(weights, rows) + _MARGIN
+        example, first, last, label, label_before = entities.T
+        scores[example, first, last, label] -= _MARGIN
 
         segment_errors, transition_errors = expected_counts(scores, transitions)
-        example, first, last, label, label_before = entities.T
         segment_errors[example, first, last, label] -= 1
         np.subtract.at(transition_errors, (label_before, label), 1)
         errors = segment_errors[is_inside, 1:]
@@ -201,10 +235,14 @@ def _best(paths: Iterable[_Path]) -> _Path:
 
 
 def _weight_rows(features: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    places = places_in(features, hashes)
+    places = pc.index_in(hashes.ravel(), pa.array(features)).fill_null(-1).to_numpy().reshape(hashes.shape)
     return np.where(places >= 0, N_TEMPLATES + places, np.arange(N_TEMPLATES))
 
 
+def _filter_slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
+
+
 def _summed_weights(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return sum(weights.take(rows[..., template], axis=0) for template in range(N_TEMPLATES))
 

@@ -4,12 +4,19 @@ import re
 from collections.abc import Iterable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
-from tidesift.llm.arrays import bounds_of, random_keys
+from tidesift.llm.arrays import binary_array, bounds_of, mix, owners
+from tidesift.llm.words import string_hashes
 
 MAX_SPAN_TOKENS = 12
 N_TEMPLATES = 15
+# Places in the list of ``Tokens.features``.
+SHAPES_TEMPLATE, FORMS_TEMPLATE, _DIGITS_TEMPLATE = 1, 2, 3
+_CUED_TEMPLATES = [6, 7, 8]
+_OPENING_TEMPLATES = [0, 5, 9, 11, 13]
 
 # Words that announce or make up personal data, by what they tell, in English, German, French and Spanish.
 CUE_WORDS = {
@@ -28,29 +35,42 @@ OTHER_WORDS = {
 }
 
 _WORD_CLASSES = {word: name for name, words in (CUE_WORDS | OTHER_WORDS).items() for word in words}
-_TOKEN = re.compile(r"[^\W_]+|\S")
 _HEXADECIMAL = re.compile(r"[0-9a-f]+|[0-9A-F]+")
 _CONTEXT = 4
+_MAX_EXACT_DIGITS = 6
 _GLUED, _SPACED, _ON_NEW_LINE = range(3)
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_TEMPLATE_BITS = np.uint64(4)
 
 
-def _describe(token: str) -> tuple[int, ...]:
-    """Hashes of a token's word, beginning, form and form with length, then its digits, and its class if it has one."""
-    n_digits = sum(map(str.isdigit, token))
-    size = len(token) if n_digits == len(token) < 7 else f"~{(len(token) // 3).bit_length()}"
-    word_class = _WORD_CLASSES.get(token.lower())
+def _describe(tokens: pa.Array) -> list[np.ndarray]:
+    """Hashes of each token's word and beginning, then its :func:`_looks`. All plain words of one case look alike."""
+    words = pc.utf8_lower(tokens)
+    is_plain = pc.and_(pc.utf8_is_alpha(tokens), pc.greater(pc.utf8_length(tokens), 1))
+    is_plain, stand_ins = pc.and_not(is_plain, pc.is_in(words, pa.array(_WORD_CLASSES))), tokens
+    for has_case, stand_in in ((pc.utf8_is_lower, "xx"), (pc.utf8_is_title, "Xx")):
+        stand_ins = pc.if_else(pc.and_(is_plain, has_case(tokens)), stand_in, stand_ins)
+    alike = stand_ins.dictionary_encode()
+    looks = np.array([*map(_looks, alike.dictionary.to_pylist())], np.uint64)[alike.indices.to_numpy()]
+    return [string_hashes(words), string_hashes(pc.utf8_slice_codeunits(tokens, 0, 4)), *looks.T]
+
+
+def _looks(token: str) -> tuple[int, int, int, int]:
+    """Hashes of a token's form and of its shape, the form with a length; its digits; and its class if it has one."""
+    word_class, n_digits = _WORD_CLASSES.get(token.lower()), sum(map(str.isdigit, token))
+    rough_size = _MAX_EXACT_DIGITS + 1 + (len(token) // 3).bit_length()
     if word_class or not token.isalnum():
         form, size = word_class or token, 0
     elif not n_digits:
         form = "Aa" if token.istitle() else "A" if token.isupper() else "a"
-        size = size if form == "A" else min(len(token), 2)
+        size = rough_size if form == "A" else len(token) > 1
     elif n_digits < len(token):
         form = "hexadecimal" if _HEXADECIMAL.fullmatch(token) else f"mixed {token.islower()} {token.isupper()}"
+        size = rough_size
     else:
-        form = "9"
-    hashes = [xxh3_64_intdigest(text.encode()) for text in (token.lower(), token[:4], form, f"{form} {size}")]
-    return *hashes, n_digits, hashes[2] if word_class else 0
+        form, size = "9", n_digits if n_digits <= _MAX_EXACT_DIGITS else rough_size
+    form_hash = xxh3_64_intdigest(form.encode())
+    return form_hash, form_hash ^ size, n_digits, form_hash if word_class else 0
 
 
 class Tokens:
@@ -60,68 +80,127 @@ class Tokens:
     """
 
     def __init__(self, passages: Iterable[str]):
-        numbers, padding = {"": 0}, [(-1, 0, 0, _ON_NEW_LINE, 0)] * _CONTEXT
-        rows = list(padding)
-        for number, passage in enumerate(passages):
-            reached = 0
-            for token in _TOKEN.finditer(passage):
-                between, is_first = passage[reached : token.start()], not reached
-                gap = _ON_NEW_LINE if is_first or "\n" in between else _SPACED if between else _GLUED
-                rows.append((number, *token.span(), gap, numbers.setdefault(token[0], len(numbers))))
-                reached = token.end()
-            rows += padding
-        self.passage, self.start, self.end, gap, kind = np.array(rows).T
-        self._gap = gap.astype(np.uint64)
-        described = np.array(list(map(_describe, numbers)), np.uint64)[kind].T
-        self._word, self._head, self._form, self._shape, n_digits, self._class = described
-        self._digits_before = bounds_of(n_digits.astype(np.int64))
+        passages = list(passages)
+        bounds = bounds_of([*map(len, passages)])
+        starts, ends, gaps, spellings = _split("".join(passages), bounds)
+        passage = owners(np.searchsorted(starts, bounds))
+        places = np.arange(len(passage)) + _CONTEXT * (passage + 1)
+
+        def padded(values: np.ndarray, padding: int, dtype: type = np.int32) -> np.ndarray:
+            result = np.full(len(values) + _CONTEXT * len(bounds), padding, dtype)
+            result[places] = values
+            return result
+
+        self.passage, self._gap = padded(passage, -1), padded(gaps, _ON_NEW_LINE, np.uint8)
+        self.start, self.end = (padded(edges - bounds[passage], 0) for edges in (starts, ends))
+        different = pa.concat_arrays([pa.array([""], pa.large_string()), spellings.dictionary.cast(pa.large_string())])
+        codes = padded(spellings.indices.to_numpy() + 1, 0, np.intp)
+        described = (column.take(codes) for column in _describe(different))
+        self._word, self._head, self._form, self._shape, n_digits, word_class = described
+        self._digits_before = bounds_of(n_digits.view(np.int64))
+        self._cue, self._path_from_cue = _cues(word_class, self._form)
+        self._powers, inverses = (
+            np.full(len(self), pow(int(_FACTOR), sign, 2**64), np.uint64).cumprod() for sign in (1, -1)
+        )
+        self._shape_sums = (mix(self._shape + self._gap * _FACTOR) * inverses).cumsum()
+        self._form_sums = (mix(self._form + self._gap * _FACTOR) * inverses).cumsum()
 
     def __len__(self) -> int:
         return len(self.passage)
 
+    def spans_from(self, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each first token and each length from 1, the span's last token, and whether it lies in a passage."""
+        lasts = np.minimum(firsts[:, None] + np.arange(MAX_SPAN_TOKENS), len(self) - 1)
+        passage = self.passage[firsts, None]
+        return lasts, (passage >= 0) & (self.passage.take(lasts) == passage)
+
     def span_features(self, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each first token and each length from 1, the span's feature hashes, and whether it lies in a passage."""
-
-        def at(values: np.ndarray, offset: int) -> np.ndarray:
-            return values.take(firsts + offset, mode="clip")
-
-        cue, path_from_cue = np.zeros((2, len(firsts)), np.uint64)
-        for offset in range(-_CONTEXT, 0):
-            word_class = at(self._class, offset)
-            cue = np.where(word_class > 0, word_class, cue)
-            longer_path = np.where(cue > 0, _joined(path_from_cue, at(self._form, offset)), cue)
-            path_from_cue = np.where(word_class > 0, word_class, longer_path)
-        entrance = _joined(at(self._form, -1), at(self._gap, 0))
-
-        hashes, is_inside = [], [at(self.passage, 0) >= 0]
-        shapes, forms = at(self._shape, 0), at(self._form, 0)
-        for last in range(MAX_SPAN_TOKENS):
-            if last:
-                shapes = _joined(shapes, at(self._gap, last), at(self._shape, last))
-                forms = _joined(forms, at(self._gap, last), at(self._form, last))
-                is_inside.append(is_inside[-1] & (at(self.passage, last) >= 0))
-            n_digits = np.minimum(at(self._digits_before, last + 1) - at(self._digits_before, 0), 30).astype(np.uint64)
-            n_chars = np.clip((at(self.end, last) - at(self.start, 0)) // 4, 0, 16).astype(np.uint64)
-            way_out = _joined(at(self._gap, last + 1), at(self._form, last + 1))
-            features = [
-                np.zeros_like(shapes),
-                shapes,
-                forms,
-                n_digits,
-                n_chars,
-                path_from_cue,
-                _joined(cue, shapes) * (cue > 0),
-                _joined(cue, forms) * (cue > 0),
-                _joined(path_from_cue, forms) * (cue > 0),
-                _joined(at(self._head, 0), at(self._shape, 0)),
-                _joined(at(self._word, 0), at(self._form, 1), at(self._form, last)),
-                _joined(entrance, at(self._form, 0)),
-                _joined(at(self._form, last), way_out),
-                _joined(at(self._form, -2), at(self._gap, -1), entrance, at(self._form, 0)),
-                _joined(at(self._form, last), way_out, at(self._gap, last + 2), at(self._form, last + 2)),
-            ]
-            hashes.append(np.column_stack(features))
-        return np.stack(hashes, axis=1) + random_keys(0, N_TEMPLATES), np.column_stack(is_inside)
+        """Like :meth:`spans_from`, with each span's feature hashes in place of its last token."""
+        lasts, is_inside = self.spans_from(firsts)
+        return self.features(firsts[:, None], lasts), is_inside
+
+    def forms(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """The spans' features of the ``FORMS_TEMPLATE`` alone."""
+        return _tagged(self._spelled_out(self._form, self._form_sums, firsts, lasts), FORMS_TEMPLATE)
+
+    def features(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """For each span, the hash of its feature of each template."""
+        form, gap, cue, path_from_cue = self._form, self._gap, self._cue[firsts], self._path_from_cue[firsts]
+
+        def at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+            return values.take(places, mode="clip")
+
+        shapes = self._spelled_out(self._shape, self._shape_sums, firsts, lasts)
+        forms = self._spelled_out(form, self._form_sums, firsts, lasts)
+        way_in = _joined(at(form, firsts - 1), gap[firsts], form[firsts])
+        way_out = _joined(form[lasts], at(gap, lasts + 1), at(form, lasts + 1))
+        features = [
+            np.zeros_like(shapes),
+            shapes,
+            forms,
+            np.minimum(self._digits_before[lasts + 1] - self._digits_before[firsts], 30).astype(np.uint64),
+            np.clip((self.end[lasts] - self.start[firsts]) // 4, 0, 16).astype(np.uint64),
+            path_from_cue,
+            _joined(cue, shapes) * (cue > 0),
+            _joined(cue, forms) * (cue > 0),
+            _joined(path_from_cue, forms) * (cue > 0),
+            _joined(self._head[firsts], self._shape[firsts]),
+            _joined(self._word[firsts], at(form, firsts + 1), form[lasts]),
+            way_in,
+            way_out,
+            _joined(at(form, firsts - 2), at(gap, firsts - 1), mix(way_in)),
+            _joined(way_out, at(gap, lasts + 2), at(form, lasts + 2)),
+        ]
+        return np.stack(np.broadcast_arrays(*map(_tagged, features, range(N_TEMPLATES))), axis=-1)
+
+    def fixed_templates(self, firsts: np.ndarray) -> np.ndarray:
+        """For each first token and template, whether its spans of all lengths are sure to have the same feature."""
+        fixed = np.zeros((len(firsts), N_TEMPLATES), bool)
+        fixed[:, _OPENING_TEMPLATES] = True
+        fixed[:, _CUED_TEMPLATES] = self._cue[firsts, None] == 0
+        digits_within_reach = self._digits_before.take(firsts + MAX_SPAN_TOKENS, mode="clip")
+        fixed[:, _DIGITS_TEMPLATE] = digits_within_reach == self._digits_before[firsts]
+        return fixed
+
+    def _spelled_out(self, values: np.ndarray, sums: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """A rolling hash of each span's values and inner gaps, so that a long span costs no more than a short one."""
+        return values[firsts] + (sums.take(lasts) - sums[firsts]) * self._powers[firsts]
+
+
+def templates_of(features: np.ndarray) -> np.ndarray:
+    """The template of each feature hash."""
+    return (features % (np.uint64(1) << _TEMPLATE_BITS)).astype(np.intp)
+
+
+def _tagged(hashes: np.ndarray, template: int) -> np.ndarray:
+    return hashes << _TEMPLATE_BITS | np.uint64(template)
+
+
+def _split(text: str, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.DictionaryArray]:
+    """The starts, ends, gaps before and spellings of the tokens of some passages, which lie end to end in ``text``."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    characters = np.arange(points.max(initial=0) + 1, dtype="<u4").view("<U1")
+    is_letter, is_visible = np.char.isalnum(characters).take(points), ~np.char.isspace(characters).take(points)
+    continues = np.zeros(len(points) + 1, bool)
+    continues[1:-1] = is_letter[1:] & is_letter[:-1]
+    continues[bounds] = False
+    starts, ends = np.flatnonzero(is_visible & ~continues[:-1]), np.flatnonzero(is_visible & ~continues[1:]) + 1
+
+    gaps = np.where(np.r_[starts, 0] > np.r_[0, ends], _SPACED, _GLUED)
+    gaps[np.searchsorted(starts, np.r_[bounds, np.flatnonzero(points == ord("\n"))])] = _ON_NEW_LINE
+    utf8 = np.frombuffer(points[is_visible].tobytes().decode("utf-32-le").encode(), np.uint8)
+    first_bytes = np.flatnonzero(np.r_[utf8 & 0xC0 != 0x80, True])
+    return starts, ends, gaps[:-1], binary_array(utf8, first_bytes[bounds_of(ends - starts)]).dictionary_encode()
+
+
+def _cues(word_class: np.ndarray, form: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, the class of the last cue word shortly before it, alone and joined with the forms since."""
+    cue, path = np.zeros((2, len(form)), np.uint64)
+    places = np.flatnonzero(word_class)
+    for distance in range(_CONTEXT, 0, -1):
+        cue[places + distance] = word_class[places]
+        path[places + distance] = _joined(word_class[places], *(form[places + step] for step in range(1, distance)))
+    return cue, path
 
 
 def _joined(first: np.ndarray, *others: np.ndarray) -> np.ndarray:
