@@ -69,6 +69,14 @@ def test_new_forms_other_cases_and_the_end_of_a_long_text_count(spark, model):
     assert new_forms > 0.5 and with_insult > without_insult
 
 
+def test_a_word_that_every_text_has_tells_by_its_density(spark):
+    rng = random.Random(4)
+    texts = [prose(rng, 200) + " sludge" * (1 if number % 5 else 5) for number in range(500)]
+    docs, known = documents(spark, texts), labels(spark, [(doc_id, 1) for doc_id in range(0, 200, 5)])
+    scores = by_id(score_toxicity(docs, train_toxicity_model(docs, known, prior=0.2)), "toxicity")
+    assert [score >= 0.3 for score in scores] == [number % 5 == 0 for number in range(500)]
+
+
 def test_the_model_does_not_depend_on_partitioning(corpus, confirmed, model):
     again = train_toxicity_model(corpus.repartition(5), confirmed.coalesce(1), prior=0.2)
     assert np.array_equal(again.features, model.features)

@@ -8,23 +8,26 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidesift.llm.arrays import changes, list_array, list_bounds, owners, places_in
+from tidesift.llm.arrays import list_array, list_bounds, owners, places_in
 from tidesift.llm.documents import keyed, per_row, with_results
 from tidesift.llm.pu_learning import LinearClassifier, SparseRows, fit_positive_unlabelled
 from tidesift.llm.words import LETTERS_AND_DIGITS, Words, string_hashes
 from tidesift.scratch import passing_tables
 
 _STEM_LENGTHS = (4, 5, 6, 7)
-# Long texts show more features by chance, so those of a text count less once it has more words than this.
+# A form that a text repeats, once in so many words or oftener, is also a *dense* feature. Those have odd hashes.
+_DENSE_WORDS = 100
+# Long texts show more forms by chance, so mere presence counts less once a text has more words than this.
 _DAMPING_WORDS = 100
 # A feature must be commoner in toxic texts at about the 0.05% level, and so many of its texts must be toxic.
 _MIN_LIKELIHOOD_RATIO = 12.0
 _MIN_PRECISION = 0.3
+_WEIGHT_PENALTY = 0.2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A classifier over the presence of words and word stems, whose sorted hashes are ``features``."""
+    """A classifier over the presence and density of words and word stems, whose sorted hashes are ``features``."""
 
     features: np.ndarray
     classifier: LinearClassifier
@@ -68,8 +71,9 @@ def train_toxicity_model(
         narrowed = per_row(lambda lists: [_places(lists, features)], "places array<int>", "features")
         table = examples.select("text_hash", "is_toxic", "n_words", narrowed).toArrow()
     table = table.sort_by([("is_toxic", "ascending"), ("text_hash", "ascending")])
-    matrix = _matrix(table["places"].combine_chunks(), table["n_words"].to_numpy(), len(features))
-    return ToxicityModel(features, fit_positive_unlabelled(matrix, table["is_toxic"].to_numpy(), prior))
+    matrix = _matrix(table["places"].combine_chunks(), table["n_words"].to_numpy(), features)
+    classifier = fit_positive_unlabelled(matrix, table["is_toxic"].to_numpy(), prior, _WEIGHT_PENALTY)
+    return ToxicityModel(features, classifier)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -80,27 +84,31 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(texts: pa.Array) -> list[np.ndarray]:
         features, n_words = _features(texts, model.features)
-        matrix = _matrix(_places(features, model.features), n_words, len(model.features))
+        matrix = _matrix(_places(features, model.features), n_words, model.features)
         return [model.classifier.probabilities(matrix)]
 
     return with_results(keyed(docs).select("*", per_row(score, "toxicity double", "text")), "toxicity")
 
 
 def _features(texts: pa.Array, among: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray]:
-    """The different hashes of each text's lower-cased words and their stems, and its number of words."""
+    """The hashes of the features of each text's lower-cased words and their stems, and its number of words."""
     words = Words(texts, LETTERS_AND_DIGITS)
     codes, different = words.encode(lower_ascii=True)
     lowered = pc.utf8_lower(different.cast(pa.large_string()))
     forms = [lowered, *(pc.utf8_slice_codeunits(lowered, 0, length) for length in _STEM_LENGTHS)]
     encoded = pa.concat_arrays(forms).dictionary_encode()
-    hashes = string_hashes(encoded.dictionary).view(np.int64)
-    is_wanted = np.full(len(hashes), True) if among is None else places_in(among, hashes) >= 0
+    hashes = string_hashes(encoded.dictionary).view(np.int64) & ~1
+    is_wanted = np.full(len(hashes), True) if among is None else places_in(among & ~1, hashes) >= 0
 
-    uses = encoded.indices.to_numpy().reshape(len(forms), -1)[:, codes]
-    form, word = np.nonzero(is_wanted[uses])
-    pairs = np.sort(owners(words.bounds)[word] << 32 | uses[form, word])
-    pairs = pairs[changes(pairs)]
-    return list_array(hashes[pairs & 0xFFFFFFFF], np.searchsorted(pairs, np.arange(len(texts) + 1) << 32)), words.counts
+    of_word = encoded.indices.to_numpy().reshape(len(forms), -1)
+    is_counted = is_wanted[of_word]
+    is_counted[1:] &= of_word[1:] != of_word[0]
+    form, word = np.nonzero(is_counted[:, codes])
+    pairs, n_uses = np.unique(owners(words.bounds)[word] << 32 | of_word[form, codes[word]], return_counts=True)
+    rows, present = pairs >> 32, hashes[pairs & 0xFFFFFFFF]
+    dense = np.flatnonzero((n_uses > 1) & (n_uses * _DENSE_WORDS >= words.counts[rows]))
+    bounds = np.searchsorted(np.insert(rows, dense, rows[dense]), np.arange(len(texts) + 1))
+    return list_array(np.insert(present, dense, present[dense] | 1), bounds), words.counts
 
 
 def _places(lists: pa.Array, features: np.ndarray) -> pa.Array:
@@ -110,11 +118,12 @@ def _places(lists: pa.Array, features: np.ndarray) -> pa.Array:
     return list_array(places[found].astype(np.int32), np.searchsorted(found, list_bounds(lists)))
 
 
-def _matrix(places: pa.Array, n_words: np.ndarray, n_features: int) -> SparseRows:
+def _matrix(places: pa.Array, n_words: np.ndarray, features: np.ndarray) -> SparseRows:
     """The entries are sorted, so that sums over them come out the same to the last bit in any batch."""
     rows, columns = owners(list_bounds(places)), places.flatten().to_numpy()
-    values = 1 / np.sqrt(1 + n_words / _DAMPING_WORDS)
-    return SparseRows(rows, columns[np.lexsort((columns, rows))], values[rows], (len(places), n_features))
+    columns = columns[np.lexsort((columns, rows))]
+    values = np.where(features[columns] & 1, 1, 1 / np.sqrt(1 + n_words[rows] / _DAMPING_WORDS))
+    return SparseRows(rows, columns, values, (len(places), len(features)))
 
 
 def _telling_features(examples: DataFrame, n_toxic: int, n_unlabelled: int, prior: float, limit: int) -> np.ndarray:
