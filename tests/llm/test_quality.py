@@ -81,6 +81,14 @@ def test_each_histogram_catches_its_junk_and_the_guards_spare_the_rest(spark, re
     assert by_id(judged.where("doc_id IN (0, 1, 8, 9)"), "nearest_lang") == ["en", "de", None, None]
 
 
+def test_junk_cannot_hide_behind_a_language_without_a_reference(spark, references):
+    rng = random.Random(4)
+    numbers = " ".join(str(rng.randrange(10**6)) for _ in range(400))
+    texts = [prose(rng, 400).replace(" ", "### "), prose(rng, 400).upper(), numbers, prose(rng, 400, ("ja", "on"))]
+    judged = judge_quality(documents(spark, texts, lang=["und", "und", "und", "fi"]), references)
+    assert by_id(judged, "base_failed", "kept") == [(False, False)] * 3 + [(False, True)]
+
+
 def test_judging_needs_no_python_and_no_shuffle_and_a_filter_repeats_no_work(spark, data_dir, references, capsys):
     judge_quality(read_table(spark, data_dir, "documents"), references).where("kept").explain()
     plan = capsys.readouterr().out

@@ -78,9 +78,10 @@ def judge_quality(
     than a fifth of them repeated.
 
     Any other text is ``kept`` unless one of its distances from the nearest reference is over the limit. So a wrong
-    ``lang`` does no harm. A text whose ``lang`` has no reference cannot be judged: its distances are null and it is
-    kept. A null or empty text counts 0 throughout, has null distances and fails. The package describes the other odd
-    cases. With given references nothing is shuffled.
+    ``lang`` does no harm. A text that could be prose in a ``lang`` without a reference cannot be judged: its distances
+    are null and it is kept. Junk under such a ``lang`` is judged like any other text. A null or empty text counts 0
+    throughout, has null distances and fails. The package describes the other odd cases. With given references nothing
+    is shuffled.
     """
     references = fit_references(docs) if references is None else references
     measured = _with_distances(_with_base_measures(_with_histogram_inputs(docs)), references)
@@ -105,13 +106,10 @@ def fit_references(
     reference, which bounds what is collected to ``max_languages / common_share`` words.
     """
     inputs = _with_histogram_inputs(docs)
-    is_prose = F.size(F.array_distinct("terms")) > 3 * F.sqrt("n_terms")
-    for name, ceiling in _PROSE_CEILINGS.items():
-        is_prose &= F.col("class_counts")[CHARACTER_CLASSES.index(name)] <= ceiling * F.col("n_chars")
 
     # The totals are counted along with the words, under names that no word can have.
     total_names = [f" {name}" for name in ("terms", *CHARACTER_CLASSES)]
-    entries = inputs.where(is_prose).withColumn("totals", F.array_prepend("class_counts", F.col("n_terms")))
+    entries = inputs.where(_could_be_prose()).withColumn("totals", F.array_prepend("class_counts", F.col("n_terms")))
     entries = entries.select("lang", "totals", F.posexplode(F.concat(F.lit(total_names), "terms")).alias("at", "term"))
     with passing_tables(docs.sparkSession) as save:
         counts = save(entries.groupBy("lang", "term").agg(F.expr("sum(coalesce(get(totals, at), 1)) AS n")))
@@ -141,6 +139,14 @@ def js_distance(counts: Column, total: Column, shares: Column) -> Column:
     return F.sqrt(F.greatest(1 - overlaps / 2, F.lit(0.0)))
 
 
+def _could_be_prose() -> Column:
+    """Whether a text's words are varied enough, and its characters ordinary enough, for prose in some language."""
+    is_prose = F.size(F.array_distinct("terms")) > 3 * F.sqrt("n_terms")
+    for name, ceiling in _PROSE_CEILINGS.items():
+        is_prose &= F.col("class_counts")[CHARACTER_CLASSES.index(name)] <= ceiling * F.col("n_chars")
+    return is_prose
+
+
 def _shares(counts: list[int]) -> list[float]:
     return [count / sum(counts) for count in counts]
 
@@ -229,7 +235,7 @@ def _with_distances(working: DataFrame, references: Sequence[LanguageReference])
         "common": F.filter("terms", lambda term: term.isin(common_words)),
         "uses": F.map_from_entries(F.transform(F.array_distinct("common"), n_uses)),
         "nearest": F.when(
-            has_reference & (F.col("n_chars") > 0),
+            (has_reference | ~_could_be_prose()) & (F.col("n_chars") > 0),
             F.get(F.array_sort(F.zip_with(known, F.transform(known, word_counts), distances), nearer_first), 0),
         ),
     }
