@@ -12,6 +12,7 @@ from tidesift.operators.cleaning import nans_to_null, repair_for_load
 from tidesift.operators.joins import Lookup
 from tidesift.operators.profiling import column_statistics
 from tidesift.operators.versions import RECORD_KEY, RECORD_PRECEDENCE, newest_versions
+from tidesift.scratch import checkpoint
 from tidesift.vocabulary import LATITUDE, LONGITUDE
 
 COMPARED_COLUMNS = ("aphiaid", LATITUDE, LONGITUDE, "individualCount", "occurrenceRemarks", "scientificName")
@@ -58,7 +59,7 @@ def delivery_diff(dump: DataFrame, update: DataFrame, columns: Sequence[str] = C
         return cleaned.select(*RECORD_KEY, F.struct("modified", *columns).alias(side))
 
     updated_records = Lookup(update.select(*RECORD_KEY).distinct(), RECORD_KEY)
-    before = newest(updated_records.join(versions(dump), "inner", spread_by="row_seq"), "old")
+    before = newest(checkpoint(updated_records.join(versions(dump), "inner", spread_by="row_seq")), "old")
     old, new = F.col("old"), F.col("new")
     differing = F.concat_ws(",", *(F.when(~old[name].eqNullSafe(new[name]), name) for name in columns))
     change = (

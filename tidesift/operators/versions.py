@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidesift.functions.expressions import quoted
+from tidesift.operators.key_filter import KEY_HASH, KeyFilter, key_hashes
 
 RECORD_KEY = ("record_id",)
 RECORD_PRECEDENCE = ("modified", "row_seq")
@@ -24,10 +25,16 @@ def newest_versions(
 ) -> DataFrame:
     """Per ``key``, the whole row with the greatest ``precedence``; ``count_as`` adds the number of its versions.
 
-    This is an aggregate, not a window, so each task sends on one row per key however often the key repeats.
+    A first pass over the hashes of the keys finds those that repeat, and rows that have no rival are not shuffled. The
+    others meet in an aggregate, not a window, so each task sends on one row per key however often the key repeats.
+    ``df`` is read three times: checkpoint it first if it is costly or not deterministic.
     """
-    winners = df.groupBy(*map(quoted, key)).agg(
-        F.max_by(as_struct(df.columns), as_struct(precedence)).alias("_winner"), F.count("*").alias("_versions")
+    repeated = KeyFilter(key_hashes(df, key).groupBy(KEY_HASH).count().where(F.col("count") > 1), key)
+    winners = (
+        repeated.matching(df)
+        .groupBy(*map(quoted, key))
+        .agg(F.max_by(as_struct(df.columns), as_struct(precedence)).alias("_winner"), F.count("*").alias("_versions"))
     )
     values = [quoted(name) if name in key else f"_winner.{quoted(name)}" for name in df.columns]
-    return winners.selectExpr(*values, *([f"_versions AS {quoted(count_as)}"] if count_as else []))
+    newest = winners.selectExpr(*values, "_versions").union(repeated.others(df).selectExpr("*", "1L"))
+    return newest.withColumnRenamed("_versions", count_as) if count_as else newest.drop("_versions")

@@ -12,6 +12,7 @@ from tidesift import storage
 from tidesift.functions.expressions import column
 from tidesift.operators.alignment import conform, missing_columns
 from tidesift.operators.joins import broadcast_if_small
+from tidesift.operators.key_filter import KeyFilter, key_hashes
 from tidesift.operators.versions import as_struct, newest_versions
 from tidesift.scratch import checkpoint
 from tidesift.sinks.loads import publish_rows
@@ -54,7 +55,7 @@ class KeyedTable:
         if unknown := missing_columns(base, rows.columns):
             logger.warning("The table in %s does not keep the columns %s.", self.folder, ", ".join(unknown))
         offered = checkpoint(newest_versions(conform(rows, base.schema), self.key, self.precedence))
-        stored = base if changes is None else base.unionByName(changes)
+        stored = self._key_filter(offered).matching(base if changes is None else base.unionByName(changes))
         rivals = stored.join(broadcast_if_small(offered.select(*map(column, self.key))), self.key, "left_semi").select(
             as_struct(self.key).alias("_key"), as_struct(self.precedence).alias("_precedence")
         )
@@ -66,12 +67,13 @@ class KeyedTable:
         return n_taken
 
     def read(self) -> DataFrame:
-        """The current row of every key. Only the changes are shuffled, as long as their keys fit a broadcast."""
+        """The current row of every key. At most the changes and the rows that they may replace are shuffled."""
         base, changes = self._parts()
         if changes is None:
             return base
         changed_keys = broadcast_if_small(changes.select(*map(column, self.key)))
-        unchanged = base.join(changed_keys, self.key, "left_anti")
+        changed = self._key_filter(changes)
+        unchanged = changed.others(base).unionByName(changed.matching(base).join(changed_keys, self.key, "left_anti"))
         return newest_versions(changes, self.key, self.precedence).unionByName(unchanged)
 
     def compact(self) -> None:
@@ -79,6 +81,9 @@ class KeyedTable:
         latest = int(self._generations()[-1].rpartition("-")[2])
         publish_rows(self.read(), f"{self._generation(latest + 1)}/base", keep_empty=True)
 
+    def _key_filter(self, rows: DataFrame) -> KeyFilter:
+        return KeyFilter(key_hashes(rows, self.key), self.key)
+
     def _is_due_for_compaction(self, generation: str) -> bool:
         """Waiting until the changes rival the base keeps the cost of all rewrites in proportion to what was merged."""
         if len(storage.folders(self.spark, f"{generation}/changes/[^_]*")) < MERGES_BEFORE_COMPACTION:
