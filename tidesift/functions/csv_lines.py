@@ -4,7 +4,12 @@ Commas separate, a quoted field doubles its quotes and must close, and a backsla
 needs one layout for all rows and repairs broken quoting silently, so it cannot tell a cut-off line from a whole one.
 """
 
-from pyspark.sql import Column
+from collections.abc import Iterator, Mapping
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep the match linear and off the stack, however long the line is.
@@ -23,3 +28,32 @@ def field_text(raw_field: Column) -> Column:
     """The text of one of :func:`raw_fields`; null if it is empty."""
     inside_quotes = F.replace(raw_field.substr(F.lit(2), F.length(raw_field) - 2), F.lit('""'), F.lit('"'))
     return F.when(raw_field.isin("", '""'), None).when(raw_field.startswith('"'), inside_quotes).otherwise(raw_field)
+
+
+def pick_fields(lines: DataFrame, width: int, places: Mapping[str, int]) -> DataFrame:
+    """The :func:`field_text` at the named ``places``, from one column of lines that should have ``width`` fields.
+
+    Arrow splits the lines that are such a record beyond doubt. Any other line is left to :func:`raw_fields`.
+    """
+    field, header = r'(?:"(?:[^"\r]|"")*"|[^",\r]*)', [f"_{place}" for place in range(width)]
+    picked = [header[place] for place in places.values()]
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        as_text = dict.fromkeys(header, pa.string())
+        convert = csv.ConvertOptions(
+            check_utf8=False, column_types=as_text, null_values=[""], strings_can_be_null=True, include_columns=picked
+        )
+        for batch in batches:
+            line = batch.column(0).cast(pa.binary())
+            is_regular = pc.match_substring_regex(line, rf"^{field}{f',{field}' * (width - 1)}\z")
+            records = pc.if_else(is_regular, line, b"," * (width - 1)).to_pylist()
+            text = b"\n".join([",".join(header).encode(), *records, b""])
+            read = csv.ReadOptions(use_threads=False, block_size=len(text) + 1)
+            table = csv.read_csv(pa.BufferReader(text), read, csv.ParseOptions(ignore_empty_lines=False), convert)
+            table = table.append_column("irregular", pc.if_else(is_regular, None, batch.column(0)))
+            yield from table.select([*picked, "irregular"]).to_batches()
+
+    regular = lines.mapInArrow(split, ", ".join(f"{name} string" for name in [*picked, "irregular"]))
+    return regular.withColumn("fields", raw_fields(F.col("irregular"))).select(
+        *(F.coalesce(header[place], field_text(F.col("fields")[place])).alias(name) for name, place in places.items())
+    )

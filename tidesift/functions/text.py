@@ -6,8 +6,13 @@ from tidesift.functions.expressions import quoted
 
 
 def flatten_newlines_sql(field: StructField) -> str:
-    """SQL that turns each CR and each LF into one space. Tabs and other white space stay."""
-    return f"replace(replace({quoted(field.name)}, chr(13), ' '), chr(10), ' ')"
+    """SQL that turns each CR and each LF into one space. Tabs and other white space stay.
+
+    Few cells hold a line break, and ``contains`` searches faster than ``replace``.
+    """
+    cell = quoted(field.name)
+    flattened = f"replace(replace({cell}, chr(13), ' '), chr(10), ' ')"
+    return f"IF(contains({cell}, chr(13)) OR contains({cell}, chr(10)), {flattened}, {cell})"
 
 
 def decode_binary_sql(field: StructField) -> str:
@@ -17,7 +22,7 @@ def decode_binary_sql(field: StructField) -> str:
 
 def strip_nul_sql(field: StructField) -> str:
     """SQL that deletes every NUL character."""
-    return f"replace({quoted(field.name)}, chr(0), '')"
+    return f"IF({has_nul_sql(field)}, replace({quoted(field.name)}, chr(0), ''), {quoted(field.name)})"
 
 
 def has_nul_sql(field: StructField) -> str:

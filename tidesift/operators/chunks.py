@@ -4,6 +4,8 @@ Numbering rows takes a sort, and whole records are far too heavy for one. So onl
 sorted, into a *ledger* with one row per chunk. Records then find their chunk by a range join with that ledger.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,6 +90,15 @@ def chunk_starts(ledger: DataFrame, every: int = 1) -> list[int]:
     return sorted(key for (key,) in starts.collect())
 
 
+def _binning(ledger: DataFrame, order_by: str) -> Callable[[Column], Column]:
+    """How a key finds its bin. ``FILE_POSITION`` has no gaps, so a division by the chunk size replaces the search."""
+    if order_by == FILE_POSITION:
+        [size] = ledger.selectExpr(f"max(IF({CHUNK_ID} > 0, first_row_seq DIV {CHUNK_ID}, last_row_seq + 1))").first()
+        return lambda key: F.call_function("div", key, F.lit(size or 1))
+    cuts = sample_cuts(ledger, ["first_row_seq"], MAX_SEGMENTS)
+    return lambda key: range_number(key, cuts)
+
+
 class ChunkIndex:
     """Finds the rows of the ``chosen`` chunks of a ledger, or of all, wherever those rows are stored.
 
@@ -98,11 +109,11 @@ class ChunkIndex:
 
     def __init__(self, ledger: DataFrame, chosen: Column | None = None, order_by: str = ROW_SEQ):
         ledger = checkpoint(ledger)
-        key, cuts = column(order_by), sample_cuts(ledger, ["first_row_seq"], MAX_SEGMENTS)
+        key, bin_of = column(order_by), _binning(ledger, order_by)
         chunks = ledger if chosen is None else ledger.where(chosen)
         extents = chunks.selectExpr(CHUNK_ID, "first_row_seq AS _first", "last_row_seq AS _last")
-        self.entries = broadcast_if_small(extents.withColumn("_bin", range_number(F.col("_first"), cuts)))
-        self._within = (range_number(key, cuts) == F.col("_bin")) & key.between(F.col("_first"), F.col("_last"))
+        self.entries = broadcast_if_small(extents.withColumn("_bin", bin_of(F.col("_first"))))
+        self._within = (bin_of(key) == F.col("_bin")) & key.between(F.col("_first"), F.col("_last"))
 
     def rows_inside(self, df: DataFrame) -> DataFrame:
         """The rows of ``df`` in the chosen chunks, with their ``chunk_id``."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidesift import storage
-from tidesift.functions.csv_lines import field_text, raw_fields
+from tidesift.functions.csv_lines import pick_fields
 from tidesift.operators.alignment import conform
 from tidesift.operators.chunks import CHUNK_ID
 from tidesift.operators.cleaning import to_delimited_values
@@ -66,6 +66,4 @@ class Quarantine(LoadFolder):
         header = storage.read_json(self.spark, f"{folders[0]}/{self._HEADER_FILE}")
         scan = self.spark.read.text(folders, lineSep="\n", recursiveFileLookup=True)
         lines = scan.where(~F.col("value").endswith(SAVED_AT))
-        return lines.select(raw_fields(F.col("value")).alias("fields")).select(
-            *(field_text(F.col("fields")[header.index(name)]).alias(name) for name in wanted.names if name in header)
-        )
+        return pick_fields(lines, len(header), {name: header.index(name) for name in wanted.names if name in header})

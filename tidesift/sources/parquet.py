@@ -17,6 +17,8 @@ from tidesift.sources.mixed_types import union_mixed_types
 ORIGIN = ("_file", "_index")
 
 _PATTERN = "*.parquet"
+# Spark gives the name as in a URL. Decoding is done again for every row, so names without an escape are spared it.
+_FILE_NAME_SQL = "IF(contains({0}, '%'), url_decode(replace({0}, '+', '%2B')), {0})".format("_metadata.file_name")
 
 
 def _validated_paths(spark: SparkSession, location: str) -> list[str]:
@@ -41,7 +43,7 @@ def parquet_scan(spark: SparkSession, location: str, with_origin: bool = False)
 
     def read(paths: list[str]) -> DataFrame:
         scan = spark.read.parquet(*paths, pathGlobFilter=_PATTERN, mergeSchema=True)
-        origin = ["url_decode(replace(_metadata.file_name, '+', '%2B')) AS _file", "_metadata.row_index AS _index"]
+        origin = [f"{_FILE_NAME_SQL} AS _file", "_metadata.row_index AS _index"]
         return scan.selectExpr("*", *origin) if with_origin else scan
 
     all_paths = _validated_paths(spark, location)
