@@ -16,10 +16,14 @@ from tidesift.operators.chunks import FILE_POSITION, chunk_ledger, chunk_starts
 from tidesift.operators.joins import Lookup
 from tidesift.operators.literals import empty_table
 from tidesift.operators.ordering import range_number, with_running_sums, with_segment
-from tidesift.scratch import checkpoint, freeing_shuffles, shared_folder
+from tidesift.scratch import checkpoint, shared_folder
+from tidesift.session import temporary_setting
 from tidesift.sources.parquet import ORIGIN
 from tidesift.vocabulary import COORDINATES
 
+_MAX_OPEN_FILES = 16
+_ROW_GROUP_BYTES = 8 << 20
+
 
 class KeyRange(NamedTuple):
     """The order keys from ``start`` up to, but not including, ``end``. ``None`` leaves a side open."""
@@ -69,7 +73,8 @@ class ColumnOrder:
         """A way to read each of some adjoining ranges.
 
         Any range may have rows in every file. So if there are several, one pass first deals the rows into a folder
-        for each, which lasts as long as the block.
+        for each, which lasts as long as the block. Nothing is shuffled: each task keeps a file open for every range,
+        and sorts its rows only if it meets more ranges than it may have open files.
         """
         if len(ranges) < 2:
             yield lambda keys: keys.filter(self._scan, self.key)
@@ -77,10 +82,10 @@ class ColumnOrder:
         spark, schema = self._scan.sparkSession, self._scan.schema
         wanted = KeyRange(ranges[0].start, ranges[-1].end).filter(self._scan, self.key)
         numbered = wanted.withColumn("_range", range_number(column(self.key), [keys.start for keys in ranges[1:]]))
-        one_for_each_core = F.pmod(F.xxhash64(column(self.key)), F.lit(spark.sparkContext.defaultParallelism))
+        writer = numbered.coalesce(spark.sparkContext.defaultParallelism).write.partitionBy("_range")
         with storage.draft_in(spark, shared_folder(spark)) as folder:
-            with freeing_shuffles(spark):
-                numbered.repartition("_range", one_for_each_core).write.partitionBy("_range").parquet(folder)
+            with temporary_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", _MAX_OPEN_FILES):
+                writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
 
             def read(keys: KeyRange) -> DataFrame:
                 dealt = f"{folder}/_range={ranges.index(keys)}"
