@@ -1,4 +1,4 @@
-from tests.helpers import record, rows, values, write_delivery
+from tests.helpers import physical_plan, record, rows, values, write_delivery
 from tidesift.operators.cleaning import repair_for_load
 from tidesift.plans.bootstrap import bootstrap_table
 from tidesift.plans.ingest import LoadSettings, ingest
@@ -40,3 +40,12 @@ def test_a_repair_leaves_no_problem_and_a_second_one_changes_nothing(spark, awkw
     assert find_problems(delivery, first.target, first.quarantine).count() == 0
     for before, once, twice in zip(damaged, first, second):
         assert before.dtypes == once.dtypes and rows(once) == rows(twice)
+
+
+def test_the_delivery_is_cleaned_once_for_both_places(spark, tmp_path, destination):
+    raw = spark.read.parquet(write_delivery(tmp_path / "in", [record(0)])).selectExpr("*", "9L AS dataset_id")
+    bootstrap_table(raw, destination.target)
+    destination.target.append(repair_for_load(raw), "sound")
+    findings = reconcile_load(raw, destination)
+    assert physical_plan(findings).count("ArrowEvalPython") == 1
+    assert rows(findings) == [(9, "loaded", 1, 0)]
