@@ -23,3 +23,12 @@ def test_records_are_dealt_into_batches_without_a_shuffle(spark, tmp_path):
                 assert sorted(row.row_seq for row in read(keys).collect()) == list(range(*keys))
 
     assert rows_shuffled_by(spark, tmp_path, read_batches) == 0
+
+
+def test_keys_are_shuffled_once_to_find_the_cuts(spark, tmp_path):
+    source = scattered(spark, tmp_path / "in")
+
+    def cut() -> None:
+        assert source.cuts(2_000) == [2_000, 4_000]
+
+    assert rows_shuffled_by(spark, tmp_path, cut) < 1.5 * N_ROWS

@@ -8,6 +8,7 @@ from tidesift.concurrency import side_by_side
 from tidesift.monitoring.records import FAILED, LOADED
 from tidesift.operators.faults import REJECT_REASON
 from tidesift.plans.batch_writer import TARGET_REFUSED, Batch, BatchWriter, Stored, load_id
+from tidesift.session import split_code
 
 
 class RowWriter(BatchWriter):
@@ -25,7 +26,8 @@ class RowWriter(BatchWriter):
             return None if quarantine.has(f"{name}-refused") else self._offer(accepted, name)
 
         set_aside = partial(quarantine.append, rejected, name)
-        n_loaded, n_quarantined = side_by_side(raw.sparkSession, load_unless_refused_before, set_aside)
+        with split_code(raw.sparkSession):
+            n_loaded, n_quarantined = side_by_side(raw.sparkSession, load_unless_refused_before, set_aside)
         if n_loaded is None:
             refused = accepted.withColumn(REJECT_REASON, F.lit(TARGET_REFUSED))
             n_quarantined += quarantine.append(refused, f"{name}-refused", gather=False)

@@ -5,11 +5,15 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SQL_DEFAULTS = {
+_SPLIT_CODE = {
     # Spark fuses a stage into one method, which for a record of forty columns the JVM compiles late or, above 8,000
     # bytes, never. These two limits make Spark use its split code for such stages, which runs twice as fast.
     "spark.sql.codegen.maxFields": "24",
     "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+SQL_DEFAULTS = {
+    **_SPLIT_CODE,
     # Occurrence files compress so well that a megabyte is worth a task of its own.
     "spark.sql.files.openCostInBytes": str(1 << 20),
     # The live dashboards remember every reading that they have counted, which is too much for the heap.
@@ -48,6 +52,19 @@ def temporary_setting(spark: SparkSession, key: str, value: object | None) -> It
         spark.conf.set(key, before)
 
 
+@contextmanager
+def split_code(spark: SparkSession) -> Iterator[None]:
+    """A block whose actions run wide records through code that the JVM compiles. Limits that are set already stay."""
+    unset = [key for key in _SPLIT_CODE if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _SPLIT_CODE[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this one process."""
     master = spark.sparkContext.master

@@ -16,11 +16,12 @@ from tidesift.operators.chunks import FILE_POSITION, chunk_ledger, chunk_starts
 from tidesift.operators.joins import Lookup
 from tidesift.operators.literals import empty_table
 from tidesift.operators.ordering import range_number, with_running_sums, with_segment
-from tidesift.scratch import checkpoint, shared_folder
+from tidesift.scratch import checkpoint, checkpoint_with_total, shared_folder
 from tidesift.session import temporary_setting
 from tidesift.sources.parquet import ORIGIN
 from tidesift.vocabulary import COORDINATES
 
+_BUCKETS_PER_CHUNK = 4
 _MAX_OPEN_FILES = 16
 _ROW_GROUP_BYTES = 8 << 20
 
@@ -58,9 +59,18 @@ class ColumnOrder:
 
         Rows with equal keys share a chunk. A null key, or one with more rows than a chunk, raises a ``ValueError``.
         """
-        flags = checkpoint(rows.select(*map(column, {self.key, *COORDINATES}), faulty.alias("_faulty")))
-        uses = flags.groupBy(column(self.key).alias("key")).count()
-        if uses.where(F.col("key").isNull() | (F.col("count") > chunk_size)).count():
+        flags, n_rows = checkpoint_with_total(
+            rows.select(*map(column, {self.key, *COORDINATES}), faulty.alias("_faulty"))
+        )
+        key = column(self.key)
+
+        def has_unfit_group(group: Column) -> bool:
+            uses = flags.groupBy(group.alias("group")).count()
+            return uses.where(F.col("group").isNull() | (F.col("count") > chunk_size)).count() > 0
+
+        # A key that overfills a chunk also overfills its bucket, so sound keys are cleared without being shuffled.
+        bucket = F.when(key.isNotNull(), F.pmod(F.xxhash64(key), F.lit(_BUCKETS_PER_CHUNK * n_rows // chunk_size + 1)))
+        if has_unfit_group(bucket) and has_unfit_group(key):
             raise ValueError(f"{self.key} cannot order the load: it has nulls, or a value that overfills a chunk.")
         return chunk_ledger(flags, F.col("_faulty"), self.key, chunk_size)
 
