@@ -1,25 +1,31 @@
 """Finding the rows that are one observation, delivered or republished several times."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidesift.operators.components import connected_components
 from tidesift.operators.joins import Lookup
+from tidesift.operators.key_filter import KEY_HASH, KeyFilter, key_hashes
 from tidesift.scratch import checkpoint
 
 IDENTIFIERS = ("record_id", "occurrenceID", "catalogNumber")
+HASHES_PER_TASK = 1_000_000
 
 
 def duplicate_record_clusters(raw: DataFrame, identifiers: Sequence[str] = IDENTIFIERS) -> DataFrame:
     """One row per row that shares an identifier with another, with the cluster that chains of such links form.
 
     Null and empty identifiers link nothing. Each row is linked only to the first row with its identifier, so an
-    identifier on n rows makes n - 1 links rather than all pairs.
+    identifier on n rows makes n - 1 links rather than all pairs. Identifiers are compared as text only where their
+    hashes leave open whether they repeat.
     """
     values = F.array(*(F.col(name).cast("string") for name in identifiers))
     mentions = raw.select("row_seq", "dataset_id", F.posexplode(values).alias("kind", "value")).where("value <> ''")
+    repeated = _repeated_hashes(key_hashes(mentions, ["kind", "value"]), at_most=raw.count() * len(identifiers))
+    mentions = checkpoint(KeyFilter(repeated, ["kind", "value"]).matching(mentions))
     shared = (
         mentions.groupBy("kind", "value")
         .agg(F.min("row_seq").alias("first_row"), F.count("*").alias("n_rows"))
@@ -42,3 +48,19 @@ def duplicate_record_clusters(raw: DataFrame, identifiers: Sequence[str] = IDENT
         .join(members, "inner", spread_by="row_seq")
         .select("row_seq", "cluster_id", "cluster_size", "n_datasets")
     )
+
+
+def _repeated_hashes(hashes: DataFrame, at_most: int) -> DataFrame:
+    """Those of ``at_most`` hashes that occur more than once.
+
+    Before its shuffle an aggregate would hold all hashes of a task, nearly all of them different. Counting within each
+    Arrow batch folds a hot identifier without that, and the number of tasks after the shuffle grows with the input.
+    """
+
+    def count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch(batch.column(0).value_counts().flatten(), names=[KEY_HASH, "n_rows"])
+
+    n_tasks = max(hashes.sparkSession.sparkContext.defaultParallelism, at_most // HASHES_PER_TASK + 1)
+    counted = hashes.mapInArrow(count_in_batches, f"{KEY_HASH} bigint, n_rows bigint").repartition(n_tasks, KEY_HASH)
+    return counted.groupBy(KEY_HASH).agg(F.sum("n_rows").alias("n_rows")).where(F.col("n_rows") > 1)
