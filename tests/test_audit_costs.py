@@ -1,7 +1,8 @@
 """What the audits hold in a task and move between tasks."""
 
-from tests.task_metrics import task_metrics
+from tests.task_metrics import rows_shuffled_by, task_metrics
 from tidesift.audits import duplicates
+from tidesift.audits.species_ranges import implausible_locations
 
 
 def test_no_task_holds_all_identifiers_that_it_reads(spark, tmp_path):
@@ -12,3 +13,15 @@ def test_no_task_holds_all_identifiers_that_it_reads(spark, tmp_path):
         assert sorted(duplicates.duplicate_record_clusters(raw).collect()) == [(0, 0, 2, 2), (1_499_999, 0, 2, 2)]
 
     assert max(task["Peak Execution Memory"] for task in task_metrics(spark, tmp_path, find_clusters)) < 220 << 20
+
+
+def test_sites_in_the_same_cubes_are_judged_together(spark, tmp_path, as_if_huge):
+    place = ["20D + (id DIV 100) / 100 AS decimalLatitude", "30D + id % 100 / 100 AS decimalLongitude"]
+    raw = spark.range(10_000).selectExpr("id AS row_seq", "1L AS dataset_id", "5L AS speciesid", *place)
+
+    def score() -> None:
+        scored = implausible_locations(raw).collect()
+        assert sorted(row.row_seq for row in scored) == list(range(10_000))
+        assert {(row.n_sites, row.n_nearby_sites, row.is_implausible) for row in scored} == {(10_000, 10_000, False)}
+
+    assert rows_shuffled_by(spark, tmp_path, score) < 6 * 10_000
