@@ -4,6 +4,8 @@ from tests.helpers import record, write_delivery
 from tidesift.plans.destination import Destination
 from tidesift.plans.ingest import LoadSettings, ingest
 from tidesift.sinks.targets import ParquetTarget
+from tidesift.streaming.arrivals import Arrivals
+from tidesift.streaming.ingest import stream_ingest
 
 LIMIT = "spark.sql.codegen.hugeMethodLimit"
 
@@ -21,3 +23,11 @@ def test_a_row_wise_load_splits_its_code_only_while_it_writes(spark, tmp_path):
     target, before = WatchedTarget(session, str(tmp_path / "target")), session.conf.getAll
     ingest(session, source, Destination.under(session, str(tmp_path), target), LoadSettings(reject="row"))
     assert target.limit == "8000" and session.conf.getAll == before
+
+
+def test_a_stream_splits_its_code_without_changing_the_callers_session(spark, tmp_path):
+    session, source = spark.newSession(), write_delivery(tmp_path / "in", [record(0)])
+    target = WatchedTarget(session, str(tmp_path / "target"))
+    arrivals = Arrivals(source, session.read.parquet(source).schema, str(tmp_path / "checkpoint"))
+    stream_ingest(session, arrivals, Destination.under(session, str(tmp_path), target)).awaitTermination()
+    assert target.limit == "8000" and session.conf.get(LIMIT, None) is None

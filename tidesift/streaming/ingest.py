@@ -9,6 +9,7 @@ from tidesift.plans.bootstrap import check_source_columns, create_if_absent
 from tidesift.plans.destination import Destination
 from tidesift.plans.row_writer import RowWriter
 from tidesift.plans.upsert import upsert_delivery
+from tidesift.session import split_code
 from tidesift.sinks.keyed_table import KeyedTable
 from tidesift.sinks.quarantine import Quarantine
 from tidesift.streaming.arrivals import Arrivals
@@ -26,7 +27,8 @@ def stream_ingest(
     create_if_absent(raw, destination.target)
     rules = LoadRules(destination.target.schema())
     writer = RowWriter(destination, rules, arrivals.run_id(spark), quarantine_refused)
-    return arrivals.start(raw, lambda rows, number: writer.store(Batch(number, rows)))
+    with split_code(spark):
+        return arrivals.start(raw, lambda rows, number: writer.store(Batch(number, rows)))
 
 
 def stream_upsert(
