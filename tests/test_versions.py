@@ -1,4 +1,8 @@
+import pytest
+
 from tests.task_metrics import rows_shuffled_by, task_metrics
+from tidesift.operators import key_filter
+from tidesift.operators.key_filter import key_hashes, repeated_hashes
 from tidesift.operators.versions import newest_versions
 
 
@@ -21,3 +25,25 @@ def test_a_hot_key_is_folded_before_the_shuffle(spark, tmp_path):
         assert newest_versions(versions, ["key"], ["version"], count_as="n").collect() == [(7, 9_999, 10_000)]
 
     assert rows_shuffled_by(spark, tmp_path, dedupe) < 100
+
+
+def test_single_keys_cost_little_more_memory_than_their_hashes(spark, tmp_path):
+    n_keys = 3_000_000
+
+    def dedupe() -> None:
+        versions = spark.range(0, n_keys + 5, 1, 1).selectExpr(f"id % {n_keys} AS key", "id AS version")
+        kept = newest_versions(versions, ["key"], ["version"], count_as="n")
+        assert dict(kept.groupBy("n").count().collect()) == {1: n_keys - 5, 2: 5}
+
+    tasks = task_metrics(spark, tmp_path, dedupe)
+    assert max(task["Peak Execution Memory"] + task["Memory Bytes Spilled"] for task in tasks) < 32 * n_keys
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks) < 9 * n_keys
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 2, 70_000])
+def test_repeats_are_found_across_blocks_and_tasks(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(key_filter, "_HASHES_PER_BLOCK", 10_000)
+    keys = spark.range(0, n_rows, 1, 2).selectExpr("IF(id % 1000 < 3, NULL, id * id % 100003) AS key")
+    counted = key_hashes(keys, ["key"]).groupBy(key_filter.KEY_HASH).count()
+    expected = counted.where("count > 1").drop("count")
+    assert sorted(repeated_hashes(keys, ["key"]).collect()) == sorted(expected.collect())

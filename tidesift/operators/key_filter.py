@@ -1,8 +1,12 @@
 """Telling, without a shuffle, which rows cannot have one of a set of keys, however large that set is."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +16,52 @@ from tidesift.scratch import checkpoint
 KEY_HASH = "_key_hash"
 MAX_WORDS = 1 << 21
 
+_HASHES_PER_BLOCK = 1 << 20
+_BUCKET_BITS = 12
+
 
 def key_hashes(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``KEY_HASH`` of each row. Null counts as a value."""
     return df.select(_hash(key).alias(KEY_HASH))
 
 
+def repeated_hashes(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each ``KEY_HASH`` that more than one row has, once.
+
+    Most keys come only once, so an aggregate would hold an entry for nearly every row, ten times the size of its hash,
+    and spill. Instead tasks sort blocks of hashes and send them on as arrays, one for each bucket of leading bits. A
+    block sends a hot key twice at most, and the receiving task compares one bucket at a time.
+    """
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        held, n_held = [], 0
+        for batch in batches:
+            held.append(batch[KEY_HASH].to_numpy())
+            n_held += len(batch)
+            if n_held >= _HASHES_PER_BLOCK:
+                yield np.concatenate(held)
+                held, n_held = [], 0
+        if n_held:
+            yield np.concatenate(held)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in map(np.sort, blocks(batches)):
+            hashes = np.concatenate([block[:2], block[2:][block[2:] != block[:-2]]])
+            buckets, starts = np.unique(hashes >> (64 - _BUCKET_BITS), return_index=True)
+            arrays = pa.ListArray.from_arrays(np.append(starts, len(hashes)), hashes)
+            yield pa.record_batch({"bucket": buckets, "hashes": arrays})
+
+    def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["hashes"]))
+        for _, bucket in groupby(arrays, itemgetter(0)):
+            hashes = np.sort(np.concatenate([array.values.to_numpy() for _, array in bucket]))
+            if len(repeats := hashes[1:][hashes[1:] == hashes[:-1]]):
+                yield pa.record_batch({KEY_HASH: np.unique(repeats)})
+
+    packed = key_hashes(df, key).mapInArrow(pack, "bucket bigint, hashes array<bigint>")
+    return packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(find_repeats, f"{KEY_HASH} bigint")
+
+
 def _hash(key: Sequence[str]) -> Column:
     return F.xxhash64(*map(column, key))
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidesift.functions.expressions import quoted
-from tidesift.operators.key_filter import KEY_HASH, KeyFilter, key_hashes
+from tidesift.operators.key_filter import KeyFilter, repeated_hashes
 
 RECORD_KEY = ("record_id",)
 RECORD_PRECEDENCE = ("modified", "row_seq")
@@ -29,7 +29,7 @@ def newest_versions(
     others meet in an aggregate, not a window, so each task sends on one row per key however often the key repeats.
     ``df`` is read three times: checkpoint it first if it is costly or not deterministic.
     """
-    repeated = KeyFilter(key_hashes(df, key).groupBy(KEY_HASH).count().where(F.col("count") > 1), key)
+    repeated = KeyFilter(repeated_hashes(df, key), key)
     winners = (
         repeated.matching(df)
         .groupBy(*map(quoted, key))
