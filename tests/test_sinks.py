@@ -108,6 +108,15 @@ def test_bad_database_settings_fail_at_once(spark, database_url):
         JdbcTarget(spark, "jdbc:derby:memory:never_created", "records")
 
 
+@pytest.mark.parametrize("prefix", ["", "file:", "file://", "file://localhost"])
+def test_an_embedded_database_opens_in_a_folder_given_as_a_path_or_a_uri(spark, tmp_path, prefix):
+    url = embedded_database.new_url(spark, f"{prefix}{tmp_path}/db")
+    target = JdbcTarget(spark, url, "records", connections=1)
+    target.create(spark.range(1).schema)
+    assert target.append(spark.range(3), "load") == 3
+    assert values(target.read(), "id") == [0, 1, 2] and (tmp_path / "db").is_dir()
+
+
 def test_rows_that_a_retried_task_commits_twice_arrive_once(spark, database_url, monkeypatch):
     target = JdbcTarget(spark, database_url, "retried", connections=2)
     target.create(spark.range(1).schema)
